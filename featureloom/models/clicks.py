@@ -36,7 +36,7 @@ MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 20_000, 500_000
 
 def click_label() -> Column:
     """1.0 for a click and 0.0 for any other row, as `label`."""
-    return F.col("clicked").eqNullSafe(1).cast("double").alias("label", metadata=nominal(2))
+    return F.col("clicked").eqNullSafe(1).cast("double").alias("label")
 
 
 def integer_imputer() -> MeanImputer:
@@ -99,6 +99,7 @@ def fit_click_forest(
     ]
     encoded = PipelineModel(encoder).transform(_in_fit_order(impressions, impressions.count()))
     examples = checkpoint(encoded.select("features", click_label()))
+    examples = examples.withMetadata("label", nominal(2))
     return PipelineModel([*encoder, settings.estimator().fit(examples)])
 
 

@@ -107,13 +107,15 @@ def weighted_examples(cells: DataFrame, examples_per_row: float) -> DataFrame:
     """Turn cells into rows with a `label` and a `weight`; the weights add up to the counts.
 
     A forest resamples examples, not weight. If a cell were one example, each tree would miss a
-    third of the cells outright. So a cell becomes equal parts in proportion to its rows: the rows
-    themselves at one example per row, and a smaller set with the same totals below that.
+    third of the cells outright. So a cell's rows are dealt out evenly to a proportional number of
+    examples: the rows themselves at one example per row, and below that a smaller set with the
+    same totals.
     """
     return (
         cells.selectExpr("*", "stack(2, 1D, n_positive, 0D, n_negative) AS (label, n)")
-        .selectExpr("*", f"int(ceil(n * {examples_per_row}D)) AS parts")
-        .selectExpr("*", "explode(array_repeat(try_divide(n, parts), parts)) AS weight")
+        .where("n > 0")
+        .selectExpr("*", f"ceil(n * {examples_per_row}D) AS parts")
+        .selectExpr("*", "explode(transform(sequence(n, n + parts - 1), m -> m div parts)) AS weight")
         .withMetadata("label", nominal(2))
     )
 

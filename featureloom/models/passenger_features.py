@@ -107,8 +107,10 @@ class PassengerCategories(Transformer, Stage):
     """Makes prepared columns fit for a model: nothing is null, and buckets are unordered."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        texts = {name: category_text(name) for name in INDEXED}
+        buckets = {name: F.col(name).cast("double") for name in ("age_bucket", "fare_bucket")}
         return (
-            dataset.withColumns({name: category_text(name) for name in INDEXED})
+            dataset.withColumns(texts | buckets)
             .fillna(NO_FARE_BUCKET, "fare_bucket")
             .withMetadata("age_bucket", nominal(len(AGE_SPLITS) + 1))
             .withMetadata("fare_bucket", nominal(NO_FARE_BUCKET + 1))

@@ -25,7 +25,7 @@ def param(name: str, doc: str) -> Param:
 
 
 def nominal(n_values: int) -> dict:
-    """Column metadata that makes MLlib treat the codes 0 to n - 1 as unordered."""
+    """Metadata that makes MLlib treat the codes 0 to n - 1 of a double column as unordered."""
     return {"ml_attr": {"type": "nominal", "num_vals": n_values}}
 
 
@@ -135,7 +135,7 @@ class CategoryIndexModel(Model, Stage):
         for name, output in self.getOrDefault(self.outputs).items():
             listed = self.getOrDefault(self.categories)[name]
             place = F.array_position(constant(listed, "array<string>"), category_text(name))
-            index = F.pmod(place - 1, len(listed) + 1).cast("int")
+            index = F.pmod(place - 1, len(listed) + 1).cast("double")
             indexes.append(index.alias(output, metadata=nominal(len(listed) + 1)))
         return dataset.select("*", *indexes)
 

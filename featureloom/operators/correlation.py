@@ -17,10 +17,20 @@ NEGLIGIBLE = 1e-12
 
 
 def pairwise_pearson(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """`n_rows` and `correlation` for each pair of columns, over the rows where both are filled."""
+    """`n_rows` and `correlation` for each pair of columns, over the rows where both are filled.
+
+    Each column's minimum is subtracted first, so large integers lose no digits to a double.
+    """
+    lows = rows.selectExpr(*[f"zeroifnull(min(`{name}`))" for name in features]).first()
+    shifted = rows.select(
+        [
+            F.coalesce(F.try_subtract(name, F.lit(low)), F.col(name) - float(low)).alias(name)
+            for name, low in zip(features, lows)
+        ]
+    )
     pairs = [(number, *pair) for number, pair in enumerate(combinations(features, 2))]
-    values = ", ".join(f"{number}, double(`{a}`), double(`{b}`)" for number, a, b in pairs)
-    points = rows.selectExpr(f"stack({len(pairs)}, {values}) AS (pair, a, b)").dropna()
+    values = ", ".join(f"{number}, `{a}`, `{b}`" for number, a, b in pairs)
+    points = shifted.selectExpr(f"stack({len(pairs)}, {values}) AS (pair, a, b)").dropna()
     found = points.groupBy("pair").agg(
         F.count("*").alias("n_rows"), pearson("a", "b").alias("correlation")
     )

@@ -26,7 +26,12 @@ def ingest_click_log(spark: SparkSession, log_path: str, output_path: str) -> Da
     """
     lines = split_positions(spark.read.text(log_path)).distinct()
     triage_click_lines(lines).write.parquet(output_path, partitionBy="outcome")
-    return accepted_rows(spark.read.schema(TRIAGED_SCHEMA).parquet(output_path))
+    return read_ingested_log(spark, output_path)
+
+
+def read_ingested_log(spark: SparkSession, path: str) -> DataFrame:
+    """The typed table that `ingest_click_log` wrote."""
+    return accepted_rows(spark.read.schema(TRIAGED_SCHEMA).parquet(path))
 
 
 def click_log_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:

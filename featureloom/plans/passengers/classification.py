@@ -7,9 +7,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureloom.functions.text import category_text
 from featureloom.models.fold_study import ALL_ROWS, N_FOLDS, FoldStudy
 from featureloom.models.passenger_features import FEATURES, LABEL, TITLE_CODES
 from featureloom.models.survival import (
+    DECISION_THRESHOLD,
     fit_survival_model,
     predict_survival,
     score_passengers,
@@ -24,6 +26,7 @@ from featureloom.models.survival_tuning import (
     tune_feature_count,
 )
 from featureloom.models.trees import FOREST, SINGLE_TREE, TreeSettings
+from featureloom.operators.profile import label_rates
 from featureloom.operators.sampling import is_held_out
 from featureloom.plans.passengers.features import passenger_study, training_passengers
 from featureloom.sources.archive import restore_lines
@@ -70,6 +73,17 @@ def tabular_classification(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_predictions(spark, output)
 
 
+def baseline_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write and return what any model has to beat: survival if most of one's sex survived."""
+    sex, output = category_text("sex").alias("sex"), scratch_path(spark, "predictions")
+    rates = label_rates(training_passengers(spark, sf_dir), [sex], LABEL, "n_survived")
+    majorities = rates.select("sex", (F.col("rate") > DECISION_THRESHOLD).cast("int").alias(LABEL))
+    unlabeled = read_table(spark, sf_dir, "unlabeled_passengers").select("passenger_id", sex)
+    predictions = unlabeled.join(materialize(majorities, "majorities"), "sex", "left")
+    write_predictions(predictions.fillna(0, LABEL), output)
+    return read_predictions(spark, output)
+
+
 def _hold_out(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
     """The training rows, and the held-out passengers once each."""
     passengers, held_out = training_passengers(spark, sf_dir), is_held_out("passenger_id")

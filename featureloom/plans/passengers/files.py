@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureloom.functions.fields import is_csv_record
-from featureloom.sources.archive import restore_line_files, restore_lines
+from featureloom.sources.archive import restore_line_files, restore_lines, restored_file_id
 from featureloom.sources.passengers import (
     LABELED_LAYOUT,
     UNLABELED_LAYOUT,
@@ -17,7 +17,7 @@ from featureloom.sources.text_files import drop_headers, first_lines, read_lines
 
 def _labeled_file_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = restore_line_files(read_table(spark, sf_dir, "labeled_lines"))
-    return read_lines(spark, folder, partitions="file_id bigint")
+    return read_lines(spark, folder).withColumn("file_id", restored_file_id(F.col("file_path")))
 
 
 def scan_labeled_csv(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureloom.functions.numeric import finite, known, known_mean, pearson, rate_text
-from featureloom.functions.text import extract_title, map_codes
+from featureloom.functions.text import category_text, extract_title, map_codes
 from featureloom.models.passenger_features import LABEL, age_bucket, fare_bucket, filled_port
 from featureloom.operators.correlation import spearman, with_principal_components
 from featureloom.operators.metrics import CLASS_COUNTS, roc_area, roc_points, score_counts
@@ -111,6 +111,27 @@ def label_rate_by_bucket(spark: SparkSession, sf_dir: str) -> DataFrame:
     return label_rates(rows, buckets, LABEL, SURVIVORS)
 
 
+def survivors_by_title(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The survivors per title. A title without any stays, with 0."""
+    title = extract_title("full_name").alias("title")
+    rates = label_rates(training_passengers(spark, sf_dir), [title], LABEL, SURVIVORS)
+    return rates.select("title", SURVIVORS)
+
+
+def survival_by_port(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The survival rate per filled port, also as text for a report."""
+    port = filled_port().alias("embarked")
+    rates = label_rates(training_passengers(spark, sf_dir), [port], LABEL, SURVIVORS)
+    return rates.withColumn("rate_text", rate_text(SURVIVORS, "n_rows"))
+
+
+def tickets_in_order(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The survival rate of each travel group, numbered and sorted by its ticket."""
+    ticket = category_text("ticket").alias("ticket")
+    rates = label_rates(training_passengers(spark, sf_dir), [ticket], LABEL, SURVIVORS)
+    return running_totals(rates, ["ticket"]).orderBy("place")
+
+
 def age_policy_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Survival by age bucket if missing ages are taken as zero, as the mean, or are dropped."""
     training = training_passengers(spark, sf_dir).withColumn("drop", known("age"))
@@ -127,6 +148,11 @@ def fare_histogram(spark: SparkSession, sf_dir: str, n_bins: int = 50) -> DataFr
     return histograms(rows, {"linear": F.col("fare"), "log10": F.log10("fare")}, n_bins)
 
 
+def age_histogram(spark: SparkSession, sf_dir: str, n_bins: int = 50) -> DataFrame:
+    """A density histogram of the known ages, in which implausible ones stand out."""
+    return histograms(training_passengers(spark, sf_dir), {"years": known("age")}, n_bins)
+
+
 def fare_class_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How closely the fare follows the class: linearly, by its logarithm and by rank."""
     rows = _paid_fares(spark, sf_dir)

@@ -39,6 +39,11 @@ def restore_line_files(lines: DataFrame) -> str:
     return folder
 
 
+def restored_file_id(file_path: Column) -> Column:
+    """The `file_id` that a part written by `restore_line_files` belongs to."""
+    return F.regexp_extract(file_path, r"/file_id=(-?[0-9]+)/[^/]+\z", 1).cast("long")
+
+
 def restore_click_log(lines: DataFrame, min_files: int = 1) -> str:
     """Write ad log lines, each behind its position and the time of its file."""
     line = positioned_line(F.col("log_pos"), _utc_instant("file_time"), F.col("raw_line"))

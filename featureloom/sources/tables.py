@@ -32,10 +32,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def word_list(words: DataFrame) -> list[str]:
+    """The sorted entries of a short table of one column."""
+    return sorted(word for (word,) in collect_bounded(words, MAX_LIST_ENTRIES, "listed words"))
+
+
 def read_stop_words(spark: SparkSession, folder: str) -> list[str]:
     """The words that text cleaning drops."""
-    table = read_table(spark, folder, "stop_words")
-    return sorted(row.word for row in collect_bounded(table, MAX_LIST_ENTRIES, "stop words"))
+    return word_list(read_table(spark, folder, "stop_words"))
 
 
 def read_title_codes(spark: SparkSession, folder: str) -> dict[str, int]:

@@ -12,24 +12,19 @@ WHOLE_FILE_BYTES = 32 * 2**20
 _FILE = ("file_path", "file_modified")
 
 
-def read_lines(
-    spark: SparkSession, path: str, delimiter: str | None = None, partitions: str = ""
-) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, delimiter: str | None = None) -> DataFrame:
     """One row per line, or per record between delimiters: `raw_line`, `file_path` and `place`.
 
     `place` sorts the rows of a file, and the numbered parts of a folder, in reading order.
-    `partitions` declares the columns of `name=value` folders, such as 'day date'.
     """
-    schema = ", ".join(filter(None, ["value string", partitions]))
-    lines = spark.read.schema(schema).text(path, lineSep=delimiter)
+    lines = spark.read.text(path, lineSep=delimiter, recursiveFileLookup=True)
     place = F.struct(
         F.length("_metadata.file_name").alias("name_length"),
         "_metadata.file_name",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("row"),
     )
-    placed = lines.select("*", "_metadata.file_path", place.alias("place"))
-    return placed.withColumnRenamed("value", "raw_line")
+    return lines.select("value", "_metadata.file_path", place).toDF("raw_line", "file_path", "place")
 
 
 def first_lines(lines: DataFrame, file_key: str = "file_path") -> DataFrame:

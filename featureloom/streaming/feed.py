@@ -5,6 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+# By default Spark skips, without a word, a file that is a week older than the newest.
+ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -21,10 +24,9 @@ class Feed:
 
     def read_text(self, spark: SparkSession, whole_files: bool = False) -> DataFrame:
         """The arriving lines, or whole files, as `value`."""
-        reader = spark.readStream.schema("value string")
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).text(
-            self.landing, wholetext=whole_files
-        )
+        options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": ANY_AGE}
+        reader = spark.readStream.schema("value string").options(**options)
+        return reader.text(self.landing, wholetext=whole_files)
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start, or resume, writing a stream of this feed."""
