@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from featureloom.functions import ColumnOrName, constant
 from featureloom.functions.text import WHITE_SPACE, collapse_white_space
 
-HIDDEN_ELEMENT = rf"(?is)<(?:(script|style)(?!\w).*?</\1{WHITE_SPACE}*>|!--.*?-->)"
-SIMPLE_TAG = r"</?[A-Za-z!][^>]*+>"
+HIDDEN_ELEMENT = rf"<(?is:(script|style)(?!\w).*?</\1{WHITE_SPACE}*>|!--.*?-->)"
+# Each match starts where the last one ended, so the search stops at the first unclosed tag.
+TEXT_THEN_TAG = r"\G((?:[^<]++|<(?!/?[A-Za-z!]))*+)<[^>]*+>"
 
-# The entities that `strip_html` decodes. The ampersand is last so that nothing is decoded twice.
+# The entities of the quick rules. The ampersand is last so that nothing is decoded twice.
 COMMON_ENTITIES = {
     "&lt;": "<",
     "&gt;": ">",
@@ -53,16 +54,20 @@ _BARE_NAMES = [name for name in html.entities.html5 if not name.endswith(";")]
 _BARE_ENTITY = rf"\A&({'|'.join(sorted(_BARE_NAMES, key=len, reverse=True))})"
 
 
-def strip_html(markup: ColumnOrName) -> Column:
-    """Text by quick rules: scripts, styles, comments and tags each become a space.
+def blank_markup(markup: ColumnOrName) -> Column:
+    """Turn each script, style, comment and tag into a space, then decode the common entities.
 
-    The common entities are then decoded and white space is collapsed. A '<' that opens no tag,
-    as in 'pH < 7', stays. `html_text` is slower and handles the rest.
+    A '<' that opens no tag, as in 'pH < 7', stays.
     """
-    text = F.regexp_replace(F.regexp_replace(markup, HIDDEN_ELEMENT, " "), SIMPLE_TAG, " ")
+    text = F.regexp_replace(F.regexp_replace(markup, HIDDEN_ELEMENT, " "), TEXT_THEN_TAG, "$1 ")
     for entity, character in COMMON_ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(character))
-    return collapse_white_space(text)
+    return text
+
+
+def strip_html(markup: ColumnOrName) -> Column:
+    """Text by the quick rules of `blank_markup`, on one line. `html_text` is more thorough."""
+    return collapse_white_space(blank_markup(markup))
 
 
 def html_text(markup: ColumnOrName) -> Column:

@@ -38,8 +38,7 @@ def normalize_non_word(text: ColumnOrName) -> Column:
 
 def collapse_white_space(text: ColumnOrName) -> Column:
     """Turn runs of white space into one space and trim. No-break spaces are ordinary text."""
-    # Single spaces are most of the white space and need no replacing.
-    return F.trim(F.regexp_replace(text, rf"{WHITE_SPACE}{{2,}}|[\t\n\r\f]", " "))
+    return F.trim(F.regexp_replace(text, f"{WHITE_SPACE}+", " "))
 
 
 def strip_punctuation(text: ColumnOrName) -> Column:

@@ -14,8 +14,7 @@ from featureloom.models.stages import (
     CategoryIndexModel,
     MeanImputer,
     leading_categories,
-    nominal,
-    positive_probability,
+    with_probability,
 )
 from featureloom.models.trees import DEFAULT_BINS, TreeSettings
 from featureloom.operators.metrics import probability_quality
@@ -47,14 +46,16 @@ def integer_imputer() -> MeanImputer:
 def hashed_encoder(n_slots: int = HASH_SLOTS) -> PipelineModel:
     """Hashes categories into `features`. It learns nothing, so no value is ever unseen.
 
-    An integer enters twice: by its logarithm, and as the category of its power of four, which
-    also tells null, negative and zero apart and lets the effect bend.
+    An integer enters by its logarithm. Null, negative and zero, which that cannot tell apart,
+    also make a category.
     """
-    derived = {f"{name}_log": f"log1p(greatest({name}, 0))" for name in INTEGERS} | {
-        f"{name}_size": f"CASE WHEN {name} > 0 THEN string(floor(log2({name}) / 2)) "
-        f"WHEN {name} = 0 THEN 'zero' WHEN {name} < 0 THEN 'negative' ELSE 'missing' END"
+    logs = {f"{name}_log": f"log1p(greatest({name}, 0))" for name in INTEGERS}
+    kinds = {
+        f"{name}_kind": f"CASE WHEN {name} IS NULL THEN 'missing' "
+        f"WHEN {name} < 0 THEN 'negative' WHEN {name} = 0 THEN 'zero' END"
         for name in INTEGERS
     }
+    derived = logs | kinds
     columns = ", ".join(f"{value} AS {name}" for name, value in derived.items())
     hasher = FeatureHasher(
         numFeatures=n_slots, inputCols=[*derived, *CATEGORIES], outputCol="features"
@@ -99,19 +100,17 @@ def fit_click_forest(
     ]
     encoded = PipelineModel(encoder).transform(_in_fit_order(impressions, impressions.count()))
     examples = checkpoint(encoded.select("features", click_label()))
-    examples = examples.withMetadata("label", nominal(2))
-    return PipelineModel([*encoder, settings.estimator().fit(examples)])
+    return PipelineModel([*encoder, settings.probability_estimator().fit(examples)])
 
 
-def click_probability() -> Column:
-    """A classifier's probability of a click, strictly between 0 and 1."""
-    at_least = F.greatest(positive_probability(), F.lit(PROBABILITY_MARGIN))
+def _open_probability() -> Column:
+    at_least = F.greatest("probability", F.lit(PROBABILITY_MARGIN))
     return F.least(at_least, F.lit(1 - PROBABILITY_MARGIN)).alias("probability")
 
 
 def score_clicks(model: PipelineModel, impressions: DataFrame) -> DataFrame:
-    """`log_pos`, the true `clicked` and the model's `probability`."""
-    return model.transform(impressions).select("log_pos", "clicked", click_probability())
+    """`log_pos`, the true `clicked` and the model's `probability`, strictly inside 0 to 1."""
+    return with_probability(model, impressions).select("log_pos", "clicked", _open_probability())
 
 
 def validate_forward(
@@ -139,8 +138,8 @@ def validate_forward(
         power, number = test
         training = examples.where(F.col("slice_no") < number)
         model = fit_sparse_logistic(training, rows_before(number), n_slots, 10.0**power)
-        return model.transform(examples.where(F.col("slice_no") == number)).select(
-            F.lit(power).alias("penalty_power"), "slice_no", "label", click_probability()
+        return with_probability(model, examples.where(F.col("slice_no") == number)).select(
+            F.lit(power).alias("penalty_power"), "slice_no", "label", _open_probability()
         )
 
     key, tests = ["penalty_power", "slice_no"], list(product(penalty_powers, range(1, n_slices)))

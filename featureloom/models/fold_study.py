@@ -75,18 +75,21 @@ class Trial:
         """Whether there is something to learn from and the held-out fold has both labels."""
         return self.n_train > 0 and 0 < self.n_test_positive < self.n_test
 
+    @cached_property
+    def examples(self) -> DataFrame:
+        """The training cells as weighted examples, stored once for all fits."""
+        # MLlib wants at least as many examples as bins.
+        n_examples = max(min(self.n_train, EXAMPLE_BUDGET), self.max_bins)
+        examples = weighted_examples(self.training_cells, n_examples / self.n_train)
+        return checkpoint(examples.select("features", "label", "weight"))
+
     def fit(self, selected: list[str], settings: TreeSettings) -> "TrialFit":
         """Fit a tree model on the selected features of the training cells."""
         slicer = VectorSlicer(inputCol="features", outputCol="selected", names=selected)
-        # MLlib wants at least as many examples as bins.
-        n_examples = max(min(self.n_train, EXAMPLE_BUDGET), self.max_bins)
-        examples = weighted_examples(
-            slicer.transform(self.training_cells), n_examples / self.n_train
-        )
-        estimator = settings.estimator(
+        estimator = settings.probability_estimator(
             self.max_bins, featuresCol="selected", labelCol="label", weightCol="weight"
         )
-        return TrialFit(self, slicer, estimator.fit(examples))
+        return TrialFit(self, slicer, estimator.fit(slicer.transform(self.examples)))
 
 
 @dataclass(frozen=True)
@@ -95,12 +98,12 @@ class TrialFit:
 
     trial: Trial
     slicer: VectorSlicer
-    classifier: TreeModel
+    trees: TreeModel
 
     def score(self, cells: DataFrame, leaf_column: str = "") -> DataFrame:
-        """Add the classifier's output to cells of the trial, and their leaves if asked."""
-        self.classifier.setLeafCol(leaf_column)
-        return self.classifier.transform(self.slicer.transform(cells))
+        """Add `probability` to cells of the trial, and their leaves if asked."""
+        self.trees.setLeafCol(leaf_column)
+        return self.trees.transform(self.slicer.transform(cells))
 
 
 def weighted_examples(cells: DataFrame, examples_per_row: float) -> DataFrame:
@@ -245,11 +248,13 @@ class FoldStudy:
             (self.trials[trial], self.top_features(trial, k), settings)
             for trial, k, settings in requests
         ]
+        numbers = {trial for trial, _, _ in requests}
+        map_concurrently(self.spark, lambda number: self.trials[number].examples, numbers)
         return map_concurrently(self.spark, lambda fit: Trial.fit(*fit), fits)
 
     def passenger_model(self, fit: TrialFit) -> PipelineModel:
-        """Preparation, encoding, selection and classifier as one model of plain passengers."""
+        """Preparation, encoding, selection and trees as one model of plain passengers."""
         trial = fit.trial
         preparation = PassengerPreparation(titleCodes=self.title_codes, meanFare=trial.mean_fare)
-        stages = [preparation, PassengerCategories(), *trial.encoder, fit.slicer, fit.classifier]
+        stages = [preparation, PassengerCategories(), *trial.encoder, fit.slicer, fit.trees]
         return PipelineModel(stages)

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasFeaturesCol, HasInputCols, HasLabelCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -29,9 +30,12 @@ def nominal(n_values: int) -> dict:
     return {"ml_attr": {"type": "nominal", "num_vals": n_values}}
 
 
-def positive_probability() -> Column:
-    """The probability of label 1 from a classifier's output."""
-    return vector_to_array(F.col("probability"))[1].alias("probability")
+def with_probability(model: Transformer, rows: DataFrame) -> DataFrame:
+    """Apply a model, and leave as `probability` just that of label 1."""
+    scored = model.transform(rows)
+    if isinstance(scored.schema["probability"].dataType, VectorUDT):
+        return scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
+    return scored
 
 
 def slot_names(rows: DataFrame, vector: str) -> list[str]:
@@ -131,13 +135,19 @@ class CategoryIndexModel(Model, Stage):
     categories = param("categories", "the listed values of each input column, as text")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        indexes = []
-        for name, output in self.getOrDefault(self.outputs).items():
-            listed = self.getOrDefault(self.categories)[name]
-            place = F.array_position(constant(listed, "array<string>"), category_text(name))
-            index = F.pmod(place - 1, len(listed) + 1).cast("double")
-            indexes.append(index.alias(output, metadata=nominal(len(listed) + 1)))
-        return dataset.select("*", *indexes)
+        outputs, categories = self.getOrDefault(self.outputs), self.getOrDefault(self.categories)
+        # As one expression per column, the searches would make a method too large for the JIT.
+        codes = F.zip_with(
+            F.array([category_text(name) for name in outputs]),
+            constant([categories[name] for name in outputs], "array<array<string>>"),
+            lambda text, listed: F.pmod(F.array_position(listed, text) - 1, F.size(listed) + 1),
+        )
+        indexes = [
+            F.col("_codes")[number].alias(output, metadata=nominal(len(categories[name]) + 1))
+            for number, (name, output) in enumerate(outputs.items())
+        ]
+        coded = dataset.withColumn("_codes", codes.cast("array<double>"))
+        return coded.select("*", *indexes).drop("_codes")
 
 
 class ChiSquareSelector(Estimator, Stage, HasFeaturesCol, HasLabelCol, HasOutputCol):

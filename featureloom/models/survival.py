@@ -17,7 +17,7 @@ from featureloom.models.passenger_features import (
     PassengerPreparer,
     feature_assembler,
 )
-from featureloom.models.stages import ChiSquareSelector, positive_probability
+from featureloom.models.stages import ChiSquareSelector, with_probability
 from featureloom.models.trees import SINGLE_TREE, TreeSettings, leaf_paths
 
 DECISION_THRESHOLD = 0.5
@@ -48,14 +48,14 @@ def survival_stages(
         inputCols=list(INDEXED), outputCols=list(INDEXED.values()), handleInvalid="keep"
     )
     selector = ChiSquareSelector(labelCol=LABEL, outputCol="selected", numTopFeatures=k)
-    classifier = settings.estimator(featuresCol="selected", labelCol=LABEL)
+    classifier = settings.class_estimator(featuresCol="selected", labelCol=LABEL)
     preparation = [PassengerPreparer(title_codes), PassengerCategories()]
     return Pipeline(stages=[*preparation, indexer, feature_assembler(), selector, classifier])
 
 
 def score_passengers(model: PipelineModel, passengers: DataFrame, *keep: str) -> DataFrame:
     """`passenger_id`, the kept columns, `probability` and `prediction` for a batch or a stream."""
-    scored = model.transform(passengers).select("passenger_id", *keep, positive_probability())
+    scored = with_probability(model, passengers).select("passenger_id", *keep, "probability")
     return scored.withColumn("prediction", (F.col("probability") > DECISION_THRESHOLD).cast("int"))
 
 
@@ -73,7 +73,7 @@ def tree_nodes(study: FoldStudy, max_depth: int = 5) -> DataFrame:
     """Fit a single tree on all rows, and describe each node by the rows that reach it."""
     [fit] = study.fit_all([(ALL_ROWS, len(FEATURES), TreeSettings(SINGLE_TREE, max_depth))])
     cells = fit.score(fit.trial.training_cells, leaf_column="leaf")
-    visits = cells.join(leaf_paths(study.spark, [fit.classifier]), "leaf").withColumn(
+    visits = cells.join(leaf_paths(study.spark, [fit.trees]), "leaf").withColumn(
         "depth", F.explode(F.sequence(F.lit(0), F.size("slots")))
     )
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from featureloom.models.fold_study import ALL_ROWS, FoldStudy, TrialFit
 from featureloom.models.passenger_features import FEATURES
-from featureloom.models.stages import positive_probability
 from featureloom.models.survival import DECISION_THRESHOLD
 from featureloom.models.trees import TreeSettings, leaf_paths, rate_within_depth
 from featureloom.operators.metrics import CLASS_COUNTS, merge_score_counts, roc_area
@@ -129,7 +128,7 @@ def _nested_forest_scores(
         .agg(*[F.sum(name).alias(name) for name in CLASS_COUNTS])
     )
     votes = routes.select("*", F.posexplode("leaves").alias("tree", "leaf")).join(
-        leaf_paths(study.spark, [fit.classifier for fit in fits]), ["model", "tree", "leaf"]
+        leaf_paths(study.spark, [fit.trees for fit in fits]), ["model", "tree", "leaf"]
     )
     forests = [
         F.struct(
@@ -153,12 +152,12 @@ def compare_classifiers(study: FoldStudy, contenders: Sequence[TreeSettings]) ->
     if len(folds) < 2:
         raise ValueError("Out-of-fold predictions need passengers in at least two folds")
     fits = study.fit_all([(fold, len(FEATURES), each) for each, fold in product(contenders, folds)])
-    names = [each.classifier for each, _ in product(contenders, folds)]
+    names = [each.kind for each, _ in product(contenders, folds)]
 
     def out_of_fold(named_fit: tuple[str, TrialFit]) -> DataFrame:
         name, fit = named_fit
         return fit.score(fit.trial.test_cells).select(
-            F.lit(name).alias("classifier"), positive_probability().alias("score"), *CLASS_COUNTS
+            F.lit(name).alias("classifier"), F.col("probability").alias("score"), *CLASS_COUNTS
         )
 
     scores = union_all(map_concurrently(study.spark, out_of_fold, zip(names, fits)))

@@ -1,24 +1,26 @@
 """Multinomial naive Bayes for tags, with its parameters in tables.
 
 MLlib's `NaiveBayes` keeps a dense matrix of tags by terms in one process. Here only the pairs
-that occur are stored, so the vocabulary can be of any size.
+that occur are stored, so vocabulary and tags can be of any size.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from featureloom.operators.sizing import collect_bounded, literal_table
+from featureloom.operators.ordering import top_k
+from featureloom.operators.sizing import literal_table, partitions_for, union_all
 from featureloom.operators.tags import SCORE_PLACES, tag_sizes
 from featureloom.workspace import materialize, store
 
-# Scoring holds one number per tag for the post at hand.
-MAX_TAGS = 1_000_000
-# The size, in terms times tags, of the part of the model that scoring broadcasts.
-HEAD_CELLS = 4_000_000
+# About how many tags are scored together. A model with more is scored block by block.
+TAGS_PER_BLOCK = 20_000
+# The size, in terms times tags, of the part of a block that is broadcast.
+HEAD_CELLS = 8_000_000
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,13 @@ class TagClassifier:
         )
 
     def top_tags(
-        self, posts: DataFrame, terms: DataFrame, weight: str, k: int, head_cells: int = HEAD_CELLS
+        self,
+        posts: DataFrame,
+        terms: DataFrame,
+        weight: str,
+        k: int,
+        head_cells: int = HEAD_CELLS,
+        tags_per_block: int = TAGS_PER_BLOCK,
     ) -> DataFrame:
         """The k likeliest tags of every `post_id` in `posts`: `place`, `tag` and `score`.
 
@@ -79,46 +87,46 @@ class TagClassifier:
         those would pair every post with every tag many times over. They are broadcast instead,
         as a matrix of at most `head_cells`. The other terms are joined, so scores are exact.
         """
-        spark = posts.sparkSession
-        tags = sorted(collect_bounded(self.tags, MAX_TAGS, "tags"))
-        numbered = [(tag.tag, number, tag.smoothing) for number, tag in enumerate(tags)]
-        numbers = literal_table(spark, numbered, "tag string, slot int, smoothing double")
-        gains = self._gains_by_term(F.broadcast(numbers), len(tags))
-
-        head = gains.orderBy(F.desc("uses"), "term").limit(head_cells // (len(tags) + 1)).toArrow()
-        head_rows = spark.createDataFrame(
-            head.select(["term"]).append_column("head_row", [np.arange(len(head))])
+        weights = terms.join(posts, "post_id", "left_semi").select(
+            "post_id", "term", F.col(weight).cast("double").alias("weight")
         )
-        wanted = terms.join(posts, "post_id", "left_semi").withColumn(
-            "weight", F.col(weight).cast("double")
+        weights = materialize(weights, "post-weights")
+        n_blocks = partitions_for(self.tags.count(), tags_per_block)
+        block_of_tag = F.pmod(F.xxhash64("tag"), F.lit(n_blocks))
+
+        def best_of(block: int) -> DataFrame:
+            tags = sorted(self.tags.where(block_of_tag == block).collect())
+            gains = self._gains_by_term(tags)
+            head = gains.orderBy(F.size("gains").desc(), "term").limit(head_cells // (len(tags) + 1))
+            head_table = head.toArrow()
+            return _best_tags(_evidence(posts, weights, gains, head_table), tags, head_table, k)
+
+        order = [F.round("score", SCORE_PLACES).desc(), "tag"]
+        best = top_k(union_all(map(best_of, range(n_blocks))), ["post_id"], order, k)
+        return best.select("post_id", "place", "tag", "score")
+
+    def _gains_by_term(self, tags: list[Row]) -> DataFrame:
+        """Each known term's sparse `gains`: one slot per tag, and a last one that counts it."""
+        slots = [(tag.tag, slot, tag.smoothing) for slot, tag in enumerate(tags)]
+        slots = literal_table(self.tags.sparkSession, slots, "tag string, slot int, smoothing double")
+        gains = F.expr(
+            "collect_list(struct(slot, log1p(n_uses / smoothing) AS gain)) FILTER (WHERE slot >= 0)"
         )
-        evidence = _evidence(posts, wanted.join(F.broadcast(head_rows), "term", "left"), gains)
-        ranker = _ranker(spark, tags, head, k)
-        return evidence.mapInPandas(ranker, "post_id long, place int, tag string, score double")
-
-    def _gains_by_term(self, numbers: DataFrame, n_tags: int) -> DataFrame:
-        """Each term's gains as a sparse vector over tags. An extra last slot counts the term."""
-        gain = F.struct("slot", F.log1p(F.col("n_uses") / F.col("smoothing")).alias("gain"))
-        counter = F.struct(F.lit(n_tags).alias("slot"), F.lit(1.0).alias("gain"))
-        vectors = (
-            self.term_uses.join(numbers, "tag")
-            .groupBy("term")
-            .agg(
-                F.count("*").alias("uses"),
-                F.array_append(F.collect_list(gain), counter).alias("gains"),
-            )
-        )
-        return materialize(vectors, "tag-gains")
+        counter = F.struct(F.lit(len(tags)).alias("slot"), F.lit(1.0).alias("gain"))
+        by_term = self.term_uses.join(F.broadcast(slots), "tag", "left").groupBy("term")
+        return materialize(by_term.agg(F.array_append(gains, counter).alias("gains")), "tag-gains")
 
 
-def _evidence(posts: DataFrame, terms: DataFrame, gains: DataFrame) -> DataFrame:
-    """Per post, its weights of head terms and its summed gains from all others.
+def _evidence(posts: DataFrame, weights: DataFrame, gains: DataFrame, head: pa.Table) -> DataFrame:
+    """Per post, its weights of head terms and its summed gains from all other terms.
 
-    The lists are bounded by the size of the head and the number of tags.
+    The lists are bounded by the size of the head and of the block of tags.
     """
-    from_head = terms.dropna(subset=["head_row"]).select("post_id", "head_row", "weight")
+    head_rows = head.select(["term"]).append_column("head_row", [np.arange(len(head))])
+    marked = weights.join(F.broadcast(posts.sparkSession.createDataFrame(head_rows)), "term", "left")
+    from_head = marked.dropna(subset="head_row").drop("term")
     from_tail = (
-        terms.where(F.col("head_row").isNull())
+        marked.where(F.col("head_row").isNull())
         .join(gains, "term")
         .select("post_id", "weight", F.inline("gains"))
         .groupBy("post_id", "slot")
@@ -134,34 +142,32 @@ def _evidence(posts: DataFrame, terms: DataFrame, gains: DataFrame) -> DataFrame
     return lists.select("post_id", "head.head_row", "head.weight", "tail.slot", "tail.gain")
 
 
-def _ranker(spark: SparkSession, tags: list, head, k: int):
-    """A `mapInPandas` function from `_evidence` to each post's best tags."""
+def _best_tags(evidence: DataFrame, tags: list[Row], head: pa.Table, k: int) -> DataFrame:
+    """Add up each post's scores inside the task, and emit only its k best."""
     vectors = head["gains"].combine_chunks()
-    entries = vectors.flatten()
-    cells = (vectors.value_parent_indices().to_numpy(), entries.field("slot").to_numpy())
-    shared = spark.sparkContext.broadcast(
-        (
-            [tag.tag for tag in tags],
-            np.array([tag.log_prior for tag in tags]),
-            np.array([np.log(tag.smoothing) - tag.log_total for tag in tags]),
-            cells,
-            entries.field("gain").to_numpy(),
-        )
-    )
+    head_slots, head_gains = (column.to_numpy() for column in vectors.flatten().flatten())
     shape = (len(head), len(tags) + 1)
+    shared = evidence.sparkSession.sparkContext.broadcast(
+        {
+            "names": [tag.tag for tag in tags],
+            "log_priors": np.array([tag.log_prior for tag in tags]),
+            "log_unseen": np.array([np.log(tag.smoothing) - tag.log_total for tag in tags]),
+            "cells": (vectors.value_parent_indices().to_numpy(), head_slots),
+            "gains": head_gains,
+        }
+    )
 
     def rank(batches):
-        names, log_priors, log_unseen, head_cells, head_gains = shared.value
-        matrix = np.zeros(shape)
-        matrix[head_cells] = head_gains
+        block, matrix = shared.value, np.zeros(shape)
+        matrix[block["cells"]] = block["gains"]
         for batch in batches:
             best = []
-            for post_id, rows, weights, slots, gains in batch.itertuples(index=False):
-                sums = weights @ matrix[rows]
+            for post_id, head_rows, weights, slots, gains in batch.itertuples(index=False):
+                sums = weights @ matrix[head_rows]
                 sums[slots] += gains
-                scores = log_priors + sums[-1] * log_unseen + sums[:-1]
-                order = np.argsort(-scores.round(SCORE_PLACES), kind="stable")[:k]
-                best += [(post_id, n, names[tag], scores[tag]) for n, tag in enumerate(order, 1)]
-            yield pd.DataFrame(best, columns=["post_id", "place", "tag", "score"])
+                scores = block["log_priors"] + sums[-1] * block["log_unseen"] + sums[:-1]
+                leaders = np.argsort(-scores.round(SCORE_PLACES), kind="stable")[:k]
+                best += [(post_id, block["names"][slot], scores[slot]) for slot in leaders]
+            yield pd.DataFrame(best, columns=["post_id", "tag", "score"])
 
-    return rank
+    return evidence.mapInPandas(rank, "post_id long, tag string, score double")

@@ -1,15 +1,16 @@
-"""Tree classifiers: their settings, and the structure of fitted ones as a table."""
+"""Gini trees and forests for a label of 0 or 1, and the structure of fitted ones as a table."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.ml.classification import (
-    DecisionTreeClassificationModel,
-    DecisionTreeClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
+from pyspark.ml import Estimator
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    DecisionTreeRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
 )
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from featureloom.operators.sizing import map_concurrently
 from featureloom.workspace import scratch_path
 
-TreeModel = DecisionTreeClassificationModel | RandomForestClassificationModel
+TreeModel = DecisionTreeRegressionModel | RandomForestRegressionModel
 
 FOREST, SINGLE_TREE = "random_forest", "decision_tree"
 DEFAULT_BINS = 32
@@ -29,88 +30,90 @@ MIN_GAIN = 1e-12
 class TreeSettings:
     """A Gini forest or single tree. The seed is fixed because PySpark's default varies by run."""
 
-    classifier: str = FOREST
+    kind: str = FOREST
     max_depth: int = 5
     n_trees: int = 20
     seed: int = 7
 
-    def estimator(
-        self, max_bins: int = DEFAULT_BINS, **columns: str
-    ) -> DecisionTreeClassifier | RandomForestClassifier:
-        """The MLlib estimator, reading the given columns, such as `labelCol`."""
-        shared = {"impurity": "gini", "maxDepth": self.max_depth, "maxBins": max_bins}
-        shared |= {"minInfoGain": MIN_GAIN, "seed": self.seed, **columns}
-        if self.classifier == FOREST:
-            return RandomForestClassifier(numTrees=self.n_trees, **shared)
-        if self.classifier == SINGLE_TREE:
-            return DecisionTreeClassifier(**shared)
-        raise ValueError(f"Unknown classifier: {self.classifier}")
+    def __post_init__(self):
+        if self.kind not in (FOREST, SINGLE_TREE):
+            raise ValueError(f"Unknown kind of tree model: {self.kind}")
+
+    def probability_estimator(self, max_bins: int = DEFAULT_BINS, **columns: str) -> Estimator:
+        """An estimator whose `probability` is the mean share of label 1 in a row's leaves.
+
+        The variance of such a label, p(1 - p), is half its Gini impurity, so MLlib's regression
+        trees are Gini trees. They rank rows better than its classification trees, which merge
+        leaves that agree on the class however their rates differ, and which search categories in
+        the order of their counts and so can miss the best subset.
+        """
+        shared = self._shared(max_bins) | {"predictionCol": "probability", **columns}
+        if self.kind == FOREST:
+            return RandomForestRegressor(**self._forest(), **shared)
+        return DecisionTreeRegressor(**shared)
+
+    def class_estimator(self, max_bins: int = DEFAULT_BINS, **columns: str) -> Estimator:
+        """MLlib's classifier with these settings, whose output its evaluators expect."""
+        shared = self._shared(max_bins) | {"impurity": "gini", **columns}
+        if self.kind == FOREST:
+            return RandomForestClassifier(**self._forest(), **shared)
+        return DecisionTreeClassifier(**shared)
+
+    def _shared(self, max_bins: int) -> dict:
+        return {
+            "maxDepth": self.max_depth,
+            "maxBins": max_bins,
+            "minInfoGain": MIN_GAIN,
+            "seed": self.seed,
+        }
+
+    def _forest(self) -> dict:
+        return {"numTrees": self.n_trees, "featureSubsetStrategy": "sqrt"}
 
 
 def leaf_paths(spark: SparkSession, models: Sequence[TreeModel]) -> DataFrame:
     """One row per `model` number, `tree` and `leaf`, which is numbered as in MLlib's `leafCol`.
 
     `path` is 'T' and an 'L' or 'R' per step. From the root down, `rates` holds each node's share
-    of label 1, `slots` each split's feature, and `split_depths` the smallest depth limit under
-    which MLlib would keep that split. The models must be all forests or all single trees.
+    of label 1 and `slots` each split's feature. PySpark shows nodes only in a saved model, so the
+    models are saved first. They must be all forests or all single trees.
     """
     folder = scratch_path(spark, "trees")
-    map_concurrently(spark, lambda item: item[1].save(f"{folder}/{item[0]}"), enumerate(models))
+    map_concurrently(spark, lambda n: models[n].save(f"{folder}/{n}"), range(len(models)))
     saved = spark.read.parquet(f"{folder}/*/data")
-    model = F.regexp_extract("_metadata.file_path", r"/(\d+)/data/[^/]+$", 1).cast("int")
-    is_forest = "treeID" in saved.columns
-    nodes = saved.select(
-        model.alias("model"),
-        (F.col("treeID") if is_forest else F.lit(0)).alias("tree"),
-        "nodeData.*" if is_forest else "*",
-    ).selectExpr(
-        "model",
-        "tree",
-        "id",
-        "prediction",
-        "leftChild",
-        "rightChild",
-        "split.featureIndex AS slot",
-        "try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]) AS rate",
+    number = F.regexp_extract("_metadata.file_path", r"/(\d+)/data/[^/]+$", 1).cast("int")
+    fields = ["treeID AS tree", "nodeData.*"] if "treeID" in saved.columns else ["0 AS tree", "*"]
+    nodes = saved.select(number.alias("model"), *map(F.expr, fields)).select(
+        "model", "tree", "id", "prediction", "leftChild", "rightChild", "split.featureIndex"
     )
 
-    def trace(group: pd.DataFrame) -> pd.DataFrame:
-        by_id = {(node.tree, node.id): node for node in group.itertuples()}
+    def trace(model: pd.DataFrame) -> pd.DataFrame:
+        by_id = {(node.tree, node.id): node for node in model.itertuples()}
 
-        def descend(node, depth):
-            """The depth at which another class first appears below a node, and its leaves."""
+        def leaves(node, path, rates, slots):
+            rates = [*rates, node.prediction]
             if node.leftChild < 0:
-                return math.inf, [("", [node.rate], [], [])]
-            change, below = math.inf, []
-            for side, child_id in (("L", node.leftChild), ("R", node.rightChild)):
-                child = by_id[node.tree, child_id]
-                deeper, leaves = descend(child, depth + 1)
-                change = min(change, deeper if child.prediction == node.prediction else depth + 1)
-                below += [(side + path, *steps) for path, *steps in leaves]
-            return change, [
-                (path, [node.rate, *rates], [node.slot, *slots], [change, *depths])
-                for path, rates, slots, depths in below
-            ]
+                yield path, rates, slots
+            else:
+                slots = [*slots, node.featureIndex]
+                yield from leaves(by_id[node.tree, node.leftChild], path + "L", rates, slots)
+                yield from leaves(by_id[node.tree, node.rightChild], path + "R", rates, slots)
 
         return pd.DataFrame(
-            (root.model, root.tree, leaf, "T" + path, *steps)
+            (root.model, root.tree, leaf, *steps)
             for root in by_id.values()
             if root.id == 0
-            for leaf, (path, *steps) in enumerate(descend(root, 0)[1])
+            for leaf, steps in enumerate(leaves(root, "T", [], []))
         )
 
     # A group is one model, whose size its depth and tree count bound.
-    return nodes.groupBy("model").applyInPandas(
-        trace,
-        "model int, tree int, leaf int, path string, "
-        "rates array<double>, slots array<int>, split_depths array<int>",
-    )
+    schema = "model int, tree int, leaf int, path string, rates array<double>, slots array<int>"
+    return nodes.groupBy("model").applyInPandas(trace, schema)
 
 
 def rate_within_depth(max_depth: int) -> Column:
     """What a row of `leaf_paths` would score had its tree been grown only this deep.
 
-    Trees grow greedily, so a shallower tree is the top of a deeper one, less the splits that
-    MLlib undoes because all leaves below them predict the same class.
+    Trees grow greedily, so a shallower tree is the top of a deeper one.
     """
-    return F.col("rates")[F.size(F.filter("split_depths", lambda depth: depth <= max_depth))]
+    return F.expr(f"rates[least({max_depth}, size(slots))]")

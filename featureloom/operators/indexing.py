@@ -1,6 +1,6 @@
 """Frequency-ordered dictionaries of any size, kept as tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +9,7 @@ from featureloom.functions.text import category_text
 from featureloom.operators.ordering import running_totals
 from featureloom.operators.profile import as_categories, category_counts
 
-# Entries per feature that `apply_index` broadcasts.
-HEAD_SIZE = 100_000
+BROADCAST_ENTRIES = 2_000_000
 
 
 def frequency_index(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -29,49 +28,60 @@ def apply_index(
     dictionary: DataFrame,
     outputs: Mapping[str, str],
     key: Sequence[str],
-    head_size: int = HEAD_SIZE,
+    broadcast_entries: int = BROADCAST_ENTRIES,
 ) -> DataFrame:
     """Write each feature's index to its output column; an unseen value gets the next free index.
 
     `dictionary` is a stored `frequency_index`, and rows with the same `key` must be copies.
 
-    The first `head_size` entries of each feature are broadcast. They settle most values, and all
-    that are common enough to skew a shuffle. Only the other values are shuffled to meet the rest
-    of the dictionary, as narrow rows, so the wide table is shuffled at most once.
+    The head of each feature is broadcast, `broadcast_entries` in all. It settles most values, and
+    all that were common in training. Only the other values are shuffled to meet the rest of the
+    dictionary, as narrow rows, so the wide table is shuffled once at most.
     """
     sizes = dict(dictionary.groupBy("feature").count().collect())
-    in_head = F.col("category_index") < head_size
-    indexes = {name: [f"_head_{name}"] for name in outputs}
+    head_size = _fair_share(sizes.values(), broadcast_entries)
+    head = dictionary.where(F.col("category_index") < head_size)
 
     indexed = rows
     large = [name for name in outputs if sizes.get(name, 0) > head_size]
     if large:
-        entry = ["feature", "category"]
-        head = dictionary.where(in_head & F.col("feature").isin(large)).select(entry)
-        tail_indexes = [
-            F.max(F.when(F.col("feature") == name, F.col("category_index"))).alias(f"_tail_{name}")
-            for name in large
-        ]
-        found = (
-            as_categories(rows, large, key)
-            .join(F.broadcast(head), entry, "left_anti")
-            .join(dictionary.where(~in_head), entry)
-            .groupBy(*key)
-            .agg(*tail_indexes)
-        )
-        indexed = indexed.join(found, list(key), "left")
-        for name in large:
-            indexes[name].append(f"_tail_{name}")
+        tail = dictionary.where(F.col("category_index") >= head_size)
+        indexed = rows.join(_tail_indexes(rows, head, tail, large, key), list(key), "left")
 
-    for name in outputs:
-        head = dictionary.where(in_head & (F.col("feature") == name)).selectExpr(
+    results = {}
+    for name, output in outputs.items():
+        entries = head.where(F.col("feature") == name).selectExpr(
             f"category AS `_text_{name}`", f"category_index AS `_head_{name}`"
         )
         matches = category_text(name) == F.col(f"_text_{name}")
-        indexed = indexed.join(F.broadcast(head), matches, "left")
-
-    results = {
-        output: F.coalesce(*indexes[name], F.lit(sizes.get(name, 0)))
-        for name, output in outputs.items()
-    }
+        indexed = indexed.join(F.broadcast(entries), matches, "left")
+        found = [f"_head_{name}", f"_tail_{name}"] if name in large else [f"_head_{name}"]
+        results[output] = F.coalesce(*found, F.lit(sizes.get(name, 0)))
     return indexed.withColumns(results).select(*dict.fromkeys([*rows.columns, *results]))
+
+
+def _fair_share(sizes: Collection[int], budget: int) -> int:
+    """The most entries per dictionary that fit the budget, small ones leaving room for others."""
+    for place, size in enumerate(sorted(sizes)):
+        share = budget // (len(sizes) - place)
+        if size > share:
+            return share
+        budget -= size
+    return max(sizes, default=0)
+
+
+def _tail_indexes(
+    rows: DataFrame, head: DataFrame, tail: DataFrame, features: Sequence[str], key: Sequence[str]
+) -> DataFrame:
+    """Per key, the indexes that only the tail of the dictionary knows."""
+    entry = ["feature", "category"]
+    settled = head.where(F.col("feature").isin(*features)).select(entry)
+    return (
+        as_categories(rows, features, key)
+        .join(F.broadcast(settled), entry, "left_anti")
+        .join(tail, entry)
+        .groupBy(*key)
+        .pivot("feature", features)
+        .max("category_index")
+        .withColumnsRenamed({name: f"_tail_{name}" for name in features})
+    )

@@ -35,7 +35,7 @@ def roc_area(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group of `score_counts`: both class sizes and `auc`, null if a class is absent.
 
     The area is the share of positive-negative pairs that the positive wins, ties counting half.
-    A null score ranks below all others.
+    A null score ranks below all others, and `n_scored` counts the rows with another.
     """
     ranked = running_totals(counts, ["score"], ["n_negative"], by)
     beaten = F.col("running_n_negative") - F.col("n_negative") / 2
@@ -44,6 +44,7 @@ def roc_area(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return ranked.groupBy(*by).agg(
         positives.alias("n_positive"),
         negatives.alias("n_negative"),
+        F.expr("sum(nvl2(score, n_positive + n_negative, 0)) AS n_scored"),
         F.try_divide(wins, pairs).alias("auc"),
     )
 

@@ -117,15 +117,14 @@ def histograms(rows: DataFrame, scales: Mapping[str, Column], n_bins: int) -> Da
     """
     columns = rows.select([value.cast("double").alias(name) for name, value in scales.items()])
     values = columns.unpivot([], list(scales), "scale", "value").dropna()
-    ranges = values.groupBy("scale").agg(
-        F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("n_values")
-    )
+    extremes = values.groupBy("scale").agg(F.min("value"), F.max("value"), F.count("*")).collect()
+    schema = "scale string, low double, high double, n_values long"
+    ranges = literal_table(rows.sparkSession, extremes, schema)
 
     low, span = F.col("low"), F.col("high") - F.col("low")
     place = F.floor(F.try_divide(n_bins * (F.col("value") - low), span))
     bin_no = F.least(F.zeroifnull(place), F.lit(n_bins - 1)).cast("int")
-    # `ranges` has one row per scale.
-    counts = values.join(F.broadcast(ranges), "scale").groupBy("scale", bin_no.alias("bin")).count()
+    counts = values.join(ranges, "scale").groupBy("scale", bin_no.alias("bin")).count()
 
     last_bin = F.when(span > 0, n_bins - 1).otherwise(0)
     bins = ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), last_bin)))

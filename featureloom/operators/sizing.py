@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-CONCURRENT_JOBS = 8
+CONCURRENT_JOBS = 16
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -25,12 +25,6 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return found
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of an input that has too few splits. Large inputs pass as is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
-
-
 def partitions_for(n_rows: int, rows_per_partition: int) -> int:
     """How many partitions hold the rows at the given size; at least one."""
     return max(1, math.ceil(n_rows / rows_per_partition))

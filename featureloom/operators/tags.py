@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.functions.markup import strip_html
+from featureloom.functions.markup import blank_markup
 from featureloom.functions.text import clean_text, split_tags
 from featureloom.operators.ordering import running_totals, top_k
 from featureloom.operators.terms import count_posts
@@ -21,7 +21,7 @@ def with_clean_text(posts: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """Replace title and HTML content by `clean_title` and `clean_content`."""
     cleaned = {
         "clean_title": clean_text("title", stop_words),
-        "clean_content": clean_text(strip_html("content_html"), stop_words),
+        "clean_content": clean_text(blank_markup("content_html"), stop_words),
     }
     return posts.withColumns(cleaned).drop("title", "content_html")
 

@@ -8,14 +8,14 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.functions.markup import strip_html
+from featureloom.functions.markup import blank_markup
 from featureloom.functions.text import clean_tokens
 from featureloom.workspace import materialize
 
 
 def post_tokens(stop_words: Collection[str]) -> Column:
     """The clean tokens of a row's title and HTML content."""
-    return clean_tokens(F.concat_ws(" ", "title", strip_html("content_html")), stop_words)
+    return clean_tokens(F.concat_ws(" ", "title", blank_markup("content_html")), stop_words)
 
 
 def count_posts(posts: DataFrame) -> int:

@@ -8,7 +8,12 @@ from featureloom.operators.chi_square import rank_features
 from featureloom.operators.correlation import pairwise_pearson
 from featureloom.operators.metrics import roc_area, score_counts
 from featureloom.operators.ordering import RankedColumn
-from featureloom.operators.profile import feature_summary, label_rates, label_rates_by_category
+from featureloom.operators.profile import (
+    feature_summary,
+    label_rates,
+    label_rates_by_category,
+    with_every,
+)
 from featureloom.operators.sketches import (
     approximate_distinct,
     approximate_splits,
@@ -75,12 +80,8 @@ def click_feature_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
 def click_feature_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well each integer feature alone separates clicks, with null as its lowest value."""
     counts = score_counts(_integer_values(spark, sf_dir), "value", "clicked", ["feature"])
-    filled = ad_impressions(spark, sf_dir).agg(*[F.count(name).alias(name) for name in INTEGERS])
-    return (
-        filled.unpivot([], list(INTEGERS), "feature", "n_present")
-        .join(roc_area(counts, ["feature"]), "feature", "left")
-        .select("feature", "n_present", "auc")
-    )
+    areas = roc_area(counts, ["feature"]).selectExpr("feature", "n_scored AS n_present", "auc")
+    return with_every(areas, "feature", INTEGERS, zeros=["n_present"])
 
 
 def click_distinct_approx(spark: SparkSession, sf_dir: str) -> DataFrame:

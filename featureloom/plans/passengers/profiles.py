@@ -177,7 +177,8 @@ def binary_auc(
     """The exact ROC area of raw columns, each taken as a score for survival."""
     values = training_passengers(spark, sf_dir).unpivot(LABEL, list(scores), "score_name", "score")
     counts = score_counts(values.where(finite("score").isNotNull()), "score", LABEL, ["score_name"])
-    return with_every(roc_area(counts, ["score_name"]), "score_name", scores, CLASS_COUNTS)
+    areas = roc_area(counts, ["score_name"]).drop("n_scored")
+    return with_every(areas, "score_name", scores, CLASS_COUNTS)
 
 
 def roc_curve(spark: SparkSession, sf_dir: str, score: str = "fare") -> DataFrame:

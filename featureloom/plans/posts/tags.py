@@ -12,8 +12,6 @@ from featureloom.sources.tables import read_stop_words
 from featureloom.workspace import materialize, scratch_path
 
 TAGS_PER_POST = 3
-# Adding a whole count to every term would drown the evidence of tags with few posts.
-TFIDF_SMOOTHING = 0.3
 
 
 def _term_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -67,7 +65,7 @@ def _predict_held_out(spark: SparkSession, sf_dir: str, tags: DataFrame) -> Data
     counts = materialize(_term_counts(spark, sf_dir), "term-counts")
     idf = fit_idf(counts.join(training, "post_id", "left_semi"), count_posts(training))
     weights, path = weigh_terms(counts, idf), scratch_path(spark, "tag-model")
-    model = TagClassifier.fit(training, weights, "tfidf", path, TFIDF_SMOOTHING)
+    model = TagClassifier.fit(training, weights, "tfidf", path)
 
     guesses = model.top_tags(answers.select("post_id").distinct(), weights, "tfidf", TAGS_PER_POST)
     marked = guesses.join(answers.withColumn("is_correct", F.lit(True)), ["post_id", "tag"], "left")

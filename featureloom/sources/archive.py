@@ -6,6 +6,7 @@ what was delivered. Each function returns a new folder inside the cluster's shar
 
 import math
 import re
+import uuid
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
@@ -54,7 +55,8 @@ def restore_exports(exports: DataFrame) -> str:
     """Write each `file_text` as one file, byte for byte.
 
     Spark's text writer ends every row with a separator, which would mend a file that was cut
-    off, so the tasks write the files themselves. A retried task writes the same bytes again.
+    off, so the tasks write the files themselves. A file gets its name only once it is complete,
+    which makes a lost or repeated task harmless.
     """
     folder = scratch_path(exports.sparkSession, "exports")
     create_marker(exports.sparkSession, f"{folder}/_STARTED")
@@ -64,8 +66,10 @@ def restore_exports(exports: DataFrame) -> str:
         file_system, root = FileSystem.from_uri(location)
         for batch in batches:
             for name, content in zip(*batch.columns):
-                with file_system.open_output_stream(f"{root}/{name}") as file:
+                draft = f"{root}/_{uuid.uuid4().hex}"
+                with file_system.open_output_stream(draft) as file:
                     file.write(content.as_buffer())
+                file_system.move(draft, f"{root}/{name}")
             yield batch.select(["name"])
 
     name = export_file_name(F.col("file_id"), _utc_instant("file_time"))

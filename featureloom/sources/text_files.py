@@ -10,6 +10,7 @@ from featureloom.workspace import materialize
 WHOLE_FILE_BYTES = 32 * 2**20
 
 _FILE = ("file_path", "file_modified")
+_FILE_METADATA = ("_metadata.file_path", "_metadata.file_modification_time AS file_modified")
 
 
 def read_lines(spark: SparkSession, path: str, delimiter: str | None = None) -> DataFrame:
@@ -41,7 +42,7 @@ def drop_headers(lines: DataFrame, file_key: str = "file_path") -> DataFrame:
 
 
 def read_csv_records(
-    spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession, path: str | list[str], whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
     """The raw records of CSV files whose quoted fields may hold line feeds.
 
@@ -50,30 +51,22 @@ def read_csv_records(
     quotes. Here large files are read in parallel blocks, and such a record is left out.
     """
     is_large = F.col("_metadata.file_size") > whole_file_bytes
-    records = whole_file_records(spark.read.text(path, wholetext=True).where(~is_large))
+    small_files = spark.read.text(path, wholetext=True).where(~is_large)
+    records = small_files.selectExpr(*_FILE_METADATA, "value").select(
+        *_FILE, F.posexplode(csv_records("value")).alias("record_no", "record")
+    )
     large_files = spark.read.text(path, lineSep="\n").where(is_large)
     return records if large_files.isEmpty() else records.unionByName(_block_records(large_files))
 
 
-def whole_file_records(files: DataFrame) -> DataFrame:
-    """The rows of `read_csv_records` from a batch or stream of files read with `wholetext`."""
-    return files.select(
-        "_metadata.file_path",
-        F.col("_metadata.file_modification_time").alias("file_modified"),
-        F.posexplode(csv_records("value")).alias("record_no", "record"),
-    )
-
-
 def _block_records(files: DataFrame) -> DataFrame:
     """Join lines into records. A line ends one if the quotes of its file so far are even."""
-    lines = files.select(
-        "_metadata.file_path",
-        F.col("_metadata.file_modification_time").alias("file_modified"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"),
+    lines = files.selectExpr(
+        *_FILE_METADATA,
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS row",
         "value",
-        F.regexp_count("value", F.lit('"')).alias("quotes"),
-    )
+    ).withColumn("quotes", F.regexp_count("value", F.lit('"')))
     in_block = Window.partitionBy("file_path", "block").orderBy("row")
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     lines = lines.withColumn("odd", F.sum("quotes").over(so_far) % 2)

@@ -8,7 +8,6 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from featureloom.models.clicks import fit_click_model
-from featureloom.operators.tags import TRAINING_SCHEMA
 from featureloom.plans.passengers.classification import save_survival_model
 from featureloom.sources.archive import restore_click_log, restore_exports, restore_lines
 from featureloom.sources.click_log import accepted_rows
@@ -77,7 +76,7 @@ def stream_tag_training_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training rows of all forum exports, appended export by export."""
     feed, path = _export_feed(spark, sf_dir), scratch_path(spark, "tag-rows")
     posts.start_training_table(spark, feed, read_stop_words(spark, sf_dir), path).awaitTermination()
-    return spark.read.schema(TRAINING_SCHEMA).parquet(path)
+    return posts.appended_rows(spark, path).read().drop("batch")
 
 
 def tag_table_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -156,4 +156,4 @@ def _add_to_stored(
 def _start(
     spark: SparkSession, feed: Feed, take: Callable[[DataFrame, int], object]
 ) -> StreamingQuery:
-    return feed.start(split_positions(feed.read_text(spark)).writeStream.foreachBatch(take))
+    return feed.start(split_positions(feed.lines(spark)).writeStream.foreachBatch(take))

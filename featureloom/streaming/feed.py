@@ -3,10 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 # By default Spark skips, without a word, a file that is a week older than the newest.
 ANY_AGE = "36500d"
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 @dataclass(frozen=True)
@@ -22,13 +23,19 @@ class Feed:
     files_per_batch: int = 1000
     interval: str | None = None
 
-    def read_text(self, spark: SparkSession, whole_files: bool = False) -> DataFrame:
-        """The arriving lines, or whole files, as `value`."""
-        options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": ANY_AGE}
-        reader = spark.readStream.schema("value string").options(**options)
-        return reader.text(self.landing, wholetext=whole_files)
+    def lines(self, spark: SparkSession) -> DataFrame:
+        """The arriving lines, as `value`."""
+        return self._reader(spark).schema("value string").text(self.landing)
+
+    def file_paths(self, spark: SparkSession) -> DataFrame:
+        """The `path` of each arriving file, for formats that need a batch reader."""
+        reader = self._reader(spark).format("binaryFile").schema(_BINARY_FILE)
+        return reader.load(self.landing).select("path")
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start, or resume, writing a stream of this feed."""
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**pace).start()
+
+    def _reader(self, spark: SparkSession) -> DataStreamReader:
+        return spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=ANY_AGE)

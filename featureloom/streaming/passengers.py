@@ -14,6 +14,6 @@ def start_scoring(spark: SparkSession, feed: Feed, model_path: str, path: str) -
 
     The job keeps no state and shuffles nothing. Spark's file sink commits each batch once.
     """
-    passengers = parse_passengers(feed.read_text(spark).toDF("raw_line"), UNLABELED_LAYOUT)
+    passengers = parse_passengers(feed.lines(spark).toDF("raw_line"), UNLABELED_LAYOUT)
     predictions = predict_survival(PipelineModel.load(model_path), passengers).drop("probability")
     return feed.start(predictions.writeStream.format("csv").option("path", path))

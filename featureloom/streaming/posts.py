@@ -1,6 +1,7 @@
 """Keeping the tag training table current as forum exports arrive."""
 
-from collections.abc import Collection
+import re
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,19 +15,45 @@ from featureloom.operators.tags import (
     training_rows,
     with_clean_text,
 )
-from featureloom.sources.batch_tables import KeyedTable
+from featureloom.sources.batch_tables import BatchLog, KeyedTable
 from featureloom.sources.posts import VERSION_TYPE, parse_posts, record_version
-from featureloom.sources.text_files import whole_file_records
+from featureloom.sources.text_files import read_csv_records
 from featureloom.streaming.feed import Feed
+from featureloom.workspace import materialize
+
+_GLOB_SIGN = re.compile(r"[][{}*?\\]")
+
+
+def follow_posts(
+    spark: SparkSession, feed: Feed, take: Callable[[DataFrame, int], None]
+) -> StreamingQuery:
+    """Hand each batch of arriving exports to `take`, as posts with their `version`.
+
+    The stream carries only file names, at most `files_per_batch` at a time. The files go through
+    the batch reader, which unlike a streaming one can share a large export among many tasks.
+    """
+
+    def read_batch(files: DataFrame, batch: int) -> None:
+        if paths := [_GLOB_SIGN.sub(r"\\\g<0>", row.path) for row in files.collect()]:
+            records = read_csv_records(spark, paths)
+            take(parse_posts(records, record_version().alias("version")), batch)
+
+    return feed.start(feed.file_paths(spark).writeStream.foreachBatch(read_batch))
+
+
+def appended_rows(spark: SparkSession, path: str) -> BatchLog:
+    """The table of `start_training_table`."""
+    return BatchLog(spark, path, TRAINING_SCHEMA)
 
 
 def start_training_table(
     spark: SparkSession, feed: Feed, stop_words: Collection[str], path: str
 ) -> StreamingQuery:
-    """Append the training rows of every arriving export to a Parquet table."""
-    posts = parse_posts(whole_file_records(feed.read_text(spark, whole_files=True)))
-    rows = training_rows(posts, stop_words)
-    return feed.start(rows.writeStream.format("parquet").option("path", path))
+    """Append the training rows of every arriving export."""
+    table = appended_rows(spark, path)
+    return follow_posts(
+        spark, feed, lambda posts, batch: table.append(training_rows(posts, stop_words), batch)
+    )
 
 
 class TagTable:
@@ -51,9 +78,13 @@ class TagTable:
 
     def merge(self, posts: DataFrame, batch: int) -> None:
         """Apply versioned posts. Only those that win are cleaned and written."""
-        newest = top_k(posts, ["post_id"], [F.desc("version")], 1)
-        stored = self._table.history().groupBy("post_id").agg(F.max("version").alias("stored"))
-        winners = newest.join(stored, "post_id", "left").where("stored IS NULL OR version > stored")
+        newest = materialize(top_k(posts, ["post_id"], [F.desc("version")], 1), "newest-posts")
+        stale = (
+            self._table.history()
+            .join(newest.selectExpr("post_id", "version AS offered"), "post_id")
+            .where("offered <= version")
+        )
+        winners = newest.join(stale.select("post_id").distinct(), "post_id", "left_anti")
         rows = with_clean_text(winners, self.stop_words).withColumn(
             "tag", F.explode_outer(split_tags("tags"))
         )
@@ -61,9 +92,7 @@ class TagTable:
 
     def follow(self, feed: Feed) -> StreamingQuery:
         """Merge the exports of a landing folder as they arrive."""
-        records = whole_file_records(feed.read_text(self.spark, whole_files=True))
-        posts = parse_posts(records, record_version().alias("version"))
-        return feed.start(posts.writeStream.foreachBatch(self.merge))
+        return follow_posts(self.spark, feed, self.merge)
 
     def read(self) -> DataFrame:
         """The current training rows."""

@@ -5,6 +5,7 @@ import pytest
 from featureloom.cli import main
 from featureloom.sources.click_log import accepted_rows
 from featureloom.streaming.clicks import ingested_lines
+from featureloom.streaming.posts import appended_rows
 from tests.awkward_tables import EXPORT_HEADER, PASSENGER_HEADER, ad_line
 
 
@@ -47,12 +48,13 @@ def test_passenger_jobs(run, tmp_path):
 
 
 def test_forum_jobs(spark, run, tmp_path):
-    (tmp_path / "in/export.csv").write_text(EXPORT_HEADER + '"1","The Cat","<p>a\ndog</p>","pets"\n')
+    (tmp_path / "in/export [1] 100%.csv").write_text(EXPORT_HEADER + '"1","The Cat","<p>a\ndog</p>","pets"\n')
     (tmp_path / "stop.txt").write_text("cat\n")
     run("prepare-tags", exports="in", output="a")
     run("follow-exports", landing="in", checkpoint="progress", output="b", stop_words="stop.txt")
     assert spark.read.parquet(str(tmp_path / "a/rows")).collect() == [("pets", 1, "cat", "dog")]
-    assert spark.read.parquet(str(tmp_path / "b")).collect() == [("pets", 1, "the", "a dog")]
+    followed = appended_rows(spark, str(tmp_path / "b")).read().drop("batch")
+    assert followed.collect() == [("pets", 1, "the", "a dog")]
 
 
 def test_ad_log_jobs(spark, run, tmp_path):

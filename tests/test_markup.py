@@ -48,6 +48,11 @@ def test_quick_rules(spark):
     assert_texts(spark, strip_html, expected)
 
 
+def test_countless_unclosed_tags_are_searched_once(spark):
+    unclosed = "<a " * 500_000 + "end"
+    assert evaluate(spark, strip_html, [f"<p>{unclosed}"]) == [unclosed]
+
+
 def test_browser_rules(spark):
     expected = {
         "H<sub>2</sub>O<br>un<b>bro</b>ken<P>p</p><i>p</i>": "H2O unbroken p p",

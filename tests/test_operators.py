@@ -64,8 +64,8 @@ def test_the_early_share_is_exact(spark, n_rows, n_early):
     assert early.agg(F.count("*"), F.zeroifnull(F.max("id") + 1)).first() == (n_early, n_early)
 
 
-@pytest.mark.parametrize("head_size", [0, 3, 1000])
-def test_indexes_do_not_depend_on_what_is_broadcast(spark, head_size):
+@pytest.mark.parametrize("broadcast_entries", [0, 7, 1000])
+def test_indexes_do_not_depend_on_what_is_broadcast(spark, broadcast_entries):
     draw = random.Random(1)
     rows = [(n, draw.choice([None, "x"]), str(int(draw.paretovariate(0.5)))) for n in range(300)]
     table = literal_table(spark, rows + rows[-5:], "id long, few string, many string")
@@ -75,7 +75,7 @@ def test_indexes_do_not_depend_on_what_is_broadcast(spark, head_size):
         counts = Counter(row[place] or "" for row in rows[:200])
         return [*sorted(counts, key=lambda text: (-counts[text], text)), value].index(value)
 
-    found = apply_index(table, dictionary, {"few": "few", "many": "code"}, ["id"], head_size)
+    found = apply_index(table, dictionary, {"few": "few", "many": "code"}, ["id"], broadcast_entries)
     expected = [(n, index(1, few or ""), many, index(2, many)) for n, few, many in rows + rows[-5:]]
     assert_same_rows(found.collect(), expected)
 

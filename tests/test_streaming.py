@@ -131,7 +131,7 @@ def test_streamed_predictions_equal_batch_predictions(spark, small_warehouse, tm
 def test_each_export_extends_the_training_table_once(spark, awkward_warehouse, exports):
     stop_words = read_stop_words(spark, awkward_warehouse)
     exports.run(lambda feed: posts.start_training_table(spark, feed, stop_words, exports.output))
-    stored = spark.read.parquet(exports.output)
+    stored = posts.appended_rows(spark, exports.output).read().drop("batch")
     assert_matches_sql(stored, awkward_warehouse, sql.STREAM_TAG_TRAINING_TABLE)
 
 

@@ -1,8 +1,9 @@
 import logging
+from itertools import combinations
 from statistics import fmean
 
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from featureloom.models import fold_study
 from featureloom.models.fold_study import ALL_ROWS, FoldStudy, weighted_examples
 from featureloom.models.passenger_features import FEATURES, TITLE_CODES, PassengerPreparer
-from featureloom.models.stages import FillModel, MeanImputer, positive_probability
+from featureloom.models.stages import FillModel, MeanImputer
 from featureloom.models.survival import (
     fit_survival_model,
     predict_survival,
@@ -108,7 +109,8 @@ def test_a_tree_on_few_weighted_examples_equals_the_tree_on_all_rows(
     monkeypatch.setattr(fold_study, "EXAMPLE_BUDGET", 100)
     passengers, tree = training_passengers(spark, medium_warehouse), TreeSettings(SINGLE_TREE, 4)
     from_cells = fit_survival_model(passengers, k=4, settings=tree)
-    from_rows = survival_stages(k=4, settings=tree).fit(passengers)
+    trees = tree.probability_estimator(featuresCol="selected", labelCol="survived")
+    from_rows = Pipeline(stages=[*survival_stages(k=4).getStages()[:-1], trees]).fit(passengers)
     assert selected_features(from_cells) == selected_features(from_rows)
     slots = from_cells.transform(passengers).schema["features"].metadata["ml_attr"]["attrs"]
     assert [slot["name"] for slot in slots["numeric"]] == ["title_code"]
@@ -196,21 +198,39 @@ def test_batch_predictions_beat_the_majority_per_sex(spark, medium_warehouse, en
     )
 
 
-def test_tree_nodes_describe_the_rows_that_reach_them(spark, medium_warehouse, encoded):
-    nodes = {row[0]: row for row in classification.decision_tree_nodes(spark, medium_warehouse).collect()}
+def gini(labels):
+    return 2 * sum(labels) * (1 - fmean(labels))
+
+
+def lowest_gini_of_any_split(rows):
+    """Tries every threshold of the title code, and every subset of each other feature."""
+    impurities = []
+    for slot, name in enumerate(FEATURES):
+        labels = group((slots[slot], label) for label, slots in rows)
+        values = sorted(labels)
+        for size in range(1, len(values)):
+            for left in [values[:size]] if name == "title_code" else combinations(values, size):
+                sides = group((value in left, labels[value]) for value in values)
+                impurities.append(sum(gini(sum(side, [])) for side in sides.values()))
+    return min(impurities)
+
+
+def test_tree_nodes_count_their_rows_and_take_the_best_gini_split(spark, medium_warehouse, encoded):
+    table = classification.decision_tree_nodes(spark, medium_warehouse)
+    nodes = {row.node_path: row for row in table.collect()}
 
     def check(path, rows):
-        node = nodes.pop(path)
-        assert (node.n_rows, node.n_survived) == (len(rows), sum(label for label, _ in rows))
-        impurity = node.n_survived * (1 - node.n_survived / node.n_rows)
+        node, labels = nodes.pop(path), [label for label, _ in rows]
+        assert (node.n_rows, node.n_survived) == (len(labels), sum(labels))
         if node.feature is None:
             assert node.left_values is None and len(path) <= 6
-            return impurity
+            return gini(labels)
         slot, values = FEATURES.index(node.feature), list(map(int, node.left_values.split(",")))
         sides = group((slots[slot] in values, (label, slots)) for label, slots in rows)
         assert values == sorted({slots[slot] for _, slots in sides[True]})
-        assert check(path + "L", sides[True]) + check(path + "R", sides[False]) < impurity
-        return impurity
+        after = check(path + "L", sides[True]) + check(path + "R", sides[False])
+        assert gini(labels) > after == pytest.approx(lowest_gini_of_any_split(rows))
+        return gini(labels)
 
     assert len(nodes) > 3
     check("T", [(label, slots) for _, label, slots in encoded if label is not None])
@@ -221,11 +241,11 @@ def test_the_top_of_a_deep_tree_scores_like_a_shallow_tree(spark, study):
     depths = [1, 2, 3, 5, 8]
     *_, deepest = fits = study.fit_all([(ALL_ROWS, 6, TreeSettings(SINGLE_TREE, d)) for d in depths])
     cells = deepest.trial.training_cells
-    leaves = deepest.score(cells, "leaf").join(leaf_paths(spark, [deepest.classifier]), "leaf")
+    leaves = deepest.score(cells, "leaf").join(leaf_paths(spark, [deepest.trees]), "leaf")
     for depth, fit in zip(depths, fits):
         assert_same_rows(
             leaves.select(*FEATURES, rate_within_depth(depth)).collect(),
-            fit.score(cells).select(*FEATURES, positive_probability()).collect(),
+            fit.score(cells).select(*FEATURES, "probability").collect(),
         )
 
 

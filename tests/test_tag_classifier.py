@@ -22,13 +22,13 @@ def predictions(spark, medium_warehouse):
     return tag_prediction(spark, medium_warehouse).collect()
 
 
-@pytest.mark.parametrize("head_cells", [0, 5_000])
-def test_scores_do_not_depend_on_what_is_broadcast(spark, small_warehouse, tmp_path, head_cells):
+@pytest.mark.parametrize("limits", [{"head_cells": 0}, {"head_cells": 5_000, "tags_per_block": 60}])
+def test_scores_do_not_depend_on_what_is_broadcast(spark, small_warehouse, tmp_path, limits):
     posts = forum_posts(spark, small_warehouse)
     tags, counts = post_tags(posts), term_counts(posts, read_stop_words(spark, small_warehouse))
     TagClassifier.fit(tags, counts, "tf", str(tmp_path))
     untagged = posts.select("post_id").subtract(tags.select("post_id"))
-    found = TagClassifier.load(spark, str(tmp_path)).top_tags(untagged, counts, "tf", 3, head_cells)
+    found = TagClassifier.load(spark, str(tmp_path)).top_tags(untagged, counts, "tf", 3, **limits)
     assert not untagged.isEmpty()
     assert_matches_sql(found, small_warehouse, sql.SUGGEST_MISSING_TAGS)
 
