@@ -23,6 +23,7 @@ from featureloom.sources.storage import require_absent
 from featureloom.sources.tables import word_list
 from featureloom.streaming import clicks, passengers, posts
 from featureloom.streaming.feed import Feed
+from featureloom.workspace import temporary_tables
 
 
 def classify_passengers(spark: SparkSession, args: Namespace) -> None:
@@ -125,4 +126,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("featureloom").setLevel(logging.INFO)
-    args.job(build_session(f"featureloom {args.job.__name__}"), args)
+    spark = build_session(f"featureloom {args.job.__name__}")
+    with temporary_tables(spark):
+        args.job(spark, args)

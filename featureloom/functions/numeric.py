@@ -12,18 +12,17 @@ from featureloom.functions import ColumnOrName, as_column
 NOISE_PLACES = 9
 
 
-def finite(column: ColumnOrName) -> Column:
-    """The value, or null for NaN and infinities."""
-    value = as_column(column)
-    return F.when(F.abs(value) < math.inf, value)
-
-
 def known(column: ColumnOrName, sentinel: float | None = 0.0) -> Column:
     """The value, or null if it is not finite or is the sentinel that marks a gap."""
-    if sentinel is None:
-        return finite(column)
     value = as_column(column)
-    return F.when((F.abs(value) < math.inf) & (value != sentinel), value)
+    # Spark orders NaN above infinity.
+    is_finite = (value > -math.inf) & (value < math.inf)
+    return F.when(is_finite if sentinel is None else is_finite & (value != sentinel), value)
+
+
+def finite(column: ColumnOrName) -> Column:
+    """The value, or null for NaN and infinities."""
+    return known(column, sentinel=None)
 
 
 def round_mean(mean: Column, places: int = 2) -> Column:

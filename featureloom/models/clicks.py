@@ -1,14 +1,10 @@
 """Click models over all 39 ad features, whose size does not grow with the categories."""
 
-from collections.abc import Sequence
-from itertools import product
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.functions.numeric import NOISE_PLACES, bucket
 from featureloom.models.logistic import fit_sparse_logistic
 from featureloom.models.stages import (
     CategoryIndexModel,
@@ -17,12 +13,10 @@ from featureloom.models.stages import (
     with_probability,
 )
 from featureloom.models.trees import DEFAULT_BINS, TreeSettings
-from featureloom.operators.metrics import probability_quality
-from featureloom.operators.ordering import RankedColumn
 from featureloom.operators.profile import category_counts
-from featureloom.operators.sizing import literal_table, map_concurrently, partitions_for, union_all
+from featureloom.operators.sizing import partitions_for
 from featureloom.sources.click_log import CATEGORIES, INTEGERS
-from featureloom.workspace import checkpoint, materialize
+from featureloom.workspace import checkpoint
 
 HASH_SLOTS = 2**16
 PENALTY = 0.003
@@ -63,7 +57,7 @@ def hashed_encoder(n_slots: int = HASH_SLOTS) -> PipelineModel:
     return PipelineModel([SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"), hasher])
 
 
-def _in_fit_order(rows: DataFrame, n_rows: int) -> DataFrame:
+def in_fit_order(rows: DataFrame, n_rows: int) -> DataFrame:
     """Lay rows out by position, so that a fit does not depend on how its input was stored."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     busy_tasks = min(partitions_for(n_rows, MIN_ROWS_PER_TASK), cores)
@@ -76,7 +70,7 @@ def fit_click_model(
 ) -> PipelineModel:
     """A ridge logistic model on hashed features, made of built-in stages only."""
     n_rows, encoder = impressions.count(), hashed_encoder(n_slots)
-    encoded = encoder.transform(_in_fit_order(impressions, n_rows))
+    encoded = encoder.transform(in_fit_order(impressions, n_rows))
     examples = checkpoint(encoded.select("features", click_label()))
     return PipelineModel([*encoder.stages, fit_sparse_logistic(examples, n_rows, n_slots, penalty)])
 
@@ -98,62 +92,17 @@ def fit_click_forest(
         CategoryIndexModel(outputs=indexes, categories=listed),
         VectorAssembler(inputCols=[*INTEGERS, *indexes.values()], outputCol="features"),
     ]
-    encoded = PipelineModel(encoder).transform(_in_fit_order(impressions, impressions.count()))
+    encoded = PipelineModel(encoder).transform(in_fit_order(impressions, impressions.count()))
     examples = checkpoint(encoded.select("features", click_label()))
     return PipelineModel([*encoder, settings.probability_estimator().fit(examples)])
 
 
-def _open_probability() -> Column:
+def open_probability() -> Column:
+    """`probability`, kept strictly between 0 and 1."""
     at_least = F.greatest("probability", F.lit(PROBABILITY_MARGIN))
     return F.least(at_least, F.lit(1 - PROBABILITY_MARGIN)).alias("probability")
 
 
 def score_clicks(model: PipelineModel, impressions: DataFrame) -> DataFrame:
-    """`log_pos`, the true `clicked` and the model's `probability`, strictly inside 0 to 1."""
-    return with_probability(model, impressions).select("log_pos", "clicked", _open_probability())
-
-
-def validate_forward(
-    impressions: DataFrame, penalty_powers: Sequence[int], n_slices: int, n_slots: int = HASH_SLOTS
-) -> DataFrame:
-    """Test each penalty 10^power on every slice of the log, trained on the slices before it.
-
-    The log is encoded once and the fits run side by side. The penalty with the lowest mean log
-    loss is best, a tie going to the strongest.
-    """
-    spark, positions = impressions.sparkSession, RankedColumn(impressions, "log_pos")
-    slice_no = bucket("log_pos", positions.slice_starts(n_slices)).alias("slice_no")
-    encoded = hashed_encoder(n_slots).transform(_in_fit_order(impressions, positions.n_rows))
-    examples = checkpoint(encoded.select(slice_no, "features", click_label()))
-    classes = examples.select("slice_no", "label").distinct().collect()
-
-    def is_testable(number: int) -> bool:
-        earlier = {row.label for row in classes if row.slice_no < number}
-        return len(earlier) == 2 and sum(row.slice_no == number for row in classes) == 2
-
-    def rows_before(number: int) -> int:
-        return positions.rows_before_slice(number, n_slices)
-
-    def fit_and_score(test: tuple[int, int]) -> DataFrame:
-        power, number = test
-        training = examples.where(F.col("slice_no") < number)
-        model = fit_sparse_logistic(training, rows_before(number), n_slots, 10.0**power)
-        return with_probability(model, examples.where(F.col("slice_no") == number)).select(
-            F.lit(power).alias("penalty_power"), "slice_no", "label", _open_probability()
-        )
-
-    key, tests = ["penalty_power", "slice_no"], list(product(penalty_powers, range(1, n_slices)))
-    sizes = [(power, n, rows_before(n), rows_before(n + 1) - rows_before(n)) for power, n in tests]
-    report = literal_table(spark, sizes, "penalty_power int, slice_no int, n_train long, n_test long")
-    scores = map_concurrently(spark, fit_and_score, [each for each in tests if is_testable(each[1])])
-    if scores:
-        scored = materialize(union_all(scores), "slice-scores")
-        quality = probability_quality(scored, "probability", "label", key)
-        report = report.join(quality.select(*key, "log_loss", "auc"), key, "left")
-    else:
-        report = report.selectExpr("*", "double(NULL) AS log_loss", "double(NULL) AS auc")
-
-    mean_loss = F.round(F.avg("log_loss").over(Window.partitionBy("penalty_power")), NOISE_PLACES)
-    contest = Window.partitionBy(F.lit(0)).orderBy("mean_loss", F.desc("penalty_power"))
-    ranked = report.withColumn("mean_loss", mean_loss)
-    return ranked.withColumn("is_best", F.rank().over(contest) == 1).drop("mean_loss")
+    """`log_pos`, the true `clicked` and the model's `probability`."""
+    return with_probability(model, impressions).select("log_pos", "clicked", open_probability())

@@ -7,13 +7,14 @@ trees of every fold follow from the cells, and the passengers are never read aga
 A trial is one training set. Trial f holds fold f out, and trial `ALL_ROWS` holds nothing out.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import VectorSlicer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from featureloom.functions import constant
@@ -29,7 +30,7 @@ from featureloom.models.passenger_features import (
     labeled_rows,
     with_fixed_features,
 )
-from featureloom.models.stages import CategoryIndexModel, leading_categories, nominal
+from featureloom.models.stages import CategoryIndexModel, leading_categories
 from featureloom.models.trees import DEFAULT_BINS, TreeModel, TreeSettings
 from featureloom.operators.chi_square import chi_square_statistics, rank_tests
 from featureloom.operators.metrics import CLASS_COUNTS
@@ -49,6 +50,14 @@ CELLS_PER_PARTITION = 500_000
 _CATEGORY_COLUMNS = (*INDEXED, "title_code", "age_bucket", "fare_bucket")
 
 
+class FitRequest(NamedTuple):
+    """A tree model on the k best features of a trial."""
+
+    trial: int
+    k: int
+    settings: TreeSettings
+
+
 @dataclass(frozen=True)
 class Trial:
     """One training set: its sizes, its fitted encoder and its encoded cells."""
@@ -83,26 +92,18 @@ class Trial:
         examples = weighted_examples(self.training_cells, n_examples / self.n_train)
         return checkpoint(examples.select("features", "label", "weight"))
 
-    def fit(self, selected: list[str], settings: TreeSettings) -> "TrialFit":
-        """Fit a tree model on the selected features of the training cells."""
-        slicer = VectorSlicer(inputCol="features", outputCol="selected", names=selected)
-        estimator = settings.probability_estimator(
-            self.max_bins, featuresCol="selected", labelCol="label", weightCol="weight"
-        )
-        return TrialFit(self, slicer, estimator.fit(slicer.transform(self.examples)))
-
 
 @dataclass(frozen=True)
 class TrialFit:
     """A tree model and the selection of features that it takes."""
 
+    request: FitRequest
     trial: Trial
     slicer: VectorSlicer
     trees: TreeModel
 
-    def score(self, cells: DataFrame, leaf_column: str = "") -> DataFrame:
-        """Add `probability` to cells of the trial, and their leaves if asked."""
-        self.trees.setLeafCol(leaf_column)
+    def score(self, cells: DataFrame) -> DataFrame:
+        """Add `probability` to cells of the trial, and the `leaf` that they reach in each tree."""
         return self.trees.transform(self.slicer.transform(cells))
 
 
@@ -118,8 +119,8 @@ def weighted_examples(cells: DataFrame, examples_per_row: float) -> DataFrame:
         cells.selectExpr("*", "stack(2, 1D, n_positive, 0D, n_negative) AS (label, n)")
         .where("n > 0")
         .selectExpr("*", f"ceil(n * {examples_per_row}D) AS parts")
-        .selectExpr("*", "explode(transform(sequence(n, n + parts - 1), m -> m div parts)) AS weight")
-        .withMetadata("label", nominal(2))
+        .selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
+        .selectExpr("*", "(n + part) div parts AS weight")
     )
 
 
@@ -157,11 +158,12 @@ class FoldStudy:
     def summary(self) -> DataFrame:
         """Per `trial`: `n_train`, `n_test`, `n_test_positive`, `mean_fare` and `n_cells`."""
 
-        def total(amount: str, condition: str):
+        def total(amount: str, condition: str) -> Column:
             return F.expr(f"zeroifnull(sum({amount}) FILTER (WHERE {condition}))")
 
         rows = "n_positive + n_negative"
-        mean = F.try_divide(total("fare_sum", "NOT held_out"), total(rows, "has_fare AND NOT held_out"))
+        n_fares = total(rows, "has_fare AND NOT held_out")
+        mean = F.try_divide(total("fare_sum", "NOT held_out"), n_fares)
         return self._cells_by_trial.groupBy("trial").agg(
             total(rows, "NOT held_out").alias("n_train"),
             total(rows, "held_out").alias("n_test"),
@@ -171,7 +173,7 @@ class FoldStudy:
         )
 
     @cached_property
-    def _summaries(self) -> dict:
+    def _summaries(self) -> dict[int, Row]:
         return {row.trial: row for row in self.summary.collect()}
 
     @cached_property
@@ -225,7 +227,7 @@ class FoldStudy:
         counts = self._category_counts.withColumn("n_rows", F.expr("n_positive + n_negative"))
         leaders = leading_categories(counts, ["trial", "feature"], MAX_TREE_CATEGORIES)
 
-        def encode(row) -> Trial:
+        def encode(row: Row) -> Trial:
             listed = {name: leaders.get((row.trial, INDEXED[name]), []) for name in INDEXED}
             encoder = [CategoryIndexModel(outputs=INDEXED, categories=listed), feature_assembler()]
             return Trial(
@@ -242,15 +244,22 @@ class FoldStudy:
         encoded = map_concurrently(self.spark, encode, self._summaries.values())
         return {trial.number: trial for trial in encoded}
 
-    def fit_all(self, requests: list[tuple[int, int, TreeSettings]]) -> list[TrialFit]:
-        """Fit one model per request of trial, feature count and settings, side by side."""
-        fits = [
-            (self.trials[trial], self.top_features(trial, k), settings)
-            for trial, k, settings in requests
-        ]
-        numbers = {trial for trial, _, _ in requests}
-        map_concurrently(self.spark, lambda number: self.trials[number].examples, numbers)
-        return map_concurrently(self.spark, lambda fit: Trial.fit(*fit), fits)
+    def fit_all(self, requests: Sequence[FitRequest]) -> list[TrialFit]:
+        """Fit the requested models side by side."""
+        # What fits share is computed first, so that no two threads compute it at once.
+        trials = {request.trial: self.trials[request.trial] for request in requests}
+        selected = {request: self.top_features(request.trial, request.k) for request in requests}
+        map_concurrently(self.spark, lambda trial: trial.examples, trials.values())
+
+        def fit(request: FitRequest) -> TrialFit:
+            trial, names = trials[request.trial], selected[request]
+            slicer = VectorSlicer(inputCol="features", outputCol="selected", names=names)
+            estimator = request.settings.probability_estimator(
+                trial.max_bins, featuresCol="selected", weightCol="weight", leafCol="leaf"
+            )
+            return TrialFit(request, trial, slicer, estimator.fit(slicer.transform(trial.examples)))
+
+        return map_concurrently(self.spark, fit, requests)
 
     def passenger_model(self, fit: TrialFit) -> PipelineModel:
         """Preparation, encoding, selection and trees as one model of plain passengers."""

@@ -105,6 +105,7 @@ def _loss_derivatives(
         yield pa.record_batch({"entry": np.arange(len(sums)), "amount": sums})
 
     partials = points.mapInArrow(partial_sums, "entry long, amount double")
-    totals = np.array([total for _, total in sorted(partials.groupBy("entry").sum("amount").collect())])
+    entries = sorted(partials.groupBy("entry").sum("amount").collect())
+    totals = np.array([total for _, total in entries])
     means = totals[1:] / totals[0]
     return means[0], means[1 : 1 + size], means[1 + size :].reshape(size, size)

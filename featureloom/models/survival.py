@@ -7,7 +7,8 @@ from pyspark.ml.feature import StringIndexer, VectorSlicer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.models.fold_study import ALL_ROWS, FoldStudy
+from featureloom.functions.text import non_empty
+from featureloom.models.fold_study import ALL_ROWS, FitRequest, FoldStudy
 from featureloom.models.passenger_features import (
     FEATURES,
     INDEXED,
@@ -31,7 +32,7 @@ def fit_survival_model(
 ) -> PipelineModel:
     """Learn preparation, the k best features and a tree model in one scan of the passengers."""
     study = FoldStudy(passengers, title_codes)
-    [fit] = study.fit_all([(ALL_ROWS, k, settings)])
+    [fit] = study.fit_all([FitRequest(ALL_ROWS, k, settings)])
     return study.passenger_model(fit)
 
 
@@ -71,8 +72,9 @@ def selected_features(model: PipelineModel) -> list[str]:
 
 def tree_nodes(study: FoldStudy, max_depth: int = 5) -> DataFrame:
     """Fit a single tree on all rows, and describe each node by the rows that reach it."""
-    [fit] = study.fit_all([(ALL_ROWS, len(FEATURES), TreeSettings(SINGLE_TREE, max_depth))])
-    cells = fit.score(fit.trial.training_cells, leaf_column="leaf")
+    settings = TreeSettings(SINGLE_TREE, max_depth)
+    [fit] = study.fit_all([FitRequest(ALL_ROWS, len(FEATURES), settings)])
+    cells = fit.score(fit.trial.training_cells)
     visits = cells.join(leaf_paths(study.spark, [fit.trees]), "leaf").withColumn(
         "depth", F.explode(F.sequence(F.lit(0), F.size("slots")))
     )
@@ -80,12 +82,13 @@ def tree_nodes(study: FoldStudy, max_depth: int = 5) -> DataFrame:
     depth = F.col("depth")
     slot = F.get("slots", depth)
     value = F.get(F.array(*FEATURES), slot).cast("int")
-    left_values = F.sort_array(F.collect_set(F.when(F.substring("path", depth + 2, 1) == "L", value)))
+    goes_left = F.substring("path", depth + 2, 1) == "L"
+    left_values = F.sort_array(F.collect_set(F.when(goes_left, value))).cast("array<string>")
     return visits.groupBy(
         F.left("path", depth + 1).alias("node_path"),
         F.get(F.lit(list(FEATURES)), slot).alias("feature"),
     ).agg(
-        F.nullif(F.concat_ws(",", left_values.cast("array<string>")), F.lit("")).alias("left_values"),
+        non_empty(F.concat_ws(",", left_values)).alias("left_values"),
         F.sum(F.col("n_positive") + F.col("n_negative")).alias("n_rows"),
         F.sum("n_positive").alias("n_survived"),
     )

@@ -8,16 +8,17 @@ from statistics import fmean
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.models.fold_study import ALL_ROWS, FoldStudy, TrialFit
+from featureloom.models.fold_study import ALL_ROWS, FitRequest, FoldStudy, TrialFit
 from featureloom.models.passenger_features import FEATURES
 from featureloom.models.survival import DECISION_THRESHOLD
 from featureloom.models.trees import TreeSettings, leaf_paths, rate_within_depth
 from featureloom.operators.metrics import CLASS_COUNTS, merge_score_counts, roc_area
+from featureloom.operators.ordering import small_groups
 from featureloom.operators.sizing import literal_table, map_concurrently, union_all
-from featureloom.workspace import materialize
+from featureloom.workspace import checkpoint, materialize
 
 FEATURE_COUNTS = (2, 3, 4)
 DEPTHS = (3, 5, 7, 10)
@@ -25,10 +26,12 @@ FOREST_SIZES = (5, 10, 15, 20)
 # Scores and areas that agree to this many places are tied.
 TIE_PLACES = 12
 
+_REPORT = "k int, fold int, n_train long, n_test long, auc double, mean_auc double, is_best boolean"
+
 
 @dataclass(frozen=True)
 class Tuning:
-    """The outcome of cross-validation: the best feature count, refitted on all rows."""
+    """The best feature count, its model refitted on all rows, and a report on every fold."""
 
     k: int
     model: PipelineModel
@@ -41,33 +44,23 @@ def tune_feature_count(
     settings: TreeSettings = TreeSettings(),
 ) -> Tuning:
     """Pick the number of features with the best mean ROC area; a tie goes to the fewest."""
-    testable = [fold for fold in study.folds if study.trials[fold].has_roc_area]
-    requests = [(fold, k, settings) for k, fold in product(feature_counts, testable)]
-    found = map_concurrently(study.spark, _held_out_area, study.fit_all(requests))
-    areas = {(k, fold): area for (fold, k, _), area in zip(requests, found)}
+    folds = _testable_folds(study)
+    pairs = list(product(feature_counts, folds))
+    fits = study.fit_all([FitRequest(fold, k, settings) for k, fold in pairs])
+    areas = dict(zip(pairs, map_concurrently(study.spark, _held_out_area, fits)))
     means = {
-        k: round(fmean(areas[k, fold] for fold in testable), TIE_PLACES) if testable else None
+        k: round(fmean(areas[k, fold] for fold in folds), TIE_PLACES) if folds else None
         for k in feature_counts
     }
     best = max(sorted(feature_counts), key=lambda k: means[k] or 0)
+    [refit] = study.fit_all([FitRequest(ALL_ROWS, best, settings)])
 
+    sizes = {fold: (study.trials[fold].n_train, study.trials[fold].n_test) for fold in study.folds}
     report = [
-        (k, fold, trial.n_train, trial.n_test, areas.get((k, fold)), means[k], k == best)
-        for k in feature_counts
-        for fold, trial in sorted(study.trials.items())
-        if fold != ALL_ROWS
+        (k, fold, *sizes[fold], areas.get((k, fold)), means[k], k == best)
+        for k, fold in product(feature_counts, study.folds)
     ]
-    schema = "k int, fold int, n_train long, n_test long, auc double, mean_auc double, is_best boolean"
-    [refit] = study.fit_all([(ALL_ROWS, best, settings)])
-    return Tuning(best, study.passenger_model(refit), literal_table(study.spark, report, schema))
-
-
-def _held_out_area(fit: TrialFit) -> float:
-    scored = fit.score(fit.trial.test_cells).selectExpr(
-        "probability", "stack(2, 1D, n_positive, 0D, n_negative) AS (label, n)"
-    )
-    exact = BinaryClassificationEvaluator(rawPredictionCol="probability", weightCol="n", numBins=0)
-    return exact.evaluate(scored)
+    return Tuning(best, study.passenger_model(refit), literal_table(study.spark, report, _REPORT))
 
 
 def search_forest_grid(
@@ -82,17 +75,12 @@ def search_forest_grid(
     fit per fold and feature count serves the whole grid, 30 fits instead of 480 by default.
     """
     candidate = ["k", "max_depth", "n_trees"]
-    grid = literal_table(
-        study.spark,
-        list(product(feature_counts, depths, forest_sizes)),
-        "k int, max_depth int, n_trees int",
-    )
-    testable = [fold for fold in study.folds if study.trials[fold].has_roc_area]
-    if testable:
-        largest = TreeSettings(max_depth=max(depths), n_trees=max(forest_sizes))
-        requests = [(fold, k, largest) for k, fold in product(feature_counts, testable)]
-        scores = _nested_forest_scores(study, requests, depths, forest_sizes)
-        by = [*candidate, "fold"]
+    combinations = list(product(feature_counts, depths, forest_sizes))
+    grid = literal_table(study.spark, combinations, "k int, max_depth int, n_trees int")
+    largest = TreeSettings(max_depth=max(depths), n_trees=max(forest_sizes))
+    pairs = product(feature_counts, _testable_folds(study))
+    if fits := study.fit_all([FitRequest(fold, k, largest) for k, fold in pairs]):
+        scores, by = _nested_forest_scores(study, fits, depths, forest_sizes), [*candidate, "model"]
         areas = grid.join(roc_area(merge_score_counts(scores, by), by), candidate, "left")
     else:
         areas = grid.withColumn("auc", F.lit(None).cast("double"))
@@ -101,30 +89,72 @@ def search_forest_grid(
         F.count("auc").cast("int").alias("n_folds"),
         F.round(F.avg("auc"), TIE_PLACES).alias("mean_auc"),
     )
-    contest = Window.partitionBy(F.lit(0)).orderBy(F.desc_nulls_last("mean_auc"), *candidate)
+    contest = small_groups().orderBy(F.desc_nulls_last("mean_auc"), *candidate)
     return means.withColumn("is_best", F.row_number().over(contest) == 1)
 
 
-def _nested_forest_scores(
-    study: FoldStudy,
-    requests: list[tuple[int, int, TreeSettings]],
-    depths: Sequence[int],
-    forest_sizes: Sequence[int],
-) -> DataFrame:
-    """Score each fit's held-out cells with every smaller forest inside it."""
-    fits = study.fit_all(requests)
+def compare_classifiers(study: FoldStudy, contenders: Sequence[TreeSettings]) -> DataFrame:
+    """Judge each kind of model by the pooled out-of-fold predictions of all training rows."""
+    folds = [fold for fold in study.folds if study.trials[fold].n_test > 0]
+    if len(folds) < 2:
+        raise ValueError("Out-of-fold predictions need passengers in at least two folds")
+    requests = [FitRequest(fold, len(FEATURES), each) for each, fold in product(contenders, folds)]
+    scores = _held_out_cells(study, study.fit_all(requests), F.col("probability").alias("score"))
+    counts = materialize(merge_score_counts(scores, ["classifier"]), "out-of-fold")
+
+    predicts_one = (F.col("score") > DECISION_THRESHOLD).cast("int")
+    hits = counts.groupBy("classifier").agg(
+        F.sum(predicts_one * F.col("n_positive")).alias("true_positives"),
+        F.sum(predicts_one * F.col("n_negative")).alias("false_positives"),
+    )
+    return hits.join(roc_area(counts, ["classifier"]), "classifier").selectExpr(
+        "classifier",
+        *CLASS_COUNTS,
+        "true_positives",
+        "false_positives",
+        "(true_positives + n_negative - false_positives) / (n_positive + n_negative) AS accuracy",
+        "auc",
+    )
+
+
+def _testable_folds(study: FoldStudy) -> list[int]:
+    return [fold for fold in study.folds if study.trials[fold].has_roc_area]
+
 
-    def route(model: int) -> DataFrame:
-        fit, (fold, k, _) = fits[model], requests[model]
-        return fit.score(fit.trial.test_cells, leaf_column="leaves").select(
-            F.expr(f"struct({model} AS model, {fold} AS fold, {k} AS k) AS fit"),
-            vector_to_array(F.col("leaves")).cast("array<int>").alias("leaves"),
+def _held_out_area(fit: TrialFit) -> float:
+    scored = fit.score(fit.trial.test_cells).selectExpr(
+        "probability", "stack(2, 1D, n_positive, 0D, n_negative) AS (label, n)"
+    )
+    exact = BinaryClassificationEvaluator(rawPredictionCol="probability", weightCol="n", numBins=0)
+    return exact.evaluate(scored)
+
+
+def _held_out_cells(study: FoldStudy, fits: Sequence[TrialFit], output: Column) -> DataFrame:
+    """One output of every fit for its held-out cells, by `model` number, `classifier` and `k`."""
+
+    def score(number: int) -> DataFrame:
+        fit = fits[number]
+        cells = fit.score(fit.trial.test_cells).select(
+            F.lit(number).alias("model"),
+            F.lit(fit.request.settings.kind).alias("classifier"),
+            F.lit(fit.request.k).alias("k"),
+            output,
             *CLASS_COUNTS,
         )
+        # Without the cut, every task of the union would have to load every model.
+        return checkpoint(cells)
+
+    return union_all(map_concurrently(study.spark, score, range(len(fits))))
 
+
+def _nested_forest_scores(
+    study: FoldStudy, fits: Sequence[TrialFit], depths: Sequence[int], forest_sizes: Sequence[int]
+) -> DataFrame:
+    """Score each fit's held-out cells with every smaller forest inside it."""
+    leaves = vector_to_array(F.col("leaf")).cast("array<int>").alias("leaves")
     routes = (
-        union_all(map_concurrently(study.spark, route, range(len(fits))))
-        .groupBy("fit.model", "fit.fold", "fit.k", "leaves")
+        _held_out_cells(study, fits, leaves)
+        .groupBy("model", "k", "leaves")
         .agg(*[F.sum(name).alias(name) for name in CLASS_COUNTS])
     )
     votes = routes.select("*", F.posexplode("leaves").alias("tree", "leaf")).join(
@@ -141,37 +171,6 @@ def _nested_forest_scores(
     return (
         votes.groupBy(routes.columns)
         .agg(F.array(forests).alias("forests"))
-        .select("k", "fold", *CLASS_COUNTS, F.inline("forests"))
+        .select("model", "k", *CLASS_COUNTS, F.inline("forests"))
         .withColumn("score", F.round("score", TIE_PLACES))
     )
-
-
-def compare_classifiers(study: FoldStudy, contenders: Sequence[TreeSettings]) -> DataFrame:
-    """Judge each classifier by the pooled out-of-fold predictions of all training rows."""
-    folds = [fold for fold in study.folds if study.trials[fold].n_test > 0]
-    if len(folds) < 2:
-        raise ValueError("Out-of-fold predictions need passengers in at least two folds")
-    fits = study.fit_all([(fold, len(FEATURES), each) for each, fold in product(contenders, folds)])
-    names = [each.kind for each, _ in product(contenders, folds)]
-
-    def out_of_fold(named_fit: tuple[str, TrialFit]) -> DataFrame:
-        name, fit = named_fit
-        return fit.score(fit.trial.test_cells).select(
-            F.lit(name).alias("classifier"), F.col("probability").alias("score"), *CLASS_COUNTS
-        )
-
-    scores = union_all(map_concurrently(study.spark, out_of_fold, zip(names, fits)))
-    counts = materialize(merge_score_counts(scores, ["classifier"]), "out-of-fold")
-    predicts_one = (F.col("score") > DECISION_THRESHOLD).cast("int")
-    hits = counts.groupBy("classifier").agg(
-        F.sum(predicts_one * F.col("n_positive")).alias("true_positives"),
-        F.sum(predicts_one * F.col("n_negative")).alias("false_positives"),
-    )
-    return hits.join(roc_area(counts, ["classifier"]), "classifier").selectExpr(
-        "classifier",
-        *CLASS_COUNTS,
-        "true_positives",
-        "false_positives",
-        "(true_positives + n_negative - false_positives) / (n_positive + n_negative) AS accuracy",
-        "auc",
-    )

@@ -19,7 +19,8 @@ from featureloom.workspace import materialize, store
 
 # About how many tags are scored together. A model with more is scored block by block.
 TAGS_PER_BLOCK = 20_000
-# The size, in terms times tags, of the part of a block that is broadcast.
+# Bounds on the part of a block that is broadcast: its terms, and its terms times tags.
+MAX_HEAD_TERMS = 100_000
 HEAD_CELLS = 8_000_000
 
 
@@ -97,9 +98,9 @@ class TagClassifier:
         def best_of(block: int) -> DataFrame:
             tags = sorted(self.tags.where(block_of_tag == block).collect())
             gains = self._gains_by_term(tags)
-            head = gains.orderBy(F.size("gains").desc(), "term").limit(head_cells // (len(tags) + 1))
-            head_table = head.toArrow()
-            return _best_tags(_evidence(posts, weights, gains, head_table), tags, head_table, k)
+            n_head_terms = min(head_cells // (len(tags) + 1), MAX_HEAD_TERMS)
+            head = gains.orderBy(F.size("gains").desc(), "term").limit(n_head_terms).toArrow()
+            return _best_tags(_evidence(posts, weights, gains, head), tags, head, k)
 
         order = [F.round("score", SCORE_PLACES).desc(), "tag"]
         best = top_k(union_all(map(best_of, range(n_blocks))), ["post_id"], order, k)
@@ -107,8 +108,11 @@ class TagClassifier:
 
     def _gains_by_term(self, tags: list[Row]) -> DataFrame:
         """Each known term's sparse `gains`: one slot per tag, and a last one that counts it."""
-        slots = [(tag.tag, slot, tag.smoothing) for slot, tag in enumerate(tags)]
-        slots = literal_table(self.tags.sparkSession, slots, "tag string, slot int, smoothing double")
+        slots = literal_table(
+            self.tags.sparkSession,
+            [(tag.tag, slot, tag.smoothing) for slot, tag in enumerate(tags)],
+            "tag string, slot int, smoothing double",
+        )
         gains = F.expr(
             "collect_list(struct(slot, log1p(n_uses / smoothing) AS gain)) FILTER (WHERE slot >= 0)"
         )
@@ -122,8 +126,8 @@ def _evidence(posts: DataFrame, weights: DataFrame, gains: DataFrame, head: pa.T
 
     The lists are bounded by the size of the head and of the block of tags.
     """
-    head_rows = head.select(["term"]).append_column("head_row", [np.arange(len(head))])
-    marked = weights.join(F.broadcast(posts.sparkSession.createDataFrame(head_rows)), "term", "left")
+    numbered = head.select(["term"]).append_column("head_row", [np.arange(len(head))])
+    marked = weights.join(F.broadcast(posts.sparkSession.createDataFrame(numbered)), "term", "left")
     from_head = marked.dropna(subset="head_row").drop("term")
     from_tail = (
         marked.where(F.col("head_row").isNull())

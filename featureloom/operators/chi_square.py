@@ -4,10 +4,11 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.numeric import NOISE_PLACES, chi_square_tail
+from featureloom.operators.ordering import small_groups
 from featureloom.operators.profile import as_categories, with_every
 from featureloom.operators.sizing import collect_bounded
 
@@ -48,7 +49,7 @@ def rank_tests(tests: DataFrame, features: Sequence[str], by: Sequence[str] = ()
     """
     tail = F.col("p_value")
     order = [tail, F.desc("statistic"), F.array_position(F.lit(list(features)), F.col("feature"))]
-    peers = Window.partitionBy(*by or [F.lit(0)]).orderBy(*order)
+    peers = small_groups(by).orderBy(*order)
     return (
         tests.withColumn("p_value", chi_square_tail("statistic", "dof"))
         .withColumn("p_value", F.when(tail < P_VALUE_FLOOR, 0.0).otherwise(tail))

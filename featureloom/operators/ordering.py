@@ -2,14 +2,19 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from featureloom.functions import ColumnOrName
+from featureloom.functions import ColumnOrName, constant
 from featureloom.workspace import materialize
 
 # Bits of a value that one pass of `values_at_ranks` settles.
-DIGIT_BITS = 16
+DIGIT_BITS = 12
+
+
+def small_groups(by: Sequence[str] = ()) -> WindowSpec:
+    """A window over each group, or over everything, of a table that does not grow with the data."""
+    return Window.partitionBy(*by or [F.lit(0)])
 
 
 def running_totals(
@@ -30,7 +35,7 @@ def running_totals(
     ranged = materialize(ranged, "ranges")
     range_key = [*by, "_range"]
 
-    group = Window.partitionBy(*by or [F.lit(0)])
+    group = small_groups(by)
     earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy(range_key)
@@ -80,8 +85,8 @@ class RankedColumn:
     def values_at(self, ranks: Collection[int]) -> dict[int, int]:
         """The value at each rank, counted from 0.
 
-        Each pass counts the next 16 bits of the values that can still hold a wanted rank, so only
-        counts are shuffled, at most one row per rank is collected, and four passes cover 64 bits.
+        Each pass counts the next 12 bits of the values that can still hold a wanted rank. Only
+        counts are shuffled, one row per rank is collected, and six passes cover any range.
         """
         if not all(0 <= rank < self.n_rows for rank in ranks):
             raise ValueError(f"Ranks must lie below the row count, {self.n_rows}")
@@ -90,7 +95,10 @@ class RankedColumn:
         shift = max((self._high - self._low).bit_length() - DIGIT_BITS, 0)
         found = self._narrow(self._values.withColumn("before", F.lit(0)), shift, ranks)
         while shift > 0:
-            rows_before = _long_map({span.prefix: span.before for span in found})
+            rows_before = F.map_from_arrays(
+                constant([span.prefix for span in found], "array<long>"),
+                constant([span.before for span in found], "array<long>"),
+            )
             before = F.try_element_at(rows_before, F.shiftright("value", shift))
             shift = max(shift - DIGIT_BITS, 0)
             found = self._narrow(self._values.withColumn("before", before).dropna(), shift, ranks)
@@ -110,20 +118,14 @@ class RankedColumn:
         return -(-number * self.n_rows // n_slices)
 
     @staticmethod
-    def _narrow(candidates: DataFrame, shift: int, ranks: Collection[int]) -> list:
+    def _narrow(candidates: DataFrame, shift: int, ranks: Collection[int]) -> list[Row]:
+        """Each `prefix` that holds wanted `ranks`, with the number of rows `before` it."""
         counts = candidates.groupBy("before", F.shiftright("value", shift).alias("prefix")).count()
         siblings = Window.partitionBy("before").orderBy("prefix")
         start = F.col("before") + F.sum("count").over(siblings) - F.col("count")
         held = F.filter(
-            _long_array(ranks), lambda rank: (rank - F.col("before")).between(0, F.col("count") - 1)
+            constant(list(ranks), "array<long>"),
+            lambda rank: (rank - F.col("before")).between(0, F.col("count") - 1),
         )
         spans = counts.withColumn("before", start).withColumn("ranks", held)
         return spans.where(F.size("ranks") > 0).collect()
-
-
-def _long_array(values: Collection[int]) -> Column:
-    return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
-
-
-def _long_map(entries: dict[int, int]) -> Column:
-    return F.map_from_arrays(_long_array(entries), _long_array(entries.values()))

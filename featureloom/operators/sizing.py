@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-CONCURRENT_JOBS = 16
+CONCURRENT_JOBS = 8
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

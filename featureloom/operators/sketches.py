@@ -6,6 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featureloom.operators.ordering import RankedColumn
+from featureloom.operators.sizing import literal_table
+
 # 2^14 registers give a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 # The rank of a quantile is off by at most one part in this many.
@@ -33,14 +36,22 @@ def approximate_distinct(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def approximate_splits(rows: DataFrame, features: Sequence[str], n_buckets: int) -> DataFrame:
-    """Per feature and `split_no` from 1: a `split_value` that parts buckets of equal size."""
-    shares = ", ".join(str(number / n_buckets) for number in range(1, n_buckets))
+    """Per integer feature and `split_no` from 1: a `split_value` between buckets of equal size.
+
+    The sketch works in doubles, so splits too large for those are found exactly instead.
+    """
+    numbers = range(1, n_buckets)
+    shares = ", ".join(str(number / n_buckets) for number in numbers)
     quantiles = f"percentile_approx({{column}}, array({shares}), {QUANTILE_ACCURACY})"
-    numbered = _sketch_each(rows, features, quantiles).withColumn(
-        "split_no", F.explode(F.sequence(F.lit(1), F.lit(n_buckets - 1)))
-    )
-    value = F.element_at("sketch", F.col("split_no"))
-    return numbered.select("feature", "split_no", "n_present", value.alias("split_value"))
+    splits = []
+    for feature, _, n_present, values in _sketch_each(rows, features, quantiles).collect():
+        if values and max(map(abs, values)) >= 2**53:
+            ranks = [number * n_present // n_buckets for number in numbers]
+            exact = RankedColumn(rows.dropna(subset=feature), feature).values_at(set(ranks))
+            values = [exact[rank] for rank in ranks]
+        splits += [(feature, n, n_present, values and values[n - 1]) for n in numbers]
+    schema = "feature string, split_no int, n_present long, split_value long"
+    return literal_table(rows.sparkSession, splits, schema)
 
 
 def frequent_values(rows: DataFrame, features: Sequence[str], min_share: float) -> DataFrame:

@@ -5,16 +5,15 @@ import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from featureloom.functions.numeric import log_count
+from featureloom.models.click_tuning import validate_forward
 from featureloom.models.clicks import (
     click_label,
     fit_click_forest,
     fit_click_model,
     integer_imputer,
     score_clicks,
-    validate_forward,
 )
 from featureloom.models.logistic import fit_dense_logistic
 from featureloom.operators.indexing import apply_index, frequency_index

@@ -1,13 +1,13 @@
 """What the ad features look like, and how each relates to clicks."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureloom.functions.numeric import bucket, magnitude_bucket
 from featureloom.operators.chi_square import rank_features
 from featureloom.operators.correlation import pairwise_pearson
 from featureloom.operators.metrics import roc_area, score_counts
-from featureloom.operators.ordering import RankedColumn
+from featureloom.operators.ordering import RankedColumn, small_groups
 from featureloom.operators.profile import (
     feature_summary,
     label_rates,
@@ -58,7 +58,7 @@ def click_rate_drift(spark: SparkSession, sf_dir: str, n_slices: int = 100) -> D
         F.count("*").alias("n_rows"),
         F.count_if(F.col("clicked") == 1).alias("n_clicks"),
     )
-    so_far = Window.partitionBy(F.lit(0)).orderBy("slice_no")
+    so_far = small_groups().orderBy("slice_no")
     return slices.withColumns(
         {
             "rate": F.col("n_clicks") / F.col("n_rows"),

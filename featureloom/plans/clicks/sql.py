@@ -67,7 +67,8 @@ CLICK_RATE_DRIFT = f"""
 SELECT slice_no, min(log_pos) AS first_pos, max(log_pos) AS last_pos, {_RATES},
        sum(n_clicks) OVER (ORDER BY slice_no) / sum(n_rows) OVER (ORDER BY slice_no) AS running_rate
 FROM (
-    SELECT *, (100 * (row_number() OVER (ORDER BY log_pos) - 1) // count(*) OVER ())::INT AS slice_no
+    SELECT *,
+           (100 * (row_number() OVER (ORDER BY log_pos) - 1) // count(*) OVER ())::INT AS slice_no
     FROM ad_impressions
 )
 GROUP BY slice_no
@@ -101,7 +102,8 @@ GROUP BY ALL
 def _dictionary(condition: str) -> str:
     return f"""
     SELECT feature, value AS category, count(*) AS n_rows,
-           row_number() OVER (PARTITION BY feature ORDER BY n_rows DESC, value) - 1 AS category_index
+           row_number() OVER (PARTITION BY feature ORDER BY n_rows DESC, value) - 1
+               AS category_index
     FROM {_CATEGORY_VALUES} WHERE {condition} GROUP BY feature, value"""
 
 
@@ -123,14 +125,16 @@ SELECT * FROM (SELECT log_pos, is_train, clicked, {_FILLED} FROM {_SPLIT})
 JOIN (SELECT log_pos, {_INDEXED} FROM coded GROUP BY log_pos) USING (log_pos)
 """
 CLICK_RATE_BASELINE = f"""
-WITH seen AS (SELECT feature AS name, value, is_train, clicked = 1 AS positive FROM {_CATEGORY_VALUES}),
+WITH seen AS (
+    SELECT feature AS name, value, is_train, clicked = 1 AS positive FROM {_CATEGORY_VALUES}
+),
+overall AS (SELECT count(*) FILTER (positive) / count(*) FROM seen WHERE is_train),
 rates AS (
     SELECT name, value, count(*) FILTER (positive) / count(*) AS rate
     FROM seen WHERE is_train GROUP BY ALL
 ),
 scored AS (
-    SELECT *, coalesce(rate, (SELECT count(*) FILTER (positive) / count(*) FROM seen WHERE is_train))
-                  AS score
+    SELECT *, coalesce(rate, (FROM overall)) AS score
     FROM seen LEFT JOIN rates USING (name, value) WHERE NOT is_train
 )
 SELECT name AS feature, count(value) AS n_test, count(value) - count(rate) AS n_unseen, auc

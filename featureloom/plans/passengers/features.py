@@ -111,7 +111,7 @@ def assemble_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     indexed = apply_index(rows, materialize(dictionary, "dictionary"), INDEXED, key)
 
     packed = feature_assembler().transform(indexed)
-    slots = packed.select(*key, vector_to_array(F.col("features")).cast("array<int>").alias("slots"))
+    slots = packed.withColumn("slots", vector_to_array(F.col("features")).cast("array<int>"))
     names = slot_names(packed, "features")
     return slots.select(*key, *[F.col("slots")[n].alias(name) for n, name in enumerate(names)])
 

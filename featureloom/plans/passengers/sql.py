@@ -150,11 +150,15 @@ SELECT feature, category, count(*) AS n_rows,
 FROM ({_categories("filled", "sex", "embarked", "pclass", "survived", keep="passenger_id")})
 GROUP BY feature, category
 """
+INDEX_LABEL = f"""
+SELECT passenger_id, survived, category_index AS label_index, survived AS decoded
+FROM {_TRAINING} JOIN ({INDEX_CATEGORIES}) ON feature = 'survived' AND category = survived::VARCHAR
+"""
 
 
 def _index(feature: str) -> str:
     return f"""(
-        SELECT coalesce(max(if(category = coalesce(t.{feature}::VARCHAR, ''), category_index, NULL)),
+        SELECT coalesce(max(category_index) FILTER (category = coalesce(t.{feature}::VARCHAR, '')),
                         count(*))::INT
         FROM dictionary WHERE feature = '{feature}'
     )"""

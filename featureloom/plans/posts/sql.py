@@ -65,7 +65,8 @@ marked AS (
     FROM lines
 ),
 numbered AS (
-    SELECT *, sum(closes::INT) OVER (PARTITION BY file_id ORDER BY line_no) - closes::INT AS record_no
+    SELECT *, sum(closes::INT) OVER (PARTITION BY file_id ORDER BY line_no) - closes::INT
+                  AS record_no
     FROM marked
 ),
 records AS (
@@ -75,7 +76,7 @@ records AS (
 SELECT file_id, file_time, record_no, {integer("f[1]")} AS post_id, nullif(f[2], '') AS title,
        nullif(f[3], '') AS content_html, nullif(f[4], '') AS tags
 FROM (SELECT *, {csv_fields("rtrim(record, chr(13))")} AS f FROM records)
-WHERE len(f) = 4 AND post_id IS NOT NULL
+WHERE len(f) = 4 AND post_id IS NOT NULL AND record NOT LIKE '"%,'
 """
 SCAN_MULTILINE_CSV = f"SELECT post_id, title, content_html, tags FROM ({EXPORTED_POSTS})"
 SCAN_DELIMITED_RECORDS = """
@@ -100,7 +101,8 @@ FROM forum_posts
 """
 STRIP_PUNCTUATION = f"SELECT post_id, {_bare('title')} AS bare_title FROM forum_posts"
 REMOVE_STOPWORDS = f"""
-SELECT post_id, {_kept("title")} AS kept_words FROM (SELECT *, {_STOP_LIST} AS stops FROM forum_posts)
+SELECT post_id, {_kept("title")} AS kept_words
+FROM (SELECT *, {_STOP_LIST} AS stops FROM forum_posts)
 """
 TOKENIZE_WORDS = f"""
 SELECT *, {_bare("token")} AS bare_token, {_bare("token")} IN (FROM stop_words) AS is_stop
@@ -177,7 +179,8 @@ uses AS (
 classes AS (
     SELECT tag, ln((n_posts + 1) / (sum(n_posts) OVER () + count(*) OVER ())) AS log_prior,
            coalesce(n_tokens, 0) + (SELECT count(DISTINCT term) FROM uses) AS divisor
-    FROM tag_sizes LEFT JOIN (SELECT tag, sum(n_uses) AS n_tokens FROM uses GROUP BY tag) USING (tag)
+    FROM tag_sizes
+    LEFT JOIN (SELECT tag, sum(n_uses) AS n_tokens FROM uses GROUP BY tag) USING (tag)
 )"""
 TAG_NAIVE_BAYES_MODEL = f"""{_NAIVE_BAYES}
 SELECT tag, term, n_uses, ln((n_uses + 1) / divisor) AS log_likelihood, log_prior

@@ -17,7 +17,8 @@ AD_LOG = "ad_log_lines"
 
 def _with_status(source: str, lines: DataFrame) -> DataFrame:
     if source == AD_LOG:
-        checked, place = check_click_lines(lines), ["bigint(NULL) AS file_id", "log_pos AS position"]
+        checked = check_click_lines(lines)
+        place = ["bigint(NULL) AS file_id", "log_pos AS position"]
     else:
         checked = check_passenger_lines(lines, PASSENGER_LAYOUTS[source])
         place = ["file_id", "line_no AS position"]
@@ -36,8 +37,8 @@ def quarantine_lines(tables: Mapping[str, DataFrame], quarantine_path: str) -> D
         lines.selectExpr(f"'{source}' AS source", "'ok' AS status", "count(*) AS n")
         for source, lines in tables.items()
     ]
-    counts = union_all([moved, *totals]).groupBy("source", "status").agg(F.sum("n").alias("n_lines"))
-    return counts.where(F.col("n_lines") > 0)
+    by_status = union_all([moved, *totals]).groupBy("source", "status")
+    return by_status.agg(F.sum("n").alias("n_lines")).where(F.col("n_lines") > 0)
 
 
 def rejected_lines_report(spark: SparkSession, sf_dir: str) -> DataFrame:

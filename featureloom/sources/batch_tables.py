@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from featureloom.operators.sizing import literal_table
 from featureloom.sources.storage import create_marker, list_names
-from featureloom.workspace import materialize
+from featureloom.workspace import materialize, temporary_tables
 
 
 class Commit(NamedTuple):
@@ -27,19 +27,20 @@ class Commit(NamedTuple):
 
 
 class BatchLog:
-    """An append-only table. Its rows are read with the number of their `batch`."""
+    """An append-only table. Its rows are read with the number of their `batch`.
+
+    An object lists the table once and then follows its own writes. Open a new one to see what
+    another has written since.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path, schema
-
-    def commits(self) -> list[Commit]:
-        """The announced batches, oldest first."""
-        markers = (name.split("_", 2) for name in list_names(self.spark, f"{self.path}/_commits"))
-        return sorted(Commit(int(batch), attempt, note) for batch, attempt, note in markers)
+        markers = (name.split("_", 2) for name in list_names(spark, f"{path}/_commits"))
+        self.commits = sorted(Commit(int(batch), attempt, note) for batch, attempt, note in markers)
 
     def has(self, batch: int) -> bool:
         """Whether a batch is announced."""
-        return any(commit.batch == batch for commit in self.commits())
+        return any(commit.batch == batch for commit in self.commits)
 
     def append(
         self, rows: DataFrame, batch: int, note: str = "", partition_by: Sequence[str] = ()
@@ -49,11 +50,12 @@ class BatchLog:
             commit = Commit(batch, uuid.uuid4().hex, note)
             rows.write.parquet(self._folder(commit), partitionBy=list(partition_by))
             create_marker(self.spark, f"{self.path}/_commits/{batch}_{commit.attempt}_{note}")
+            self.commits.append(commit)
 
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
         schema = f"{self.schema}, batch bigint"
-        folders = [self._folder(each) for each in (self.commits() if commits is None else commits)]
+        folders = [self._folder(each) for each in (self.commits if commits is None else commits)]
         if not folders:
             return literal_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
@@ -84,9 +86,7 @@ class KeyedTable:
         elif n_live <= self.max_deltas:
             self._log.append(rows, batch, self.DELTA)
         else:
-            rows = materialize(rows, "changes")
-            unchanged = self.read().join(self._keys_of(rows), self.key, "left_anti")
-            self._log.append(unchanged.unionByName(rows), batch, self.SNAPSHOT)
+            self._compact(rows, batch)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -103,10 +103,14 @@ class KeyedTable:
         """The current rows and some that they replaced, with their `batch`. It needs no join."""
         return self._log.read(self._live_commits())
 
-    def _keys_of(self, rows: DataFrame) -> DataFrame:
-        return materialize(rows.select(self.key).distinct(), "keys")
+    def _compact(self, rows: DataFrame, batch: int) -> None:
+        with temporary_tables(rows.sparkSession):
+            changes = materialize(rows, "changes")
+            keys = materialize(changes.select(self.key).distinct(), "keys")
+            unchanged = self.read().join(keys, self.key, "left_anti")
+            self._log.append(unchanged.unionByName(changes), batch, self.SNAPSHOT)
 
     def _live_commits(self) -> list[Commit]:
-        commits = self._log.commits()
+        commits = self._log.commits
         snapshots = [n for n, commit in enumerate(commits) if commit.note == self.SNAPSHOT]
         return commits[max(snapshots, default=0) :]

@@ -50,7 +50,7 @@ def parse_click_lines(lines: DataFrame) -> DataFrame:
     checked = check_click_lines(lines)
     sound_fields = checked.withColumn("fields", F.when(F.col("status") == "ok", F.col("fields")))
     typed = [
-        f"cast(nullif(fields[{place}], '') AS {data_type}) AS {name}"
+        f"if(fields[{place}] = '', NULL, {data_type}(fields[{place}])) AS {name}"
         for place, (name, data_type) in enumerate(FIELD_TYPES.items())
     ]
     return sound_fields.selectExpr(*lines.columns, "status", *typed)

@@ -1,23 +1,25 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def require_absent(spark: SparkSession, path: str) -> None:
     """Fail if an output path is taken, before a job spends hours on what it cannot write."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if file_system.exists(location):
         raise FileExistsError(f"The output path already exists: {path}")
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -25,5 +27,5 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which is atomic even on object stores."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     file_system.create(location, False).close()

@@ -25,7 +25,8 @@ def read_lines(spark: SparkSession, path: str, delimiter: str | None = None) ->
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("row"),
     )
-    return lines.select("value", "_metadata.file_path", place).toDF("raw_line", "file_path", "place")
+    placed = lines.select("value", "_metadata.file_path", place)
+    return placed.toDF("raw_line", "file_path", "place")
 
 
 def first_lines(lines: DataFrame, file_key: str = "file_path") -> DataFrame:

@@ -43,14 +43,14 @@ class PositionLog(BatchLog):
             if low is not None:
                 fresh = lines.distinct().join(self._seen(low, high), "log_pos", "left_anti")
                 self.append(make_rows(fresh), batch, f"{low}_{high}", partition_by)
-        return self.read([commit for commit in self.commits() if commit.batch == batch])
+        return self.read([commit for commit in self.commits if commit.batch == batch])
 
     def _seen(self, low: int, high: int) -> DataFrame:
         def overlaps(note: str) -> bool:
             first, last = map(int, note.split("_"))
             return first <= high and low <= last
 
-        nearby = self.read([commit for commit in self.commits() if overlaps(commit.note)])
+        nearby = self.read([commit for commit in self.commits if overlaps(commit.note)])
         return nearby.select("log_pos").where(F.col("log_pos").between(low, high))
 
 

@@ -19,7 +19,7 @@ from featureloom.sources.batch_tables import BatchLog, KeyedTable
 from featureloom.sources.posts import VERSION_TYPE, parse_posts, record_version
 from featureloom.sources.text_files import read_csv_records
 from featureloom.streaming.feed import Feed
-from featureloom.workspace import materialize
+from featureloom.workspace import materialize, temporary_tables
 
 _GLOB_SIGN = re.compile(r"[][{}*?\\]")
 
@@ -35,8 +35,9 @@ def follow_posts(
 
     def read_batch(files: DataFrame, batch: int) -> None:
         if paths := [_GLOB_SIGN.sub(r"\\\g<0>", row.path) for row in files.collect()]:
-            records = read_csv_records(spark, paths)
-            take(parse_posts(records, record_version().alias("version")), batch)
+            with temporary_tables(spark):
+                records = read_csv_records(spark, paths)
+                take(parse_posts(records, record_version().alias("version")), batch)
 
     return feed.start(feed.file_paths(spark).writeStream.foreachBatch(read_batch))
 

@@ -4,11 +4,18 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from featureloom.sources.storage import resolve
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -50,7 +57,26 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     scan, and adaptive execution can split the hot keys of the other side, which it cannot do
     against an aggregate.
     """
-    return store(rows, scratch_path(rows.sparkSession, name))
+    path = scratch_path(rows.sparkSession, name)
+    table = store(rows, path)
+    _made_in_scope.get([]).append(path)
+    return table
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, just the tables that `materialize` made inside it.
+
+    For steps that write their own result, such as a whole job or one batch of a stream.
+    """
+    token = _made_in_scope.set(made := [])
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            file_system, location = resolve(spark, path)
+            file_system.delete(location, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -92,6 +92,7 @@ EXPORTS = [
     ),
     (5, MONDAY + timedelta(hours=2), EXPORT_HEADER + '"32","Higher file id","ü🧪","tie"\n"'),
     (6, MONDAY, EXPORT_HEADER + f'"34","Long","{'line ""quoted""\n' * 5000}","long"\n\n'),
+    (7, MONDAY, EXPORT_HEADER + '"10","Cut off","after a comma",'),
 ]
 
 
@@ -121,7 +122,7 @@ def passengers(count, seed):
 
 
 def impressions(count, seed):
-    """Ad rows with a null, a constant and a huge integer feature, and positions far apart."""
+    """Ad rows with a null, a constant and two huge integer features, and positions far apart."""
     draw = random.Random(seed)
     positions = [SMALLEST, LARGEST, *draw.sample(range(-(2**40), 2**40), count - 2)]
     return [
@@ -131,7 +132,8 @@ def impressions(count, seed):
             None,
             5,
             2**40 * draw.randrange(9),
-            *[draw.choice([None, -3, 0, 1, 9, 10, 99, 12345]) for _ in range(10)],
+            SMALLEST if number == 0 else 2**62 + number,
+            *[draw.choice([None, -3, 0, 1, 9, 10, 99, 12345]) for _ in range(9)],
             None,
             "same",
             f"{number:08x}",

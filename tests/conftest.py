@@ -1,10 +1,11 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
 from featureloom.session import build_session
 from tests import awkward_tables
-from tests.support import write_warehouse
+from tests.support import CLUSTER_LIKE, settings_changed, write_warehouse
 
 
 @pytest.fixture(scope="session")
@@ -42,24 +43,10 @@ def empty_warehouse(spark, tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Changes session settings for the length of a test."""
-    before = {}
-
-    def change(settings):
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(settings_changed(spark, settings))
 
 
 @pytest.fixture
 def like_a_cluster(configure):
-    """Makes small data take the paths of large data: many partitions and shuffled joins."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure(CLUSTER_LIKE)

@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from contextlib import contextmanager
 from datetime import datetime
 from statistics import fmean
 
@@ -14,6 +15,24 @@ from pyspark.sql.types import StructType
 
 from featureloom.sources.tables import SCHEMAS
 
+# Makes small data take the paths of large data: many partitions and shuffled joins.
+CLUSTER_LIKE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+
+@contextmanager
+def settings_changed(spark, settings):
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
 
 def write_warehouse(folder, **tables):
     """Write every warehouse table from a list of tuples; those not given are empty."""
@@ -36,13 +55,13 @@ def query(warehouse, sql):
     return connect(warehouse).execute(sql).fetchall()
 
 
-def rows_of(frame):
-    """A DataFrame's rows as tuples, with instants as UTC times without a zone."""
+def rows_of(table):
+    """An Arrow table's rows as tuples, with instants as UTC times without a zone."""
 
     def plain(value):
         return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 
-    return [tuple(map(plain, row.values())) for row in frame.toArrow().to_pylist()]
+    return [tuple(map(plain, row.values())) for row in table.to_pylist()]
 
 
 def _sort_key(row):
@@ -67,10 +86,11 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected), (len(actual), len(expected))
 
 
-def assert_matches_sql(frame, warehouse, sql):
+def assert_matches_sql(found, warehouse, sql):
+    table = found if isinstance(found, pa.Table) else found.toArrow()
     result = connect(warehouse).execute(sql)
-    assert frame.columns == [column[0] for column in result.description]
-    assert_same_rows(rows_of(frame), result.fetchall())
+    assert table.column_names == [column[0] for column in result.description]
+    assert_same_rows(rows_of(table), result.fetchall())
 
 
 def evaluate(spark, function, values, data_type="string"):

@@ -31,15 +31,17 @@ def test_passenger_jobs(run, tmp_path):
     people = ['0,3,"A, Mr. B",male', '1,3,"C, Mrs. D",female', '1,1,"E, Miss. F",female']
     lines = [f"{n},{people[n % 3]},30,0,0,1,8,,S" for n in range(60)]
     (tmp_path / "labeled.csv").write_text("\n".join([PASSENGER_HEADER, *lines]))
-    (tmp_path / "in/new.csv").write_text('70,3,"G, Mr. H",male,,0,0,1,,,\n71,1,"I, Mrs. J",female,,0,0,1,,,')
+    unlabeled = ['70,3,"G, Mr. H",male,,0,0,1,,,', '71,1,"I, Mrs. J",female,,0,0,1,,,']
+    (tmp_path / "in/new.csv").write_text("\n".join(unlabeled))
 
-    run("classify-passengers", "--folds=2", labeled="labeled.csv", unlabeled="in", output="a", save_model="model")
+    paths = {"labeled": "labeled.csv", "unlabeled": "in", "output": "a"}
+    run("classify-passengers", "--folds=2", save_model="model", **paths)
     run("predict-passengers", model="model", unlabeled="in", output="b")
     run("follow-passengers", model="model", landing="in", checkpoint="progress", output="c")
     for output in "abc":
         assert sorted(csv_rows(tmp_path / output)) == [["70", "0"], ["71", "1"]]
     with pytest.raises(FileExistsError):
-        run("classify-passengers", labeled="labeled.csv", unlabeled="in", output="a")
+        run("classify-passengers", **paths)
 
     run("profile-passengers", labeled="labeled.csv", output="report")
     header, *report = csv_rows(tmp_path / "report")
@@ -48,7 +50,8 @@ def test_passenger_jobs(run, tmp_path):
 
 
 def test_forum_jobs(spark, run, tmp_path):
-    (tmp_path / "in/export [1] 100%.csv").write_text(EXPORT_HEADER + '"1","The Cat","<p>a\ndog</p>","pets"\n')
+    export = tmp_path / "in/export [1] 100%.csv"
+    export.write_text(EXPORT_HEADER + '"1","The Cat","<p>a\ndog</p>","pets"\n')
     (tmp_path / "stop.txt").write_text("cat\n")
     run("prepare-tags", exports="in", output="a")
     run("follow-exports", landing="in", checkpoint="progress", output="b", stop_words="stop.txt")

@@ -7,12 +7,20 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from featureloom.models.clicks import fit_click_model, score_clicks, validate_forward
+from featureloom.models.click_tuning import validate_forward
+from featureloom.models.clicks import fit_click_model, score_clicks
 from featureloom.models.logistic import ConvergenceError, fit_dense_logistic, fit_sparse_logistic
 from featureloom.plans.clicks import modelling
 from featureloom.plans.clicks.profiles import ad_impressions
 from featureloom.sources.click_log import INTEGERS
-from tests.support import assert_same_rows, group, mean_log_loss, pairwise_auc, query, write_warehouse
+from tests.support import (
+    assert_same_rows,
+    group,
+    mean_log_loss,
+    pairwise_auc,
+    query,
+    write_warehouse,
+)
 
 
 def split_labels(warehouse):
@@ -24,7 +32,8 @@ def split_labels(warehouse):
 def rare_indicators(spark):
     """A label, one common feature and thirty that are each set on a few rows."""
     rare = [f"int(id % 400 = {n}) AS x{n}" for n in range(30)]
-    return spark.range(2000).selectExpr("double(id * id % 7 < id % 4) AS label", "id % 4 AS x", *rare)
+    label = "double(id * id % 7 < id % 4) AS label"
+    return spark.range(2000).selectExpr(label, "id % 4 AS x", *rare)
 
 
 def test_the_saved_logistic_model_predicts_later_rows(spark, medium_warehouse, tmp_path, caplog):
@@ -114,7 +123,7 @@ def test_forward_validation_picks_the_lowest_loss(spark, medium_warehouse):
     assert next(row.auc for row in report if row.is_best and row.slice_no == 4) >= 0.68
 
 
-def test_slices_of_one_class_are_not_judged_and_the_strongest_penalty_wins(spark, awkward_warehouse):
+def test_without_a_slice_to_judge_the_strongest_penalty_wins(spark, awkward_warehouse):
     three_rows = ad_impressions(spark, awkward_warehouse).orderBy("log_pos").limit(3)
     report = validate_forward(three_rows, [-2, -1], n_slices=5, n_slots=64)
     assert sorted(report.where("is_best").collect()) == [

@@ -94,7 +94,7 @@ def test_clean_text_removes_punctuation_before_stop_words(spark):
 
 
 def test_title_ends_at_a_period_or_comma(spark):
-    names = ["Elm, the Countess. of (Ida)", "Fir, Rev. Leo J. Max", "A,B,C.", "St. A, Mr", "A", None]
+    names = ["Elm, the Countess. of X", "Fir, Rev. Leo J. Max", "A,B,C.", "St. A, Mr", "A", None]
     assert evaluate(spark, text.extract_title, names) == ["the Countess", "Rev", "B", "Mr", "", ""]
 
 
@@ -111,17 +111,22 @@ def test_nested_custom_functions_share_one_trip_to_python(spark):
     assert plan.count("ArrowEvalPython") == 1
 
 
-def test_english_tokens(spark):
-    expected = {
-        "Dr. Lee isn't 3.5 m tall.": "Dr.|Lee|is|n't|3.5|m|tall|.",
-        "I can't, won’t and cannot; they'll've gone": "I|ca|n't|,|wo|n’t|and|can|not|;|they|'ll|'ve|gone",
-        '"The cells\' wall," O\'Neil\'s (e.g. RNA-seq)...': "\"|The|cells|'|wall|,|\"|O'Neil|'s|(|e.g.|RNA-seq|)|...",
-        "$1,000.50 at 10:30 -- or -2°C?!": "$|1,000.50|at|10:30|--|or|-2|°|C|?|!",
-        "See https://example.org/a?b=1, or ann@example.org.": "See|https://example.org/a?b=1|,|or|ann@example.org|.",
-        "näive\xa0🧪 the U.S. end": "näive|🧪|the|U.S.|end",
-    }
-    found = evaluate(spark, english_tokens, [*expected, " ", None])
-    assert found == [*[tokens.split("|") for tokens in expected.values()], [], None]
+@pytest.mark.parametrize(
+    ("sentence", "tokens"),
+    [
+        ("Dr. Lee isn't 3.5 m tall.", "Dr. Lee is n't 3.5 m tall ."),
+        ("I can't, won’t, cannot; they'll've", "I ca n't , wo n’t , can not ; they 'll 've"),
+        ('"The cells\' wall,"', '" The cells \' wall , "'),
+        ("O'Neil's (e.g. RNA-seq)...", "O'Neil 's ( e.g. RNA-seq ) ..."),
+        ("$1,000.50 at 10:30--or -2°C?!", "$ 1,000.50 at 10:30 -- or -2 ° C ? !"),
+        ("See https://example.org/a?b=1, too", "See https://example.org/a?b=1 , too"),
+        ("Ask ann@example.org.", "Ask ann@example.org ."),
+        ("nai\u0308ve\xa0🧪 U.S. end", "nai\u0308ve 🧪 U.S. end"),
+        (" ", ""),
+    ],
+)
+def test_english_tokens(spark, sentence, tokens):
+    assert evaluate(spark, english_tokens, [sentence, None]) == [tokens.split(), None]
 
 
 def test_english_tokens_take_very_long_words(spark):

@@ -75,7 +75,8 @@ def test_indexes_do_not_depend_on_what_is_broadcast(spark, broadcast_entries):
         counts = Counter(row[place] or "" for row in rows[:200])
         return [*sorted(counts, key=lambda text: (-counts[text], text)), value].index(value)
 
-    found = apply_index(table, dictionary, {"few": "few", "many": "code"}, ["id"], broadcast_entries)
+    outputs = {"few": "few", "many": "code"}
+    found = apply_index(table, dictionary, outputs, ["id"], broadcast_entries)
     expected = [(n, index(1, few or ""), many, index(2, many)) for n, few, many in rows + rows[-5:]]
     assert_same_rows(found.collect(), expected)
 
@@ -92,10 +93,14 @@ def test_chi_square_agrees_with_mllib_for_three_labels(spark):
 
 def test_the_stronger_feature_wins_when_p_values_vanish(spark):
     rows = spark.range(10_000).selectExpr(
-        "id % 2 AS label", "if(id % 5 = 0, id % 2, 2) AS weak", "label AS strong", "1 - label AS twin"
+        "id % 2 AS label",
+        "if(id % 5 = 0, label, 2) AS weak",
+        "label AS strong",
+        "1 - label AS twin",
     )
     ranked = rank_features(rows, ["weak", "twin", "strong"], "label").orderBy("place").collect()
-    assert [(row.feature, row.p_value) for row in ranked] == [("twin", 0), ("strong", 0), ("weak", 0)]
+    assert [row.feature for row in ranked] == ["twin", "strong", "weak"]
+    assert {row.p_value for row in ranked} == {0}
 
 
 def test_roc_area_agrees_with_mllib(spark, like_a_cluster):
@@ -134,7 +139,8 @@ def test_principal_axes_have_a_fixed_order_and_sign(covariance, axes):
 def test_subsample_keeps_its_rates_whatever_the_layout(spark):
     rows = spark.range(40_000).selectExpr("id", "int(id % 4 = 0) AS label")
     kept = subsample_classes(rows, "id", "label", 0.5, 0.1).collect()
-    assert_same_rows(subsample_classes(rows.repartition(3), "id", "label", 0.5, 0.1).collect(), kept)
+    again = subsample_classes(rows.repartition(3), "id", "label", 0.5, 0.1).collect()
+    assert_same_rows(again, kept)
     halves = Counter((row.id < 20_000, row.label, row.weight) for row in kept)
     assert len(halves) == 4
     for (_, label, weight), count in halves.items():
@@ -185,8 +191,11 @@ def test_deciles_are_real_values_of_nearly_the_right_rank(spark, warehouse):
 
 def test_frequent_categories_are_found_and_rare_ones_are_not(spark, warehouse):
     [(n,)] = query(warehouse, "SELECT count(*) FROM ad_impressions")
-    counts = Counter((name, value) for name in CATEGORIES for value in present_values(warehouse, name))
-    found = {row[:2]: row[2] for row in profiles.click_frequent_categories(spark, warehouse).collect()}
+    counts = Counter(
+        (name, value) for name in CATEGORIES for value in present_values(warehouse, name)
+    )
+    reported = profiles.click_frequent_categories(spark, warehouse).collect()
+    found = {row[:2]: row.n_estimate for row in reported}
     assert {key for key, count in counts.items() if count >= 0.01 * n} <= set(found)
     for key, estimate in found.items():
         assert counts[key] >= 0.005 * n >= abs(estimate - counts[key])
@@ -195,7 +204,8 @@ def test_frequent_categories_are_found_and_rare_ones_are_not(spark, warehouse):
 def test_hashed_vectors_hold_the_term_counts(spark, warehouse):
     counts = group((post_id, tf) for post_id, _, tf, _ in query(warehouse, POST_TFIDF))
     vectors = hashed_tfidf(spark, warehouse).collect()
-    assert_same_rows([row[:1] for row in vectors], query(warehouse, "SELECT DISTINCT #1 FROM forum_posts"))
+    post_ids = query(warehouse, "SELECT DISTINCT post_id FROM forum_posts")
+    assert_same_rows([row[:1] for row in vectors], post_ids)
     occupied = Counter(slot for row in vectors for slot in row.slots)
     assert occupied.total() >= 0.98 * sum(map(len, counts.values()))
     assert all(0 <= slot < 2**18 for slot in occupied)

@@ -35,7 +35,8 @@ def tag_rows_of_loaded_posts(spark, warehouse):
     ],
 )
 def test_row_jobs_neither_shuffle_nor_call_python(spark, small_warehouse, job):
-    assert not re.search("Exchange|EvalPython|InPandas|InArrow", physical_plan(job(spark, small_warehouse)))
+    plan = physical_plan(job(spark, small_warehouse))
+    assert not re.search("Exchange|EvalPython|InPandas|InArrow", plan)
 
 
 @pytest.mark.parametrize(
@@ -75,7 +76,8 @@ def test_small_dictionaries_leave_the_log_unshuffled(spark, small_warehouse, lik
 
 
 def test_top_rows_are_cut_before_the_shuffle(spark, small_warehouse):
-    assert re.search("WindowGroupLimit.*Partial", physical_plan(terms.post_keywords(spark, small_warehouse)))
+    plan = physical_plan(terms.post_keywords(spark, small_warehouse))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 def test_a_term_in_every_post_is_split_across_tasks(spark, like_a_cluster, configure):

@@ -29,7 +29,7 @@ def test_exports_are_restored_byte_for_byte(export_folder):
 
 
 @pytest.mark.parametrize("block_bytes", [997, 20_000])
-def test_large_files_give_the_same_records_from_blocks(spark, configure, export_folder, block_bytes):
+def test_blocks_give_the_records_of_whole_files(spark, configure, export_folder, block_bytes):
     whole = read_csv_records(spark, export_folder).collect()
     configure({"spark.sql.files.maxPartitionBytes": block_bytes})
     assert_same_rows(read_csv_records(spark, export_folder, whole_file_bytes=50).collect(), whole)
@@ -66,7 +66,8 @@ def test_predictions_have_no_header_and_never_overwrite(spark, tmp_path):
 
 def test_training_table_reports_repeated_ids(spark, tmp_path, caplog):
     export, output = tmp_path / "export.csv", str(tmp_path / "out")
-    export.write_text(EXPORT_HEADER + '"1","The cat","","a b"\n"1","Dog","<p>x</p>","c"\n"2","","",""')
+    records = ['"1","The cat","","a b"', '"1","Dog","<p>x</p>","c"', '"2","","",""']
+    export.write_text(EXPORT_HEADER + "\n".join(records))
     rows = build_training_table(spark, str(export), output, ["the"])
     expected = [("a", 1, "cat", None), ("b", 1, "cat", None), ("c", 1, "dog", "x")]
     assert_same_rows(rows.collect(), expected)
@@ -139,6 +140,16 @@ def test_scratch_tables_lie_in_the_configured_folder(spark):
     assert all(urlparse(file).path.startswith(folder) for file in table.inputFiles())
 
 
+def test_a_block_removes_its_own_intermediate_tables_and_no_others(spark):
+    rows = spark.range(1, numPartitions=1)
+    tables = [workspace.materialize(rows, "before")]
+    with workspace.temporary_tables(spark):
+        tables.append(workspace.materialize(rows, "inside"))
+        tables.append(workspace.store(rows, workspace.scratch_path(spark, "result")))
+    left = [Path(urlparse(table.inputFiles()[0]).path).exists() for table in tables]
+    assert left == [True, False, True]
+
+
 def test_a_cluster_never_gets_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace._temporary_folder("yarn")

@@ -1,6 +1,7 @@
 """Every job that has an SQL statement must return exactly what the statement does."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -15,7 +16,8 @@ from featureloom.plans.posts import exports, tags, terms, text
 from featureloom.plans.posts import sql as post_sql
 from featureloom.streaming import backfills
 from featureloom.streaming import sql as stream_sql
-from tests.support import assert_matches_sql
+from featureloom.workspace import shared_folder
+from tests.support import CLUSTER_LIKE, assert_matches_sql, settings_changed
 
 JOB_MODULES = {
     quality_sql: [quality],
@@ -24,14 +26,14 @@ JOB_MODULES = {
     click_sql: [log_files, click_profiles, modelling],
     stream_sql: [backfills],
 }
-SPECIFIED = [
-    pytest.param(job, getattr(statements, name.upper()), id=name)
+STATEMENTS = {
+    job: getattr(statements, name.upper())
     for statements, modules in JOB_MODULES.items()
     for module in modules
     for name, job in inspect.getmembers(module, inspect.isfunction)
     if job.__module__ == module.__name__ and hasattr(statements, name.upper())
     if not name.startswith("_")
-]
+}
 NEED_TRAINING_VALUES = {
     features.assemble_features,
     features.impute_mean,
@@ -40,21 +42,45 @@ NEED_TRAINING_VALUES = {
     features.prepare_training_features,
 }
 
+pytestmark = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+
+
+def run_all(spark, warehouse):
+    """The future result of every job. They mostly wait on planning, so they run side by side."""
+    shared_folder(spark)
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            job: pool.submit(lambda job=job: job(spark, warehouse).toArrow()) for job in STATEMENTS
+        }
+
+
+@pytest.fixture(scope="module")
+def on_sample(spark, small_warehouse):
+    return run_all(spark, small_warehouse)
+
+
+@pytest.fixture(scope="module")
+def on_awkward(spark, awkward_warehouse):
+    with settings_changed(spark, CLUSTER_LIKE):
+        return run_all(spark, awkward_warehouse)
+
+
+@pytest.fixture(scope="module")
+def on_empty(spark, empty_warehouse):
+    return run_all(spark, empty_warehouse)
+
 
-@pytest.mark.parametrize(("job", "sql"), SPECIFIED)
-def test_on_sample_tables(spark, small_warehouse, job, sql):
-    assert_matches_sql(job(spark, small_warehouse), small_warehouse, sql)
+def test_on_sample_tables(on_sample, small_warehouse, job):
+    assert_matches_sql(on_sample[job].result(), small_warehouse, STATEMENTS[job])
 
 
-@pytest.mark.parametrize(("job", "sql"), SPECIFIED)
-def test_on_awkward_tables(spark, awkward_warehouse, like_a_cluster, job, sql):
-    assert_matches_sql(job(spark, awkward_warehouse), awkward_warehouse, sql)
+def test_on_awkward_tables(on_awkward, awkward_warehouse, job):
+    assert_matches_sql(on_awkward[job].result(), awkward_warehouse, STATEMENTS[job])
 
 
-@pytest.mark.parametrize(("job", "sql"), SPECIFIED)
-def test_on_empty_tables(spark, empty_warehouse, job, sql):
+def test_on_empty_tables(on_empty, empty_warehouse, job):
     if job in NEED_TRAINING_VALUES:
         with pytest.raises(ValueError, match="training rows have no known"):
-            job(spark, empty_warehouse)
+            on_empty[job].result()
     else:
-        assert_matches_sql(job(spark, empty_warehouse), empty_warehouse, sql)
+        assert_matches_sql(on_empty[job].result(), empty_warehouse, STATEMENTS[job])

@@ -19,7 +19,9 @@ from featureloom.sources import batch_tables
 from featureloom.sources.archive import restore_click_log, restore_exports, restore_lines
 from featureloom.sources.click_log import accepted_rows, quarantined_rows
 from featureloom.sources.passengers import read_predictions
+from featureloom.sources.posts import parse_posts, record_version
 from featureloom.sources.tables import read_stop_words, read_table
+from featureloom.sources.text_files import read_csv_records
 from featureloom.streaming import backfills, clicks, passengers, posts, sql
 from featureloom.streaming.feed import Feed
 from tests.awkward_tables import AD_LINES
@@ -61,8 +63,8 @@ class Deliveries:
             self.forget_last_commit()
 
 
-@pytest.fixture(autouse=True)
-def crashes(request, monkeypatch):
+@pytest.fixture
+def crashes(monkeypatch):
     """Every third batch that is written dies before it is announced."""
     announce, calls = batch_tables.create_marker, count(2)
 
@@ -71,18 +73,17 @@ def crashes(request, monkeypatch):
             raise OSError("simulated crash")
         announce(spark, path)
 
-    if "tmp_path" in request.fixturenames:
-        monkeypatch.setattr(batch_tables, "create_marker", unreliable)
+    monkeypatch.setattr(batch_tables, "create_marker", unreliable)
 
 
 @pytest.fixture
-def ad_log(spark, awkward_warehouse, tmp_path):
+def ad_log(spark, awkward_warehouse, tmp_path, crashes):
     lines = read_table(spark, awkward_warehouse, "ad_log_lines")
     return Deliveries(restore_click_log(lines, min_files=6), tmp_path)
 
 
 @pytest.fixture
-def exports(spark, awkward_warehouse, tmp_path):
+def exports(spark, awkward_warehouse, tmp_path, crashes):
     return Deliveries(restore_exports(read_table(spark, awkward_warehouse, "post_files")), tmp_path)
 
 
@@ -123,7 +124,8 @@ def test_streamed_predictions_equal_batch_predictions(spark, small_warehouse, tm
     files = Deliveries(restore_lines(lines, min_files=6), tmp_path)
     files.run(lambda feed: passengers.start_scoring(spark, feed, model_path, files.output))
     unlabeled = scan_unlabeled_csv(spark, small_warehouse)
-    expected = predict_survival(PipelineModel.load(model_path), unlabeled).drop("probability").collect()
+    in_one_batch = predict_survival(PipelineModel.load(model_path), unlabeled)
+    expected = in_one_batch.drop("probability").collect()
     assert_same_rows(read_predictions(spark, files.output).collect(), expected)
     assert_same_rows(backfills.stream_passenger_scoring(spark, small_warehouse).collect(), expected)
 
@@ -135,7 +137,7 @@ def test_each_export_extends_the_training_table_once(spark, awkward_warehouse, e
     assert_matches_sql(stored, awkward_warehouse, sql.STREAM_TAG_TRAINING_TABLE)
 
 
-def test_stale_and_repeated_exports_change_nothing(spark, awkward_warehouse, exports, tmp_path):
+def test_stale_and_repeated_exports_change_nothing(spark, awkward_warehouse, exports, monkeypatch):
     table = posts.TagTable(spark, exports.output, read_stop_words(spark, awkward_warehouse))
 
     def start(feed):
@@ -144,6 +146,11 @@ def test_stale_and_repeated_exports_change_nothing(spark, awkward_warehouse, exp
 
     exports.run(start)
     assert_matches_sql(table.read(), awkward_warehouse, sql.TAG_TABLE_UPSERT)
+    monkeypatch.undo()
+    for batch, file in enumerate(exports.files, start=100):
+        records = read_csv_records(spark, str(file))
+        table.merge(parse_posts(records, record_version().alias("version")), batch)
+    assert_matches_sql(table.read(), awkward_warehouse, sql.TAG_TABLE_UPSERT)
 
 
 def test_a_model_of_the_history_predicts_the_arriving_log(spark, medium_warehouse):

@@ -9,7 +9,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 
 from featureloom.models import fold_study
-from featureloom.models.fold_study import ALL_ROWS, FoldStudy, weighted_examples
+from featureloom.models.fold_study import ALL_ROWS, FitRequest, FoldStudy, weighted_examples
 from featureloom.models.passenger_features import FEATURES, TITLE_CODES, PassengerPreparer
 from featureloom.models.stages import FillModel, MeanImputer
 from featureloom.models.survival import (
@@ -51,7 +51,7 @@ def passengers_where(spark, survives, count=60):
     """Passengers whose fate follows a rule of their id and sex."""
     sexes = ["male" if n % 4 == 0 else "female" for n in range(count)]
     rows = [
-        (n, int(survives(n, sex)), 1 + n % 3, "A, Dr. B", sex, 9.0 * (n % 7), 0, 0, "", 8.0, "", "S")
+        (n, int(survives(n, sex)), 1 + n % 3, "A, Dr. B", sex, n % 7 * 9.0, 0, 0, "", 8.0, "", "S")
         for n, sex in enumerate(sexes)
     ]
     return literal_table(spark, rows, SCHEMAS["labeled_passengers"])
@@ -73,7 +73,8 @@ def test_preparation_of_known_passengers(spark):
         (4, "Elm, the Countess. of (Ida)", 33.0, 0.0, None),
         (5, "Hazel, Ms. Joy", 18.0, 8.0, "Q"),
     ]
-    table = literal_table(spark, rows, "id int, full_name string, age double, fare double, embarked string")
+    schema = "id int, full_name string, age double, fare double, embarked string"
+    table = literal_table(spark, rows, schema)
     prepared = PassengerPreparer().fit(table).transform(table)
     assert prepared.drop("full_name", "age", "title").orderBy("id").collect() == [
         (1, 7.5, "S", 5, 3, 0.87506, 0),
@@ -98,7 +99,8 @@ def test_a_strict_title_audit_fails_on_an_unlisted_title(spark, awkward_warehous
 
 @pytest.mark.parametrize("examples_per_row", [0.01, 1, 2.5])
 def test_examples_keep_the_weight_of_every_cell(spark, examples_per_row):
-    cells = literal_table(spark, [("a", 1000, 0), ("b", 1, 7)], "cell string, n_positive long, n_negative long")
+    schema = "cell string, n_positive long, n_negative long"
+    cells = literal_table(spark, [("a", 1000, 0), ("b", 1, 7)], schema)
     totals = weighted_examples(cells, examples_per_row).groupBy("cell", "label").sum("weight")
     assert_same_rows(totals.collect(), [("a", 1.0, 1000), ("b", 1.0, 1), ("b", 0.0, 7)])
 
@@ -130,10 +132,10 @@ def test_a_tree_on_few_weighted_examples_equals_the_tree_on_all_rows(
 )
 def test_held_out_scores_rival_sex_and_class(spark, medium_warehouse, encoded, job, slack):
     scores = job(spark, medium_warehouse).collect()
-    held_out = {key: (label, slots) for key, label, slots in encoded if label is not None and key % 5 == 0}
-    assert sorted(row[:2] for row in scores) == sorted((key, row[0]) for key, row in held_out.items())
+    held_out = {row[0]: row for row in encoded if row[1] is not None and row[0] % 5 == 0}
+    assert sorted(row[:2] for row in scores) == sorted(row[:2] for row in held_out.values())
     assert all(row.prediction == (row.probability > 0.5) for row in scores)
-    by_features = group((held_out[row.passenger_id][1], row.probability) for row in scores)
+    by_features = group((held_out[row.passenger_id][2], row.probability) for row in scores)
     assert all(len(set(probabilities)) == 1 for probabilities in by_features.values())
     auc = pairwise_auc((row.survived, row.probability) for row in scores)
     assert auc >= sex_and_class_auc(encoded, lambda key: key % 5 == 0) - slack
@@ -188,7 +190,8 @@ def test_a_loaded_model_scores_like_the_saved_one(spark, awkward_warehouse, tmp_
 
 
 def test_batch_predictions_beat_the_majority_per_sex(spark, medium_warehouse, encoded):
-    predicted = dict(classification.predict_batch(spark, medium_warehouse).drop("probability").collect())
+    predictions = classification.predict_batch(spark, medium_warehouse)
+    predicted = dict(predictions.drop("probability").collect())
     by_features = {slots: predicted[key] for key, label, slots in encoded if label is None}
     training = [(label, slots) for _, label, slots in encoded if label is not None]
     rates = {sex: fmean(labels) for sex, labels in group((s[0], y) for y, s in training).items()}
@@ -239,9 +242,10 @@ def test_tree_nodes_count_their_rows_and_take_the_best_gini_split(spark, medium_
 
 def test_the_top_of_a_deep_tree_scores_like_a_shallow_tree(spark, study):
     depths = [1, 2, 3, 5, 8]
-    *_, deepest = fits = study.fit_all([(ALL_ROWS, 6, TreeSettings(SINGLE_TREE, d)) for d in depths])
+    requests = [FitRequest(ALL_ROWS, 6, TreeSettings(SINGLE_TREE, depth)) for depth in depths]
+    *_, deepest = fits = study.fit_all(requests)
     cells = deepest.trial.training_cells
-    leaves = deepest.score(cells, "leaf").join(leaf_paths(spark, [deepest.trees]), "leaf")
+    leaves = deepest.score(cells).join(leaf_paths(spark, [deepest.trees]), "leaf")
     for depth, fit in zip(depths, fits):
         assert_same_rows(
             leaves.select(*FEATURES, rate_within_depth(depth)).collect(),
@@ -273,15 +277,17 @@ def test_cross_validation_reports_every_fold(spark, medium_warehouse, encoded):
 
 
 def test_folds_without_both_labels_have_no_area_and_ties_take_the_fewest_features(spark):
-    passengers = passengers_where(spark, lambda n, sex: sex == "female").where("passenger_id % 6 < 5")
-    tuning = tune_feature_count(FoldStudy(passengers, TITLE_CODES, 6), [2, 1])
+    passengers = passengers_where(spark, lambda n, sex: sex == "female")
+    last_fold_empty = passengers.where("passenger_id % 6 < 5")
+    tuning = tune_feature_count(FoldStudy(last_fold_empty, TITLE_CODES, 6), [2, 1])
     assert (tuning.k, selected_features(tuning.model)) == (1, ["sex_index"])
     areas = [row.auc for row in tuning.report.where("is_best").orderBy("fold").collect()]
     assert areas == [1.0, None, 1.0, None, 1.0, None]
 
 
 def test_a_grid_without_a_testable_fold_still_names_a_best_candidate(spark):
-    grid = search_forest_grid(FoldStudy(passengers_where(spark, lambda n, sex: True), TITLE_CODES, 2))
+    survivors = passengers_where(spark, lambda n, sex: True)
+    grid = search_forest_grid(FoldStudy(survivors, TITLE_CODES, 2))
     assert grid.count() == 48
     assert grid.where("is_best").collect() == [(2, 3, 5, 0, None, True)]
 
@@ -293,10 +299,11 @@ def test_the_full_grid_marks_its_highest_area(spark, small_warehouse):
 
 
 def test_the_refitted_model_takes_the_best_ranked_features(spark, small_warehouse):
-    report = classification.selected_features_report(spark, small_warehouse).orderBy("slot").collect()
+    report = classification.selected_features_report(spark, small_warehouse).collect()
     places = dict(query(small_warehouse, f"SELECT feature, place FROM ({sql.CHI_SQUARE_SELECT})"))
     k = report[0].k
-    assert report == [(name, n, places[name], k, places[name] <= k) for n, name in enumerate(FEATURES)]
+    expected = [(name, n, places[name], k, places[name] <= k) for n, name in enumerate(FEATURES)]
+    assert_same_rows(report, expected)
 
 
 def test_both_classifiers_beat_sex_alone_out_of_fold(spark, medium_warehouse, encoded):

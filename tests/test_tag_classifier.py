@@ -6,7 +6,11 @@ from featureloom.models.tag_classifier import TagClassifier
 from featureloom.operators.tags import post_tags
 from featureloom.operators.terms import term_counts
 from featureloom.plans.posts import sql
-from featureloom.plans.posts.tags import suggest_missing_tags, tag_prediction, tag_prediction_quality
+from featureloom.plans.posts.tags import (
+    suggest_missing_tags,
+    tag_prediction,
+    tag_prediction_quality,
+)
 from featureloom.plans.posts.text import forum_posts
 from featureloom.sources.tables import read_stop_words
 from tests.support import assert_matches_sql, assert_same_rows, group, query, write_warehouse
