@@ -18,6 +18,7 @@ from featureloom.plans.passengers.classification import (
 from featureloom.plans.passengers.profiles import survival_profile
 from featureloom.plans.posts.exports import build_training_table
 from featureloom.session import build_session
+from featureloom.sources.click_log import CATEGORIES
 from featureloom.sources.passengers import LABELED_LAYOUT, UNLABELED_LAYOUT, read_passengers
 from featureloom.sources.storage import require_absent
 from featureloom.sources.tables import word_list
@@ -25,6 +26,8 @@ from featureloom.streaming import clicks, passengers, posts
 from featureloom.streaming.feed import Feed
 from featureloom.workspace import temporary_tables
 
+STREAM_PATHS = ("landing", "checkpoint", "output")
+
 
 def classify_passengers(spark: SparkSession, args: Namespace) -> None:
     """Tune a survival forest on labeled CSV files and predict the unlabeled ones."""
@@ -56,8 +59,8 @@ def prepare_tags(spark: SparkSession, args: Namespace) -> None:
 
 
 def ingest_clicks(spark: SparkSession, args: Namespace) -> None:
-    """Load positioned ad log files into a typed table and a quarantine."""
-    ingest_click_log(spark, args.log, args.output)
+    """Load ad log files into a typed table and a quarantine."""
+    ingest_click_log(spark, args.log, args.output, positioned=not args.plain)
 
 
 def train_clicks(spark: SparkSession, args: Namespace) -> None:
@@ -76,11 +79,33 @@ def follow_exports(spark: SparkSession, args: Namespace) -> None:
     posts.start_training_table(spark, _feed(args), stop_words, args.output).awaitTermination()
 
 
+def merge_exports(spark: SparkSession, args: Namespace) -> None:
+    """Keep a tag training table at the newest version of each post as exports arrive."""
+    table = posts.TagTable(spark, args.output, _stop_words(spark, args))
+    if args.start_from:
+        table.start_from(spark.read.parquet(args.start_from))
+    table.follow(_feed(args)).awaitTermination()
+
+
 def follow_clicks(spark: SparkSession, args: Namespace) -> None:
     """Load positioned ad log files as they arrive."""
     clicks.start_ingest(spark, _feed(args), args.output).awaitTermination()
 
 
+def follow_click_scores(spark: SparkSession, args: Namespace) -> None:
+    """Score positioned ad log files with a saved click model as they arrive."""
+    clicks.start_scoring(spark, _feed(args), args.model, args.output).awaitTermination()
+
+
+def follow_click_rates(spark: SparkSession, args: Namespace) -> None:
+    """Keep click rates per hour or per category as positioned ad log files arrive."""
+    if args.by == "hour":
+        stream = clicks.start_hourly_rates(spark, _feed(args), args.output)
+    else:
+        stream = clicks.start_category_rates(spark, _feed(args), args.output, args.by)
+    stream.awaitTermination()
+
+
 def _stop_words(spark: SparkSession, args: Namespace) -> list[str]:
     return word_list(spark.read.text(args.stop_words)) if args.stop_words else english_stop_words()
 
@@ -109,15 +134,19 @@ def build_parser() -> argparse.ArgumentParser:
     classify.add_argument("--save-model", metavar="PATH")
     add(predict_passengers, "model", "unlabeled", "output")
     add(profile_passengers, "labeled", "output")
-    add(follow_passengers, "model", "landing", "checkpoint", "output")
-    for command in (
-        add(prepare_tags, "exports", "output"),
-        add(follow_exports, "landing", "checkpoint", "output"),
-    ):
+    add(follow_passengers, "model", *STREAM_PATHS)
+    prepare = add(prepare_tags, "exports", "output")
+    follow, merge = add(follow_exports, *STREAM_PATHS), add(merge_exports, *STREAM_PATHS)
+    merge.add_argument("--start-from", metavar="PATH", help="a Parquet table of loaded posts")
+    for command in (prepare, follow, merge):
         command.add_argument("--stop-words", metavar="PATH", help="one word per line")
-    add(ingest_clicks, "log", "output")
+    ingest = add(ingest_clicks, "log", "output")
+    ingest.add_argument("--plain", action="store_true", help="lines have no position and time")
     add(train_clicks, "table", "model")
-    add(follow_clicks, "landing", "checkpoint", "output")
+    add(follow_clicks, *STREAM_PATHS)
+    add(follow_click_scores, "model", *STREAM_PATHS)
+    rates = add(follow_click_rates, *STREAM_PATHS)
+    rates.add_argument("--by", choices=["hour", *CATEGORIES], default="hour")
     return parser
 
 

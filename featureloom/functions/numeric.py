@@ -35,6 +35,12 @@ def known_mean(column: ColumnOrName, sentinel: float | None = 0.0, places: int =
     return round_mean(F.avg(known(column, sentinel)), places)
 
 
+def highest_first(score: ColumnOrName, places: int) -> Column:
+    """A descending sort key under which scores that round to the same value are tied."""
+    # `round` would build a decimal for every row.
+    return F.rint(as_column(score) * 10**places).desc()
+
+
 def log10_rounded(column: ColumnOrName, places: int = 5) -> Column:
     """The rounded base-10 logarithm, null unless the value is positive."""
     return F.round(F.log10(column), places)

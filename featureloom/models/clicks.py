@@ -6,14 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.models.logistic import fit_sparse_logistic
-from featureloom.models.stages import (
-    CategoryIndexModel,
-    MeanImputer,
-    leading_categories,
-    with_probability,
-)
+from featureloom.models.stages import CategoryIndexer, MeanImputer, with_probability
 from featureloom.models.trees import DEFAULT_BINS, TreeSettings
-from featureloom.operators.profile import category_counts
 from featureloom.operators.sizing import partitions_for
 from featureloom.sources.click_log import CATEGORIES, INTEGERS
 from featureloom.workspace import checkpoint
@@ -82,14 +76,10 @@ def fit_click_forest(
 
     All rarer and unseen values of a feature are pooled in one more category.
     """
-    leaders = leading_categories(
-        category_counts(impressions, CATEGORIES), ["feature"], DEFAULT_BINS - 1
-    )
-    listed = {name: leaders.get((name,), []) for name in CATEGORIES}
     indexes = {name: f"{name}_index" for name in CATEGORIES}
     encoder = [
         integer_imputer().fit(impressions),
-        CategoryIndexModel(outputs=indexes, categories=listed),
+        CategoryIndexer(outputs=indexes, maxCategories=DEFAULT_BINS - 1).fit(impressions),
         VectorAssembler(inputCols=[*INTEGERS, *indexes.values()], outputCol="features"),
     ]
     encoded = PipelineModel(encoder).transform(in_fit_order(impressions, impressions.count()))

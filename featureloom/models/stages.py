@@ -150,6 +150,22 @@ class CategoryIndexModel(Model, Stage):
         return coded.select("*", *indexes).drop("_codes")
 
 
+class CategoryIndexer(Estimator, Stage):
+    """Lists each column's commonest values, ties in text order.
+
+    Unlike `StringIndexer` it collects only those, however many values a column has.
+    """
+
+    outputs = param("outputs", "the index column for each input column")
+    maxCategories = param("maxCategories", "how many values of a column get their own number")
+
+    def _fit(self, dataset: DataFrame) -> CategoryIndexModel:
+        outputs, limit = self.getOrDefault(self.outputs), self.getOrDefault(self.maxCategories)
+        leaders = leading_categories(category_counts(dataset, list(outputs)), ["feature"], limit)
+        listed = {name: leaders.get((name,), []) for name in outputs}
+        return CategoryIndexModel(outputs=outputs, categories=listed)
+
+
 class ChiSquareSelector(Estimator, Stage, HasFeaturesCol, HasLabelCol, HasOutputCol):
     """Keeps the named vector slots that `rank_features` places first."""
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StringIndexer, VectorSlicer
+from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +18,8 @@ from featureloom.models.passenger_features import (
     PassengerPreparer,
     feature_assembler,
 )
-from featureloom.models.stages import ChiSquareSelector, with_probability
-from featureloom.models.trees import SINGLE_TREE, TreeSettings, leaf_paths
+from featureloom.models.stages import CategoryIndexer, ChiSquareSelector, with_probability
+from featureloom.models.trees import DEFAULT_BINS, SINGLE_TREE, TreeSettings, leaf_paths
 
 DECISION_THRESHOLD = 0.5
 
@@ -45,9 +45,7 @@ def survival_stages(
 
     Each stage scans the rows for itself, but added features need not be categories.
     """
-    indexer = StringIndexer(
-        inputCols=list(INDEXED), outputCols=list(INDEXED.values()), handleInvalid="keep"
-    )
+    indexer = CategoryIndexer(outputs=INDEXED, maxCategories=DEFAULT_BINS - 1)
     selector = ChiSquareSelector(labelCol=LABEL, outputCol="selected", numTopFeatures=k)
     classifier = settings.class_estimator(featuresCol="selected", labelCol=LABEL)
     preparation = [PassengerPreparer(title_codes), PassengerCategories()]

@@ -12,9 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from featureloom.functions.numeric import highest_first
 from featureloom.operators.ordering import top_k
 from featureloom.operators.sizing import literal_table, partitions_for, union_all
-from featureloom.operators.tags import SCORE_PLACES, tag_sizes
+from featureloom.operators.tags import SCORE_PLACES, join_tags, tag_sizes
 from featureloom.workspace import materialize, store
 
 # About how many tags are scored together. A model with more is scored block by block.
@@ -43,7 +44,7 @@ class TagClassifier:
 
         `tags` is `post_tags`, and `terms` has one `weight` per `post_id` and `term`.
         """
-        uses = terms.join(tags, "post_id").groupBy("tag", "term").agg(F.sum(weight).alias("n_uses"))
+        uses = join_tags(terms, tags).groupBy("tag", "term").agg(F.sum(weight).alias("n_uses"))
         uses = store(uses, f"{path}/term_uses")
         sizes = tag_sizes(tags)
         n_terms = uses.agg(F.count_distinct("term")).scalar()
@@ -102,7 +103,7 @@ class TagClassifier:
             head = gains.orderBy(F.size("gains").desc(), "term").limit(n_head_terms).toArrow()
             return _best_tags(_evidence(posts, weights, gains, head), tags, head, k)
 
-        order = [F.round("score", SCORE_PLACES).desc(), "tag"]
+        order = [highest_first("score", SCORE_PLACES), "tag"]
         best = top_k(union_all(map(best_of, range(n_blocks))), ["post_id"], order, k)
         return best.select("post_id", "place", "tag", "score")
 

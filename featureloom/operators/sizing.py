@@ -8,9 +8,12 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from featureloom.workspace import materialize
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -25,6 +28,12 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return found
 
 
+def hot_keys(rows: DataFrame, key: str, limit: int) -> DataFrame | None:
+    """A stored table of the keys that have more than `limit` rows, or None if no key has."""
+    hot = rows.groupBy(key).count().where(F.col("count") > limit).select(key)
+    return None if hot.isEmpty() else materialize(hot, "hot-keys")
+
+
 def partitions_for(n_rows: int, rows_per_partition: int) -> int:
     """How many partitions hold the rows at the given size; at least one."""
     return max(1, math.ceil(n_rows / rows_per_partition))

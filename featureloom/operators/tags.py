@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.markup import blank_markup
+from featureloom.functions.numeric import highest_first
 from featureloom.functions.text import clean_text, split_tags
 from featureloom.operators.ordering import running_totals, top_k
+from featureloom.operators.sizing import hot_keys
 from featureloom.operators.terms import count_posts
 from featureloom.workspace import materialize
 
@@ -15,6 +17,8 @@ TRAINING_COLUMNS = ("tag", "post_id", "clean_title", "clean_content")
 TRAINING_SCHEMA = "tag string, post_id bigint, clean_title string, clean_content string"
 # Scores that agree to this many places are tied, and ordered by name.
 SCORE_PLACES = 6
+# The rows of a post with more tags than this are spread over that many salts.
+CROWDED_TAGS, CROWDED_SALTS = 32, 256
 
 
 def with_clean_text(posts: DataFrame, stop_words: Collection[str]) -> DataFrame:
@@ -47,6 +51,27 @@ def tag_sizes(tags: DataFrame) -> DataFrame:
     return tags.groupBy("tag").agg(F.count("*").alias("n_posts"))
 
 
+def join_tags(rows: DataFrame, tags: DataFrame) -> DataFrame:
+    """Pair each row with every tag row of its `post_id`.
+
+    A post with very many tags multiplies its rows. Spark judges skew by the input of a join and
+    would leave all that output to one task, so such posts are salted.
+    """
+    crowded = hot_keys(tags, "post_id", CROWDED_TAGS)
+    if crowded is None:
+        return rows.join(tags, "post_id")
+    usual = rows.join(tags.join(crowded, "post_id", "left_anti"), "post_id")
+
+    one_salt = F.pmod(F.hash(*rows.columns), CROWDED_SALTS)
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(CROWDED_SALTS - 1)))
+    salted_rows = rows.join(crowded, "post_id", "left_semi").withColumn("salt", one_salt)
+    salted_tags = tags.join(crowded, "post_id", "left_semi").withColumn("salt", every_salt)
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = ["post_id", "salt"]
+    salted = salted_rows.repartition(n_tasks, *key).join(salted_tags.hint("merge"), key)
+    return usual.unionByName(salted.drop("salt"))
+
+
 def rank_tags(posts: DataFrame) -> DataFrame:
     """Tags by the posts that carry them, with their share of posts and of all tagging so far."""
     sizes = tag_sizes(tag_rows(posts).distinct())
@@ -62,13 +87,12 @@ def rank_tags(posts: DataFrame) -> DataFrame:
 def tag_pairs(tags: DataFrame) -> DataFrame:
     """For tags that share a post: the posts with both, `n_both`, and with each, `n_a` and `n_b`.
 
-    The pairs within a post are the result, so they cannot be avoided. They come from a join that
-    Spark can split, not from a collected list, and are counted before they are shuffled.
+    The pairs within a post are the result, so they cannot be avoided. They come from a salted
+    join, not from a collected list, and are counted before they are shuffled.
     """
     sizes = materialize(tag_sizes(tags), "tag-sizes")
     pairs = (
-        tags.toDF("post_id", "tag_a")
-        .join(tags.toDF("post_id", "tag_b"), "post_id")
+        join_tags(tags.toDF("post_id", "tag_a"), tags.toDF("post_id", "tag_b"))
         .where(F.col("tag_a") < F.col("tag_b"))
         .groupBy("tag_a", "tag_b")
         .agg(F.count("*").alias("n_both"))
@@ -89,11 +113,12 @@ def telling_terms(tags: DataFrame, counts: DataFrame, k: int) -> DataFrame:
     terms = materialize(terms, "tagged-terms")
     term_sizes = materialize(terms.groupBy("term").agg(F.count("*").alias("n_term")), "term-sizes")
     sizes = materialize(tag_sizes(tags).toDF("tag", "n_tag"), "tag-sizes")
-    pairs = terms.join(tags, "post_id").groupBy("tag", "term").agg(F.count("*").alias("n_both"))
+    pairs = join_tags(terms, tags).groupBy("tag", "term").agg(F.count("*").alias("n_both"))
 
-    n, n_tag, n_term = F.lit(count_posts(tags)), F.col("n_tag"), F.col("n_term")
-    # ad - bc of the 2 x 2 table. Its products pass 64 bits at a few billion posts.
-    excess = F.col("n_both").cast("decimal(19)") * n - n_tag.cast("decimal(19)") * n_term
+    n, n_tag, n_term = count_posts(tags), F.col("n_tag"), F.col("n_term")
+    # ad - bc of the 2 x 2 table. Its products pass 64 bits at three billion posts.
+    exact = "long" if n**2 < 2**63 else "decimal(19)"
+    excess = F.col("n_both").cast(exact) * n - n_tag.cast(exact) * n_term
     margins = n_tag.cast("double") * (n - n_tag) * n_term * (n - n_term)
     tested = (
         pairs.join(term_sizes, "term")
@@ -101,5 +126,5 @@ def telling_terms(tags: DataFrame, counts: DataFrame, k: int) -> DataFrame:
         .where(excess > 0)
         .withColumn("statistic", n * F.pow(excess, 2) / margins)
     )
-    leaders = top_k(tested, ["tag"], [F.round("statistic", SCORE_PLACES).desc(), "term"], k)
+    leaders = top_k(tested, ["tag"], [highest_first("statistic", SCORE_PLACES), "term"], k)
     return leaders.select("tag", "place", "term", "n_both", "statistic")

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from featureloom.functions.markup import blank_markup
 from featureloom.functions.text import clean_tokens
+from featureloom.operators.sizing import hot_keys
 from featureloom.workspace import materialize
 
+LARGE_POST_ROWS = 200
+
 
 def post_tokens(stop_words: Collection[str]) -> Column:
     """The clean tokens of a row's title and HTML content."""
@@ -24,12 +27,26 @@ def count_posts(posts: DataFrame) -> int:
 
 
 def term_counts(posts: DataFrame, stop_words: Collection[str]) -> DataFrame:
-    """`tf` per `post_id` and `term`.
+    """`tf` per `post_id` and `term`."""
+    return _count_per_post(posts, F.explode(post_tokens(stop_words)), F.col("term"))
+
 
-    Neither shuffle is keyed by the id alone, so a post with very many rows is spread like any.
+def _count_per_post(posts: DataFrame, each_term: Column, key: Column) -> DataFrame:
+    """Count the terms of each post's distinct rows by a key.
+
+    One shuffle by id serves both to drop copies and to count. Only posts with very many rows,
+    which would overload their task, are shuffled by whole row and then again by key.
     """
-    tokens = posts.distinct().select("post_id", F.explode(post_tokens(stop_words)).alias("term"))
-    return tokens.groupBy("post_id", "term").agg(F.count("*").alias("tf"))
+
+    def count(rows: DataFrame) -> DataFrame:
+        terms = rows.distinct().select("post_id", each_term.alias("term"))
+        return terms.groupBy("post_id", key).agg(F.count("term").alias("tf"))
+
+    large = hot_keys(posts, "post_id", LARGE_POST_ROWS)
+    if large is None:
+        return count(posts.repartition("post_id"))
+    usual = posts.join(large, "post_id", "left_anti").repartition("post_id")
+    return count(usual).unionByName(count(posts.join(large, "post_id", "left_semi")))
 
 
 def vocabulary(counts: DataFrame, n_posts: int, term: str = "term") -> DataFrame:
@@ -59,15 +76,10 @@ def hashed_tfidf_vectors(posts: DataFrame, stop_words: Collection[str], n_slots:
 
     Terms are hashed to slots, so neither the IDF table nor a post's lists can outgrow `n_slots`.
     """
+    slot = F.when(F.col("term").isNotNull(), F.pmod(F.xxhash64("term"), n_slots).cast("int"))
     # A post without tokens passes through as one row with a null slot.
-    tokens = posts.distinct().select(
-        "post_id", F.explode_outer(post_tokens(stop_words)).alias("term")
-    )
-    slot = F.when(F.col("term").isNotNull(), F.pmod(F.xxhash64("term"), F.lit(n_slots)))
-    counts = tokens.groupBy("post_id", slot.cast("int").alias("slot")).agg(
-        F.count("term").alias("tf")
-    )
-    counts = materialize(counts, "slot-counts")
+    each_term = F.explode_outer(post_tokens(stop_words))
+    counts = materialize(_count_per_post(posts, each_term, slot.alias("slot")), "slot-counts")
     idf = vocabulary(counts, count_posts(posts), "slot").select("slot", "idf")
 
     entry = F.when(F.col("tf") > 0, F.struct("slot", "tf", F.expr("tf * idf AS weight")))

@@ -15,16 +15,23 @@ from featureloom.sources.click_log import (
     write_click_log,
 )
 from featureloom.sources.tables import read_table
+from featureloom.sources.text_files import number_lines, read_lines
 from featureloom.workspace import scratch_path
 
 
-def ingest_click_log(spark: SparkSession, log_path: str, output_path: str) -> DataFrame:
-    """Load positioned log files, and return the typed table.
+def ingest_click_log(
+    spark: SparkSession, log_path: str, output_path: str, positioned: bool = True
+) -> DataFrame:
+    """Load log files, and return the typed table.
 
     One write fills both `outcome=accepted` and `outcome=quarantined`, so a position ends up in
-    exactly one of them. A line that was delivered again counts once.
+    exactly one of them. A positioned line that was delivered again counts once. Plain lines are
+    numbered in the order of their files.
     """
-    lines = split_positions(spark.read.text(log_path)).distinct()
+    if positioned:
+        lines = split_positions(spark.read.text(log_path)).distinct()
+    else:
+        lines = number_lines(read_lines(spark, log_path)).toDF("log_pos", "raw_line")
     triage_click_lines(lines).write.parquet(output_path, partitionBy="outcome")
     return read_ingested_log(spark, output_path)
 

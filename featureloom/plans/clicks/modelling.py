@@ -59,13 +59,17 @@ def click_rate_baseline(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def train_click_model(impressions: DataFrame, model_path: str) -> DataFrame:
-    """Save a logistic model of the earlier rows, log its quality, and return the later scores."""
+    """Save a logistic model of the earlier rows, and return its scores of the later ones.
+
+    Their ROC area and log loss are logged, and kept with the model as `held_out_quality`.
+    """
     require_absent(impressions.sparkSession, model_path)
     rows = _with_split(impressions)
     model = fit_click_model(rows.where("is_train"))
     model.save(model_path)
     scores = materialize(score_clicks(model, rows.where("NOT is_train")), "click-scores")
-    quality = probability_quality(scores, "probability", "clicked").first()
+    report = probability_quality(scores, "probability", "clicked")
+    quality = store(report, f"{model_path}/held_out_quality").first()
     logger.info("Held-out ROC area %s, log loss %s", quality.auc, quality.log_loss)
     return scores
 

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from featureloom.models.tag_classifier import TagClassifier
 from featureloom.operators.sampling import is_held_out
-from featureloom.operators.tags import post_tags, rank_tags, tag_pairs, tag_rows, telling_terms
+from featureloom.operators.tags import (
+    join_tags,
+    post_tags,
+    rank_tags,
+    tag_pairs,
+    tag_rows,
+    telling_terms,
+)
 from featureloom.operators.terms import count_posts, fit_idf, term_counts, weigh_terms
 from featureloom.plans.posts.text import forum_posts
 from featureloom.sources.tables import read_stop_words
@@ -26,7 +33,7 @@ def explode_tags(spark: SparkSession, sf_dir: str) -> DataFrame:
 def join_tags_to_posts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every tag beside every version of its post, so that versions share their tags."""
     posts = forum_posts(spark, sf_dir)
-    return tag_rows(posts).join(posts, "post_id").select("tag", "post_id", "title", "content_html")
+    return join_tags(posts, tag_rows(posts)).select("tag", "post_id", "title", "content_html")
 
 
 def tag_frequencies(spark: SparkSession, sf_dir: str) -> DataFrame:

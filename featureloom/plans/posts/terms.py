@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featureloom.functions.numeric import NOISE_PLACES
+from featureloom.functions.numeric import NOISE_PLACES, highest_first
 from featureloom.operators.ordering import top_k
 from featureloom.operators.stemming import with_stems
 from featureloom.operators.terms import (
@@ -36,7 +36,7 @@ def hashed_tfidf(spark: SparkSession, sf_dir: str, n_slots: int = 2**18) -> Data
 
 def post_keywords(spark: SparkSession, sf_dir: str, k: int = 3) -> DataFrame:
     """Each post's most distinctive terms, as tag proposals that need no labels."""
-    order = [F.round("tfidf", NOISE_PLACES).desc(), "term"]
+    order = [highest_first("tfidf", NOISE_PLACES), "term"]
     keywords = top_k(post_tfidf(spark, sf_dir), ["post_id"], order, k)
     return keywords.select("post_id", "place", "term", "tfidf")
 

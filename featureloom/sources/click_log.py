@@ -63,11 +63,12 @@ def valid_impressions(lines: DataFrame) -> DataFrame:
 
 def triage_click_lines(lines: DataFrame) -> DataFrame:
     """Give each positioned line an `outcome`: typed if accepted, with its text if quarantined."""
-    is_valid = F.col("status") == "ok"
+    status = F.when(F.col("log_pos").isNull(), "bad_position").otherwise(F.col("status"))
+    is_valid = status == "ok"
     return parse_click_lines(lines).select(
         "log_pos",
         *FIELD_TYPES,
-        F.when(~is_valid, F.col("status")).alias("reason"),
+        F.when(~is_valid, status).alias("reason"),
         F.when(~is_valid, F.col("raw_line")).alias("raw_line"),
         F.when(is_valid, "accepted").otherwise("quarantined").alias("outcome"),
     )
@@ -101,10 +102,15 @@ def positioned_line(log_pos: Column, file_time: Column, raw_line: Column) -> Col
 
 
 def split_positions(text: DataFrame) -> DataFrame:
-    """`log_pos`, `file_time` and `raw_line` from a batch or stream of positioned text files."""
-    parts = text.select(evaluated_once(F.split("value", "\t", 3)).alias("parts"))
+    """`log_pos`, `file_time` and `raw_line` from a batch or stream of positioned text files.
+
+    A line that does not start with both numbers is kept whole, without position and time.
+    """
+    parts = text.withColumn("parts", evaluated_once(F.split("value", "\t", 3)))
+    log_pos, micros = (parse_value(F.get("parts", place), LongType()) for place in (0, 1))
+    is_sound = (F.size("parts") == 3) & log_pos.isNotNull() & micros.isNotNull()
     return parts.select(
-        F.col("parts")[0].cast("long").alias("log_pos"),
-        F.timestamp_micros(F.col("parts")[1].cast("long")).alias("file_time"),
-        F.col("parts")[2].alias("raw_line"),
+        F.when(is_sound, log_pos).alias("log_pos"),
+        F.when(is_sound, F.timestamp_micros(micros)).alias("file_time"),
+        F.when(is_sound, F.get("parts", 2)).otherwise(F.col("value")).alias("raw_line"),
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featureloom.functions.fields import csv_records
+from featureloom.operators.ordering import running_totals
 from featureloom.workspace import materialize
 
 # Files up to this size are cut into records by one task each, with no shuffle.
@@ -29,6 +30,20 @@ def read_lines(spark: SparkSession, path: str, delimiter: str | None = None) ->
     return placed.toDF("raw_line", "file_path", "place")
 
 
+def number_lines(lines: DataFrame) -> DataFrame:
+    """`position`, from 0, and `raw_line` for `read_lines`, with files in the order of their paths.
+
+    Only the line count of each block is sorted. The lines are stored first, because Spark might
+    cut the files into other blocks if it read them again.
+    """
+    block = ["file_path", "file_block_start"]
+    stored = materialize(lines.select("raw_line", "file_path", "place.*"), "lines")
+    sizes = stored.groupBy(block).agg(F.count("*").alias("n"), F.max("row").alias("last_row"))
+    ends = materialize(running_totals(sizes, block, ["n"]), "block-ends")
+    position = F.col("running_n") - 1 - (F.col("last_row") - F.col("row"))
+    return stored.join(ends, block).select(position.alias("position"), "raw_line")
+
+
 def first_lines(lines: DataFrame, file_key: str = "file_path") -> DataFrame:
     """The first line of each file of `read_lines`, as `header`."""
     opening_blocks = lines.where(F.col("place.file_block_start") == 0)
@@ -83,8 +98,8 @@ def _block_records(files: DataFrame) -> DataFrame:
     record_ends = F.when(F.col("starts_odd") == 1, F.col("odd_lines")).otherwise(
         F.col("even_lines")
     )
-    in_file = Window.partitionBy("file_path").orderBy("block")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    in_file = Window.partitionBy("file_path")
+    earlier = in_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (
         lines.groupBy("file_path", "block")
         .agg(
@@ -94,7 +109,8 @@ def _block_records(files: DataFrame) -> DataFrame:
         )
         .withColumn("starts_odd", F.zeroifnull(F.sum("quotes").over(earlier)) % 2)
         .withColumn("records_before", F.zeroifnull(F.sum(record_ends).over(earlier)))
-        .select("file_path", "block", "starts_odd", "records_before")
+        .withColumn("n_records", F.sum(record_ends).over(in_file))
+        .select("file_path", "block", "starts_odd", "records_before", "n_records")
     )
 
     is_last = F.col("odd") == F.col("starts_odd")
@@ -102,11 +118,7 @@ def _block_records(files: DataFrame) -> DataFrame:
     ordered_lines = F.sort_array(F.collect_list(F.struct("block", "row", "value")))
     return (
         lines.join(materialize(blocks, "csv-blocks"), ["file_path", "block"])
+        .where(record_no < F.col("n_records"))
         .groupBy(*_FILE, record_no.alias("record_no"))
-        .agg(
-            F.array_join(ordered_lines["value"], "\n").alias("record"),
-            F.bool_or(is_last).alias("complete"),
-        )
-        .where("complete")
-        .drop("complete")
+        .agg(F.array_join(ordered_lines["value"], "\n").alias("record"))
     )

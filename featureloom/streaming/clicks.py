@@ -39,10 +39,10 @@ class PositionLog(BatchLog):
     ) -> DataFrame:
         """Store `make_rows` of the lines not seen before, and return the batch as stored."""
         if not self.has(batch):
-            low, high = lines.agg(F.min("log_pos"), F.max("log_pos")).first()
-            if low is not None:
-                fresh = lines.distinct().join(self._seen(low, high), "log_pos", "left_anti")
-                self.append(make_rows(fresh), batch, f"{low}_{high}", partition_by)
+            span = lines.agg(F.min("log_pos"), F.max("log_pos")).first()
+            low, high = (position or 0 for position in span)
+            fresh = lines.distinct().join(self._seen(low, high), "log_pos", "left_anti")
+            self.append(make_rows(fresh), batch, f"{low}_{high}", partition_by)
         return self.read([commit for commit in self.commits if commit.batch == batch])
 
     def _seen(self, low: int, high: int) -> DataFrame:
@@ -79,9 +79,11 @@ def category_rates(spark: SparkSession, path: str) -> KeyedTable:
 def start_ingest(spark: SparkSession, feed: Feed, path: str) -> StreamingQuery:
     """Append valid lines as typed rows, and the others with their reason to a quarantine."""
     table = ingested_lines(spark, path)
-    return _start(
-        spark, feed, lambda lines, batch: table.admit(lines, batch, triage_click_lines, ["outcome"])
-    )
+
+    def store(lines: DataFrame, batch: int) -> None:
+        table.admit(lines, batch, triage_click_lines, partition_by=["outcome"])
+
+    return feed.start(split_positions(feed.lines(spark)).writeStream.foreachBatch(store))
 
 
 def start_scoring(spark: SparkSession, feed: Feed, model_path: str, path: str) -> StreamingQuery:
@@ -156,4 +158,5 @@ def _add_to_stored(
 def _start(
     spark: SparkSession, feed: Feed, take: Callable[[DataFrame, int], object]
 ) -> StreamingQuery:
-    return feed.start(split_positions(feed.lines(spark)).writeStream.foreachBatch(take))
+    positioned = split_positions(feed.lines(spark)).dropna(subset="log_pos")
+    return feed.start(positioned.writeStream.foreachBatch(take))

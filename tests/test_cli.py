@@ -3,9 +3,9 @@ import csv
 import pytest
 
 from featureloom.cli import main
-from featureloom.sources.click_log import accepted_rows
-from featureloom.streaming.clicks import ingested_lines
-from featureloom.streaming.posts import appended_rows
+from featureloom.sources.click_log import accepted_rows, quarantined_rows
+from featureloom.streaming.clicks import category_rates, click_scores, ingested_lines
+from featureloom.streaming.posts import TagTable, appended_rows
 from tests.awkward_tables import EXPORT_HEADER, PASSENGER_HEADER, ad_line
 
 
@@ -58,13 +58,27 @@ def test_forum_jobs(spark, run, tmp_path):
     assert spark.read.parquet(str(tmp_path / "a/rows")).collect() == [("pets", 1, "cat", "dog")]
     followed = appended_rows(spark, str(tmp_path / "b")).read().drop("batch")
     assert followed.collect() == [("pets", 1, "the", "a dog")]
+    run("merge-exports", landing="in", checkpoint="merging", output="c")
+    merged = TagTable(spark, str(tmp_path / "c"), []).read()
+    assert merged.collect() == [("pets", 1, "cat", "dog")]
 
 
 def test_ad_log_jobs(spark, run, tmp_path):
     lines = [f"{n}\t0\t{ad_line(str(n % 2), category=str(n % 2))}" for n in range(20)]
-    (tmp_path / "in/log.txt").write_text("\n".join([*lines, "20\t0\tjunk"]))
+    (tmp_path / "in/log.txt").write_text("\n".join([*lines, "20\t0\tjunk", "no position"]))
     run("ingest-clicks", log="in", output="table")
     run("train-clicks", table="table", model="model")
     run("follow-clicks", landing="in", checkpoint="progress", output="followed")
-    assert (tmp_path / "model/metadata").exists()
-    assert accepted_rows(ingested_lines(spark, str(tmp_path / "followed")).read()).count() == 20
+    assert spark.read.parquet(str(tmp_path / "model/held_out_quality")).first().auc == 1
+    followed = ingested_lines(spark, str(tmp_path / "followed")).read()
+    assert accepted_rows(followed).count() == 20
+    assert set(quarantined_rows(followed).collect()) == {
+        (20, "bad_fields", "junk"),
+        (None, "bad_position", "no position"),
+    }
+
+    run("follow-click-scores", model="model", landing="in", checkpoint="scoring", output="scores")
+    assert click_scores(spark, str(tmp_path / "scores")).read().count() == 20
+    run("follow-click-rates", "--by=c1", landing="in", checkpoint="counting", output="rates")
+    rates = category_rates(spark, str(tmp_path / "rates")).read()
+    assert sorted(rates.collect()) == [("0", 10, 0, 0.0, 18), ("1", 10, 10, 1.0, 19)]

@@ -21,10 +21,13 @@ from featureloom.operators.ordering import RankedColumn, running_totals
 from featureloom.operators.profile import histograms
 from featureloom.operators.sampling import is_early, subsample_classes
 from featureloom.operators.sizing import collect_bounded, literal_table
+from featureloom.operators.tags import join_tags
+from featureloom.operators.terms import term_counts
 from featureloom.plans.clicks import profiles
 from featureloom.plans.posts.sql import POST_TFIDF
 from featureloom.plans.posts.terms import hashed_tfidf
 from featureloom.sources.click_log import CATEGORIES, INTEGERS
+from featureloom.sources.tables import SCHEMAS
 from featureloom.workspace import materialize
 from tests.support import assert_same_rows, group, query, write_warehouse
 
@@ -81,6 +84,23 @@ def test_indexes_do_not_depend_on_what_is_broadcast(spark, broadcast_entries):
     assert_same_rows(found.collect(), expected)
 
 
+def test_a_post_with_very_many_tags_is_joined_whole_by_many_tasks(spark):
+    rows = spark.range(600).selectExpr("if(id < 500, 0, id) AS post_id", "id AS term")
+    tags = spark.range(550).where("id < 100 OR id >= 500")
+    tags = tags.selectExpr("if(id < 500, 0, id) AS post_id", "id % 90 AS tag")
+    joined = join_tags(rows, tags).withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:3] for row in joined], rows.join(tags, "post_id").collect())
+    assert max(Counter(row.task for row in joined).values()) < len(joined) / 4
+
+
+def test_a_post_with_very_many_rows_pools_the_distinct_ones(spark):
+    edits = [(1, f"edit{n % 300} shared", None, None) for n in range(900)]
+    copies = [(2, "shared", "shared", None)] * 2
+    posts = literal_table(spark, edits + copies, SCHEMAS["forum_posts"])
+    expected = [(1, f"edit{n}", 1) for n in range(300)] + [(1, "shared", 300), (2, "shared", 2)]
+    assert_same_rows(term_counts(posts, []).collect(), expected)
+
+
 def test_chi_square_agrees_with_mllib_for_three_labels(spark):
     rows = spark.range(200).selectExpr("id % 3 AS label", "id * id % 7 AS a", "id div 19 AS b")
     vectors = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from featureloom.operators.tags import training_rows
-from featureloom.operators.terms import fit_idf, weigh_terms
+from featureloom.operators.terms import fit_idf, term_counts, weigh_terms
 from featureloom.plans.clicks import log_files, modelling
 from featureloom.plans.clicks import profiles as click_profiles
 from featureloom.plans.passengers import features, files, profiles
@@ -75,6 +75,11 @@ def test_small_dictionaries_leave_the_log_unshuffled(spark, small_warehouse, lik
     assert "Exchange hashpartitioning" not in plan
 
 
+def test_dropping_copies_and_counting_terms_share_one_shuffle(spark, small_warehouse):
+    plan = physical_plan(term_counts(text.forum_posts(spark, small_warehouse), ["the"]))
+    assert plan.count("Exchange") == 1
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark, small_warehouse):
     plan = physical_plan(terms.post_keywords(spark, small_warehouse))
     assert re.search("WindowGroupLimit.*Partial", plan)

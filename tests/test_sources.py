@@ -14,7 +14,7 @@ from featureloom.sources.passengers import write_predictions
 from featureloom.sources.posts import read_posts
 from featureloom.sources.tables import read_table
 from featureloom.sources.text_files import drop_headers, read_csv_records, read_lines
-from tests.awkward_tables import EXPORT_HEADER, EXPORTS, TABLES
+from tests.awkward_tables import EXPORT_HEADER, EXPORTS, TABLES, ad_line
 from tests.support import assert_same_rows, query
 
 
@@ -87,6 +87,16 @@ def test_every_position_is_accepted_or_quarantined(spark, awkward_warehouse, tmp
     assert {row.reason for row in quarantined} == {"blank", "bad_fields", "bad_label", "bad_number"}
 
 
+def test_plain_lines_are_numbered_across_files_and_blocks(spark, configure, tmp_path):
+    (tmp_path / "log").mkdir()
+    lines = [ad_line(integer=str(n)) if n % 10 else "junk" for n in range(60)]
+    (tmp_path / "log/day_1").write_text("\n".join(lines[:15]))
+    (tmp_path / "log/day_2").write_text("\n".join(lines[15:]))
+    configure({"spark.sql.files.maxPartitionBytes": 500})
+    table = ingest_click_log(spark, str(tmp_path / "log"), str(tmp_path / "out"), positioned=False)
+    assert sorted(table.select("log_pos", "i1").collect()) == [(n, n) for n in range(60) if n % 10]
+
+
 def test_quarantine_keeps_the_place_of_bad_lines(spark, awkward_warehouse, tmp_path):
     tables = {"unlabeled_lines": read_table(spark, awkward_warehouse, "unlabeled_lines")}
     quarantine_lines(tables, str(tmp_path / "bad"))
