@@ -43,7 +43,7 @@ N_FOLDS = 10
 ALL_ROWS = -1
 # Trees tell this many values of a feature apart. Rarer ones share the index of unseen values.
 MAX_TREE_CATEGORIES = 255
-# About how many weighted examples stand for a larger training set.
+# Beyond this many training rows, equal rows share a weighted example. Every row still counts.
 EXAMPLE_BUDGET = 8_000
 CELLS_PER_PARTITION = 500_000
 

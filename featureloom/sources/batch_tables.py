@@ -38,6 +38,11 @@ class BatchLog:
         markers = (name.split("_", 2) for name in list_names(spark, f"{path}/_commits"))
         self.commits = sorted(Commit(int(batch), attempt, note) for batch, attempt, note in markers)
 
+    @property
+    def last_batch(self) -> int | None:
+        """The newest announced batch, if there is one."""
+        return self.commits[-1].batch if self.commits else None
+
     def has(self, batch: int) -> bool:
         """Whether a batch is announced."""
         return any(commit.batch == batch for commit in self.commits)
@@ -45,12 +50,15 @@ class BatchLog:
     def append(
         self, rows: DataFrame, batch: int, note: str = "", partition_by: Sequence[str] = ()
     ) -> None:
-        """Add a batch, unless it is there."""
-        if not self.has(batch):
-            commit = Commit(batch, uuid.uuid4().hex, note)
-            rows.write.parquet(self._folder(commit), partitionBy=list(partition_by))
-            create_marker(self.spark, f"{self.path}/_commits/{batch}_{commit.attempt}_{note}")
-            self.commits.append(commit)
+        """Add a batch, unless it is there. Batches come in rising order."""
+        if self.has(batch):
+            return
+        if self.commits and batch < self.last_batch:
+            raise ValueError(f"Batch {batch} is older than batch {self.last_batch} of {self.path}")
+        commit = Commit(batch, uuid.uuid4().hex, note)
+        rows.write.parquet(self._folder(commit), partitionBy=list(partition_by))
+        create_marker(self.spark, f"{self.path}/_commits/{batch}_{commit.attempt}_{note}")
+        self.commits.append(commit)
 
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
@@ -75,25 +83,25 @@ class KeyedTable:
     SNAPSHOT, DELTA = "snapshot", "delta"
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str, max_deltas: int = 16):
-        self._log = BatchLog(spark, path, schema)
+        self.log = BatchLog(spark, path, schema)
         self.key, self.max_deltas = key, max_deltas
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Apply a batch, unless it has been. Batches come in rising order."""
+        """Apply a batch, unless it has been."""
         n_live = len(self._live_commits())
         if n_live == 0:
-            self._log.append(rows, batch, self.SNAPSHOT)
+            self.log.append(rows, batch, self.SNAPSHOT)
         elif n_live <= self.max_deltas:
-            self._log.append(rows, batch, self.DELTA)
+            self.log.append(rows, batch, self.DELTA)
         else:
             self._compact(rows, batch)
 
     def read(self) -> DataFrame:
         """The current rows."""
         commits = self._live_commits()
-        rows = self._log.read(commits)
+        rows = self.log.read(commits)
         if len(commits) > 1:
-            deltas = self._log.read(commits[1:])
+            deltas = self.log.read(commits[1:])
             latest = deltas.groupBy(self.key).agg(F.max("batch").alias("latest"))
             current = rows.join(materialize(latest, "latest"), self.key, "left")
             rows = current.where("latest IS NULL OR latest = batch").select(rows.columns)
@@ -101,16 +109,16 @@ class KeyedTable:
 
     def history(self) -> DataFrame:
         """The current rows and some that they replaced, with their `batch`. It needs no join."""
-        return self._log.read(self._live_commits())
+        return self.log.read(self._live_commits())
 
     def _compact(self, rows: DataFrame, batch: int) -> None:
         with temporary_tables(rows.sparkSession):
             changes = materialize(rows, "changes")
             keys = materialize(changes.select(self.key).distinct(), "keys")
             unchanged = self.read().join(keys, self.key, "left_anti")
-            self._log.append(unchanged.unionByName(changes), batch, self.SNAPSHOT)
+            self.log.append(unchanged.unionByName(changes), batch, self.SNAPSHOT)
 
     def _live_commits(self) -> list[Commit]:
-        commits = self._log.commits
+        commits = self.log.commits
         snapshots = [n for n, commit in enumerate(commits) if commit.note == self.SNAPSHOT]
         return commits[max(snapshots, default=0) :]

@@ -83,17 +83,17 @@ def start_ingest(spark: SparkSession, feed: Feed, path: str) -> StreamingQuery:
     def store(lines: DataFrame, batch: int) -> None:
         table.admit(lines, batch, triage_click_lines, partition_by=["outcome"])
 
-    return feed.start(split_positions(feed.lines(spark)).writeStream.foreachBatch(store))
+    return feed.start_batches(split_positions(feed.lines(spark)), store, table)
 
 
 def start_scoring(spark: SparkSession, feed: Feed, model_path: str, path: str) -> StreamingQuery:
     """Append a saved model's click probability for every valid line."""
     model, table = PipelineModel.load(model_path), click_scores(spark, path)
 
-    def score(lines: DataFrame) -> DataFrame:
-        return score_clicks(model, valid_impressions(lines))
+    def score(lines: DataFrame, batch: int) -> None:
+        table.admit(lines, batch, lambda fresh: score_clicks(model, valid_impressions(fresh)))
 
-    return _start(spark, feed, lambda lines, batch: table.admit(lines, batch, score))
+    return feed.start_batches(_positioned_lines(spark, feed), score, table)
 
 
 def start_hourly_rates(spark: SparkSession, feed: Feed, path: str) -> StreamingQuery:
@@ -116,7 +116,7 @@ def start_hourly_rates(spark: SparkSession, feed: Feed, path: str) -> StreamingQ
         totals = _add_to_stored(hours, added, n_valid=F.sum, n_rejected=F.sum, n_clicks=F.sum)
         hours.upsert(totals.withColumn("rate", F.try_divide("n_clicks", "n_valid")), batch)
 
-    return _start(spark, feed, update)
+    return feed.start_batches(_positioned_lines(spark, feed), update, counted)
 
 
 def start_category_rates(
@@ -137,7 +137,7 @@ def start_category_rates(
         totals = _add_to_stored(rates, added, n_rows=F.sum, n_clicks=F.sum, last_pos=F.max)
         rates.upsert(totals.withColumn("rate", F.col("n_clicks") / F.col("n_rows")), batch)
 
-    return _start(spark, feed, update)
+    return feed.start_batches(_positioned_lines(spark, feed), update, counted)
 
 
 def _add_to_stored(
@@ -155,8 +155,5 @@ def _add_to_stored(
     return changes.unionByName(stored).groupBy(table.key).agg(*combined)
 
 
-def _start(
-    spark: SparkSession, feed: Feed, take: Callable[[DataFrame, int], object]
-) -> StreamingQuery:
-    positioned = split_positions(feed.lines(spark)).dropna(subset="log_pos")
-    return feed.start(positioned.writeStream.foreachBatch(take))
+def _positioned_lines(spark: SparkSession, feed: Feed) -> DataFrame:
+    return split_positions(feed.lines(spark)).dropna(subset="log_pos")

@@ -1,10 +1,14 @@
 """Where a stream's files arrive, and at what pace they are taken."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from featureloom.sources.batch_tables import BatchLog
+from featureloom.sources.storage import list_names
+
 # By default Spark skips, without a word, a file that is a week older than the newest.
 ANY_AGE = "36500d"
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
@@ -37,5 +41,17 @@ class Feed:
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**pace).start()
 
+    def start_batches(
+        self, rows: DataFrame, take: Callable[[DataFrame, int], object], table: BatchLog
+    ) -> StreamingQuery:
+        """Start, or resume, handing numbered batches to a function that writes them to a table.
+
+        A new checkpoint numbers from 0 again, and a used table would skip those batches as
+        already written. That is refused.
+        """
+        if table.has(0) and not list_names(rows.sparkSession, self.checkpoint):
+            raise ValueError(f"{table.path} can only be continued with its own checkpoint")
+        return self.start(rows.writeStream.foreachBatch(take))
+
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         return spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=ANY_AGE)

@@ -25,7 +25,7 @@ _GLOB_SIGN = re.compile(r"[][{}*?\\]")
 
 
 def follow_posts(
-    spark: SparkSession, feed: Feed, take: Callable[[DataFrame, int], None]
+    spark: SparkSession, feed: Feed, take: Callable[[DataFrame, int], None], table: BatchLog
 ) -> StreamingQuery:
     """Hand each batch of arriving exports to `take`, as posts with their `version`.
 
@@ -39,7 +39,7 @@ def follow_posts(
                 records = read_csv_records(spark, paths)
                 take(parse_posts(records, record_version().alias("version")), batch)
 
-    return feed.start(feed.file_paths(spark).writeStream.foreachBatch(read_batch))
+    return feed.start_batches(feed.file_paths(spark), read_batch, table)
 
 
 def appended_rows(spark: SparkSession, path: str) -> BatchLog:
@@ -52,9 +52,11 @@ def start_training_table(
 ) -> StreamingQuery:
     """Append the training rows of every arriving export."""
     table = appended_rows(spark, path)
-    return follow_posts(
-        spark, feed, lambda posts, batch: table.append(training_rows(posts, stop_words), batch)
-    )
+
+    def append(posts: DataFrame, batch: int) -> None:
+        table.append(training_rows(posts, stop_words), batch)
+
+    return follow_posts(spark, feed, append, table)
 
 
 class TagTable:
@@ -93,7 +95,7 @@ class TagTable:
 
     def follow(self, feed: Feed) -> StreamingQuery:
         """Merge the exports of a landing folder as they arrive."""
-        return follow_posts(self.spark, feed, self.merge)
+        return follow_posts(self.spark, feed, self.merge, self._table.log)
 
     def read(self) -> DataFrame:
         """The current training rows."""

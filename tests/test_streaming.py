@@ -94,6 +94,13 @@ def test_ingest_stores_each_position_once(spark, awkward_warehouse, ad_log):
     assert accepted_rows(stored).count() + quarantined_rows(stored).count() == len(AD_LINES)
 
 
+def test_a_used_table_refuses_a_new_checkpoint(spark, tmp_path):
+    clicks.ingested_lines(spark, str(tmp_path / "table")).append(spark.range(0), batch=0)
+    feed = Feed(str(tmp_path), str(tmp_path / "new-checkpoint"))
+    with pytest.raises(ValueError, match="its own checkpoint"):
+        clicks.start_ingest(spark, feed, str(tmp_path / "table"))
+
+
 def test_late_lines_correct_their_hour(spark, awkward_warehouse, ad_log, configure):
     configure({"spark.sql.session.timeZone": "Asia/Kolkata"})
     ad_log.run(lambda feed: clicks.start_hourly_rates(spark, feed, ad_log.output))
