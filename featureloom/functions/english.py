@@ -16,6 +16,7 @@ _JOINER = rf"(?:-|(?<=\d)[.,:/](?=\d)|(?!{_CLITIC}){_APOSTROPHE})"
 
 # At each position the first form that fits makes the token.
 TOKEN_FORMS = {
+    "plain word": r"(?-iU:[A-Za-z]++)(?=[ ,;?!])(?<!cannot)",
     "web address": r"(?:https?://|www\.)[^\s<>\"]*[\w/]",
     "e-mail address": r"(?<![\w.+-])[\w.+-]++@[\w-]++(?:\.[\w-]++)++",
     "initialism": r"(?:\p{L}\.){2,}+",
@@ -35,5 +36,5 @@ def english_tokens(text: ColumnOrName) -> Column:
     "Dr. Lee isn't 3.5 m tall." gives Dr. | Lee | is | n't | 3.5 | m | tall | . Nothing but white
     space is lost.
     """
-    pattern = "(?iU)" + "|".join(TOKEN_FORMS.values())
+    pattern = f"(?! )(?iU:{'|'.join(TOKEN_FORMS.values())})"
     return F.regexp_extract_all(text, F.lit(pattern), 0)

@@ -80,11 +80,11 @@ def hashed_tfidf_vectors(posts: DataFrame, stop_words: Collection[str], n_slots:
     # A post without tokens passes through as one row with a null slot.
     each_term = F.explode_outer(post_tokens(stop_words))
     counts = materialize(_count_per_post(posts, each_term, slot.alias("slot")), "slot-counts")
-    idf = vocabulary(counts, count_posts(posts), "slot").select("slot", "idf")
+    idf = fit_idf(counts, count_posts(posts), "slot")
 
     entry = F.when(F.col("tf") > 0, F.struct("slot", "tf", F.expr("tf * idf AS weight")))
     vectors = (
-        counts.join(F.broadcast(idf), "slot", "left")
+        counts.join(idf, "slot", "left")
         .groupBy("post_id")
         .agg(F.sum("tf").alias("n_tokens"), F.sort_array(F.collect_list(entry)).alias("entries"))
     )

@@ -16,7 +16,7 @@ from featureloom.sources.click_log import (
 )
 from featureloom.sources.tables import read_table
 from featureloom.sources.text_files import number_lines, read_lines
-from featureloom.workspace import scratch_path
+from featureloom.workspace import materialize, scratch_path
 
 
 def ingest_click_log(
@@ -73,5 +73,6 @@ def click_class_subsample(
     """Write a smaller log that keeps each class at its own rate, and list the rows kept."""
     impressions = read_table(spark, sf_dir, "ad_impressions")
     kept = subsample_classes(impressions, "log_pos", "clicked", click_rate, other_rate)
+    kept = materialize(kept, "kept-rows")
     write_click_log(kept, output_path or scratch_path(spark, "ad-log-sample"))
     return kept.select("log_pos", "clicked", "weight")

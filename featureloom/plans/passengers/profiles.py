@@ -5,13 +5,20 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureloom.functions.numeric import finite, known, known_mean, pearson, rate_text
+from featureloom.functions.numeric import finite, known, known_mean, pearson, rate_text, round_mean
 from featureloom.functions.text import category_text, extract_title, map_codes
-from featureloom.models.passenger_features import LABEL, age_bucket, fare_bucket, filled_port
+from featureloom.models.passenger_features import (
+    LABEL,
+    age_bucket,
+    fare_bucket,
+    filled_port,
+    labeled_rows,
+)
 from featureloom.operators.correlation import spearman, with_principal_components
 from featureloom.operators.metrics import CLASS_COUNTS, roc_area, roc_points, score_counts
 from featureloom.operators.ordering import running_totals
 from featureloom.operators.profile import (
+    as_categories,
     histograms,
     label_rates,
     label_rates_by_category,
@@ -22,6 +29,7 @@ from featureloom.operators.profile import (
 from featureloom.plans.passengers.features import training_passengers
 from featureloom.plans.passengers.files import scan_labeled_csv
 from featureloom.sources.tables import read_table, read_title_codes
+from featureloom.workspace import materialize
 
 SURVIVORS = "n_survived"
 
@@ -45,17 +53,36 @@ def _paid_fares(spark: SparkSession, sf_dir: str) -> DataFrame:
     return paid.withColumn("log_fare", F.log10("fare"))
 
 
+def _profile_cells(passengers: DataFrame) -> DataFrame:
+    """Passengers and survivors per combination of profiled values, in one scan.
+
+    The mean fare comes from the same counts, so missing fares get their bucket afterwards.
+    """
+    fare = known("fare")
+    cells = passengers.groupBy(
+        "pclass",
+        "sex",
+        filled_port().alias("embarked"),
+        age_bucket("age").alias("age_bucket"),
+        fare_bucket(fare).alias("fare_bucket"),
+        fare.isNotNull().alias("has_fare"),
+    ).agg(F.count("*").alias("n_rows"), F.sum(LABEL).alias(SURVIVORS), F.sum(fare).alias("paid"))
+    cells = materialize(cells, "profile-cells")
+    mean = cells.where("has_fare").agg(round_mean(F.sum("paid") / F.sum("n_rows"))).first()[0]
+    filled = F.when(F.col("has_fare"), F.col("fare_bucket")).otherwise(fare_bucket(F.lit(mean)))
+    return cells.withColumn("fare_bucket", filled)
+
+
 def survival_profile(passengers: DataFrame) -> DataFrame:
     """Passengers, survivors and survival rate by class, sex, port and buckets, in report order."""
-    rows = _fill_with_mean(passengers, "fare").withColumns(
-        {
-            "embarked": filled_port(),
-            "age_bucket": age_bucket("age"),
-            "fare_bucket": fare_bucket("fare"),
-        }
-    )
     features = ["pclass", "sex", "embarked", "age_bucket", "fare_bucket"]
-    rates = label_rates_by_category(rows, features, LABEL, SURVIVORS)
+    counts = ["n_rows", SURVIVORS]
+    rates = (
+        as_categories(_profile_cells(labeled_rows(passengers)), features, counts)
+        .groupBy("feature", "category")
+        .agg(*[F.sum(name).alias(name) for name in counts])
+        .withColumn("rate", F.col(SURVIVORS) / F.col("n_rows"))
+    )
     return (
         running_totals(rates, ["category"], by=["feature"])
         .select(
