@@ -80,8 +80,8 @@ class Outline:
 
     def text(self, removed: Iterable[tuple[int, int]]) -> str:
         """The blocks outside the given ranges of pieces, trimmed and joined by blank lines."""
-        blocks, place = [[]], 0
-        for start, stop in sorted([*removed, (len(self.pieces), 0)]):
+        blocks, place, end = [[]], 0, len(self.pieces)
+        for start, stop in sorted([*removed, (end, end)]):
             for piece in self.pieces[place:start]:
                 if piece is None:
                     blocks.append([])

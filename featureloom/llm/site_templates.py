@@ -102,10 +102,11 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "html", _BATCH_BYTES):
-            known = (
-                [set(each or ()) for each in batch[name].to_pylist()] for name in ("layout", "prose")
+            layout, prose = (
+                (set(known or ()) for known in batch[name].to_pylist())
+                for name in ("layout", "prose")
             )
-            texts, counts = zip(*map(main_text, _outlines(batch), *known))
+            texts, counts = zip(*map(main_text, _outlines(batch), layout, prose))
             columns = {"text": list(texts), "n_templates": list(counts)}
             yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"]} | columns)
 
