@@ -2,9 +2,10 @@
 
 import numpy as np
 
-from featureloom.llm.arrays import run_starts, unaligned
+from featureloom.llm.arrays import ranges, run_starts, unaligned
 
-DIGIT_BYTES = 4
+# The first digit shares its sort key with the bucket, so it is half as wide as the others.
+FIRST_DIGIT_BYTES, DIGIT_BYTES = 4, 8
 
 
 def equal_prefixes(
@@ -12,26 +13,39 @@ def equal_prefixes(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Sort the suffixes of each bucket through their first `depth` bytes, and keep the ties.
 
-    `buckets` must not fall. Each pass orders every group by its next digit and splits it there. A
-    suffix that is alone in its group is dropped, so after the last pass the groups are exactly the
-    repeated strings. Returns their members, as places in `starts`, and where each group begins.
+    Each pass orders every group by its next digit and splits it there. A suffix that is alone in
+    its group is dropped, so after the last pass the groups are exactly the repeated strings.
+    Returns their members, as places in `starts`, and where each group begins.
     """
-    digits, groups = unaligned(data, f">u{DIGIT_BYTES}"), buckets.astype(np.uint64) << np.uint64(32)
-    members, begins = np.arange(len(starts)), run_starts(buckets)
-    for offset in [*range(0, depth - DIGIT_BYTES, DIGIT_BYTES), depth - DIGIT_BYTES]:
-        keys = groups | digits[offset:][starts]
-        if offset and np.array_equal(run_starts(keys), begins):
-            continue
-        # After the first pass most keys are in order already, which the stable sort exploits.
-        order = np.argsort(keys, kind="stable" if offset else None)
-        begins = run_starts(keys.take(order))
-        tied = np.flatnonzero(~(begins & np.roll(begins, -1)))
-        order, begins = order.take(tied), begins.take(tied)
-        members, starts = members.take(order), starts.take(order)
-        groups = np.cumsum(begins, dtype=np.uint64) << np.uint64(32)
+    keys = unaligned(data, "<u4")[starts].byteswap().astype(np.uint64)
+    keys |= buckets.astype(np.uint64) << np.uint64(32)
+    members = np.argsort(keys)
+    members, begins = _without_singletons(members, run_starts(keys.take(members)))
+
+    words = unaligned(data, "<u8")
+    for offset in [
+        *range(FIRST_DIGIT_BYTES, depth - DIGIT_BYTES, DIGIT_BYTES), depth - DIGIT_BYTES
+    ]:
+        digits = words[offset:][starts.take(members)]
+        # Only groups that differ in this digit need any ordering.
+        if len(breaks := np.flatnonzero(run_starts(digits) & ~begins)):
+            bounds = np.append(np.flatnonzero(begins), len(begins))
+            groups = np.searchsorted(bounds, breaks) - 1
+            groups = groups[run_starts(groups)]
+            sizes = bounds[groups + 1] - bounds[groups]
+            places = ranges(bounds[groups], sizes)
+            order = places[np.lexsort([digits[places].byteswap(), np.repeat(groups, sizes)])]
+            members[places] = members[order]
+            begins[places] |= run_starts(digits[order])
+            members, begins = _without_singletons(members, begins)
     return members, np.flatnonzero(begins)
 
 
+def _without_singletons(members: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    tied = ~(begins & np.roll(begins, -1))
+    return members[tied], begins[tied]
+
+
 def later_occurrences(
     data: bytes, starts: np.ndarray, buckets: np.ndarray, depth: int
 ) -> np.ndarray:

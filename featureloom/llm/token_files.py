@@ -44,8 +44,8 @@ def write_token_files(
 ) -> None:
     """Encode every whole text, append `end_id`, and write the ids in order of `doc_id`.
 
-    `output` must not exist. `by_word` is much faster, and right for tokenizers that drop white
-    space. A shard closes after about `shard_tokens` ids, but never inside a document. A null or
+    `output` must not exist. `by_word` is much faster, for tokenizers that mark the ends of
+    words. A shard closes after about `shard_tokens` ids, but never inside a document. A null or
     empty text is just `end_id`. Null ids come first, rows of one id go by a hash of their text,
     and repeated rows are all written. An empty table gives no shards. Other columns are not read.
     """

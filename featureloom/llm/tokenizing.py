@@ -9,8 +9,8 @@ from tokenizers import Tokenizer
 
 from featureloom.llm.arrays import GOLDEN, MIX_1, find_words, leading_bytes, offsets_of, ranges
 
-# Words are encoded many to a string, with this word between them.
-_SEPARATOR = "\x01"
+# The marks that most often follow a word. It is looked up without them.
+_MARKS = ".,"
 _WORDS_PER_STRING = 200
 # A word is remembered under its own bytes and its length, which fill two 64-bit integers.
 _MAX_WORD_BYTES = 15
@@ -25,58 +25,84 @@ def encode_texts(tokenizer: Tokenizer, texts: Sequence[bytes]) -> tuple[np.ndarr
 
 
 class WordEncoder:
-    """`encode_texts` for tokenizers that drop white space, and so treat each word by itself.
+    """`encode_texts` for tokenizers that mark the ends of words.
 
-    The ids of recent words are kept in a table of fixed size, in which a word displaces any
-    other with the same slot. Words are compared exactly, so the table only saves time.
+    Such a tokenizer drops white space and parts letters from punctuation, so a word has the same
+    ids wherever it stands. Those of recent words are kept in a table of fixed size, in which a
+    word displaces any other of its slot. Words are compared exactly: the table only saves time.
     """
 
     def __init__(self, tokenizer: Tokenizer, slot_bits: int = 22):
+        if not (suffix := getattr(tokenizer.model, "end_of_word_suffix", None)):
+            raise ValueError("Only a tokenizer that marks the ends of words can encode by word")
         self._tokenizer, self._shift = tokenizer, np.uint64(64 - slot_bits)
-        self._separator, _ = encode_texts(tokenizer, [_SEPARATOR.encode()])
-        # Per slot: the two halves of the word, where its ids start in the pool, and their number.
-        self._table = np.zeros((1 << slot_bits, 4), np.uint64)
+        vocabulary = tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+        self._mark_ids = np.full(256, -1)
+        self._mark_ids[list(_MARKS.encode())] = [vocabulary[mark + suffix] for mark in _MARKS]
+        # Per slot: the two halves of the word, and the start and number of its ids in the pool.
+        self._table = np.zeros((1 << slot_bits, 3), np.uint64)
         self._pool, self._used = np.empty(4 << slot_bits, np.uint32), 0
 
     def __call__(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        data = b" ".join([*texts, b" " * 16])
+        codes, (starts, lengths) = np.frombuffer(data, np.uint8), find_words(data)
+        lasts = starts + lengths - 1
+        marks = self._mark_ids.take(codes.take(lasts))
+        marked = np.flatnonzero(marks >= 0)
+        marked = marked[(codes[lasts[marked] - 1] | 0x20) - np.uint8(ord("a")) < 26]
+        lengths[marked] -= 1
+
+        spans = self._look_up(data, starts, lengths)
+        counts = spans & 0xFFFFFFFF
+        counts[marked] += 1
+        ids, offsets = self._pool.take(ranges(spans >> 32, counts), mode="clip"), offsets_of(counts)
+        ids[offsets[marked + 1] - 1] = marks[marked]
+        text_starts = offsets_of(np.array([len(text) + 1 for text in texts], np.int64))
+        return ids, np.diff(offsets[np.searchsorted(starts, text_starts)])
+
+    def _look_up(self, data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The span of each word's ids in the pool: its start times 2 ** 32, plus its length."""
         if self._used > len(self._pool) * 3 // 4:
             self._table[:], self._used = 0, 0
-        data = b" ".join([*texts, b" " * 16])
-        starts, lengths = find_words(data)
         low = leading_bytes(data, starts, lengths)
         high = leading_bytes(data, starts + 8, np.minimum(lengths - 8, 7))
         high |= np.minimum(lengths, 255).view(np.uint64) << np.uint64(56)
-        slots = ((low * MIX_1 + high ^ low >> np.uint64(32)) * GOLDEN >> self._shift).view(np.int64)
+        hashes = (((low ^ (low >> np.uint64(32))) * MIX_1) ^ high) * GOLDEN
+        slots = (hashes >> self._shift).view(np.int64)
 
         entries = self._table.take(slots, axis=0)
         missing = np.flatnonzero((entries[:, 0] != low) | (entries[:, 1] != high))
-        learned = self._learn(data, starts[missing], lengths[missing])
-        entries[missing] = np.column_stack([low[missing], high[missing], *learned])
+        learned = self._learn(data, starts[missing], lengths[missing]).view(np.uint64)
+        entries[missing] = np.column_stack([low[missing], high[missing], learned])
         short = missing[lengths[missing] <= _MAX_WORD_BYTES]
         self._table[slots[short]] = entries[short]
-
-        places, counts = np.ascontiguousarray(entries[:, 2:].T).view(np.int64)
-        text_starts = offsets_of(np.array([len(text) + 1 for text in texts], np.int64))
-        per_text = np.diff(offsets_of(counts)[np.searchsorted(starts, text_starts)])
-        return self._pool.take(ranges(places, counts)), per_text
+        return entries[:, 2].astype(np.int64)
 
     def _learn(self, data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Encode words into the pool. Returns where the ids of each start, and their number."""
+        """Encode words into the pool, each distinct one once, and return their spans."""
         content = np.frombuffer(data, np.uint8).take(ranges(starts, lengths))
         buffers = [None, pa.py_buffer(offsets_of(lengths)), pa.py_buffer(content)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
-        ids, counts = self._encode_words(words.dictionary.to_pylist())
+        found = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+        words = found.dictionary.to_numpy(zero_copy_only=False)
+        plain = np.array([word.decode(errors="replace").isalpha() for word in words], bool)
+        spans = np.empty(len(words), np.int64)
+        spans[plain] = self._keep(*self._encode_plain(words[plain]))
+        spans[~plain] = self._keep(*encode_texts(self._tokenizer, words[~plain]))
+        return spans[found.indices.to_numpy()]
+
+    def _encode_plain(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Words of letters are encoded many to a string, if each has just one end."""
+        joined = [b" ".join(some) for some in batched(words, _WORDS_PER_STRING)]
+        ids, _ = encode_texts(self._tokenizer, joined)
+        if len(ends := np.flatnonzero(self._ends_word[ids])) != len(words):
+            return encode_texts(self._tokenizer, words)
+        return ids, np.diff(ends, prepend=-1)
+
+    def _keep(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
         offsets = self._used + offsets_of(counts)
         if offsets[-1] > len(self._pool):
             self._pool = np.resize(self._pool, offsets[-1])
         self._pool[self._used : offsets[-1]], self._used = ids, offsets[-1]
-        return np.stack([offsets[:-1], counts]).view(np.uint64)[:, words.indices.to_numpy()]
-
-    def _encode_words(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        glue = f" {_SEPARATOR} ".encode()
-        joined = [glue.join([*some, b""]) for some in batched(words, _WORDS_PER_STRING)]
-        ids, _ = encode_texts(self._tokenizer, joined)
-        separators = np.flatnonzero(np.isin(ids, self._separator))
-        if len(self._separator) != 1 or len(separators) != len(words):
-            return encode_texts(self._tokenizer, words)
-        return np.delete(ids, separators), np.diff(separators, prepend=-1) - 1
+        return (offsets[:-1] << 32) + counts
