@@ -169,7 +169,7 @@ def find_contamination(
         _similarities(suspects, items, shingle_words)
         .where(F.col("similarity") >= min_similarity)
         .groupBy(*_DOCUMENT, "item_id")
-        .agg(F.greatest(best, F.lit(0)).alias("start"), F.max("similarity").alias("similarity"))
+        .agg(best.alias("start"), F.max("similarity").alias("similarity"))
     )
     return stored(matches, "contamination")
 
@@ -184,15 +184,14 @@ def _item_fingerprints(items: DataFrame, hops: Sequence[int]) -> DataFrame:
 
 
 def _shingles(words: str, length: int) -> Column:
-    """A row for each distinct shingle."""
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(1)))
-    shingles = F.transform(starts, lambda start: F.array_join(F.slice(words, start, length), " "))
-    return F.explode_outer(F.array_distinct(shingles)).alias("shingle")
+    return F.transform(starts, lambda start: F.array_join(F.slice(words, start, length), " "))
 
 
 def _similarities(suspects: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
-    """The exact `similarity` at each of the `places` in the `words` of a document."""
-    shingles = stored(items.select("item", _shingles("words", shingle_words)), "item-shingles")
+    """The exact `start` and `similarity` at each of the `places` in the `words` of a document."""
+    each_shingle = F.explode(F.array_distinct(_shingles("words", shingle_words)))
+    shingles = stored(items.select("item", each_shingle.alias("shingle")), "item-shingles")
     rarity = F.round(1000 * F.log1p(items.count() / F.count("*"))).cast("long")
     weights = shingles.join(shingles.groupBy("shingle").agg(rarity.alias("weight")), "shingle")
     weights = stored(weights, "shingle-weights")
@@ -209,17 +208,21 @@ def _similarities(suspects: DataFrame, items: DataFrame, shingle_words: int) ->
 
     # Only a passage of the longest item's size goes into the joins, not the document's words.
     wide, first = around("words", F.col("start"), F.lit(longest))
-    passage, _ = around("wide", F.col("start") - first, F.col("size"))
+    passage, skipped = around("wide", F.col("start") - first, F.col("size"))
     place = [*_DOCUMENT, "item", "item_id", "start", "total"]
+    in_passage = F.posexplode_outer(_shingles("passage", shingle_words)).alias("at", "shingle")
     return (
         suspects.select(*_DOCUMENT, "words", F.inline_outer("places"))
         .select(*_DOCUMENT, "item", "start", wide.alias("wide"))
         .join(broadcast_if_small(sizes), "item")
-        .select(*place, passage.alias("passage"))
-        .select(*place, _shingles("passage", shingle_words))
+        .select(*place, (first + skipped).alias("first"), passage.alias("passage"))
+        .select(*place, "first", in_passage)
         .join(broadcast_if_small(weights, MAX_INDEX_BYTES), ["item", "shingle"])
+        .groupBy(*place, "shingle", "weight")
+        .agg(F.min(F.col("first") + F.col("at")).alias("at"))
         .groupBy(*place)
-        .agg((F.sum("weight") / F.col("total")).alias("similarity"))
+        .agg(F.min("at").alias("at"), (F.sum("weight") / F.col("total")).alias("similarity"))
+        .withColumn("start", F.col("at"))
     )
 
 

@@ -92,7 +92,7 @@ def test_a_crowd_of_near_copies_and_long_texts(spark, without_broadcasts):
 @pytest.mark.parametrize("load", [1 / 1000, 1 / 40])
 def test_pivots_alone_join_a_region_exactly(spark, load):
     draw = random.Random(1)
-    centres = [range(start, start + 30) for start in (0, 6, 100, 200, 204)]
+    centres = [range(start, start + 26) for start in (0, 3, 100, 200, 204)]
     sets = [set(draw.sample(draw.choice(centres), draw.randint(18, 25))) for _ in range(160)]
     members = [(0, n, load, draw.random()) for n in range(len(sets))]
     links = join_regions(
