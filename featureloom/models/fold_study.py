@@ -1,20 +1,21 @@
 """Everything that cross-validation learns about passengers, from a single scan.
 
 All six features are categories, so passengers collapse into cells: one row per combination of
-values, with its survivors and deaths. The mean fare, the indexes, the chi-square ranking and the
-trees of every fold follow from the cells, and the passengers are never read again.
+values, with its survivors and deaths. The means, the indexes and the chi-square ranking of every
+fold follow from the cells. For a tree fit they are expanded into rows again, spread over tasks.
 
 A trial is one training set. Trial f holds fold f out, and trial `ALL_ROWS` holds nothing out.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from copy import copy
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import VectorSlicer
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions import constant
@@ -23,8 +24,10 @@ from featureloom.models.passenger_features import (
     FEATURES,
     INDEXED,
     LABEL,
+    FeatureSettings,
     PassengerCategories,
     PassengerPreparation,
+    age_bucket,
     fare_bucket,
     feature_assembler,
     labeled_rows,
@@ -36,15 +39,11 @@ from featureloom.operators.chi_square import chi_square_statistics, rank_tests
 from featureloom.operators.metrics import CLASS_COUNTS
 from featureloom.operators.profile import as_categories
 from featureloom.operators.sampling import fold_of
-from featureloom.operators.sizing import map_concurrently, partitions_for
+from featureloom.operators.sizing import fit_partitions, map_concurrently, partitions_for
 from featureloom.workspace import checkpoint, materialize
 
 N_FOLDS = 10
 ALL_ROWS = -1
-# Trees tell this many values of a feature apart. Rarer ones share the index of unseen values.
-MAX_TREE_CATEGORIES = 255
-# Beyond this many training rows, equal rows share a weighted example. Every row still counts.
-EXAMPLE_BUDGET = 8_000
 CELLS_PER_PARTITION = 500_000
 
 _CATEGORY_COLUMNS = (*INDEXED, "title_code", "age_bucket", "fare_bucket")
@@ -58,15 +57,33 @@ class FitRequest(NamedTuple):
     settings: TreeSettings
 
 
+class TrialSizes(NamedTuple):
+    """The rows of a trial, and what it fills gaps with."""
+
+    n_train: int = 0
+    n_train_positive: int = 0
+    n_test: int = 0
+    n_test_positive: int = 0
+    mean_fare: float | None = None
+    fill_age: float = 0.0
+    n_cells: int = 0
+
+    @property
+    def has_roc_area(self) -> bool:
+        """Whether there is something to learn from and the held-out fold has both labels."""
+        return self.n_train > 0 and 0 < self.n_test_positive < self.n_test
+
+    @property
+    def can_learn(self) -> bool:
+        """Whether the training rows have both labels."""
+        return 0 < self.n_train_positive < self.n_train
+
+
 @dataclass(frozen=True)
 class Trial:
     """One training set: its sizes, its fitted encoder and its encoded cells."""
 
-    number: int
-    n_train: int
-    n_test: int
-    n_test_positive: int
-    mean_fare: float | None
+    sizes: TrialSizes
     encoder: list[Transformer]
     max_bins: int
     cells: DataFrame
@@ -79,18 +96,20 @@ class Trial:
     def test_cells(self) -> DataFrame:
         return self.cells.where("held_out")
 
-    @property
-    def has_roc_area(self) -> bool:
-        """Whether there is something to learn from and the held-out fold has both labels."""
-        return self.n_train > 0 and 0 < self.n_test_positive < self.n_test
-
     @cached_property
-    def examples(self) -> DataFrame:
-        """The training cells as weighted examples, stored once for all fits."""
-        # MLlib wants at least as many examples as bins.
-        n_examples = max(min(self.n_train, EXAMPLE_BUDGET), self.max_bins)
-        examples = weighted_examples(self.training_cells, n_examples / self.n_train)
-        return checkpoint(examples.select("features", "label", "weight"))
+    def shares(self) -> DataFrame:
+        """The training cells as the tasks of a fit share them, stored once for all fits."""
+        shares = deal_out(self.training_cells, FEATURES, fit_partitions(self.sizes.n_train))
+        return checkpoint(shares.select("features", "label", "n_rows"))
+
+    def examples(self, slicer: VectorSlicer) -> DataFrame:
+        """One example per training row, so that a forest resamples rows whatever their number."""
+        # MLlib wants at least as many examples as bins. Weightless ones make up the difference.
+        padding = partitions_for(self.max_bins, self.sizes.n_train)
+        rows = slicer.transform(self.shares).selectExpr(
+            "selected", "label", "n_rows", f"explode(sequence(1, n_rows * {padding})) AS row"
+        )
+        return rows.selectExpr("selected", "label", "double(row <= n_rows) AS weight")
 
 
 @dataclass(frozen=True)
@@ -102,92 +121,128 @@ class TrialFit:
     slicer: VectorSlicer
     trees: TreeModel
 
-    def score(self, cells: DataFrame) -> DataFrame:
-        """Add `probability` to cells of the trial, and the `leaf` that they reach in each tree."""
-        return self.trees.transform(self.slicer.transform(cells))
-
 
-def weighted_examples(cells: DataFrame, examples_per_row: float) -> DataFrame:
-    """Turn cells into rows with a `label` and a `weight`; the weights add up to the counts.
+def deal_out(cells: DataFrame, key: Sequence[str], n_tasks: int) -> DataFrame:
+    """Deal the rows of each cell and `label` evenly to the tasks, as shares of `n_rows`.
 
-    A forest resamples examples, not weight. If a cell were one example, each tree would miss a
-    third of the cells outright. So a cell's rows are dealt out evenly to a proportional number of
-    examples: the rows themselves at one example per row, and below that a smaller set with the
-    same totals.
+    A cell that holds most rows burdens no task more than another. The layout and the order depend
+    on nothing but the cells.
     """
+    key = [*key, "label"]
     return (
         cells.selectExpr("*", "stack(2, 1D, n_positive, 0D, n_negative) AS (label, n)")
         .where("n > 0")
-        .selectExpr("*", f"ceil(n * {examples_per_row}D) AS parts")
-        .selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
-        .selectExpr("*", "(n + part) div parts AS weight")
+        .selectExpr("*", f"explode(sequence(0, least(n, {n_tasks}) - 1)) AS turn")
+        .selectExpr("*", f"(n + turn) div least(n, {n_tasks}) AS n_rows")
+        .repartitionById(n_tasks, F.pmod(F.hash(*key) + F.col("turn"), F.lit(n_tasks)).cast("int"))
+        .sortWithinPartitions(*key)
     )
 
 
 class FoldStudy:
     """The trials of labeled passengers. Without folds there is only the trial of all rows."""
 
-    def __init__(self, passengers: DataFrame, title_codes: Mapping[str, int], n_folds: int = 0):
+    def __init__(
+        self,
+        passengers: DataFrame,
+        title_codes: Mapping[str, int],
+        n_folds: int = 0,
+        settings: FeatureSettings = FeatureSettings(),
+    ):
         self.spark = passengers.sparkSession
         self.title_codes = dict(title_codes)
         self.folds = range(n_folds)
-        cells = materialize(self._collapse(labeled_rows(passengers)), "passenger-cells")
-        self._cells_by_trial = cells.selectExpr(
-            "*", f"explode(sequence({ALL_ROWS}, {n_folds - 1})) AS trial"
-        ).withColumn("held_out", F.col("trial") == F.col("fold"))
+        self.settings = settings
+        self._fold_cells = materialize(self._collapse(labeled_rows(passengers)), "passenger-cells")
+
+    def with_age_policy(self, policy: str) -> "FoldStudy":
+        """The study under another age policy, without reading the passengers again."""
+        study = copy(self)
+        study.settings = replace(self.settings, age_policy=policy)
+        for name, member in vars(FoldStudy).items():
+            if isinstance(member, cached_property):
+                vars(study).pop(name, None)
+        return study
 
     def _collapse(self, passengers: DataFrame) -> DataFrame:
-        """Count passengers per fold and cell. A missing fare waits for its trial's mean."""
-        fare = known("fare")
+        """Count passengers per fold and cell. A missing value waits for its trial's mean."""
+        fare, age = known("fare"), known("age")
         return (
-            with_fixed_features(passengers, self.title_codes)
-            .withColumn("fare_bucket", fare_bucket(fare))
+            with_fixed_features(passengers, self.title_codes, self.settings)
+            .withColumn("fare_bucket", fare_bucket(fare, self.settings.log_fare_splits))
             .groupBy(
                 fold_of("passenger_id", len(self.folds) or 1).alias("fold"),
                 fare.isNotNull().alias("has_fare"),
+                age.isNotNull().alias("has_age"),
                 *_CATEGORY_COLUMNS,
             )
             .agg(
                 F.count_if(F.col(LABEL) == 1).alias("n_positive"),
                 F.count_if(F.col(LABEL) == 0).alias("n_negative"),
                 F.sum(fare).alias("fare_sum"),
+                F.sum(age).alias("age_sum"),
             )
         )
 
+    @cached_property
+    def _cells_by_trial(self) -> DataFrame:
+        trials = f"explode(sequence({ALL_ROWS}, {len(self.folds) - 1})) AS trial"
+        cells = self._fold_cells.selectExpr("*", trials).selectExpr("*", "trial = fold AS held_out")
+        return cells.where("has_age OR held_out") if self.settings.age_policy == "drop" else cells
+
     @cached_property
     def summary(self) -> DataFrame:
-        """Per `trial`: `n_train`, `n_test`, `n_test_positive`, `mean_fare` and `n_cells`."""
+        """The fields of `TrialSizes` for each `trial` that has rows."""
 
         def total(amount: str, condition: str) -> Column:
             return F.expr(f"zeroifnull(sum({amount}) FILTER (WHERE {condition}))")
 
+        def mean(name: str) -> Column:
+            n_known = total(rows, f"has_{name} AND NOT held_out")
+            return round_mean(F.try_divide(total(f"{name}_sum", "NOT held_out"), n_known))
+
         rows = "n_positive + n_negative"
-        n_fares = total(rows, "has_fare AND NOT held_out")
-        mean = F.try_divide(total("fare_sum", "NOT held_out"), n_fares)
+        fill_age = F.lit(0.0) if self.settings.age_policy == "zero" else F.zeroifnull(mean("age"))
         return self._cells_by_trial.groupBy("trial").agg(
             total(rows, "NOT held_out").alias("n_train"),
+            total("n_positive", "NOT held_out").alias("n_train_positive"),
             total(rows, "held_out").alias("n_test"),
             total("n_positive", "held_out").alias("n_test_positive"),
-            round_mean(mean).alias("mean_fare"),
+            mean("fare").alias("mean_fare"),
+            fill_age.alias("fill_age"),
             F.count("*").alias("n_cells"),
         )
 
     @cached_property
-    def _summaries(self) -> dict[int, Row]:
-        return {row.trial: row for row in self.summary.collect()}
+    def _sizes(self) -> dict[int, TrialSizes]:
+        return {trial: TrialSizes(*sizes) for trial, *sizes in self.summary.collect()}
+
+    def sizes(self, trial: int) -> TrialSizes:
+        """The rows and fills of a trial."""
+        return self._sizes.get(trial, TrialSizes())
 
     @cached_property
     def _cells(self) -> DataFrame:
-        """The cells of every trial with its own fare fill, in an order that only they decide."""
-        means = {trial: row.mean_fare for trial, row in self._summaries.items()}
-        mean_fare = constant(means, "map<string, double>")[F.col("trial").cast("string")]
-        filled = F.when(F.col("has_fare"), F.col("fare_bucket")).otherwise(fare_bucket(mean_fare))
-
-        n_cells = sum(row.n_cells for row in self._summaries.values())
+        """The cells of every trial with its own fills, in an order that only they decide."""
+
+        def of_trial(field: str) -> Column:
+            values = {trial: getattr(sizes, field) for trial, sizes in self._sizes.items()}
+            return constant(values, "map<string, double>")[F.col("trial").cast("string")]
+
+        fills = {
+            "fare": fare_bucket("mean_fare", self.settings.log_fare_splits),
+            "age": age_bucket("fill_age", self.settings.age_splits),
+        }
+        buckets = {
+            f"{name}_bucket": F.when(F.col(f"has_{name}"), F.col(f"{name}_bucket")).otherwise(fill)
+            for name, fill in fills.items()
+        }
+        means = {field: of_trial(field) for field in ("mean_fare", "fill_age")}
+        n_cells = sum(sizes.n_cells for sizes in self._sizes.values())
         key = ["trial", "held_out", *_CATEGORY_COLUMNS]
         return checkpoint(
-            PassengerCategories()
-            .transform(self._cells_by_trial.withColumn("fare_bucket", filled))
+            PassengerCategories(settings=asdict(self.settings))
+            .transform(self._cells_by_trial.withColumns(means).withColumns(buckets))
             .repartition(partitions_for(n_cells, CELLS_PER_PARTITION), *_CATEGORY_COLUMNS)
             .groupBy(key)
             .agg(*[F.sum(name).alias(name) for name in CLASS_COUNTS])
@@ -222,48 +277,57 @@ class FoldStudy:
     @cached_property
     def trials(self) -> dict[int, Trial]:
         """Every trial by number. Fails if no fare is known, since no model could be completed."""
-        if ALL_ROWS not in self._summaries or self._summaries[ALL_ROWS].mean_fare is None:
+        if self.sizes(ALL_ROWS).mean_fare is None:
             raise ValueError("The training rows have no known fare")
         counts = self._category_counts.withColumn("n_rows", F.expr("n_positive + n_negative"))
-        leaders = leading_categories(counts, ["trial", "feature"], MAX_TREE_CATEGORIES)
+        categories = leading_categories(counts, ["trial", "feature"])
 
-        def encode(row: Row) -> Trial:
-            listed = {name: leaders.get((row.trial, INDEXED[name]), []) for name in INDEXED}
+        def encode(number: int) -> Trial:
+            listed = {name: categories.get((number, INDEXED[name]), []) for name in INDEXED}
             encoder = [CategoryIndexModel(outputs=INDEXED, categories=listed), feature_assembler()]
             return Trial(
-                number=row.trial,
-                n_train=row.n_train,
-                n_test=row.n_test,
-                n_test_positive=row.n_test_positive,
-                mean_fare=row.mean_fare,
+                sizes=self.sizes(number),
                 encoder=encoder,
-                max_bins=max(DEFAULT_BINS, *[len(values) + 1 for values in listed.values()]),
-                cells=PipelineModel(encoder).transform(self._cells.where(f"trial = {row.trial}")),
+                max_bins=max(
+                    DEFAULT_BINS,
+                    len(self.settings.age_splits) + 1,
+                    len(self.settings.log_fare_splits) + 2,
+                    *[len(values) + 1 for values in listed.values()],
+                ),
+                cells=PipelineModel(encoder).transform(self._cells.where(f"trial = {number}")),
             )
 
-        encoded = map_concurrently(self.spark, encode, self._summaries.values())
-        return {trial.number: trial for trial in encoded}
+        return dict(zip(self._sizes, map_concurrently(self.spark, encode, self._sizes)))
 
     def fit_all(self, requests: Sequence[FitRequest]) -> list[TrialFit]:
         """Fit the requested models side by side."""
         # What fits share is computed first, so that no two threads compute it at once.
         trials = {request.trial: self.trials[request.trial] for request in requests}
-        selected = {request: self.top_features(request.trial, request.k) for request in requests}
-        map_concurrently(self.spark, lambda trial: trial.examples, trials.values())
+        selections = {request[:2]: self.top_features(*request[:2]) for request in requests}
+        map_concurrently(self.spark, lambda trial: trial.shares, trials.values())
+
+        def select(key: tuple[int, int]) -> tuple[VectorSlicer, DataFrame]:
+            slicer = VectorSlicer(inputCol="features", outputCol="selected", names=selections[key])
+            return slicer, trials[key[0]].examples(slicer)
 
         def fit(request: FitRequest) -> TrialFit:
-            trial, names = trials[request.trial], selected[request]
-            slicer = VectorSlicer(inputCol="features", outputCol="selected", names=names)
+            trial, (slicer, examples) = trials[request.trial], inputs[request[:2]]
             estimator = request.settings.probability_estimator(
-                trial.max_bins, featuresCol="selected", weightCol="weight", leafCol="leaf"
+                trial.max_bins, featuresCol="selected", weightCol="weight"
             )
-            return TrialFit(request, trial, slicer, estimator.fit(slicer.transform(trial.examples)))
+            return TrialFit(request, trial, slicer, estimator.fit(examples))
 
+        inputs = dict(zip(selections, map_concurrently(self.spark, select, selections)))
         return map_concurrently(self.spark, fit, requests)
 
     def passenger_model(self, fit: TrialFit) -> PipelineModel:
         """Preparation, encoding, selection and trees as one model of plain passengers."""
-        trial = fit.trial
-        preparation = PassengerPreparation(titleCodes=self.title_codes, meanFare=trial.mean_fare)
-        stages = [preparation, PassengerCategories(), *trial.encoder, fit.slicer, fit.trees]
-        return PipelineModel(stages)
+        sizes, settings = fit.trial.sizes, asdict(self.settings)
+        preparation = PassengerPreparation(
+            titleCodes=self.title_codes,
+            meanFare=sizes.mean_fare,
+            fillAge=sizes.fill_age,
+            settings=settings,
+        )
+        categories = PassengerCategories(settings=settings)
+        return PipelineModel([preparation, categories, *fit.trial.encoder, fit.slicer, fit.trees])

@@ -1,6 +1,8 @@
 """The six features by which survival is predicted, and how passengers are prepared for them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.feature import VectorAssembler
@@ -20,9 +22,8 @@ INDEXED = {"sex": "sex_index", "pclass": "class_index", "embarked": "port_index"
 # Bucket boundaries, in years and in base-10 logarithms of the fare.
 AGE_SPLITS = (13, 18, 23, 29, 34, 43)
 LOG_FARE_SPLITS = (0.9, 1.2, 1.5)
-# The bucket that a model sees for a fare without a logarithm.
-NO_FARE_BUCKET = len(LOG_FARE_SPLITS) + 1
 DEFAULT_PORT = "S"
+AGE_POLICIES = ("zero", "mean", "drop")
 
 # Forms of address by group: officers, nobility, married women, unmarried women, men and boys.
 TITLE_GROUPS = {
@@ -36,35 +37,63 @@ TITLE_GROUPS = {
 TITLE_CODES = {title: code for code, titles in TITLE_GROUPS.items() for title in titles}
 
 
+@dataclass(frozen=True)
+class FeatureSettings:
+    """How passengers become features. A fitted model keeps these, also when it is saved.
+
+    A missing age counts as 0 under the policy 'zero', and as the training mean otherwise. Under
+    'drop', passengers without an age are also left out of training.
+    """
+
+    age_policy: str = "zero"
+    age_splits: Sequence[float] = AGE_SPLITS
+    log_fare_splits: Sequence[float] = LOG_FARE_SPLITS
+    default_port: str = DEFAULT_PORT
+
+    def __post_init__(self):
+        if self.age_policy not in AGE_POLICIES:
+            raise ValueError(f"Unknown age policy: {self.age_policy}")
+        for splits in (self.age_splits, self.log_fare_splits):
+            if not splits or not all(low < high for low, high in pairwise(splits)):
+                raise ValueError(f"Bucket splits must be given and must rise: {list(splits)}")
+
+
 def labeled_rows(passengers: DataFrame) -> DataFrame:
     """The rows that can train a model: those whose label is 0 or 1."""
     return passengers.where(F.col(LABEL).isin(0, 1))
 
 
-def age_bucket(age: ColumnOrName) -> Column:
-    """The age's bucket. A missing age counts as 0, and so joins the children."""
-    return bucket(F.zeroifnull(known(age)), AGE_SPLITS)
+def age_bucket(
+    age: ColumnOrName, splits: Sequence[float] = AGE_SPLITS, fill: float = 0.0
+) -> Column:
+    """The age's bucket. By default a missing age counts as 0, and so joins the children."""
+    return bucket(F.coalesce(known(age), F.lit(fill)), splits)
 
 
-def fare_bucket(fare: ColumnOrName) -> Column:
+def fare_bucket(fare: ColumnOrName, splits: Sequence[float] = LOG_FARE_SPLITS) -> Column:
     """The bucket of the fare's logarithm, null unless the fare is positive."""
-    return bucket(log10_rounded(fare), LOG_FARE_SPLITS)
+    return bucket(log10_rounded(fare), splits)
 
 
-def filled_port() -> Column:
+def filled_port(default: str = DEFAULT_PORT) -> Column:
     """The port, or the default port if it is null or empty."""
-    return F.coalesce(non_empty("embarked"), F.lit(DEFAULT_PORT))
+    return F.coalesce(non_empty("embarked"), F.lit(default))
 
 
-def with_fixed_features(passengers: DataFrame, title_codes: Mapping[str, int]) -> DataFrame:
+def with_fixed_features(
+    passengers: DataFrame,
+    title_codes: Mapping[str, int],
+    settings: FeatureSettings = FeatureSettings(),
+    fill_age: float = 0.0,
+) -> DataFrame:
     """Add what needs no training: `title`, `title_code`, `age_bucket` and the filled port."""
     if "title" not in passengers.columns:
         passengers = passengers.withColumn("title", extract_title("full_name"))
     return passengers.withColumns(
         {
             "title_code": map_codes("title", title_codes),
-            "embarked": filled_port(),
-            "age_bucket": age_bucket("age"),
+            "embarked": filled_port(settings.default_port),
+            "age_bucket": age_bucket("age", settings.age_splits, fill_age),
         }
     )
 
@@ -74,18 +103,36 @@ def feature_assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features")
 
 
-class PassengerPreparation(Model, Stage):
+class PassengerStage(Stage):
+    """A stage that follows `FeatureSettings`."""
+
+    settings = param("settings", "the fields of the feature settings that are not the default")
+
+    def __init__(self, **values):
+        super().__init__(**{"settings": {}} | values)
+
+    def feature_settings(self) -> FeatureSettings:
+        return FeatureSettings(**self.getOrDefault(self.settings))
+
+
+class PassengerPreparation(Model, PassengerStage):
     """Adds the fixed features, fills the fare, and adds `log_fare` and `fare_bucket`."""
 
     titleCodes = param("titleCodes", "the group code of each title")
     meanFare = param("meanFare", "the training mean that replaces a missing fare")
+    fillAge = param("fillAge", "the age that replaces a missing one")
+
+    def __init__(self, fillAge: float = 0.0, **values):
+        super().__init__(fillAge=fillAge, **values)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        title_codes, fare, age = map(self.getOrDefault, ("titleCodes", "meanFare", "fillAge"))
+        settings = self.feature_settings()
         return (
-            with_fixed_features(dataset, self.getOrDefault(self.titleCodes))
-            .withColumn("fare", F.coalesce(known("fare"), F.lit(self.getOrDefault(self.meanFare))))
+            with_fixed_features(dataset, title_codes, settings, age)
+            .withColumn("fare", F.coalesce(known("fare"), F.lit(fare)))
             .withColumn("log_fare", log10_rounded("fare"))
-            .withColumn("fare_bucket", bucket("log_fare", LOG_FARE_SPLITS))
+            .withColumn("fare_bucket", bucket("log_fare", settings.log_fare_splits))
         )
 
 
@@ -103,15 +150,20 @@ class PassengerPreparer(Estimator, Stage):
         return PassengerPreparation(titleCodes=title_codes, meanFare=fills["fare"])
 
 
-class PassengerCategories(Transformer, Stage):
-    """Makes prepared columns fit for a model: nothing is null, and buckets are unordered."""
+class PassengerCategories(Transformer, PassengerStage):
+    """Makes prepared columns fit for a model: nothing is null, and buckets are unordered.
+
+    A fare without a logarithm gets a bucket of its own, after the others.
+    """
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         texts = {name: category_text(name) for name in INDEXED}
         buckets = {name: F.col(name).cast("double") for name in ("age_bucket", "fare_bucket")}
+        settings = self.feature_settings()
+        no_fare = len(settings.log_fare_splits) + 1
         return (
             dataset.withColumns(texts | buckets)
-            .fillna(NO_FARE_BUCKET, "fare_bucket")
-            .withMetadata("age_bucket", nominal(len(AGE_SPLITS) + 1))
-            .withMetadata("fare_bucket", nominal(NO_FARE_BUCKET + 1))
+            .fillna(no_fare, "fare_bucket")
+            .withMetadata("age_bucket", nominal(len(settings.age_splits) + 1))
+            .withMetadata("fare_bucket", nominal(no_fare + 1))
         )

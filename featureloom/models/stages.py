@@ -18,6 +18,9 @@ from featureloom.functions.text import category_text, non_empty
 from featureloom.operators.chi_square import rank_features
 from featureloom.operators.ordering import top_k
 from featureloom.operators.profile import category_counts
+from featureloom.operators.sizing import collect_bounded
+
+MAX_LISTED_CATEGORIES = 1_000_000
 
 
 def param(name: str, doc: str) -> Param:
@@ -45,11 +48,19 @@ def slot_names(rows: DataFrame, vector: str) -> list[str]:
     return [name for _, name in slots]
 
 
-def leading_categories(counts: DataFrame, by: Sequence[str], limit: int) -> dict[tuple, list[str]]:
-    """The commonest categories of each group, at most `limit`, from their `n_rows`."""
-    leaders = top_k(counts, by, [F.desc("n_rows"), "category"], limit)
+def leading_categories(
+    counts: DataFrame, by: Sequence[str], limit: int | None = None
+) -> dict[tuple, list[str]]:
+    """The categories of each group by falling `n_rows`: all of them, or the first `limit`.
+
+    The lists become part of a model. If they are too long for that, this fails rather than cut.
+    """
+    leaders = counts if limit is None else top_k(counts, by, [F.desc("n_rows"), "category"], limit)
+    entries = leaders.select(*by, -F.col("n_rows"), "category")
     lists: dict[tuple, list[str]] = {}
-    for *group, _, category in sorted(leaders.select(*by, "place", "category").collect()):
+    for *group, _, category in sorted(
+        collect_bounded(entries, MAX_LISTED_CATEGORIES, "categories")
+    ):
         lists.setdefault(tuple(group), []).append(category)
     return lists
 
@@ -151,14 +162,17 @@ class CategoryIndexModel(Model, Stage):
 
 
 class CategoryIndexer(Estimator, Stage):
-    """Lists each column's commonest values, ties in text order.
+    """Lists each column's values, the commonest first and ties in text order.
 
-    Unlike `StringIndexer` it collects only those, however many values a column has.
+    With `maxCategories` it collects only that many, however many values a column has.
     """
 
     outputs = param("outputs", "the index column for each input column")
     maxCategories = param("maxCategories", "how many values of a column get their own number")
 
+    def __init__(self, maxCategories: int | None = None, **values):
+        super().__init__(maxCategories=maxCategories, **values)
+
     def _fit(self, dataset: DataFrame) -> CategoryIndexModel:
         outputs, limit = self.getOrDefault(self.outputs), self.getOrDefault(self.maxCategories)
         leaders = leading_categories(category_counts(dataset, list(outputs)), ["feature"], limit)

@@ -7,6 +7,7 @@ from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featureloom.functions import ColumnOrName
 from featureloom.functions.text import non_empty
 from featureloom.models.fold_study import ALL_ROWS, FitRequest, FoldStudy
 from featureloom.models.passenger_features import (
@@ -19,7 +20,7 @@ from featureloom.models.passenger_features import (
     feature_assembler,
 )
 from featureloom.models.stages import CategoryIndexer, ChiSquareSelector, with_probability
-from featureloom.models.trees import DEFAULT_BINS, SINGLE_TREE, TreeSettings, leaf_paths
+from featureloom.models.trees import SINGLE_TREE, TreeSettings, leaf_paths
 
 DECISION_THRESHOLD = 0.5
 
@@ -45,22 +46,22 @@ def survival_stages(
 
     Each stage scans the rows for itself, but added features need not be categories.
     """
-    indexer = CategoryIndexer(outputs=INDEXED, maxCategories=DEFAULT_BINS - 1)
+    indexer = CategoryIndexer(outputs=INDEXED)
     selector = ChiSquareSelector(labelCol=LABEL, outputCol="selected", numTopFeatures=k)
     classifier = settings.class_estimator(featuresCol="selected", labelCol=LABEL)
     preparation = [PassengerPreparer(title_codes), PassengerCategories()]
     return Pipeline(stages=[*preparation, indexer, feature_assembler(), selector, classifier])
 
 
-def score_passengers(model: PipelineModel, passengers: DataFrame, *keep: str) -> DataFrame:
+def score_passengers(model: PipelineModel, passengers: DataFrame, *keep: ColumnOrName) -> DataFrame:
     """`passenger_id`, the kept columns, `probability` and `prediction` for a batch or a stream."""
     scored = with_probability(model, passengers).select("passenger_id", *keep, "probability")
     return scored.withColumn("prediction", (F.col("probability") > DECISION_THRESHOLD).cast("int"))
 
 
-def predict_survival(model: PipelineModel, passengers: DataFrame) -> DataFrame:
-    """`passenger_id`, `probability` and the predicted `survived` of unlabeled passengers."""
-    return score_passengers(model, passengers).withColumnRenamed("prediction", LABEL)
+def predict_survival(model: PipelineModel, passengers: DataFrame, *keep: ColumnOrName) -> DataFrame:
+    """`passenger_id`, the kept columns, `probability` and the predicted `survived`."""
+    return score_passengers(model, passengers, *keep).withColumnRenamed("prediction", LABEL)
 
 
 def selected_features(model: PipelineModel) -> list[str]:
@@ -72,7 +73,7 @@ def tree_nodes(study: FoldStudy, max_depth: int = 5) -> DataFrame:
     """Fit a single tree on all rows, and describe each node by the rows that reach it."""
     settings = TreeSettings(SINGLE_TREE, max_depth)
     [fit] = study.fit_all([FitRequest(ALL_ROWS, len(FEATURES), settings)])
-    cells = fit.score(fit.trial.training_cells)
+    cells = fit.trees.setLeafCol("leaf").transform(fit.slicer.transform(fit.trial.training_cells))
     visits = cells.join(leaf_paths(study.spark, [fit.trees]), "leaf").withColumn(
         "depth", F.explode(F.sequence(F.lit(0), F.size("slots")))
     )

@@ -1,105 +1,161 @@
 """Choosing among survival models by how they score the folds that they did not see."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from itertools import product
 from statistics import fmean
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.models.fold_study import ALL_ROWS, FitRequest, FoldStudy, TrialFit
-from featureloom.models.passenger_features import FEATURES
+from featureloom.models.passenger_features import AGE_POLICIES, FEATURES
 from featureloom.models.survival import DECISION_THRESHOLD
-from featureloom.models.trees import TreeSettings, leaf_paths, rate_within_depth
+from featureloom.models.trees import TreeSettings
 from featureloom.operators.metrics import CLASS_COUNTS, merge_score_counts, roc_area
-from featureloom.operators.ordering import small_groups
 from featureloom.operators.sizing import literal_table, map_concurrently, union_all
 from featureloom.workspace import checkpoint, materialize
 
 FEATURE_COUNTS = (2, 3, 4)
 DEPTHS = (3, 5, 7, 10)
 FOREST_SIZES = (5, 10, 15, 20)
-# Scores and areas that agree to this many places are tied.
+# Areas that agree to this many places are tied.
 TIE_PLACES = 12
 
-_REPORT = "k int, fold int, n_train long, n_test long, auc double, mean_auc double, is_best boolean"
 
-
-@dataclass(frozen=True)
-class Tuning:
-    """The best feature count, its model refitted on all rows, and a report on every fold."""
+class Candidate(NamedTuple):
+    """A tree model on the k best features."""
 
     k: int
-    model: PipelineModel
-    report: DataFrame
+    settings: TreeSettings
 
 
-def tune_feature_count(
-    study: FoldStudy,
+def candidate_grid(
     feature_counts: Sequence[int] = FEATURE_COUNTS,
+    depths: Sequence[int] = (),
+    forest_sizes: Sequence[int] = (),
     settings: TreeSettings = TreeSettings(),
-) -> Tuning:
-    """Pick the number of features with the best mean ROC area; a tie goes to the fewest."""
-    folds = _testable_folds(study)
-    pairs = list(product(feature_counts, folds))
-    fits = study.fit_all([FitRequest(fold, k, settings) for k, fold in pairs])
-    areas = dict(zip(pairs, map_concurrently(study.spark, _held_out_area, fits)))
-    means = {
-        k: round(fmean(areas[k, fold] for fold in folds), TIE_PLACES) if folds else None
-        for k in feature_counts
-    }
-    best = max(sorted(feature_counts), key=lambda k: means[k] or 0)
-    [refit] = study.fit_all([FitRequest(ALL_ROWS, best, settings)])
-
-    sizes = {fold: (study.trials[fold].n_train, study.trials[fold].n_test) for fold in study.folds}
-    report = [
-        (k, fold, *sizes[fold], areas.get((k, fold)), means[k], k == best)
-        for k, fold in product(feature_counts, study.folds)
+) -> list[Candidate]:
+    """Every combination, the simplest first. Without depths or sizes, those of `settings` hold."""
+    axes = feature_counts, depths or [settings.max_depth], forest_sizes or [settings.n_trees]
+    return [
+        Candidate(k, replace(settings, max_depth=depth, n_trees=size))
+        for k, depth, size in sorted(set(product(*axes)))
     ]
-    return Tuning(best, study.passenger_model(refit), literal_table(study.spark, report, _REPORT))
 
 
-def search_forest_grid(
-    study: FoldStudy,
-    feature_counts: Sequence[int] = FEATURE_COUNTS,
-    depths: Sequence[int] = DEPTHS,
-    forest_sizes: Sequence[int] = FOREST_SIZES,
-) -> DataFrame:
-    """The mean held-out ROC area of every `k`, `max_depth` and `n_trees`, and which is best.
+@dataclass(frozen=True)
+class CrossValidation:
+    """The ROC area of each candidate on each fold that has one."""
+
+    study: FoldStudy
+    areas: Mapping[Candidate, Mapping[int, float]]
+
+    @classmethod
+    def run(
+        cls, study: FoldStudy, candidates: Sequence[Candidate], folds: Sequence[int] | None = None
+    ) -> "CrossValidation":
+        """Fit every candidate with its own settings without each fold, and score that fold."""
+        if folds is None:
+            folds = [fold for fold in study.folds if study.sizes(fold).has_roc_area]
+        pairs, areas = list(product(candidates, folds)), {each: {} for each in candidates}
+        if fits := study.fit_all([FitRequest(fold, *candidate) for candidate, fold in pairs]):
+            counts = merge_score_counts(_held_out_scores(study, fits), ["model"])
+            for row in roc_area(counts, ["model"]).collect():
+                candidate, fold = pairs[row.model]
+                areas[candidate][fold] = row.auc
+        return cls(study, areas)
+
+    def mean_area(self, candidate: Candidate) -> float | None:
+        areas = self.areas[candidate].values()
+        return round(fmean(areas), TIE_PLACES) if areas else None
+
+    @property
+    def best(self) -> Candidate:
+        """The candidate with the highest mean area; a tie goes to the first."""
+        return max(self.areas, key=lambda candidate: self.mean_area(candidate) or 0)
+
+    def by_candidate(self) -> DataFrame:
+        """One row per candidate, with the folds that it was judged on and its mean area."""
+        rows = [
+            (*_described(each), len(areas), self.mean_area(each), each == self.best)
+            for each, areas in self.areas.items()
+        ]
+        schema = "k int, max_depth int, n_trees int, n_folds int, mean_auc double, is_best boolean"
+        return literal_table(self.study.spark, rows, schema)
+
+    def by_fold(self) -> DataFrame:
+        """One row per candidate and fold."""
+        best, sizes = self.best, {fold: self.study.sizes(fold) for fold in self.study.folds}
+        rows = [
+            (*_described(each), fold, size.n_train, size.n_test, areas.get(fold))
+            + (self.mean_area(each), each == best)
+            for (each, areas), (fold, size) in product(self.areas.items(), sizes.items())
+        ]
+        schema = (
+            "k int, max_depth int, n_trees int, fold int, n_train long, n_test long, "
+            "auc double, mean_auc double, is_best boolean"
+        )
+        return literal_table(self.study.spark, rows, schema)
+
+    def refit(self) -> PipelineModel:
+        """The best candidate, learned from all rows."""
+        [fit] = self.study.fit_all([FitRequest(ALL_ROWS, *self.best)])
+        return self.study.passenger_model(fit)
+
+
+def _described(candidate: Candidate) -> tuple[int, int, int]:
+    return candidate.k, candidate.settings.max_depth, candidate.settings.n_trees
+
+
+class Tuning(NamedTuple):
+    """A cross-validation, and its winner refitted on all rows."""
+
+    validation: CrossValidation
+    model: PipelineModel
+
+
+def tune(study: FoldStudy, candidates: Sequence[Candidate] = tuple(candidate_grid())) -> Tuning:
+    """Choose a candidate by its mean ROC area, by default a forest's number of features."""
+    validation = CrossValidation.run(study, candidates)
+    return Tuning(validation, validation.refit())
+
 
-    Smaller forests are contained in the largest: its first trees, cut at a lesser depth. So one
-    fit per fold and feature count serves the whole grid, 30 fits instead of 480 by default.
+def compare_age_policies(study: FoldStudy, settings: TreeSettings = TreeSettings()) -> DataFrame:
+    """Per policy and fold, the ROC area of a model of all features. A tie goes to the first policy.
+
+    A fold has an area only if both it and its training rows hold both labels.
     """
-    candidate = ["k", "max_depth", "n_trees"]
-    combinations = list(product(feature_counts, depths, forest_sizes))
-    grid = literal_table(study.spark, combinations, "k int, max_depth int, n_trees int")
-    largest = TreeSettings(max_depth=max(depths), n_trees=max(forest_sizes))
-    pairs = product(feature_counts, _testable_folds(study))
-    if fits := study.fit_all([FitRequest(fold, k, largest) for k, fold in pairs]):
-        scores, by = _nested_forest_scores(study, fits, depths, forest_sizes), [*candidate, "model"]
-        areas = grid.join(roc_area(merge_score_counts(scores, by), by), candidate, "left")
-    else:
-        areas = grid.withColumn("auc", F.lit(None).cast("double"))
-
-    means = areas.groupBy(candidate).agg(
-        F.count("auc").cast("int").alias("n_folds"),
-        F.round(F.avg("auc"), TIE_PLACES).alias("mean_auc"),
+    candidate, rows, means = Candidate(len(FEATURES), settings), [], {}
+    for policy in AGE_POLICIES:
+        variant = study.with_age_policy(policy)
+        sizes = {fold: variant.sizes(fold) for fold in variant.folds}
+        folds = [fold for fold, size in sizes.items() if size.has_roc_area and size.can_learn]
+        validation = CrossValidation.run(variant, [candidate], folds)
+        areas, means[policy] = validation.areas[candidate], validation.mean_area(candidate)
+        rows += [
+            (policy, fold, size.n_train, size.n_test, size.fill_age, areas.get(fold), means[policy])
+            for fold, size in sizes.items()
+        ]
+    best = max(means, key=lambda policy: means[policy] or 0)
+    schema = (
+        "policy string, fold int, n_train long, n_test long, fill_age double, "
+        "auc double, mean_auc double"
     )
-    contest = small_groups().orderBy(F.desc_nulls_last("mean_auc"), *candidate)
-    return means.withColumn("is_best", F.row_number().over(contest) == 1)
+    return literal_table(study.spark, rows, schema).withColumn("is_best", F.col("policy") == best)
 
 
 def compare_classifiers(study: FoldStudy, contenders: Sequence[TreeSettings]) -> DataFrame:
     """Judge each kind of model by the pooled out-of-fold predictions of all training rows."""
-    folds = [fold for fold in study.folds if study.trials[fold].n_test > 0]
+    folds = [fold for fold in study.folds if study.sizes(fold).n_test > 0]
     if len(folds) < 2:
         raise ValueError("Out-of-fold predictions need passengers in at least two folds")
     requests = [FitRequest(fold, len(FEATURES), each) for each, fold in product(contenders, folds)]
-    scores = _held_out_cells(study, study.fit_all(requests), F.col("probability").alias("score"))
+    kind = F.get(F.lit([request.settings.kind for request in requests]), "model")
+    scores = _held_out_scores(study, study.fit_all(requests)).withColumn("classifier", kind)
     counts = materialize(merge_score_counts(scores, ["classifier"]), "out-of-fold")
 
     predicts_one = (F.col("score") > DECISION_THRESHOLD).cast("int")
@@ -117,60 +173,25 @@ def compare_classifiers(study: FoldStudy, contenders: Sequence[TreeSettings]) ->
     )
 
 
-def _testable_folds(study: FoldStudy) -> list[int]:
-    return [fold for fold in study.folds if study.trials[fold].has_roc_area]
-
-
-def _held_out_area(fit: TrialFit) -> float:
-    scored = fit.score(fit.trial.test_cells).selectExpr(
-        "probability", "stack(2, 1D, n_positive, 0D, n_negative) AS (label, n)"
-    )
-    exact = BinaryClassificationEvaluator(rawPredictionCol="probability", weightCol="n", numBins=0)
-    return exact.evaluate(scored)
-
-
-def _held_out_cells(study: FoldStudy, fits: Sequence[TrialFit], output: Column) -> DataFrame:
-    """One output of every fit for its held-out cells, by `model` number, `classifier` and `k`."""
+def _held_out_scores(study: FoldStudy, fits: Sequence[TrialFit]) -> DataFrame:
+    """The `score` of each fit, by its `model` number, for its held-out cells and their counts.
 
-    def score(number: int) -> DataFrame:
-        fit = fits[number]
-        cells = fit.score(fit.trial.test_cells).select(
-            F.lit(number).alias("model"),
-            F.lit(fit.request.settings.kind).alias("classifier"),
-            F.lit(fit.request.k).alias("k"),
-            output,
-            *CLASS_COUNTS,
-        )
+    Fits of one trial and selection of features score their cells in one job.
+    """
+    alike = defaultdict(list)
+    for number, fit in enumerate(fits):
+        alike[fit.request.trial, fit.request.k].append(number)
+
+    def score(numbers: list[int]) -> DataFrame:
+        first = fits[numbers[0]]
+        cells = first.slicer.transform(first.trial.test_cells).select("selected", *CLASS_COUNTS)
+        for number in numbers:
+            cells = fits[number].trees.transform(cells).withColumnRenamed(
+                "probability", f"p{number}"
+            )
+        pairs = ", ".join(f"{number}, p{number}" for number in numbers)
+        scores = f"stack({len(numbers)}, {pairs}) AS (model, score)"
         # Without the cut, every task of the union would have to load every model.
-        return checkpoint(cells)
+        return checkpoint(cells.selectExpr(scores, *CLASS_COUNTS))
 
-    return union_all(map_concurrently(study.spark, score, range(len(fits))))
-
-
-def _nested_forest_scores(
-    study: FoldStudy, fits: Sequence[TrialFit], depths: Sequence[int], forest_sizes: Sequence[int]
-) -> DataFrame:
-    """Score each fit's held-out cells with every smaller forest inside it."""
-    leaves = vector_to_array(F.col("leaf")).cast("array<int>").alias("leaves")
-    routes = (
-        _held_out_cells(study, fits, leaves)
-        .groupBy("model", "k", "leaves")
-        .agg(*[F.sum(name).alias(name) for name in CLASS_COUNTS])
-    )
-    votes = routes.select("*", F.posexplode("leaves").alias("tree", "leaf")).join(
-        leaf_paths(study.spark, [fit.trees for fit in fits]), ["model", "tree", "leaf"]
-    )
-    forests = [
-        F.struct(
-            F.lit(depth).alias("max_depth"),
-            F.lit(size).alias("n_trees"),
-            F.avg(F.when(F.col("tree") < size, rate_within_depth(depth))).alias("score"),
-        )
-        for depth, size in product(depths, forest_sizes)
-    ]
-    return (
-        votes.groupBy(routes.columns)
-        .agg(F.array(forests).alias("forests"))
-        .select("model", "k", *CLASS_COUNTS, F.inline("forests"))
-        .withColumn("score", F.round("score", TIE_PLACES))
-    )
+    return union_all(map_concurrently(study.spark, score, alike.values()))

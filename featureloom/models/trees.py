@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
@@ -12,7 +12,7 @@ from pyspark.ml.regression import (
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureloom.operators.sizing import map_concurrently
@@ -26,6 +26,26 @@ DEFAULT_BINS = 32
 MIN_GAIN = 1e-12
 
 
+class _BinPerCategory:
+    """Raises a tree classifier's `maxBins` to the categories that its input turns out to have."""
+
+    def _fit(self, dataset: DataFrame) -> Model:
+        slots = dataset.schema[self.getFeaturesCol()].metadata.get("ml_attr", {}).get("attrs", {})
+        sizes = [
+            slot.get("num_vals", len(slot.get("vals", []))) for slot in slots.get("nominal", [])
+        ]
+        wide_enough = self.copy({self.maxBins: max([self.getMaxBins(), *sizes])})
+        return super(_BinPerCategory, wide_enough)._fit(dataset)
+
+
+class _ForestClassifier(_BinPerCategory, RandomForestClassifier):
+    pass
+
+
+class _TreeClassifier(_BinPerCategory, DecisionTreeClassifier):
+    pass
+
+
 @dataclass(frozen=True)
 class TreeSettings:
     """A Gini forest or single tree. The seed is fixed because PySpark's default varies by run."""
@@ -52,12 +72,12 @@ class TreeSettings:
             return RandomForestRegressor(**self._forest(), **shared)
         return DecisionTreeRegressor(**shared)
 
-    def class_estimator(self, max_bins: int = DEFAULT_BINS, **columns: str) -> Estimator:
+    def class_estimator(self, **columns: str) -> Estimator:
         """MLlib's classifier with these settings, whose output its evaluators expect."""
-        shared = self._shared(max_bins) | {"impurity": "gini", **columns}
+        shared = self._shared(DEFAULT_BINS) | {"impurity": "gini", **columns}
         if self.kind == FOREST:
-            return RandomForestClassifier(**self._forest(), **shared)
-        return DecisionTreeClassifier(**shared)
+            return _ForestClassifier(**self._forest(), **shared)
+        return _TreeClassifier(**shared)
 
     def _shared(self, max_bins: int) -> dict:
         return {
@@ -109,11 +129,3 @@ def leaf_paths(spark: SparkSession, models: Sequence[TreeModel]) -> DataFrame:
     # A group is one model, whose size its depth and tree count bound.
     schema = "model int, tree int, leaf int, path string, rates array<double>, slots array<int>"
     return nodes.groupBy("model").applyInPandas(trace, schema)
-
-
-def rate_within_depth(max_depth: int) -> Column:
-    """What a row of `leaf_paths` would score had its tree been grown only this deep.
-
-    Trees grow greedily, so a shallower tree is the top of a deeper one.
-    """
-    return F.expr(f"rates[least({max_depth}, size(slots))]")

@@ -18,6 +18,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
+# A model fit uses one task up to the first number of rows. No task gets more than the second.
+SMALL_FIT_ROWS, MAX_FIT_TASK_ROWS = 4_000, 500_000
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -29,9 +31,9 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def hot_keys(rows: DataFrame, key: str, limit: int) -> DataFrame | None:
-    """A stored table of the keys that have more than `limit` rows, or None if no key has."""
-    hot = rows.groupBy(key).count().where(F.col("count") > limit).select(key)
-    return None if hot.isEmpty() else materialize(hot, "hot-keys")
+    """The keys that have more than `limit` rows, with their `count`, or None if no key has."""
+    hot = materialize(rows.groupBy(key).count().where(F.col("count") > limit), "hot-keys")
+    return None if hot.isEmpty() else hot
 
 
 def partitions_for(n_rows: int, rows_per_partition: int) -> int:
@@ -39,6 +41,16 @@ def partitions_for(n_rows: int, rows_per_partition: int) -> int:
     return max(1, math.ceil(n_rows / rows_per_partition))
 
 
+def fit_partitions(n_rows: int) -> int:
+    """How many tasks share the rows of a model fit.
+
+    Seeded fits depend on their partitions, so the cluster's size must have no say. The number
+    grows with the root of the rows until tasks are full, and then in proportion.
+    """
+    growing = math.ceil(math.sqrt(n_rows / SMALL_FIT_ROWS))
+    return max(growing, partitions_for(n_rows, MAX_FIT_TASK_ROWS))
+
+
 def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A short list, such as a parameter grid, as a table that needs no Python task to read."""
     fields = to_arrow_schema(StructType.fromDDL(schema))

@@ -1,7 +1,7 @@
 """Fitting, tuning, comparing and applying survival models."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from featureloom.functions.text import category_text
 from featureloom.models.fold_study import ALL_ROWS, N_FOLDS, FoldStudy
-from featureloom.models.passenger_features import FEATURES, LABEL, TITLE_CODES
+from featureloom.models.passenger_features import FEATURES, LABEL, TITLE_CODES, FeatureSettings
 from featureloom.models.survival import (
     DECISION_THRESHOLD,
     fit_survival_model,
@@ -20,10 +20,16 @@ from featureloom.models.survival import (
     tree_nodes,
 )
 from featureloom.models.survival_tuning import (
+    DEPTHS,
+    FEATURE_COUNTS,
+    FOREST_SIZES,
+    Candidate,
+    CrossValidation,
     Tuning,
+    candidate_grid,
+    compare_age_policies,
     compare_classifiers,
-    search_forest_grid,
-    tune_feature_count,
+    tune,
 )
 from featureloom.models.trees import FOREST, SINGLE_TREE, TreeSettings
 from featureloom.operators.profile import label_rates
@@ -44,6 +50,8 @@ from featureloom.workspace import materialize, scratch_path
 logger = logging.getLogger(__name__)
 
 DEPLOYED_FEATURE_COUNT = 4
+FULL_GRID = tuple(candidate_grid(FEATURE_COUNTS, DEPTHS, FOREST_SIZES))
+CUSTOM_FEATURES = FeatureSettings("mean", (6, 16, 25, 40, 60), (1, 1.5, 2), default_port="C")
 
 
 def classify_passenger_files(
@@ -53,26 +61,85 @@ def classify_passenger_files(
     output_path: str,
     title_codes: Mapping[str, int] = TITLE_CODES,
     n_folds: int = N_FOLDS,
-) -> Tuning:
-    """Tune a forest on labeled CSV files, and write its prediction for each unlabeled passenger."""
-    require_absent(spark, output_path)
-    study = FoldStudy(read_passengers(spark, labeled_path, LABELED_LAYOUT), title_codes, n_folds)
-    tuning = tune_feature_count(study)
-    logger.info("Chose %d features: %s", tuning.k, ", ".join(selected_features(tuning.model)))
+    candidates: Sequence[Candidate] = tuple(candidate_grid()),
+    features: FeatureSettings = FeatureSettings(),
+    model_path: str | None = None,
+) -> tuple[Tuning, DataFrame]:
+    """Tune a model on labeled CSV files, and write its prediction for each unlabeled passenger.
+
+    The best candidate is refitted on all rows. With `model_path` it is saved there, and the
+    predictions come from the loaded copy. Returns them too, with port, buckets and probability.
+    """
+    for path in filter(None, (output_path, model_path)):
+        require_absent(spark, path)
+    labeled = read_passengers(spark, labeled_path, LABELED_LAYOUT)
+    validation, model = tune(FoldStudy(labeled, title_codes, n_folds, features), candidates)
+    for candidate in candidates:
+        logger.info("Mean ROC area %s: %s", validation.mean_area(candidate), candidate)
+    logger.info("Chose %s, with %s", validation.best, ", ".join(selected_features(model)))
+    if model_path:
+        model.save(model_path)
+        model = PipelineModel.load(model_path)
+
     unlabeled = read_passengers(spark, unlabeled_path, UNLABELED_LAYOUT)
-    write_predictions(predict_survival(tuning.model, unlabeled), output_path)
-    return tuning
+    buckets = [
+        F.col(name).cast("int").alias(name, metadata={}) for name in ("age_bucket", "fare_bucket")
+    ]
+    predictions = predict_survival(model, unlabeled, "embarked", *buckets)
+    write_predictions(predictions, output_path)
+    return Tuning(validation, model), predictions
 
 
-def tabular_classification(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The predictions that `classify_passenger_files` writes for the archived CSV files."""
+def _classify_archive(
+    spark: SparkSession, sf_dir: str, output: str, **options
+) -> tuple[Tuning, DataFrame]:
     labeled = restore_lines(read_table(spark, sf_dir, "labeled_lines"))
     unlabeled = restore_lines(read_table(spark, sf_dir, "unlabeled_lines"))
-    output = scratch_path(spark, "predictions")
-    classify_passenger_files(spark, labeled, unlabeled, output, read_title_codes(spark, sf_dir))
+    title_codes = read_title_codes(spark, sf_dir)
+    return classify_passenger_files(spark, labeled, unlabeled, output, title_codes, **options)
+
+
+def tabular_classification(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The predictions that `classify_passenger_files` writes for the archived CSV files."""
+    _classify_archive(spark, sf_dir, output := scratch_path(spark, "predictions"))
     return read_predictions(spark, output)
 
 
+def deploy_grid_winner(
+    spark: SparkSession, sf_dir: str, grid: Sequence[Candidate] = FULL_GRID
+) -> DataFrame:
+    """Predictions of the best forest of a whole grid, each row with that forest's settings."""
+    output = scratch_path(spark, "predictions")
+    (validation, _), predictions = _classify_archive(spark, sf_dir, output, candidates=grid)
+    best = validation.best
+    return predictions.select("passenger_id", "probability", LABEL).withColumns(
+        {
+            "k": F.lit(best.k),
+            "max_depth": F.lit(best.settings.max_depth),
+            "n_trees": F.lit(best.settings.n_trees),
+            "mean_auc": F.lit(validation.mean_area(best)).cast("double"),
+        }
+    )
+
+
+def configured_classification(
+    spark: SparkSession,
+    sf_dir: str,
+    classifier: str = SINGLE_TREE,
+    features: FeatureSettings = CUSTOM_FEATURES,
+) -> DataFrame:
+    """Predictions of a saved and loaded model with its own classifier, fills and buckets."""
+    _, predictions = _classify_archive(
+        spark,
+        sf_dir,
+        scratch_path(spark, "predictions"),
+        candidates=candidate_grid(settings=TreeSettings(classifier)),
+        features=features,
+        model_path=scratch_path(spark, "survival-model"),
+    )
+    return predictions
+
+
 def baseline_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write and return what any model has to beat: survival if most of one's sex survived."""
     sex, output = category_text("sex").alias("sex"), scratch_path(spark, "predictions")
@@ -122,24 +189,29 @@ def decision_tree_nodes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cross_validate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The forest's ROC area on each of ten folds, with 2, 3 and 4 selected features."""
-    return tune_feature_count(passenger_study(spark, sf_dir)).report
+    return tune(passenger_study(spark, sf_dir)).validation.by_fold().drop("max_depth", "n_trees")
 
 
 def param_grid_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The cross-validated ROC area of every feature count, tree depth and forest size."""
-    return search_forest_grid(passenger_study(spark, sf_dir))
+    return CrossValidation.run(passenger_study(spark, sf_dir), FULL_GRID).by_candidate()
+
+
+def age_policy_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether the forest does best with missing ages as zero, as the mean, or left out."""
+    return compare_age_policies(passenger_study(spark, sf_dir))
 
 
 def selected_features_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each feature's slot and rank, and whether the tuned and refitted model takes it."""
     study = passenger_study(spark, sf_dir)
-    tuning = tune_feature_count(study)
+    tuning = tune(study)
     slot = F.array_position(F.lit(list(FEATURES)), F.col("feature")) - 1
     return study.feature_tests.where(F.col("trial") == ALL_ROWS).select(
         "feature",
         slot.cast("int").alias("slot"),
         "place",
-        F.lit(tuning.k).alias("k"),
+        F.lit(tuning.validation.best.k).alias("k"),
         F.col("feature").isin(selected_features(tuning.model)).alias("selected"),
     )
 

@@ -1,4 +1,6 @@
 import logging
+import math
+from collections import Counter
 from itertools import combinations
 from statistics import fmean
 
@@ -8,9 +10,13 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 
-from featureloom.models import fold_study
-from featureloom.models.fold_study import ALL_ROWS, FitRequest, FoldStudy, weighted_examples
-from featureloom.models.passenger_features import FEATURES, TITLE_CODES, PassengerPreparer
+from featureloom.models.fold_study import ALL_ROWS, FitRequest, FoldStudy, deal_out
+from featureloom.models.passenger_features import (
+    FEATURES,
+    TITLE_CODES,
+    FeatureSettings,
+    PassengerPreparer,
+)
 from featureloom.models.stages import FillModel, MeanImputer
 from featureloom.models.survival import (
     fit_survival_model,
@@ -19,14 +25,20 @@ from featureloom.models.survival import (
     selected_features,
     survival_stages,
 )
-from featureloom.models.survival_tuning import search_forest_grid, tune_feature_count
-from featureloom.models.trees import SINGLE_TREE, TreeSettings, leaf_paths, rate_within_depth
+from featureloom.models.survival_tuning import (
+    CrossValidation,
+    candidate_grid,
+    compare_age_policies,
+    tune,
+)
+from featureloom.models.trees import SINGLE_TREE, TreeSettings
 from featureloom.operators.sizing import literal_table
 from featureloom.plans.passengers import classification, sql
 from featureloom.plans.passengers.features import passenger_study, training_passengers
+from featureloom.plans.passengers.files import scan_labeled_csv, scan_unlabeled_csv
 from featureloom.plans.passengers.profiles import title_group_audit
 from featureloom.sources.tables import SCHEMAS, read_table
-from tests.support import assert_same_rows, group, pairwise_auc, query
+from tests.support import assert_same_rows, group, pairwise_auc, query, write_warehouse
 
 
 @pytest.fixture(scope="module")
@@ -97,18 +109,31 @@ def test_a_strict_title_audit_fails_on_an_unlisted_title(spark, awkward_warehous
         title_group_audit(spark, awkward_warehouse, strict=True).collect()
 
 
-@pytest.mark.parametrize("examples_per_row", [0.01, 1, 2.5])
-def test_examples_keep_the_weight_of_every_cell(spark, examples_per_row):
+@pytest.mark.parametrize("n_tasks", [1, 3, 20])
+def test_tasks_share_the_rows_of_every_cell_evenly(spark, n_tasks):
     schema = "cell string, n_positive long, n_negative long"
-    cells = literal_table(spark, [("a", 1000, 0), ("b", 1, 7)], schema)
-    totals = weighted_examples(cells, examples_per_row).groupBy("cell", "label").sum("weight")
+    shares = deal_out(
+        literal_table(spark, [("a", 1000, 0), ("b", 1, 7)], schema), ["cell"], n_tasks
+    )
+    totals = shares.groupBy("cell", "label").sum("n_rows")
     assert_same_rows(totals.collect(), [("a", 1.0, 1000), ("b", 1.0, 1), ("b", 0.0, 7)])
+    loads = group(shares.select(F.spark_partition_id(), "n_rows").collect())
+    assert max(map(sum, loads.values())) <= 1008 / n_tasks + 3
 
 
-def test_a_tree_on_few_weighted_examples_equals_the_tree_on_all_rows(
-    spark, medium_warehouse, monkeypatch
-):
-    monkeypatch.setattr(fold_study, "EXAMPLE_BUDGET", 100)
+def test_a_large_forest_resamples_single_rows_in_several_tasks(spark):
+    passengers = passengers_where(spark, lambda n, sex: sex == "female" or n % 5 == 0, 20_000)
+    study = FoldStudy(passengers, TITLE_CODES)
+    [fit] = study.fit_all([FitRequest(ALL_ROWS, 1, TreeSettings())])
+    examples = fit.trial.examples(fit.slicer).select(F.spark_partition_id(), "weight").collect()
+    assert [weight for _, weight in examples] == [1.0] * 20_000
+    assert max(Counter(task for task, _ in examples).values()) < 7_000
+    scores = score_passengers(study.passenger_model(fit), passengers, "sex")
+    rates = dict(scores.select("sex", "probability").distinct().collect())
+    assert rates == pytest.approx({"female": 1.0, "male": 0.2}, abs=0.01)
+
+
+def test_a_tree_from_cells_equals_the_tree_on_all_rows(spark, medium_warehouse):
     passengers, tree = training_passengers(spark, medium_warehouse), TreeSettings(SINGLE_TREE, 4)
     from_cells = fit_survival_model(passengers, k=4, settings=tree)
     trees = tree.probability_estimator(featuresCol="selected", labelCol="survived")
@@ -165,13 +190,63 @@ def test_a_single_row_trains_a_model_that_scores_any_row(spark, awkward_warehous
     assert predict_survival(model, unlabeled).where("survived = 1").count() == unlabeled.count()
 
 
-def test_a_feature_may_have_more_values_than_a_tree_has_bins(spark):
-    passengers = passengers_where(spark, lambda n, sex: sex == "female", count=600)
-    passengers = passengers.withColumn("embarked", F.col("passenger_id").cast("string"))
-    model = fit_survival_model(passengers, settings=TreeSettings(SINGLE_TREE))
+@pytest.mark.parametrize(
+    "fit",
+    [
+        lambda rows, tree: fit_survival_model(rows, k=1, settings=tree),
+        lambda rows, tree: survival_stages(k=1, settings=tree).fit(rows),
+    ],
+)
+def test_a_tree_tells_hundreds_of_deciding_ports_apart(spark, fit):
+    passengers = passengers_where(spark, lambda n, sex: n // 10 % 7 < 3, count=4000)
+    passengers = passengers.withColumn("embarked", F.expr("string(passenger_id div 10)"))
+    model = fit(passengers, TreeSettings(SINGLE_TREE))
     assert score_passengers(model, passengers, "survived").where("prediction <> survived").isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("settings", "expected"),
+    [
+        (FeatureSettings(), ("S", 0, 3)),
+        (FeatureSettings(age_policy="mean"), ("S", 4, 3)),
+        (FeatureSettings(age_policy="drop"), ("S", 4, 1)),
+        (FeatureSettings(age_splits=(-1, 0, 1)), ("S", 2, 3)),
+        (FeatureSettings(log_fare_splits=(9,)), ("S", 0, 0)),
+        (FeatureSettings(default_port="Q"), ("Q", 0, 3)),
+    ],
+)
+def test_a_saved_model_keeps_each_of_its_settings(spark, tmp_path, settings, expected):
+    # Known ages average 31.5 years. Only those without an age paid more than 8.
+    passengers = passengers_where(spark, lambda n, sex: sex == "female", count=70)
+    passengers = passengers.withColumn("fare", F.expr("if(age = 0, 500D, fare)"))
+    study = FoldStudy(passengers, TITLE_CODES, settings=settings)
+    tune(study, candidate_grid([6])).model.save(str(tmp_path / "model"))
+    blank = literal_table(spark, [(1,)], SCHEMAS["unlabeled_passengers"])
+    scored = PipelineModel.load(str(tmp_path / "model")).transform(blank)
+    assert scored.select("embarked", "age_bucket", "fare_bucket").collect() == [expected]
+
+
+@pytest.mark.parametrize("wrong", [{"age_splits": (1, 1)}, {"log_fare_splits": (2, 1)}])
+def test_splits_must_rise(wrong):
+    with pytest.raises(ValueError, match="must rise"):
+        FeatureSettings(**wrong)
+
+
+def test_age_policies_are_judged_on_all_rows_of_a_fold(spark):
+    # Just those without an age survive, and only the policy 'zero' keeps them apart.
+    passengers = passengers_where(spark, lambda n, sex: n % 7 == 0, count=420)
+    passengers = passengers.withColumn("age", F.expr("if(age = 0, NULL, 30D + passenger_id % 2)"))
+    report = compare_age_policies(FoldStudy(passengers, TITLE_CODES, 2)).collect()
+    assert_same_rows(
+        [row for row in report if row.fold == 0],
+        [
+            ("zero", 0, 210, 210, 0.0, 1.0, 1.0, True),
+            ("mean", 0, 210, 210, 31.0, 0.5, 0.5, False),
+            ("drop", 0, 180, 210, 31.0, None, None, False),
+        ],
+    )
+
+
 def test_training_without_a_known_fare_fails_clearly(spark):
     passengers = passengers_where(spark, lambda n, sex: n % 2).withColumn("fare", F.lit(0.0))
     with pytest.raises(ValueError, match="no known fare"):
@@ -240,24 +315,21 @@ def test_tree_nodes_count_their_rows_and_take_the_best_gini_split(spark, medium_
     assert not nodes
 
 
-def test_the_top_of_a_deep_tree_scores_like_a_shallow_tree(spark, study):
-    depths = [1, 2, 3, 5, 8]
-    requests = [FitRequest(ALL_ROWS, 6, TreeSettings(SINGLE_TREE, depth)) for depth in depths]
-    *_, deepest = fits = study.fit_all(requests)
-    cells = deepest.trial.training_cells
-    leaves = deepest.score(cells).join(leaf_paths(spark, [deepest.trees]), "leaf")
-    for depth, fit in zip(depths, fits):
-        assert_same_rows(
-            leaves.select(*FEATURES, rate_within_depth(depth)).collect(),
-            fit.score(cells).select(*FEATURES, "probability").collect(),
-        )
+def test_grid_candidates_score_as_if_each_were_validated_alone(spark, medium_warehouse, study):
+    grid = CrossValidation.run(study, candidate_grid([4], depths=[3, 5], forest_sizes=[5, 10]))
+    areas = {row[:3]: row.mean_auc for row in grid.by_candidate().collect()}
+    assert len(set(areas.values())) == 4
+    passengers = training_passengers(spark, medium_warehouse)
 
+    def area(fold, settings):
+        is_tested = F.col("passenger_id") % 3 == fold
+        model = fit_survival_model(passengers.where(~is_tested), k=4, settings=settings)
+        scores = score_passengers(model, passengers.where(is_tested), "survived").collect()
+        return pairwise_auc((row.survived, row.probability) for row in scores)
 
-def test_the_largest_forest_of_a_grid_has_the_area_of_plain_cross_validation(study):
-    grid = search_forest_grid(study, [3], depths=[2, 5], forest_sizes=[1, 20]).collect()
-    areas = {(row.max_depth, row.n_trees): row.mean_auc for row in grid}
-    assert len(set(areas.values())) == 4
-    assert areas[5, 20] == pytest.approx(tune_feature_count(study, [3]).report.first().mean_auc)
+    for depth, size in [(5, 10), (3, 5)]:
+        alone = [area(fold, TreeSettings(max_depth=depth, n_trees=size)) for fold in range(3)]
+        assert areas[4, depth, size] == pytest.approx(fmean(alone), abs=1e-9)
 
 
 def test_cross_validation_reports_every_fold(spark, medium_warehouse, encoded):
@@ -279,15 +351,16 @@ def test_cross_validation_reports_every_fold(spark, medium_warehouse, encoded):
 def test_folds_without_both_labels_have_no_area_and_ties_take_the_fewest_features(spark):
     passengers = passengers_where(spark, lambda n, sex: sex == "female")
     last_fold_empty = passengers.where("passenger_id % 6 < 5")
-    tuning = tune_feature_count(FoldStudy(last_fold_empty, TITLE_CODES, 6), [2, 1])
-    assert (tuning.k, selected_features(tuning.model)) == (1, ["sex_index"])
-    areas = [row.auc for row in tuning.report.where("is_best").orderBy("fold").collect()]
+    validation, model = tune(FoldStudy(last_fold_empty, TITLE_CODES, 6), candidate_grid([2, 1]))
+    assert (validation.best.k, selected_features(model)) == (1, ["sex_index"])
+    areas = [row.auc for row in validation.by_fold().where("is_best").orderBy("fold").collect()]
     assert areas == [1.0, None, 1.0, None, 1.0, None]
 
 
 def test_a_grid_without_a_testable_fold_still_names_a_best_candidate(spark):
     survivors = passengers_where(spark, lambda n, sex: True)
-    grid = search_forest_grid(FoldStudy(survivors, TITLE_CODES, 2))
+    study = FoldStudy(survivors, TITLE_CODES, 2)
+    grid = CrossValidation.run(study, classification.FULL_GRID).by_candidate()
     assert grid.count() == 48
     assert grid.where("is_best").collect() == [(2, 3, 5, 0, None, True)]
 
@@ -337,3 +410,51 @@ def test_every_sound_unlabeled_line_gets_a_prediction(spark, awkward_warehouse,
     assert sorted(row.passenger_id for row in predictions) == [20, 20, 21, 22]
     assert {row.survived for row in predictions} <= {0, 1}
     assert "Chose" in caplog.text
+
+
+@pytest.fixture(scope="module")
+def mirror_warehouse(spark, medium_warehouse, tmp_path_factory):
+    """A warehouse whose unlabeled files are its labeled ones without the label."""
+    lines = query(medium_warehouse, "FROM labeled_lines")
+    unlabeled = [(*place, ",".join(line.split(",", 2)[::2])) for *place, line in lines]
+    tables = {"labeled_lines": lines, "unlabeled_lines": unlabeled}
+    folder = tmp_path_factory.mktemp("mirror")
+    return write_warehouse(folder, title_groups=TITLE_CODES.items(), **tables)
+
+
+def assert_beats_the_majority_per_sex(spark, warehouse, predictions):
+    predicted = {row.passenger_id: row.survived for row in predictions}
+    training = scan_labeled_csv(spark, warehouse).collect()
+    by_sex = group((row.sex, row.survived) for row in training)
+    majorities = sum(max(labels.count(0), labels.count(1)) for labels in by_sex.values())
+    assert sum(row.survived == predicted[row.passenger_id] for row in training) >= majorities
+
+
+def test_the_file_job_beats_the_majority_per_sex(spark, mirror_warehouse):
+    predictions = classification.tabular_classification(spark, mirror_warehouse).collect()
+    assert_beats_the_majority_per_sex(spark, mirror_warehouse, predictions)
+
+
+def test_the_winner_of_a_grid_is_deployed(spark, mirror_warehouse):
+    grid = candidate_grid([3], depths=[1, 5], forest_sizes=[10])
+    predictions = classification.deploy_grid_winner(spark, mirror_warehouse, grid).collect()
+    assert {row[3:6] for row in predictions} == {(3, 5, 10)}
+    assert all(row.survived == (row.probability > 0.5) for row in predictions)
+    assert_beats_the_majority_per_sex(spark, mirror_warehouse, predictions)
+
+
+def test_a_single_tree_with_custom_buckets(spark, mirror_warehouse):
+    predictions = classification.configured_classification(spark, mirror_warehouse).collect()
+    training = scan_labeled_csv(spark, mirror_warehouse).collect()
+    age, fare = (round(fmean(r[name] for r in training if r[name]), 2) for name in ("age", "fare"))
+
+    def buckets(row):
+        paid = row.fare or fare
+        fare_bucket = sum(s <= round(math.log10(paid), 5) for s in (1, 1.5, 2)) if paid > 0 else 4
+        return sum(split <= (row.age or age) for split in (6, 16, 25, 40, 60)), fare_bucket
+
+    unlabeled = scan_unlabeled_csv(spark, mirror_warehouse).collect()
+    expected = [(row.passenger_id, row.embarked or "C", *buckets(row)) for row in unlabeled]
+    assert_same_rows([row[:4] for row in predictions], expected)
+    assert len({row.probability for row in predictions}) <= 32
+    assert_beats_the_majority_per_sex(spark, mirror_warehouse, predictions)
