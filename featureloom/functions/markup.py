@@ -6,10 +6,19 @@ import html.entities
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from featureloom.functions import ColumnOrName, constant
+from featureloom.functions import ColumnOrName, as_column, constant
 from featureloom.functions.text import WHITE_SPACE, collapse_white_space
 
-HIDDEN_ELEMENT = rf"<(?is:(script|style)(?!\w).*?</\1{WHITE_SPACE}*>|!--.*?-->)"
+# What follows the '<' of each element with hidden content, and what closes it.
+HIDDEN_KINDS = {
+    r"script(?!\w)": rf"</script{WHITE_SPACE}*+>",
+    r"style(?!\w)": rf"</style{WHITE_SPACE}*+>",
+    "!--": "-->",
+}
+HIDDEN_OPENER = f"<(?i:{'|'.join(HIDDEN_KINDS)})"
+HIDDEN_ELEMENT = f"<(?is:{'|'.join(map('.*?'.join, HIDDEN_KINDS.items()))})"
+# Up to this many openers may each search a whole text for their closer.
+FEW_OPENERS = 8
 # Each match starts where the last one ended, so the search stops at the first unclosed tag.
 TEXT_THEN_TAG = r"\G((?:[^<]++|<(?!/?[A-Za-z!]))*+)<[^>]*+>"
 
@@ -59,12 +68,30 @@ def blank_markup(markup: ColumnOrName) -> Column:
 
     A '<' that opens no tag, as in 'pH < 7', stays.
     """
-    text = F.regexp_replace(F.regexp_replace(markup, HIDDEN_ELEMENT, " "), TEXT_THEN_TAG, "$1 ")
+    text = F.regexp_replace(_blank_hidden(as_column(markup)), TEXT_THEN_TAG, "$1 ")
     for entity, character in COMMON_ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(character))
     return text
 
 
+def _blank_hidden(markup: Column) -> Column:
+    """Turn each closed script, style and comment into a space, in linear time.
+
+    An opener without a closer searches the rest of the text. So where openers are many, those
+    behind the last closer of their kind are disguised by a mark while the search runs. A mark that
+    stands there already is doubled, so that taking one away restores the text.
+    """
+    plain, marked = F.lit("<"), F.lit(f"<{_OPEN}")
+    disguised = F.replace(markup, marked, F.lit(f"<{_OPEN * 2}"))
+    for opener, closer in HIDDEN_KINDS.items():
+        next_unclosed = rf"(?is)(?:\A(?:.*{closer})?+|\G(?!\A)).*?<(?={opener})"
+        disguised = F.regexp_replace(disguised, next_unclosed, f"$0{_OPEN}")
+    return F.when(
+        F.regexp_count(markup, F.lit(HIDDEN_OPENER)) > FEW_OPENERS,
+        F.replace(F.regexp_replace(disguised, HIDDEN_ELEMENT, " "), marked, plain),
+    ).otherwise(F.regexp_replace(markup, HIDDEN_ELEMENT, " "))
+
+
 def strip_html(markup: ColumnOrName) -> Column:
     """Text by the quick rules of `blank_markup`, on one line. `html_text` is more thorough."""
     return collapse_white_space(blank_markup(markup))

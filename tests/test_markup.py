@@ -1,8 +1,12 @@
 import html
 import html.entities
+import random
 import re
+import time
 from html.parser import HTMLParser
 
+import pytest
+
 from featureloom.functions.markup import BLOCK_ELEMENTS, decode_entities, html_text, strip_html
 from featureloom.plans.posts.text import parse_html_text
 from tests.support import assert_same_rows, evaluate, query
@@ -53,6 +57,29 @@ def test_countless_unclosed_tags_are_searched_once(spark):
     assert evaluate(spark, strip_html, [f"<p>{unclosed}"]) == [unclosed]
 
 
+@pytest.mark.parametrize("before", ["", "--> </script></style> "])
+@pytest.mark.parametrize("opener", ["<!--", "<script ", "<style "])
+def test_a_megabyte_of_unclosed_openers_is_searched_once(spark, before, opener):
+    unclosed, started = opener * (10**6 // len(opener)) + "end", time.monotonic()
+    assert evaluate(spark, strip_html, [before + unclosed]) == [before[:4] + unclosed]
+    assert time.monotonic() - started < 15
+
+
+def four_passes(text):
+    space = r"[ \t\n\r\f]"
+    text = re.sub(rf"(?ais)<(script|style)\b.*?</\1{space}*>|<!--.*?-->", " ", text)
+    text = re.sub(r"</?[A-Za-z!][^>]*>", " ", text).replace("&lt;", "<").replace("&amp;", "&")
+    return re.sub(f"{space}+", " ", text).strip(" ")
+
+
+def test_quick_rules_equal_four_plain_passes_on_random_markup(spark):
+    pieces = "<!-- <script <STYLE <style <!-- <script --> </script> </Style </script".split()
+    pieces += [*"<>-x \n\ufdd0", "<\ufdd0", "script", "&lt;", "&amp;"]
+    draw = random.Random(0)
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(90))) for _ in range(5000)]
+    assert evaluate(spark, strip_html, texts) == list(map(four_passes, texts))
+
+
 def test_browser_rules(spark):
     expected = {
         "H<sub>2</sub>O<br>un<b>bro</b>ken<P>p</p><i>p</i>": "H2O unbroken p p",
