@@ -47,9 +47,9 @@ def csv_fields(record: ColumnOrName, names: Sequence[str]) -> Column:
     return F.when(is_csv_record(record, len(names)), F.from_csv(record, schema, CSV_OPTIONS))
 
 
-def csv_records(text: ColumnOrName) -> Column:
+def csv_records(text: ColumnOrName, keep_ends: bool = False) -> Column:
     """Cut CSV text at the line feeds outside quotes. A record cut off in quotes is left out."""
-    return F.regexp_extract_all(text, F.lit(CSV_RECORD), 1)
+    return F.regexp_extract_all(text, F.lit(CSV_RECORD), 0 if keep_ends else 1)
 
 
 def parse_value(field: ColumnOrName, data_type: DataType) -> Column:

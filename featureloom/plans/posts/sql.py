@@ -70,13 +70,14 @@ numbered AS (
     FROM marked
 ),
 records AS (
-    SELECT file_id, file_time, record_no, string_agg(line, chr(10) ORDER BY line_no) AS record
-    FROM numbered GROUP BY ALL
+    SELECT file_id, file_time, record_no, string_agg(line, chr(10) ORDER BY line_no) AS record,
+           record_no < max(record_no) OVER (PARTITION BY file_id) AS terminated
+    FROM numbered GROUP BY file_id, file_time, record_no
 )
 SELECT file_id, file_time, record_no, {integer("f[1]")} AS post_id, nullif(f[2], '') AS title,
        nullif(f[3], '') AS content_html, nullif(f[4], '') AS tags
 FROM (SELECT *, {csv_fields("rtrim(record, chr(13))")} AS f FROM records)
-WHERE len(f) = 4 AND post_id IS NOT NULL AND record NOT LIKE '"%,'
+WHERE len(f) = 4 AND post_id IS NOT NULL AND (terminated OR record NOT LIKE '"%,')
 """
 SCAN_MULTILINE_CSV = f"SELECT post_id, title, content_html, tags FROM ({EXPORTED_POSTS})"
 SCAN_DELIMITED_RECORDS = """

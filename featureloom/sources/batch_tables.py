@@ -1,124 +1,194 @@
-"""Parquet tables that a stream changes one whole batch at a time.
+"""Partitioned Parquet tables that a stream changes one whole batch at a time.
 
-A batch is written to a folder of its own and then announced by an empty marker file. Readers see
-announced folders only, and a batch that is already announced is not written again. So a job can
-stop at any moment and be run again. Nothing is ever renamed, overwritten or deleted. One stream
-writes to a table at a time.
+A batch is written to partitions of its own and then announced by an empty marker file. Readers see
+announced partitions only, and a batch that is already announced is not written again. So a job can
+stop at any moment and be run again. Nothing is overwritten or deleted. One stream writes to a
+table at a time, with rising batch numbers.
 """
 
 import uuid
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureloom.operators.sizing import literal_table
-from featureloom.sources.storage import create_marker, list_names
+from featureloom.sources.storage import create_marker, exists, list_names
 from featureloom.workspace import materialize, temporary_tables
 
+MIN_RANGE_BITS, MAX_RANGE_BITS = 10, 63
 
-class Commit(NamedTuple):
-    """An announced batch. The note lets a reader skip it without opening a file."""
 
-    batch: int
-    attempt: str
-    note: str
+def key_range(keys: DataFrame, key: str, path: str, rows_per_range: int | None = None) -> Column:
+    """The `key_range` of an integer key in the table at `path`.
 
+    The first rows that a table meets settle the width of its ranges for good: about
+    `rows_per_range` of them fit into one, or by default all of them.
+    """
+    spark, folder = keys.sparkSession, f"{path}/_range_bits"
+    if not list_names(spark, folder):
+        n_rows, middle = keys.agg(F.count(key), F.percentile_approx(key, [0.25, 0.75])).first()
+        if n_rows:
+            width = 2 * (middle[1] - middle[0]) * (rows_per_range or n_rows) // n_rows
+            bits = min(max(width.bit_length(), MIN_RANGE_BITS), MAX_RANGE_BITS)
+            create_marker(spark, f"{folder}/{bits}")
+    [bits] = list_names(spark, folder) or [MAX_RANGE_BITS]
+    return F.shiftright(key, int(bits)).alias("key_range")
 
-class BatchLog:
-    """An append-only table. Its rows are read with the number of their `batch`.
 
-    An object lists the table once and then follows its own writes. Open a new one to see what
-    another has written since.
-    """
+def touched_ranges(rows: DataFrame, ranges: Column) -> list[int]:
+    """The distinct ranges of one batch."""
+    return sorted(number for (number,) in rows.select(ranges).dropna().distinct().collect())
+
+
+def read_folders(spark: SparkSession, path: str, folders: Sequence[str], schema: str) -> DataFrame:
+    """Some partitions of a table, without listing the others."""
+    if not folders:
+        return literal_table(spark, [], schema)
+    rows = spark.read.schema(schema).option("basePath", path).parquet(*folders)
+    return rows.drop("attempt")
+
+
+class BatchLog:
+    """An append-only table. Its rows are read with the number of their `batch`."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path, schema
-        markers = (name.split("_", 2) for name in list_names(spark, f"{path}/_commits"))
-        self.commits = sorted(Commit(int(batch), attempt, note) for batch, attempt, note in markers)
 
-    @property
-    def last_batch(self) -> int | None:
-        """The newest announced batch, if there is one."""
-        return self.commits[-1].batch if self.commits else None
+    def partition_of(self, batch: int) -> str | None:
+        """Where the announced attempt at a batch lies, if there is one."""
+        attempts = list_names(self.spark, f"{self.path}/_commits/{batch}")
+        return f"batch={batch}/attempt={attempts[0]}" if attempts else None
 
     def has(self, batch: int) -> bool:
         """Whether a batch is announced."""
-        return any(commit.batch == batch for commit in self.commits)
+        return self.partition_of(batch) is not None
 
     def append(
-        self, rows: DataFrame, batch: int, note: str = "", partition_by: Sequence[str] = ()
+        self, rows: DataFrame, batch: int, inner: Sequence[str] = (), outer: Sequence[str] = ()
     ) -> None:
-        """Add a batch, unless it is there. Batches come in rising order."""
-        if self.has(batch):
-            return
-        if self.commits and batch < self.last_batch:
-            raise ValueError(f"Batch {batch} is older than batch {self.last_batch} of {self.path}")
-        commit = Commit(batch, uuid.uuid4().hex, note)
-        rows.write.parquet(self._folder(commit), partitionBy=list(partition_by))
-        create_marker(self.spark, f"{self.path}/_commits/{batch}_{commit.attempt}_{note}")
-        self.commits.append(commit)
-
-    def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all."""
-        schema = f"{self.schema}, batch bigint"
-        folders = [self._folder(each) for each in (self.commits if commits is None else commits)]
-        if not folders:
-            return literal_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).drop("attempt")
-
-    def _folder(self, commit: Commit) -> str:
-        return f"{self.path}/batch={commit.batch}/attempt={commit.attempt}"
+        """Add a batch, unless it is there, with further partitions inside or around its own."""
+        if not self.has(batch):
+            attempt = f"x{uuid.uuid4().hex}"
+            rows = rows.withColumns({"batch": F.lit(batch), "attempt": F.lit(attempt)})
+            rows.write.parquet(self.path, "append", [*outer, "batch", "attempt", *inner])
+            create_marker(self.spark, f"{self.path}/_commits/{batch}/{attempt}")
+
+    def read(self, batch: int | None = None) -> DataFrame:
+        """The rows of one batch, or of all."""
+        batches = _batches_in(self.spark, self.path) if batch is None else [batch]
+        folders = list(filter(None, (self.folder_of(each, self.path) for each in batches)))
+        return read_folders(self.spark, self.path, folders, f"{self.schema}, batch bigint")
+
+    def folder_of(self, batch: int, parent: str) -> str | None:
+        """The announced rows of a batch in a folder, if it has any there."""
+        folder = f"{parent}/{partition}" if (partition := self.partition_of(batch)) else None
+        return folder if folder and exists(self.spark, folder) else None
+
+
+def _batches_in(spark: SparkSession, folder: str) -> list[int]:
+    return _partition_values(spark, folder, "batch")
+
+
+def _partition_values(spark: SparkSession, folder: str, column: str) -> list[int]:
+    parts = (name.partition("=") for name in list_names(spark, folder))
+    return sorted(int(value) for name, _, value in parts if name == column)
 
 
 class KeyedTable:
     """A table in which a batch replaces all rows of the keys that it brings.
 
-    A batch normally writes only its own rows. After `max_deltas` such batches the next one writes
-    the merged table as a new snapshot, which keeps reading cheap.
+    With `rows_per_range`, it is partitioned by ranges of its integer key, and a batch reads and
+    writes only the ranges that it touches. Normally it adds just its own rows to them. A range
+    that has `max_deltas` such additions is written whole instead, which keeps reading cheap.
     """
 
-    SNAPSHOT, DELTA = "snapshot", "delta"
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, max_deltas: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: str,
+        max_deltas: int = 16,
+        rows_per_range: int | None = None,
+    ):
         self.log = BatchLog(spark, path, schema)
-        self.key, self.max_deltas = key, max_deltas
+        self.key, self.max_deltas, self.rows_per_range = key, max_deltas, rows_per_range
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Apply a batch, unless it has been."""
-        n_live = len(self._live_commits())
-        if n_live == 0:
-            self.log.append(rows, batch, self.SNAPSHOT)
-        elif n_live <= self.max_deltas:
-            self.log.append(rows, batch, self.DELTA)
-        else:
-            self._compact(rows, batch)
+        if self.log.has(batch):
+            return
+        with temporary_tables(rows.sparkSession):
+            changes = materialize(rows, "changes")
+            ranges = self._key_range(changes)
+            live = {n: self._live_folders([n]) for n in touched_ranges(changes, ranges)}
+            whole = [n for n, folders in live.items() if not 0 < len(folders) <= self.max_deltas]
+            if merged := [folder for number in whole for folder in live[number]]:
+                unchanged = self._current(merged).join(changes, self.key, "left_anti")
+                changes = changes.unionByName(unchanged)
+            changes = changes.select("*", ranges, ranges.isin(whole).alias("whole"))
+            self.log.append(changes.hint("rebalance", "key_range"), batch, ["whole"], ["key_range"])
 
     def read(self) -> DataFrame:
         """The current rows."""
-        commits = self._live_commits()
-        rows = self.log.read(commits)
-        if len(commits) > 1:
-            deltas = self.log.read(commits[1:])
-            latest = deltas.groupBy(self.key).agg(F.max("batch").alias("latest"))
+        return self._current(self._live_folders(self._all_ranges()))
+
+    def history(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows and some that they replaced, with their `batch`. It needs no join.
+
+        If keys are given, only their ranges are read.
+        """
+        ranges = self._all_ranges() if keys is None else touched_ranges(keys, self._key_range(keys))
+        return self._read(self._live_folders(ranges))
+
+    def superseded_folders(self) -> list[str]:
+        """What no new reader will open, so that a retention rule may remove it."""
+        found = []
+        for number in self._all_ranges():
+            parent, live = self._range_folder(number), self._live_folders([number])
+            for batch in _batches_in(self.log.spark, parent) if live else []:
+                if live[0].startswith(f"{parent}/batch={batch}/"):
+                    break
+                found.append(f"{parent}/batch={batch}")
+        return found
+
+    def _key_range(self, rows: DataFrame) -> Column:
+        if self.rows_per_range is None:
+            return F.lit(0).alias("key_range")
+        return key_range(rows, self.key, self.log.path, self.rows_per_range)
+
+    def _all_ranges(self) -> list[int]:
+        return _partition_values(self.log.spark, self.log.path, "key_range")
+
+    def _range_folder(self, number: int) -> str:
+        return f"{self.log.path}/key_range={number}"
+
+    def _live_folders(self, ranges: Iterable[int]) -> list[str]:
+        """For each range, its last whole copy and the additions since."""
+        spark, found = self.log.spark, []
+        for parent in map(self._range_folder, ranges):
+            for batch in reversed(_batches_in(spark, parent)):
+                if folder := self.log.folder_of(batch, parent):
+                    found.append(f"{folder}/{list_names(spark, folder)[0]}")
+                    if _is_whole(found[-1]):
+                        break
+        return found[::-1]
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        schema = f"{self.log.schema}, batch bigint"
+        return read_folders(self.log.spark, self.log.path, folders, schema).drop(
+            "key_range", "whole"
+        )
+
+    def _current(self, folders: Sequence[str]) -> DataFrame:
+        rows = self._read(folders)
+        if deltas := [folder for folder in folders if not _is_whole(folder)]:
+            latest = self._read(deltas).groupBy(self.key).agg(F.max("batch").alias("latest"))
             current = rows.join(materialize(latest, "latest"), self.key, "left")
             rows = current.where("latest IS NULL OR latest = batch").select(rows.columns)
         return rows.drop("batch")
 
-    def history(self) -> DataFrame:
-        """The current rows and some that they replaced, with their `batch`. It needs no join."""
-        return self.log.read(self._live_commits())
 
-    def _compact(self, rows: DataFrame, batch: int) -> None:
-        with temporary_tables(rows.sparkSession):
-            changes = materialize(rows, "changes")
-            keys = materialize(changes.select(self.key).distinct(), "keys")
-            unchanged = self.read().join(keys, self.key, "left_anti")
-            self.log.append(unchanged.unionByName(changes), batch, self.SNAPSHOT)
-
-    def _live_commits(self) -> list[Commit]:
-        commits = self.log.commits
-        snapshots = [n for n, commit in enumerate(commits) if commit.note == self.SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
+def _is_whole(folder: str) -> bool:
+    return folder.endswith("/whole=true")

@@ -46,10 +46,10 @@ def parse_posts(records: DataFrame, *extra: Column) -> DataFrame:
     """Typed posts from a batch or stream of raw `record`s, with any extra columns.
 
     Only records of four sound fields and an integer id are posts, which also rules out headers.
-    A fully quoted record that ends with a comma was cut off before its last field.
+    A quoted record whose file ends on a comma was cut off before its last field.
     """
     record = F.rtrim("record", F.lit("\r"))
-    whole = records.where(~(record.startswith('"') & record.endswith(",")))
+    whole = records.where(F.col("terminated") | ~(record.startswith('"') & record.endswith(",")))
     split = whole.withColumn("fields", evaluated_once(csv_fields(record, POST_LAYOUT.names)))
     columns = [
         parse_value(f"fields.{field.name}", field.dataType).alias(field.name)

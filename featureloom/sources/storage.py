@@ -10,10 +10,15 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, location = resolve(spark, path)
+    return file_system.exists(location)
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     """Fail if an output path is taken, before a job spends hours on what it cannot write."""
-    file_system, location = resolve(spark, path)
-    if file_system.exists(location):
+    if exists(spark, path):
         raise FileExistsError(f"The output path already exists: {path}")
 
 
@@ -25,6 +30,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    """How many files a folder holds, markers included, as the file system counts them."""
+    file_system, location = resolve(spark, folder)
+    return file_system.getContentSummary(location).getFileCount()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which is atomic even on object stores."""
     file_system, location = resolve(spark, path)

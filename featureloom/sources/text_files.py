@@ -1,5 +1,7 @@
 """Text files as lines, as delimited records and as CSV records that span lines."""
 
+from codecs import BOM_UTF8
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ _FILE_METADATA = ("_metadata.file_path", "_metadata.file_modification_time AS fi
 def read_lines(spark: SparkSession, path: str, delimiter: str | None = None) -> DataFrame:
     """One row per line, or per record between delimiters: `raw_line`, `file_path` and `place`.
 
-    `place` sorts the rows of a file, and the numbered parts of a folder, in reading order.
+    `place` sorts the rows of a file, and the numbered parts of a folder, in reading order. A
+    byte-order mark that opens a file belongs to its encoding and is dropped; elsewhere it is text.
     """
     lines = spark.read.text(path, lineSep=delimiter, recursiveFileLookup=True)
     place = F.struct(
@@ -62,14 +65,20 @@ def read_csv_records(
 ) -> DataFrame:
     """The raw records of CSV files whose quoted fields may hold line feeds.
 
-    Returns `file_path`, `file_modified`, `record_no` (from 0) and `record`. Spark's multi-line
-    reader gives a file of any size to one task and completes a record that was cut off inside
-    quotes. Here large files are read in parallel blocks, and such a record is left out.
+    Returns `file_path`, `file_modified`, `record_no` (from 0), `record`, and whether a line feed
+    `terminated` it. Spark's multi-line reader gives a file of any size to one task and completes
+    a record that was cut off inside quotes. Here large files are read in parallel blocks, and such
+    a record is left out.
     """
     is_large = F.col("_metadata.file_size") > whole_file_bytes
     small_files = spark.read.text(path, wholetext=True).where(~is_large)
-    records = small_files.selectExpr(*_FILE_METADATA, "value").select(
-        *_FILE, F.posexplode(csv_records("value")).alias("record_no", "record")
+    records = (
+        small_files.selectExpr(*_FILE_METADATA, "value")
+        .select(
+            *_FILE, F.posexplode(csv_records("value", keep_ends=True)).alias("record_no", "record")
+        )
+        .withColumn("terminated", F.col("record").endswith("\n"))
+        .withColumn("record", F.rtrim("record", F.lit("\n")))
     )
     large_files = spark.read.text(path, lineSep="\n").where(is_large)
     return records if large_files.isEmpty() else records.unionByName(_block_records(large_files))
@@ -79,6 +88,7 @@ def _block_records(files: DataFrame) -> DataFrame:
     """Join lines into records. A line ends one if the quotes of its file so far are even."""
     lines = files.selectExpr(
         *_FILE_METADATA,
+        "_metadata.file_size",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS row",
         "value",
@@ -104,21 +114,30 @@ def _block_records(files: DataFrame) -> DataFrame:
         lines.groupBy("file_path", "block")
         .agg(
             F.sum("quotes").alias("quotes"),
+            F.sum(F.octet_length("value") + 1).alias("n_bytes"),
             F.max("odd_lines").alias("odd_lines"),
             F.max("even_lines").alias("even_lines"),
         )
         .withColumn("starts_odd", F.zeroifnull(F.sum("quotes").over(earlier)) % 2)
         .withColumn("records_before", F.zeroifnull(F.sum(record_ends).over(earlier)))
         .withColumn("n_records", F.sum(record_ends).over(in_file))
-        .select("file_path", "block", "starts_odd", "records_before", "n_records")
+        .withColumn("ends_even", F.sum("quotes").over(in_file) % 2 == 0)
+        .withColumn("n_bytes", F.sum("n_bytes").over(in_file))
+        .drop("quotes", "odd_lines", "even_lines")
     )
 
     is_last = F.col("odd") == F.col("starts_odd")
     record_no = F.col("records_before") + record_ends - is_last.cast("int")
+    # Counted with a line feed each, the lines exceed a file that lacks its last one by a byte.
+    lacks_line_feed = (F.col("n_bytes") - F.col("file_size")).isin(1, 1 - len(BOM_UTF8))
+    is_open = lacks_line_feed & F.col("ends_even") & (record_no == F.col("n_records") - 1)
     ordered_lines = F.sort_array(F.collect_list(F.struct("block", "row", "value")))
     return (
         lines.join(materialize(blocks, "csv-blocks"), ["file_path", "block"])
         .where(record_no < F.col("n_records"))
         .groupBy(*_FILE, record_no.alias("record_no"))
-        .agg(F.array_join(ordered_lines["value"], "\n").alias("record"))
+        .agg(
+            F.array_join(ordered_lines["value"], "\n").alias("record"),
+            F.bool_and(~is_open).alias("terminated"),
+        )
     )

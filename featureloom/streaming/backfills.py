@@ -12,6 +12,7 @@ from featureloom.plans.passengers.classification import save_survival_model
 from featureloom.sources.archive import restore_click_log, restore_exports, restore_lines
 from featureloom.sources.click_log import accepted_rows
 from featureloom.sources.passengers import read_predictions
+from featureloom.sources.storage import count_files
 from featureloom.sources.tables import read_stop_words, read_table
 from featureloom.streaming import clicks, passengers, posts
 from featureloom.streaming.feed import Feed
@@ -22,7 +23,8 @@ MIN_FILES = 4 * MIN_BATCHES
 
 
 def _feed(spark: SparkSession, landing: str) -> Feed:
-    n_files = len(spark.read.text(landing).inputFiles())
+    # A restored folder holds one marker besides its data.
+    n_files = count_files(spark, landing) - 1
     files_per_batch = min(max(1, math.ceil(n_files / MIN_BATCHES)), Feed.files_per_batch)
     return Feed(landing, scratch_path(spark, "progress"), files_per_batch)
 

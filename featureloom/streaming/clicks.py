@@ -9,7 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from featureloom.functions.text import category_text
 from featureloom.models.clicks import score_clicks
-from featureloom.sources.batch_tables import BatchLog, KeyedTable
+from featureloom.sources.batch_tables import (
+    BatchLog,
+    KeyedTable,
+    key_range,
+    read_folders,
+    touched_ranges,
+)
 from featureloom.sources.click_log import (
     TRIAGED_SCHEMA,
     parse_click_lines,
@@ -17,6 +23,7 @@ from featureloom.sources.click_log import (
     triage_click_lines,
     valid_impressions,
 )
+from featureloom.sources.storage import exists
 from featureloom.streaming.feed import Feed
 
 HOUR_MICROS = 3_600_000_000
@@ -26,8 +33,8 @@ class PositionLog(BatchLog):
     """A table of what was made of log lines, which admits each `log_pos` once.
 
     A line may come again after any delay, so a state store could never forget a position. The
-    table itself is the memory instead. Each batch notes its span of positions, and new lines are
-    checked only against the batches whose span they overlap, which in a time-ordered log are few.
+    positions are kept in Parquet instead, partitioned by range, and a batch is checked only
+    against the ranges that its own lines fall into. A late file costs one more range.
     """
 
     def admit(
@@ -36,22 +43,27 @@ class PositionLog(BatchLog):
         batch: int,
         make_rows: Callable[[DataFrame], DataFrame],
         partition_by: Sequence[str] = (),
-    ) -> DataFrame:
-        """Store `make_rows` of the lines not seen before, and return the batch as stored."""
-        if not self.has(batch):
-            span = lines.agg(F.min("log_pos"), F.max("log_pos")).first()
-            low, high = (position or 0 for position in span)
-            fresh = lines.distinct().join(self._seen(low, high), "log_pos", "left_anti")
-            self.append(make_rows(fresh), batch, f"{low}_{high}", partition_by)
-        return self.read([commit for commit in self.commits if commit.batch == batch])
+    ) -> None:
+        """Store `make_rows` of the lines not seen before.
 
-    def _seen(self, low: int, high: int) -> DataFrame:
-        def overlaps(note: str) -> bool:
-            first, last = map(int, note.split("_"))
-            return first <= high and low <= last
-
-        nearby = self.read([commit for commit in self.commits if overlaps(commit.note)])
-        return nearby.select("log_pos").where(F.col("log_pos").between(low, high))
+        A batch that failed comes again with the same lines, so the positions that it has left
+        behind are true ones. They only count for later batches.
+        """
+        if not self.has(batch):
+            fresh = lines.distinct().join(self.seen(lines, batch), "log_pos", "left_anti")
+            ranges = key_range(lines, "log_pos", self.path)
+            positions = lines.select("log_pos", F.lit(batch).cast("long").alias("batch"), ranges)
+            positions = positions.dropna().hint("rebalance", "key_range")
+            positions.write.parquet(f"{self.path}/positions", "append", "key_range")
+            self.append(make_rows(fresh), batch, partition_by)
+
+    def seen(self, lines: DataFrame, batch: int) -> DataFrame:
+        """The positions of earlier batches in the ranges of the given lines."""
+        root, ranges = f"{self.path}/positions", key_range(lines, "log_pos", self.path)
+        folders = [f"{root}/key_range={number}" for number in touched_ranges(lines, ranges)]
+        folders = [folder for folder in folders if exists(self.spark, folder)]
+        stored = read_folders(self.spark, root, folders, "log_pos bigint, batch bigint")
+        return stored.where(F.col("batch") < batch).select("log_pos")
 
 
 def ingested_lines(spark: SparkSession, path: str) -> PositionLog:
@@ -107,7 +119,8 @@ def start_hourly_rates(spark: SparkSession, feed: Feed, path: str) -> StreamingQ
         return parse_click_lines(lines).select("log_pos", hour_start, "clicked")
 
     def update(lines: DataFrame, batch: int) -> None:
-        added = counted.admit(lines, batch, essentials).select(
+        counted.admit(lines, batch, essentials)
+        added = counted.read(batch).select(
             "hour_start",
             F.col("clicked").isNotNull().cast("long").alias("n_valid"),
             F.col("clicked").isNull().cast("long").alias("n_rejected"),
@@ -131,7 +144,8 @@ def start_category_rates(
         return valid_impressions(lines).select("log_pos", category, "clicked")
 
     def update(lines: DataFrame, batch: int) -> None:
-        added = counted.admit(lines, batch, essentials).selectExpr(
+        counted.admit(lines, batch, essentials)
+        added = counted.read(batch).selectExpr(
             "category", "1 AS n_rows", "clicked AS n_clicks", "log_pos AS last_pos"
         )
         totals = _add_to_stored(rates, added, n_rows=F.sum, n_clicks=F.sum, last_pos=F.max)

@@ -63,15 +63,22 @@ class TagTable:
     """A stored training table in which the newest record of a post replaces its rows.
 
     Every row carries the version of its record, and a post without tags keeps one hidden row.
-    That is how an older record is known to be stale, whenever it arrives.
+    That is how an older record is known to be stale, whenever it arrives. The table is
+    partitioned by ranges of `post_id`, and a batch reads and compacts only those that it touches.
     """
 
     STARTING_BATCH = -1
 
-    def __init__(self, spark: SparkSession, path: str, stop_words: Collection[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        stop_words: Collection[str],
+        rows_per_range: int = 200_000,
+    ):
         schema = f"{TRAINING_SCHEMA}, version {VERSION_TYPE}"
         self.spark, self.stop_words = spark, stop_words
-        self._table = KeyedTable(spark, path, schema, "post_id")
+        self._table = KeyedTable(spark, path, schema, "post_id", rows_per_range=rows_per_range)
 
     def start_from(self, posts: DataFrame) -> None:
         """Write the starting rows, once. Any export is newer than they are."""
@@ -83,7 +90,7 @@ class TagTable:
         """Apply versioned posts. Only those that win are cleaned and written."""
         newest = materialize(top_k(posts, ["post_id"], [F.desc("version")], 1), "newest-posts")
         stale = (
-            self._table.history()
+            self._table.history(newest)
             .join(newest.selectExpr("post_id", "version AS offered"), "post_id")
             .where("offered <= version")
         )
@@ -97,6 +104,10 @@ class TagTable:
         """Merge the exports of a landing folder as they arrive."""
         return follow_posts(self.spark, feed, self.merge, self._table.log)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that later copies of their range have replaced, and that may be removed."""
+        return self._table.superseded_folders()
+
     def read(self) -> DataFrame:
         """The current training rows."""
         return self._table.read().where(F.col("tag").isNotNull()).select(*TRAINING_COLUMNS)

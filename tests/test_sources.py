@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -11,7 +12,7 @@ from featureloom.sources.archive import restore_click_log, restore_exports
 from featureloom.sources.batch_tables import BatchLog, KeyedTable
 from featureloom.sources.click_log import quarantined_rows, read_click_log
 from featureloom.sources.passengers import write_predictions
-from featureloom.sources.posts import read_posts
+from featureloom.sources.posts import parse_posts, read_posts
 from featureloom.sources.tables import read_table
 from featureloom.sources.text_files import drop_headers, read_csv_records, read_lines
 from tests.awkward_tables import EXPORT_HEADER, EXPORTS, TABLES, ad_line
@@ -56,6 +57,24 @@ def test_a_header_is_the_first_line_of_a_file_that_is_read_in_blocks(spark, conf
     assert sorted(kept) == ["a"] * 20 + ["m"] * 20 + ["z"]
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 1000])
+@pytest.mark.parametrize("start", ["", "\ufeff"])
+def test_a_comma_cuts_a_record_off_only_at_the_end_of_its_file(
+    spark, tmp_path, whole_file_bytes, start
+):
+    for number, end in enumerate(["", "\n", '\n"9","cut']):
+        record = f'"{number}","a","b",'
+        (tmp_path / f"{number}.csv").write_text(f"{start}{EXPORT_HEADER}{record}\n{record}{end}")
+    posts = parse_posts(read_csv_records(spark, str(tmp_path), whole_file_bytes))
+    assert sorted(posts.collect()) == [(number, "a", "b", None) for number in (0, 1, 1, 2, 2)]
+
+
+def test_a_byte_order_mark_is_text_unless_it_opens_the_file(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("\ufeffhead\nhead\n\ufeffhead\n")
+    lines = read_lines(spark, str(tmp_path)).orderBy("place")
+    assert [row.raw_line for row in lines.collect()] == ["head", "head", "\ufeffhead"]
+
+
 def test_predictions_have_no_header_and_never_overwrite(spark, tmp_path):
     predictions = spark.createDataFrame([(5, 1)], "passenger_id long, survived int")
     write_predictions(predictions, str(tmp_path / "out"))
@@ -144,6 +163,21 @@ def test_upserts_replace_all_rows_of_a_key_across_snapshots(spark, tmp_path):
     assert {row.batch for row in table.history().collect()} == {3, 4}
 
 
+def test_upserts_read_and_compact_only_the_ranges_that_they_touch(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id long, value int", "id", 2, rows_per_range=1000)
+    table.upsert(spark.range(8192).selectExpr("id", "0 AS value"), 0)
+    for batch in range(1, 8):
+        table.upsert(spark.range(batch, batch + 1).selectExpr("id", f"{batch} AS value"), batch)
+
+    assert table.history(spark.range(5000, 5001)).count() == 1024
+    assert {row.batch for row in table.history(spark.range(1)).collect()} == {6, 7}
+    superseded = table.superseded_folders()
+    assert superseded == [f"{tmp_path}/key_range=0/batch={batch}" for batch in range(6)]
+    for folder in superseded:
+        shutil.rmtree(folder)
+    assert_same_rows(table.read().collect(), [(n, n * (n < 8)) for n in range(8192)])
+
+
 def test_scratch_tables_lie_in_the_configured_folder(spark):
     table = workspace.materialize(spark.range(3), "numbers")
     folder = urlparse(spark.conf.get("spark.checkpoint.dir", workspace.shared_folder(spark))).path

@@ -94,6 +94,20 @@ def test_ingest_stores_each_position_once(spark, awkward_warehouse, ad_log):
     assert accepted_rows(stored).count() + quarantined_rows(stored).count() == len(AD_LINES)
 
 
+def test_a_very_late_file_reads_only_the_ranges_that_it_touches(spark, tmp_path):
+    def lines(batch):
+        return spark.range(1000 * batch, 1000 * (batch + 1), 10, 1).toDF("log_pos")
+
+    table = clicks.PositionLog(spark, str(tmp_path), "log_pos bigint")
+    for batch in range(50):
+        table.admit(lines(batch).where("log_pos <> 500"), batch, lambda fresh: fresh)
+    late = lines(50).union(lines(0))
+    opened = {Path(file).parent.name for file in table.seen(late, 50).inputFiles()}
+    assert opened == {"key_range=0", "key_range=48"}
+    table.admit(late, 50, lambda fresh: fresh)
+    assert sorted(row.log_pos for row in table.read().collect()) == list(range(0, 51_000, 10))
+
+
 def test_a_used_table_refuses_a_new_checkpoint(spark, tmp_path):
     clicks.ingested_lines(spark, str(tmp_path / "table")).append(spark.range(0), batch=0)
     feed = Feed(str(tmp_path), str(tmp_path / "new-checkpoint"))
