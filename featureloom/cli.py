@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 
 from featureloom.functions.text import english_stop_words
 from featureloom.models.fold_study import N_FOLDS
+from featureloom.models.passenger_features import AGE_POLICIES, FeatureSettings
+from featureloom.models.survival_tuning import FEATURE_COUNTS, candidate_grid
+from featureloom.models.trees import FOREST, SINGLE_TREE, TreeSettings
 from featureloom.plans.clicks.log_files import ingest_click_log, read_ingested_log
 from featureloom.plans.clicks.modelling import train_click_model
 from featureloom.plans.passengers.classification import (
@@ -20,7 +23,6 @@ from featureloom.plans.posts.exports import build_training_table
 from featureloom.session import build_session
 from featureloom.sources.click_log import CATEGORIES
 from featureloom.sources.passengers import LABELED_LAYOUT, UNLABELED_LAYOUT, read_passengers
-from featureloom.sources.storage import require_absent
 from featureloom.sources.tables import word_list
 from featureloom.streaming import clicks, passengers, posts
 from featureloom.streaming.feed import Feed
@@ -30,14 +32,20 @@ STREAM_PATHS = ("landing", "checkpoint", "output")
 
 
 def classify_passengers(spark: SparkSession, args: Namespace) -> None:
-    """Tune a survival forest on labeled CSV files and predict the unlabeled ones."""
-    if args.save_model:
-        require_absent(spark, args.save_model)
-    tuning = classify_passenger_files(
-        spark, args.labeled, args.unlabeled, args.output, n_folds=args.folds
+    """Tune a survival model on labeled CSV files and predict the unlabeled ones."""
+    trees = TreeSettings(args.classifier)
+    classify_passenger_files(
+        spark,
+        args.labeled,
+        args.unlabeled,
+        args.output,
+        n_folds=args.folds,
+        candidates=candidate_grid(args.feature_counts, args.depths, args.forest_sizes, trees),
+        features=FeatureSettings(
+            args.age_policy, args.age_splits, args.log_fare_splits, args.default_port
+        ),
+        model_path=args.save_model,
     )
-    if args.save_model:
-        tuning.model.save(args.save_model)
 
 
 def predict_passengers(spark: SparkSession, args: Namespace) -> None:
@@ -55,7 +63,7 @@ def profile_passengers(spark: SparkSession, args: Namespace) -> None:
 
 def prepare_tags(spark: SparkSession, args: Namespace) -> None:
     """Turn forum exports into one row of clean text per post and tag."""
-    build_training_table(spark, args.exports, args.output, _stop_words(spark, args))
+    build_training_table(spark, args.exports, args.output, _stop_words(spark, args), args.thorough)
 
 
 def ingest_clicks(spark: SparkSession, args: Namespace) -> None:
@@ -132,10 +140,19 @@ def build_parser() -> argparse.ArgumentParser:
     classify = add(classify_passengers, "labeled", "unlabeled", "output")
     classify.add_argument("--folds", type=int, default=N_FOLDS)
     classify.add_argument("--save-model", metavar="PATH")
+    classify.add_argument("--classifier", choices=[FOREST, SINGLE_TREE], default=FOREST)
+    for axis, default in [("feature-counts", FEATURE_COUNTS), ("depths", ()), ("forest-sizes", ())]:
+        classify.add_argument(f"--{axis}", type=int, nargs="+", default=default, metavar="N")
+    classify.add_argument("--age-policy", choices=AGE_POLICIES)
+    classify.add_argument("--age-splits", type=float, nargs="+", metavar="YEARS")
+    classify.add_argument("--log-fare-splits", type=float, nargs="+", metavar="LOG10")
+    classify.add_argument("--default-port")
+    classify.set_defaults(**vars(FeatureSettings()))
     add(predict_passengers, "model", "unlabeled", "output")
     add(profile_passengers, "labeled", "output")
     add(follow_passengers, "model", *STREAM_PATHS)
     prepare = add(prepare_tags, "exports", "output")
+    prepare.add_argument("--thorough", action="store_true", help="parse HTML and English fully")
     follow, merge = add(follow_exports, *STREAM_PATHS), add(merge_exports, *STREAM_PATHS)
     merge.add_argument("--start-from", metavar="PATH", help="a Parquet table of loaded posts")
     for command in (prepare, follow, merge):

@@ -1,9 +1,12 @@
 """Tokens by the conventions of written English."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from featureloom.functions import ColumnOrName
+from featureloom.functions.text import clean_text
 
 # Shortened words whose period does not end a sentence.
 ABBREVIATIONS = "al approx ca cf dept dr eq etc fig inc jr ltd mr mrs ms prof sr st vol vs".split()
@@ -38,3 +41,8 @@ def english_tokens(text: ColumnOrName) -> Column:
     """
     pattern = f"(?! )(?iU:{'|'.join(TOKEN_FORMS.values())})"
     return F.regexp_extract_all(text, F.lit(pattern), 0)
+
+
+def clean_english(text: ColumnOrName, stop_words: Collection[str]) -> Column:
+    """`english_tokens` in lower case, without punctuation or stop words, one space apart."""
+    return clean_text(F.array_join(english_tokens(text), " "), stop_words)

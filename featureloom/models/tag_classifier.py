@@ -4,10 +4,10 @@ MLlib's `NaiveBayes` keeps a dense matrix of tags by terms in one process. Here
 that occur are stored, so vocabulary and tags can be of any size.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ TAGS_PER_BLOCK = 20_000
 # Bounds on the part of a block that is broadcast: its terms, and its terms times tags.
 MAX_HEAD_TERMS = 100_000
 HEAD_CELLS = 8_000_000
+POSTS_PER_CHUNK = 64
 
 
 @dataclass(frozen=True)
@@ -92,44 +93,43 @@ class TagClassifier:
         weights = terms.join(posts, "post_id", "left_semi").select(
             "post_id", "term", F.col(weight).cast("double").alias("weight")
         )
-        weights = materialize(weights, "post-weights")
+        vocabulary = materialize(self.term_uses.select("term").distinct(), "known-terms")
+        weights = materialize(weights.join(vocabulary, "term", "left_semi"), "post-weights")
         n_blocks = partitions_for(self.tags.count(), tags_per_block)
         block_of_tag = F.pmod(F.xxhash64("tag"), F.lit(n_blocks))
 
         def best_of(block: int) -> DataFrame:
             tags = sorted(self.tags.where(block_of_tag == block).collect())
             gains = self._gains_by_term(tags)
-            n_head_terms = min(head_cells // (len(tags) + 1), MAX_HEAD_TERMS)
+            n_head_terms = min(head_cells // max(len(tags), 1), MAX_HEAD_TERMS)
             head = gains.orderBy(F.size("gains").desc(), "term").limit(n_head_terms).toArrow()
-            return _best_tags(_evidence(posts, weights, gains, head), tags, head, k)
+            best = _best_tags(_evidence(posts, weights, gains, head), tags, head, k)
+            # Storing a block's result frees its head before the next one is built.
+            return best if block == n_blocks - 1 else materialize(best, "best-tags")
 
         order = [highest_first("score", SCORE_PLACES), "tag"]
         best = top_k(union_all(map(best_of, range(n_blocks))), ["post_id"], order, k)
         return best.select("post_id", "place", "tag", "score")
 
     def _gains_by_term(self, tags: list[Row]) -> DataFrame:
-        """Each known term's sparse `gains`: one slot per tag, and a last one that counts it."""
+        """The sparse `gains`, one slot per tag, of the terms that these tags have seen."""
         slots = literal_table(
             self.tags.sparkSession,
             [(tag.tag, slot, tag.smoothing) for slot, tag in enumerate(tags)],
             "tag string, slot int, smoothing double",
         )
-        gains = F.expr(
-            "collect_list(struct(slot, log1p(n_uses / smoothing) AS gain)) FILTER (WHERE slot >= 0)"
-        )
-        counter = F.struct(F.lit(len(tags)).alias("slot"), F.lit(1.0).alias("gain"))
-        by_term = self.term_uses.join(F.broadcast(slots), "tag", "left").groupBy("term")
-        return materialize(by_term.agg(F.array_append(gains, counter).alias("gains")), "tag-gains")
+        gains = F.expr("collect_list(struct(slot, log1p(n_uses / smoothing) AS gain)) AS gains")
+        by_term = self.term_uses.join(F.broadcast(slots), "tag").groupBy("term")
+        return materialize(by_term.agg(gains), "tag-gains")
 
 
 def _evidence(posts: DataFrame, weights: DataFrame, gains: DataFrame, head: pa.Table) -> DataFrame:
-    """Per post, its weights of head terms and its summed gains from all other terms.
+    """Per post, its `total` weight, its weights of head terms and its gains from all others.
 
     The lists are bounded by the size of the head and of the block of tags.
     """
     numbered = head.select(["term"]).append_column("head_row", [np.arange(len(head))])
     marked = weights.join(F.broadcast(posts.sparkSession.createDataFrame(numbered)), "term", "left")
-    from_head = marked.dropna(subset="head_row").drop("term")
     from_tail = (
         marked.where(F.col("head_row").isNull())
         .join(gains, "term")
@@ -137,42 +137,49 @@ def _evidence(posts: DataFrame, weights: DataFrame, gains: DataFrame, head: pa.T
         .groupBy("post_id", "slot")
         .agg(F.sum(F.col("weight") * F.col("gain")).alias("gain"))
     )
-    entries = from_head.unionByName(from_tail, allowMissingColumns=True).unionByName(
-        posts.select("post_id"), allowMissingColumns=True
-    )
-    lists = entries.groupBy("post_id").agg(
+    entries = marked.drop("term").unionByName(from_tail, allowMissingColumns=True)
+    entries = entries.unionByName(posts.select("post_id"), allowMissingColumns=True)
+    return entries.groupBy("post_id").agg(
+        F.expr("zeroifnull(sum(weight)) AS total"),
         F.expr("collect_list(struct(head_row, weight)) FILTER (WHERE head_row >= 0) AS head"),
         F.expr("collect_list(struct(slot, gain)) FILTER (WHERE slot >= 0) AS tail"),
     )
-    return lists.select("post_id", "head.head_row", "head.weight", "tail.slot", "tail.gain")
 
 
 def _best_tags(evidence: DataFrame, tags: list[Row], head: pa.Table, k: int) -> DataFrame:
-    """Add up each post's scores inside the task, and emit only its k best."""
-    vectors = head["gains"].combine_chunks()
-    head_slots, head_gains = (column.to_numpy() for column in vectors.flatten().flatten())
-    shape = (len(head), len(tags) + 1)
-    shared = evidence.sparkSession.sparkContext.broadcast(
-        {
-            "names": [tag.tag for tag in tags],
-            "log_priors": np.array([tag.log_prior for tag in tags]),
-            "log_unseen": np.array([np.log(tag.smoothing) - tag.log_total for tag in tags]),
-            "cells": (vectors.value_parent_indices().to_numpy(), head_slots),
-            "gains": head_gains,
-        }
-    )
-
-    def rank(batches):
-        block, matrix = shared.value, np.zeros(shape)
-        matrix[block["cells"]] = block["gains"]
+    """Score chunks of posts by one matrix product each, and emit only every post's k best."""
+    names = pa.array([tag.tag for tag in tags], pa.string())
+    log_priors = np.array([tag.log_prior for tag in tags])
+    log_unseen = np.array([np.log(tag.smoothing) - tag.log_total for tag in tags])
+    head_gains = head["gains"].combine_chunks()
+
+    def entries(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, index and value of every entry in a column of lists of (index, value)."""
+        indexes, values = (column.to_numpy() for column in lists.flatten().flatten())
+        return np.repeat(np.arange(len(lists)), lists.value_lengths()), indexes, values
+
+    def score(posts: pa.RecordBatch, matrix: np.ndarray) -> np.ndarray:
+        rows, terms, values = entries(posts["head"])
+        used, columns = np.unique(terms, return_inverse=True)
+        weights = np.zeros((len(posts), len(used)))
+        weights[rows, columns] = values
+        sums = weights @ matrix[used]
+        rows, slots, gains = entries(posts["tail"])
+        sums[rows, slots] += gains
+        return log_priors + np.outer(posts["total"], log_unseen) + sums
+
+    def rank(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matrix, (rows, slots, gains) = np.zeros((len(head_gains), len(names))), entries(head_gains)
+        matrix[rows, slots] = gains
         for batch in batches:
-            best = []
-            for post_id, head_rows, weights, slots, gains in batch.itertuples(index=False):
-                sums = weights @ matrix[head_rows]
-                sums[slots] += gains
-                scores = block["log_priors"] + sums[-1] * block["log_unseen"] + sums[:-1]
-                leaders = np.argsort(-scores.round(SCORE_PLACES), kind="stable")[:k]
-                best += [(post_id, block["names"][slot], scores[slot]) for slot in leaders]
-            yield pd.DataFrame(best, columns=["post_id", "tag", "score"])
-
-    return evidence.mapInPandas(rank, "post_id long, tag string, score double")
+            for start in range(0, len(batch), POSTS_PER_CHUNK):
+                scores = score(posts := batch.slice(start, POSTS_PER_CHUNK), matrix)
+                rounded, rows = scores.round(SCORE_PLACES), np.arange(len(posts))
+                # The first of equal scores wins, and slots are in the order of their names.
+                for _ in range(min(k, len(names))):
+                    best = rounded.argmax(axis=1)
+                    rounded[rows, best] = -np.inf
+                    columns = [posts["post_id"], names.take(best), scores[rows, best]]
+                    yield pa.record_batch(columns, ["post_id", "tag", "score"])
+
+    return evidence.mapInArrow(rank, "post_id long, tag string, score double")

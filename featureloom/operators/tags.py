@@ -2,10 +2,11 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.functions.markup import blank_markup
+from featureloom.functions.english import clean_english
+from featureloom.functions.markup import blank_markup, html_text
 from featureloom.functions.numeric import highest_first
 from featureloom.functions.text import clean_text, split_tags
 from featureloom.operators.ordering import running_totals, top_k
@@ -17,23 +18,32 @@ TRAINING_COLUMNS = ("tag", "post_id", "clean_title", "clean_content")
 TRAINING_SCHEMA = "tag string, post_id bigint, clean_title string, clean_content string"
 # Scores that agree to this many places are tied, and ordered by name.
 SCORE_PLACES = 6
-# The rows of a post with more tags than this are spread over that many salts.
-CROWDED_TAGS, CROWDED_SALTS = 32, 256
+# A post with more tags than this is salted, by the size of its output and the number of tasks.
+CROWDED_TAGS = 32
+PAIRS_PER_SALT, SALTS_PER_TASK = 500, 16
 
 
-def with_clean_text(posts: DataFrame, stop_words: Collection[str]) -> DataFrame:
-    """Replace title and HTML content by `clean_title` and `clean_content`."""
+def with_clean_text(
+    posts: DataFrame, stop_words: Collection[str], thorough: bool = False
+) -> DataFrame:
+    """Replace title and HTML content by `clean_title` and `clean_content`.
+
+    The thorough way reads HTML as a browser does, and splits text by English conventions.
+    """
+    clean, readable = (clean_english, html_text) if thorough else (clean_text, blank_markup)
     cleaned = {
-        "clean_title": clean_text("title", stop_words),
-        "clean_content": clean_text(blank_markup("content_html"), stop_words),
+        "clean_title": clean("title", stop_words),
+        "clean_content": clean(readable("content_html"), stop_words),
     }
     return posts.withColumns(cleaned).drop("title", "content_html")
 
 
-def training_rows(posts: DataFrame, stop_words: Collection[str]) -> DataFrame:
+def training_rows(
+    posts: DataFrame, stop_words: Collection[str], thorough: bool = False
+) -> DataFrame:
     """One row of clean text per post and tag, from a batch or a stream and without a shuffle."""
-    tagged = with_clean_text(posts, stop_words).withColumn("tag", F.explode(split_tags("tags")))
-    return tagged.select(*TRAINING_COLUMNS)
+    cleaned = with_clean_text(posts, stop_words, thorough)
+    return cleaned.withColumn("tag", F.explode(split_tags("tags"))).select(*TRAINING_COLUMNS)
 
 
 def tag_rows(posts: DataFrame) -> DataFrame:
@@ -55,21 +65,38 @@ def join_tags(rows: DataFrame, tags: DataFrame) -> DataFrame:
     """Pair each row with every tag row of its `post_id`.
 
     A post with very many tags multiplies its rows. Spark judges skew by the input of a join and
-    would leave all that output to one task, so such posts are salted.
+    would leave all that output to one task, so such posts are salted. Equal rows are counted and
+    their counts dealt out over the salts, which depends on no row order and survives a retry.
     """
     crowded = hot_keys(tags, "post_id", CROWDED_TAGS)
     if crowded is None:
         return rows.join(tags, "post_id")
     usual = rows.join(tags.join(crowded, "post_id", "left_anti"), "post_id")
 
-    one_salt = F.pmod(F.hash(*rows.columns), CROWDED_SALTS)
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(CROWDED_SALTS - 1)))
-    salted_rows = rows.join(crowded, "post_id", "left_semi").withColumn("salt", one_salt)
-    salted_tags = tags.join(crowded, "post_id", "left_semi").withColumn("salt", every_salt)
+    counted = rows.join(crowded, "post_id", "left_semi").groupBy(rows.columns)
+    counted = materialize(counted.agg(F.count("*").alias("_copies")), "crowded-rows")
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = ["post_id", "salt"]
-    salted = salted_rows.repartition(n_tasks, *key).join(salted_tags.hint("merge"), key)
-    return usual.unionByName(salted.drop("salt"))
+    wanted = F.ceil(F.col("n_rows") / PAIRS_PER_SALT * F.col("count"))
+    n_salts = F.least(wanted, "n_rows", F.lit(SALTS_PER_TASK * n_tasks)).alias("_salts")
+    sizes = counted.groupBy("post_id").agg(F.sum("_copies").alias("n_rows"))
+    salts = materialize(sizes.join(crowded, "post_id").select("post_id", n_salts), "salts")
+
+    def each_below(limit: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), limit - 1))
+
+    key = ["post_id", "_salt"]
+    salted_rows = (
+        counted.join(salts, "post_id")
+        .withColumn("_turn", each_below(F.least("_copies", "_salts")))
+        .withColumn("_salt", F.pmod(F.hash(*rows.columns) + F.col("_turn"), "_salts"))
+        .withColumn("_share", F.expr("(_copies + _turn) div least(_copies, _salts)"))
+    )
+    salted_tags = tags.join(salts, "post_id").withColumn("_salt", each_below(F.col("_salts")))
+    salted = salted_rows.repartition(n_tasks, *key).join(
+        salted_tags.drop("_salts").hint("merge"), key
+    )
+    copies = salted.withColumn("_copy", each_below(F.col("_share")))
+    return usual.unionByName(copies.select(usual.columns))
 
 
 def rank_tags(posts: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from featureloom.sources.posts import export_id, read_posts
 from featureloom.sources.storage import require_absent
 from featureloom.sources.tables import read_stop_words, read_table
 from featureloom.sources.text_files import read_lines
-from featureloom.workspace import scratch_path, store
+from featureloom.workspace import materialize, scratch_path, store, temporary_tables
 
 logger = logging.getLogger(__name__)
 
@@ -26,25 +26,36 @@ def _export_folder(spark: SparkSession, sf_dir: str) -> str:
 
 
 def build_training_table(
-    spark: SparkSession, exports_path: str, output_path: str, stop_words: Collection[str]
+    spark: SparkSession,
+    exports_path: str,
+    output_path: str,
+    stop_words: Collection[str],
+    thorough: bool = False,
 ) -> DataFrame:
     """Write one row per post and tag to `rows`, and ids that occur again to `repeated_ids`.
 
     Records that share an id all count, each with its own tags, so the report is worth a look.
+    `thorough` parses the HTML fully and splits text by English conventions.
     """
     require_absent(spark, output_path)
-    posts = read_posts(spark, exports_path)
-    repeats = posts.groupBy("post_id").agg(F.count("*").alias("n_records")).where("n_records > 1")
-    report_path = f"{output_path}/repeated_ids"
-    if n_repeated := store(repeats, report_path).count():
-        logger.warning("%d post ids occur more than once; see %s", n_repeated, report_path)
-    return store(training_rows(posts, stop_words), f"{output_path}/rows")
+    with temporary_tables(spark):
+        posts = materialize(read_posts(spark, exports_path), "posts")
+        records = posts.groupBy("post_id").agg(F.count("*").alias("n_records"))
+        report_path = f"{output_path}/repeated_ids"
+        if n_repeated := store(records.where("n_records > 1"), report_path).count():
+            logger.warning("%d post ids occur more than once; see %s", n_repeated, report_path)
+        return store(training_rows(posts, stop_words, thorough), f"{output_path}/rows")
 
 
-def tag_training_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+def tag_training_table(spark: SparkSession, sf_dir: str, thorough: bool = False) -> DataFrame:
     """The rows that `build_training_table` writes for the archived exports."""
     exports, output = _export_folder(spark, sf_dir), scratch_path(spark, "tag-rows")
-    return build_training_table(spark, exports, output, read_stop_words(spark, sf_dir))
+    return build_training_table(spark, exports, output, read_stop_words(spark, sf_dir), thorough)
+
+
+def parsed_tag_training_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same rows, with content as a browser shows it and text split by English conventions."""
+    return tag_training_table(spark, sf_dir, thorough=True)
 
 
 def scan_multiline_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
