@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from featureloom.models.logistic import fit_sparse_logistic
 from featureloom.models.stages import CategoryIndexer, MeanImputer, with_probability
 from featureloom.models.trees import DEFAULT_BINS, TreeSettings
-from featureloom.operators.sizing import partitions_for
+from featureloom.operators.sizing import fit_partitions
 from featureloom.sources.click_log import CATEGORIES, INTEGERS
 from featureloom.workspace import checkpoint
 
@@ -17,9 +17,6 @@ PENALTY = 0.003
 # No probability comes closer to 0 or 1, so its logarithm is always finite.
 PROBABILITY_MARGIN = 1e-12
 
-# A fit gives a task at least the first number of rows, and at most the second.
-MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 20_000, 500_000
-
 
 def click_label() -> Column:
     """1.0 for a click and 0.0 for any other row, as `label`."""
@@ -52,25 +49,28 @@ def hashed_encoder(n_slots: int = HASH_SLOTS) -> PipelineModel:
 
 
 def in_fit_order(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Lay rows out by position, so that a fit does not depend on how its input was stored."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    busy_tasks = min(partitions_for(n_rows, MIN_ROWS_PER_TASK), cores)
-    n_tasks = max(busy_tasks, partitions_for(n_rows, MAX_ROWS_PER_TASK))
-    return rows.repartition(n_tasks, "log_pos").sortWithinPartitions("log_pos")
+    """Lay rows out by position, so that a fit depends neither on their files nor on the cluster."""
+    return rows.repartition(fit_partitions(n_rows), "log_pos").sortWithinPartitions("log_pos")
 
 
 def fit_click_model(
-    impressions: DataFrame, penalty: float = PENALTY, n_slots: int = HASH_SLOTS
+    impressions: DataFrame,
+    penalty: float = PENALTY,
+    n_slots: int = HASH_SLOTS,
+    n_rows: int | None = None,
 ) -> PipelineModel:
-    """A ridge logistic model on hashed features, made of built-in stages only."""
-    n_rows, encoder = impressions.count(), hashed_encoder(n_slots)
+    """A ridge logistic model on hashed features, made of built-in stages only.
+
+    A caller that knows the number of rows saves a pass by giving it.
+    """
+    n_rows, encoder = impressions.count() if n_rows is None else n_rows, hashed_encoder(n_slots)
     encoded = encoder.transform(in_fit_order(impressions, n_rows))
     examples = checkpoint(encoded.select("features", click_label()))
     return PipelineModel([*encoder.stages, fit_sparse_logistic(examples, n_rows, n_slots, penalty)])
 
 
 def fit_click_forest(
-    impressions: DataFrame, settings: TreeSettings = TreeSettings()
+    impressions: DataFrame, settings: TreeSettings = TreeSettings(), n_rows: int | None = None
 ) -> PipelineModel:
     """A forest on mean-filled integers and on each feature's 31 commonest categories.
 
@@ -82,7 +82,8 @@ def fit_click_forest(
         CategoryIndexer(outputs=indexes, maxCategories=DEFAULT_BINS - 1).fit(impressions),
         VectorAssembler(inputCols=[*INTEGERS, *indexes.values()], outputCol="features"),
     ]
-    encoded = PipelineModel(encoder).transform(in_fit_order(impressions, impressions.count()))
+    n_rows = impressions.count() if n_rows is None else n_rows
+    encoded = PipelineModel(encoder).transform(in_fit_order(impressions, n_rows))
     examples = checkpoint(encoded.select("features", click_label()))
     return PipelineModel([*encoder, settings.probability_estimator().fit(examples)])
 

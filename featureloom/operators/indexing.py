@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from featureloom.functions.text import category_text
 from featureloom.operators.ordering import running_totals
 from featureloom.operators.profile import as_categories, category_counts
+from featureloom.workspace import materialize
 
 BROADCAST_ENTRIES = 2_000_000
+# Longer categories are never broadcast, so the entries bound the bytes too.
+MAX_HEAD_BYTES = 32
 
 
 def frequency_index(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -38,14 +41,16 @@ def apply_index(
     all that were common in training. Only the other values are shuffled to meet the rest of the
     dictionary, as narrow rows, so the wide table is shuffled once at most.
     """
-    sizes = dict(dictionary.groupBy("feature").count().collect())
+    is_long = F.octet_length("category") > MAX_HEAD_BYTES
+    features = dictionary.groupBy("feature").agg(F.count("*"), F.bool_or(is_long)).collect()
+    sizes = {name: size for name, size, _ in features}
     head_size = _fair_share(sizes.values(), broadcast_entries)
-    head = dictionary.where(F.col("category_index") < head_size)
+    with_tail = {name for name, size, has_long in features if has_long or size > head_size}
 
-    indexed = rows
-    large = [name for name in outputs if sizes.get(name, 0) > head_size]
-    if large:
-        tail = dictionary.where(F.col("category_index") >= head_size)
+    indexed, head = rows, dictionary
+    if large := [name for name in outputs if name in with_tail]:
+        in_tail = is_long | (F.col("category_index") >= head_size)
+        head, tail = materialize(dictionary.where(~in_tail), "head"), dictionary.where(in_tail)
         indexed = rows.join(_tail_indexes(rows, head, tail, large, key), list(key), "left")
 
     results = {}

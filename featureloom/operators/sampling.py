@@ -19,14 +19,15 @@ def is_held_out(key: str, one_in: int = 5) -> Column:
     return fold_of(key, one_in) == 0
 
 
-def is_early(rows: DataFrame, position: str, share: Fraction) -> Column:
-    """Whether a row is among exactly the first floor(share * n), by a unique integer position.
+def early_rows(rows: DataFrame, position: str, share: Fraction) -> tuple[Column, int]:
+    """Whether a row is among the first floor(share * n) by a unique integer position, and how many.
 
-    The result is a comparison with one number, which Spark pushes into the scan.
+    The condition is a comparison with one number, which Spark pushes into the scan.
     """
     positions = RankedColumn(rows, position)
-    last = math.floor(share * positions.n_rows) - 1
-    return F.col(position) <= positions.values_at([last])[last] if last >= 0 else F.lit(False)
+    if (n_early := math.floor(share * positions.n_rows)) == 0:
+        return F.lit(False), 0
+    return F.col(position) <= positions.values_at([n_early - 1])[n_early - 1], n_early
 
 
 def subsample_classes(
@@ -41,3 +42,9 @@ def subsample_classes(
     rate = F.when(F.col(label) == 1, positive_rate).otherwise(negative_rate)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / 2**53
     return rows.where(draw < rate).withColumn("weight", 1 / rate)
+
+
+def before_subsampling(probability: str, positive_rate: float, negative_rate: float) -> Column:
+    """What a probability that was learned from `subsample_classes` means for all the rows."""
+    learned = F.col(probability)
+    return learned / (learned + positive_rate / negative_rate * (1 - learned))

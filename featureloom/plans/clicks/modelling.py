@@ -5,6 +5,7 @@ import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from featureloom.functions.numeric import log_count
 from featureloom.models.click_tuning import validate_forward
@@ -18,7 +19,8 @@ from featureloom.models.clicks import (
 from featureloom.models.logistic import fit_dense_logistic
 from featureloom.operators.indexing import apply_index, frequency_index
 from featureloom.operators.metrics import past_rate_quality, probability_quality
-from featureloom.operators.sampling import is_early
+from featureloom.operators.ordering import running_totals
+from featureloom.operators.sampling import before_subsampling, early_rows, subsample_classes
 from featureloom.operators.sizing import literal_table
 from featureloom.plans.clicks.profiles import ad_impressions
 from featureloom.sources.click_log import CATEGORIES, INTEGERS
@@ -31,7 +33,13 @@ TRAIN_SHARE = Fraction(4, 5)
 
 
 def _with_split(impressions: DataFrame) -> DataFrame:
-    return impressions.withColumn("is_train", is_early(impressions, "log_pos", TRAIN_SHARE))
+    return impressions.withColumn("is_train", early_rows(impressions, "log_pos", TRAIN_SHARE)[0])
+
+
+def _split(impressions: DataFrame) -> tuple[DataFrame, int, DataFrame]:
+    """The earlier rows, their number, and the later rows."""
+    is_train, n_train = early_rows(impressions, "log_pos", TRAIN_SHARE)
+    return impressions.where(is_train), n_train, impressions.where(~is_train)
 
 
 def click_category_index(
@@ -64,10 +72,10 @@ def train_click_model(impressions: DataFrame, model_path: str) -> DataFrame:
     Their ROC area and log loss are logged, and kept with the model as `held_out_quality`.
     """
     require_absent(impressions.sparkSession, model_path)
-    rows = _with_split(impressions)
-    model = fit_click_model(rows.where("is_train"))
+    training, n_train, held_out = _split(impressions)
+    model = fit_click_model(training, n_rows=n_train)
     model.save(model_path)
-    scores = materialize(score_clicks(model, rows.where("NOT is_train")), "click-scores")
+    scores = materialize(score_clicks(model, held_out), "click-scores")
     report = probability_quality(scores, "probability", "clicked")
     quality = store(report, f"{model_path}/held_out_quality").first()
     logger.info("Held-out ROC area %s, log loss %s", quality.auc, quality.log_loss)
@@ -81,8 +89,35 @@ def click_prediction(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def click_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A random forest's click probabilities for the last fifth of the log."""
-    rows = _with_split(ad_impressions(spark, sf_dir))
-    return score_clicks(fit_click_forest(rows.where("is_train")), rows.where("NOT is_train"))
+    training, n_train, held_out = _split(ad_impressions(spark, sf_dir))
+    return score_clicks(fit_click_forest(training, n_rows=n_train), held_out)
+
+
+def click_calibration(
+    spark: SparkSession, sf_dir: str, click_rate: float = 0.5, other_rate: float = 0.1
+) -> DataFrame:
+    """Per decile of the later rows' scores: their click rate, beside what a model predicts.
+
+    The model learns from a class-wise sample of the earlier rows, which inflates its raw
+    probabilities; the corrected ones undo that. There are no rows if the sample lacks a class.
+    """
+    training, _, held_out = _split(ad_impressions(spark, sf_dir))
+    sample = subsample_classes(training, "log_pos", "clicked", click_rate, other_rate)
+    classes = [size for _, size in sample.groupBy(click_label()).count().collect()]
+    if len(classes) == 2:
+        scores = score_clicks(fit_click_model(sample, n_rows=sum(classes)), held_out)
+    else:
+        scores = literal_table(spark, [], "log_pos long, clicked int, probability double")
+    scores = materialize(scores.withColumn("n", F.lit(1)), "click-scores")
+    ranked = running_totals(scores, ["probability", "log_pos"], ["n"])
+    n_rows, n_clicks = F.count("*"), F.count_if(F.col("clicked") == 1)
+    return ranked.groupBy(F.expr("int(1 + 10 * (place - 1) div total_n) AS decile")).agg(
+        n_rows.alias("n_rows"),
+        n_clicks.alias("n_clicks"),
+        (n_clicks / n_rows).alias("rate"),
+        F.avg("probability").alias("mean_raw"),
+        F.avg(before_subsampling("probability", click_rate, other_rate)).alias("mean_corrected"),
+    )
 
 
 def click_model_tuning(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,11 +14,13 @@ from featureloom.operators.profile import (
     label_rates_by_category,
     with_every,
 )
+from featureloom.operators.shift import category_shift
 from featureloom.operators.sketches import (
     approximate_distinct,
     approximate_splits,
     frequent_values,
 )
+from featureloom.plans.clicks.log_files import click_log_ingest
 from featureloom.sources.click_log import CATEGORIES, INTEGERS
 from featureloom.sources.tables import read_table
 
@@ -67,6 +69,19 @@ def click_rate_drift(spark: SparkSession, sf_dir: str, n_slices: int = 100) -> D
     )
 
 
+def click_feature_shift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each feature of the new log files differs from the loaded history.
+
+    Integers are compared by their order of magnitude, and categories value by value.
+    """
+    magnitudes = {
+        name: F.when(F.col(name).isNotNull(), magnitude_bucket(name)) for name in INTEGERS
+    }
+    history, new = ad_impressions(spark, sf_dir), click_log_ingest(spark, sf_dir)
+    features = [*INTEGERS, *CATEGORIES]
+    return category_shift(history.withColumns(magnitudes), new.withColumns(magnitudes), features)
+
+
 def click_chi_square(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The category features ranked by their dependence on clicks."""
     return rank_features(ad_impressions(spark, sf_dir), CATEGORIES, "clicked")

@@ -142,3 +142,28 @@ FROM (SELECT unnest({AD_CATEGORIES}) AS name)
 LEFT JOIN scored USING (name) LEFT JOIN ({rank_sum_area("FROM scored")}) USING (name)
 GROUP BY ALL
 """
+
+_BOTH_LOGS = f"""(
+    SELECT *, false AS is_new FROM ad_impressions UNION ALL SELECT *, true FROM ({CLICK_LOG_INGEST})
+)"""
+CLICK_FEATURE_SHIFT = f"""
+WITH counts AS (
+    SELECT feature,
+           CASE WHEN feature LIKE 'c%' OR value IN ('', '0') THEN value
+                WHEN value LIKE '-%' THEN '-' ELSE length(value)::VARCHAR END AS kind,
+           count(*) FILTER (NOT is_new) AS old, count(*) FILTER (is_new) AS fresh
+    FROM {_long_form(_BOTH_LOGS, AD_INTEGERS + AD_CATEGORIES, "coalesce({}::VARCHAR, '')")}
+    GROUP BY feature, kind
+),
+shares AS (
+    SELECT *, old / nullif(sum(old) OVER (PARTITION BY feature), 0) AS old_share,
+           fresh / nullif(sum(fresh) OVER (PARTITION BY feature), 0) AS fresh_share
+    FROM counts
+)
+SELECT feature, sum(old_share * (kind = '')::INT) AS missing_history,
+       sum(fresh_share * (kind = '')::INT) AS missing_new,
+       coalesce(sum(fresh) FILTER (old = 0), 0)::BIGINT AS n_unseen,
+       sum(abs(old_share - fresh_share)) / 2 AS distance
+FROM (SELECT unnest({AD_INTEGERS + AD_CATEGORIES}) AS feature) LEFT JOIN shares USING (feature)
+GROUP BY feature
+"""

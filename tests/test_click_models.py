@@ -3,16 +3,17 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from featureloom.models.click_tuning import validate_forward
-from featureloom.models.clicks import fit_click_model, score_clicks
+from featureloom.models.clicks import fit_click_forest, fit_click_model, score_clicks
 from featureloom.models.logistic import ConvergenceError, fit_dense_logistic, fit_sparse_logistic
 from featureloom.plans.clicks import modelling
 from featureloom.plans.clicks.profiles import ad_impressions
-from featureloom.sources.click_log import INTEGERS
+from featureloom.sources.click_log import CATEGORIES, INTEGERS
 from tests.support import (
     assert_same_rows,
     group,
@@ -58,6 +59,37 @@ def test_the_forest_predicts_later_rows(spark, medium_warehouse):
     assert pairwise_auc(row[1:] for row in scores) >= 0.63
 
 
+def test_a_forest_does_not_depend_on_the_size_of_the_cluster(spark, configure, monkeypatch):
+    def probabilities(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        configure({"spark.sql.shuffle.partitions": cores})
+        impressions = spark.range(0, 45_000, 1, cores).selectExpr(
+            "id AS log_pos",
+            "int(pmod(hash(id), 9) < id % 5) AS clicked",
+            *[f"id % {5 + n} AS {name}" for n, name in enumerate(INTEGERS)],
+            *[f"string(id % {2 + n}) AS {name}" for n, name in enumerate(CATEGORIES)],
+        )
+        model = fit_click_forest(impressions)
+        return sorted(score_clicks(model, impressions.where("log_pos < 500")).collect())
+
+    assert probabilities(2) == probabilities(7)
+
+
+def test_correcting_for_the_sample_brings_probabilities_near_the_rates(spark, medium_warehouse):
+    report = sorted(modelling.click_calibration(spark, medium_warehouse).collect())
+    _, held_out = split_labels(medium_warehouse)
+    assert [row[:2] for row in report] == [(n, len(held_out) // 10) for n in range(1, 11)]
+    assert sum(row.n_clicks for row in report) == sum(label for _, label in held_out)
+    rate, raw, corrected = np.array([row[3:] for row in report]).T
+    assert (np.diff(raw) >= 0).all() and (np.diff(corrected) >= 0).all()
+    assert abs(corrected - rate).mean() <= abs(raw - rate).mean() / 2
+    assert rate[-1] >= 2 * rate[0]
+
+
+def test_calibration_needs_both_classes(spark, empty_warehouse):
+    assert modelling.click_calibration(spark, empty_warehouse).isEmpty()
+
+
 @pytest.mark.parametrize("job", [modelling.click_prediction, modelling.click_forest])
 def test_scores_ignore_row_order_and_held_out_labels(spark, awkward_warehouse, tmp_path, job):
     held_out = dict(split_labels(awkward_warehouse)[1])

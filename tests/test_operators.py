@@ -19,7 +19,7 @@ from featureloom.operators.indexing import apply_index, frequency_index
 from featureloom.operators.metrics import roc_area, score_counts
 from featureloom.operators.ordering import RankedColumn, running_totals
 from featureloom.operators.profile import histograms
-from featureloom.operators.sampling import is_early, subsample_classes
+from featureloom.operators.sampling import early_rows, subsample_classes
 from featureloom.operators.sizing import collect_bounded, literal_table
 from featureloom.operators.tags import join_tags
 from featureloom.operators.terms import term_counts
@@ -63,7 +63,7 @@ def test_order_statistics_agree_with_sorting(spark, values):
 @pytest.mark.parametrize(("n_rows", "n_early"), [(0, 0), (1, 0), (2, 1), (5, 4), (99_999, 79_999)])
 def test_the_early_share_is_exact(spark, n_rows, n_early):
     rows = spark.range(n_rows).selectExpr("id", "id * id - 50 AS position")
-    early = rows.where(is_early(rows, "position", Fraction(4, 5)))
+    early = rows.where(early_rows(rows, "position", Fraction(4, 5))[0])
     assert early.agg(F.count("*"), F.zeroifnull(F.max("id") + 1)).first() == (n_early, n_early)
 
 
@@ -93,6 +93,27 @@ def test_a_post_with_very_many_tags_is_joined_whole_by_many_tasks(spark):
     assert max(Counter(row.task for row in joined).values()) < len(joined) / 4
 
 
+def test_exact_copies_of_a_post_are_joined_whole_by_many_tasks(spark):
+    rows = spark.range(403).selectExpr("if(id < 400, 0, id) AS post_id", "'same' AS title")
+    tags = rows.selectExpr("post_id", "explode(array('a', 'b', 'c')) AS tag")
+    joined = join_tags(rows, tags).withColumn("task", F.spark_partition_id())
+    counts = joined.groupBy(joined.columns).count().collect()
+    by_row, by_task = Counter(), Counter()
+    for *row, task, count in counts:
+        by_row[tuple(row)] += count
+        by_task[task] += count
+    sizes = {0: 400 * 400, 400: 1, 401: 1, 402: 1}
+    assert by_row == {(post, "same", tag): n for post, n in sizes.items() for tag in "abc"}
+    assert max(by_task.values()) < by_task.total() / 4
+
+
+def test_long_categories_are_indexed_without_being_broadcast(spark):
+    rows = literal_table(spark, list(enumerate(["x" * 99, "x" * 99, "y"])), "id int, value string")
+    dictionary = materialize(frequency_index(rows, ["value"]), "dictionary")
+    indexed = apply_index(rows, dictionary, {"value": "value"}, ["id"])
+    assert sorted(indexed.collect()) == [(0, 0), (1, 0), (2, 1)]
+
+
 def test_a_post_with_very_many_rows_pools_the_distinct_ones(spark):
     edits = [(1, f"edit{n % 300} shared", None, None) for n in range(900)]
     copies = [(2, "shared", "shared", None)] * 2
