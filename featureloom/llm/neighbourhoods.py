@@ -37,25 +37,39 @@ def first_regions(texts: DataFrame, threshold: Fraction, n_words: int) -> DataFr
     shared = _prefixes(texts, threshold, n_words).withColumn("shared", is_shared).where("shared")
     shared = stored(shared.select("shingle", "tag", "size", "place"), "shared-shingles")
 
-    # Similar texts share as many prefix shingles as the smaller one has to spare, and one more.
-    overlap = _at_least(threshold)
+    # Two similar texts have more than `spare` shingles in both prefixes. In the smaller text,
+    # these stand `early`.
+    spare = F.floor(_at_least(threshold) / _SPARE_EVERY)
+    may_miss = F.col("size") - _at_least(2 * threshold / (1 + threshold))
+    early = F.col("place") <= may_miss + F.floor(F.col("size") / _SPARE_EVERY)
     live = (
         shared.groupBy("tag", "size")
-        .agg(F.count_distinct("place").alias("n_shared"))
-        .where(F.col("n_shared") > F.floor(overlap / _SPARE_EVERY))
+        .agg(_n_places().alias("n_shared"))
+        .where(F.col("n_shared") > spare)
         .select("tag", "size", (F.col("n_shared") / F.col("size")).alias("centrality"))
     )
-    # Their first common shingle stands early in both, and earlier still in the smaller one.
-    early = shared.where(F.col("place") <= F.col("size") - overlap)
-    early = early.join(broadcast_if_small(stored(live, "live-texts")), ["tag", "size"])
-    earlier = F.col("place") <= F.col("size") - _at_least(2 * threshold / (1 + threshold))
-    pivots = early.groupBy("shingle").agg(
+    shared = shared.join(broadcast_if_small(stored(live, "live-texts")), ["tag", "size"])
+    pivots = shared.groupBy("shingle").agg(
         F.min("tag").alias("region"),
-        ((F.min("tag") != F.max("tag")) & F.bool_or(earlier)).alias("used"),
+        ((F.min("tag") != F.max("tag")) & F.bool_or(early)).alias("used"),
     )
-    pivots = stored(pivots.where("used").drop("used"), "elected-pivots")
-    regions = early.join(pivots, "shingle").groupBy("region", "tag")
-    return stored(regions.agg(F.max("centrality").alias("centrality")), "first-regions")
+    pivots = broadcast_if_small(stored(pivots.where("used").drop("used"), "elected-pivots"))
+
+    # So each may ignore half that many, and stays out of the regions that chance has sent it to.
+    weakest_first = Window.partitionBy("tag", "size").orderBy("n", F.desc("region"))
+    regions = (
+        shared.join(pivots, "shingle")
+        .groupBy("region", "tag", "size", "centrality")
+        .agg(_n_places().alias("n"))
+        .withColumn("ignored", F.sum("n").over(weakest_first))
+        .where(2 * F.col("ignored") > spare)
+    )
+    return stored(regions.select("region", "tag", "centrality"), "first-regions")
+
+
+def _n_places() -> Column:
+    """Aggregate: a text's shingles, counted once however many copies it has."""
+    return F.size(F.collect_set("place"))
 
 
 def _at_least(share: Fraction) -> Column:

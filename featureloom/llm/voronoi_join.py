@@ -61,7 +61,8 @@ def join_regions(members: DataFrame, sets: DataFrame, threshold: Fraction) -> Da
     def join_one(region: pa.Table) -> pa.Table:
         return _Region(region, threshold).links()
 
-    regions = union_all(ready).join(sets.select("node", "shingles"), "node").groupBy("region")
+    small = broadcast_if_small(stored(union_all(ready), "small-regions"))
+    regions = sets.select("node", "shingles").join(small, "node").groupBy("region")
     return union_all([*links, regions.applyInArrow(join_one, "node long, other long")])
 
 
@@ -75,6 +76,8 @@ def _measure(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFr
         pair = one["pivot_set"], other["pivot_set"]
         return distance(*pair, F.size(F.array_union(*pair))) <= float(2 * (1 - threshold))
 
+    members = stored(members, "large-regions")
+    sets = sets.join(broadcast_if_small(members.select("node")), "node", "left_semi")
     sets = sets.select("node", "shingles")
     central = top_k(members, ["region"], [F.desc("centrality"), "node"], PIVOT_CANDIDATES)
     candidate = F.struct(
