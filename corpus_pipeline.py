@@ -1,4 +1,8 @@
-"""From raw documents to balanced shards of a clean, weighted training mix."""
+"""From raw documents to balanced shards of a clean, weighted training mix.
+
+Every stage reads whole texts, takes a null text for an empty one and a null id or source for a
+value like any other, passes further columns through, and turns an empty table into an empty one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,28 +16,40 @@ from featureloom.workspace import scratch_path, store, temporary_tables
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the model of the warehouse's labels does not call toxic."""
+    """Keep the documents that the model of the warehouse's labels does not call toxic.
+
+    Equal texts fare alike. Without labelled documents of both kinds, all are kept.
+    """
     return drop_toxic(docs, jobs.toxicity_model(spark, docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of exact and near copies."""
+    """Keep the first document of each class of exact and near copies.
+
+    Repeated rows are copies. Texts without words resemble nothing, and all stay.
+    """
     return drop_near_duplicates(docs, find_near_duplicates(docs))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no item of the warehouse's benchmark."""
+    """Keep the documents that hold no item of the warehouse's benchmark; repeats fare alike."""
     benchmark = jobs.read_corpus_table(spark, sf_dir, "benchmark")
     return drop_contaminated(docs, find_contamination(docs, benchmark))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents so that each source gets its weight."""
+    """Leave out or repeat documents so that each source gets its weight.
+
+    Repeated rows all count and are taken equally often. A source without words is left out.
+    """
     return mix_sources(docs, cycling_weights(jobs.SOURCE_WEIGHTS), jobs.EPOCHS, jobs.MAX_EPOCHS)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its `shard` and `slot`, in shards of near equal bytes."""
+    """Give every row its `shard` and `slot`, in shards of near equal bytes.
+
+    Each repeat gets a slot of its own. Columns named shard, slot or moved are replaced.
+    """
     return reshard(docs, jobs.SHARD_CAPACITIES, scratch_path(spark, "shards"))
 
 

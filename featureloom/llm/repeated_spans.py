@@ -77,7 +77,7 @@ def remove_repeated_spans(
         lambda group: _sort_group(group, length), "place long, version long, start int, stop int"
     )
     found = repeats.groupBy("place", "version").agg(
-        F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans")
+        F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans")
     )
     found = stored(found, "repeated-spans")
     return (

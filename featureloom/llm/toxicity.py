@@ -25,7 +25,8 @@ def fit_toxicity(
 
     The model learns from a sample of whole texts: per class at most `max_texts` of them and
     `max_bytes` in all, the same in every run. Equal texts count once, and are toxic if any of
-    their labels says so. Null and other labels, and rows without an id, are ignored.
+    their labels says so. Null and other labels, and rows without an id, are ignored, and so are
+    all other columns. If a class has no example, as in an empty table, nothing will count as toxic.
     """
     labels = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
     labels = stored(labels.agg(F.max("toxic").alias("toxic")), "labels")
@@ -78,5 +79,8 @@ def toxicity_score(model: CompressionModel, text: ColumnOrName) -> Column:
 
 
 def drop_toxic(documents: DataFrame, model: CompressionModel, threshold: float = 0.5) -> DataFrame:
-    """The rows whose text scores below the threshold, with all their columns unchanged."""
+    """The rows whose text scores below the threshold, with all their columns unchanged.
+
+    Repeated rows stay or go together, ids play no part, and an empty table stays empty.
+    """
     return documents.where(toxicity_score(model, documents["text"]) < threshold)

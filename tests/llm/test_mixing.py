@@ -5,6 +5,7 @@ import pytest
 
 from featureloom.llm.mixing import cycling_weights, mix_sources, named_weights, plan_mix
 from tests.llm.corpus import ODD_DOCUMENTS, prose, table
+from tests.llm.plain import word_count
 from tests.support import group, physical_plan
 
 SOURCES = ["hot"] * 6 + ["a", "B", "é", "😀", "\uffee", None]
@@ -12,10 +13,6 @@ ROWS = [(n, prose(n, n % 53), SOURCES[n % 12]) for n in range(1200)] + ODD_DOCUM
 ROWS += [(5000, prose(0, 20_000), "hot"), (5001, " ", "wordless")]
 
 
-def size(text):
-    return len(re.findall(r"[^\x20\x09-\x0D]+", text or ""))
-
-
 def share_until_none_is_above(sizes, weights, epochs, max_epochs):
     targets, left = {}, epochs * sum(sizes.values())
     while free := [source for source in sizes if source not in targets]:
@@ -29,7 +26,7 @@ def share_until_none_is_above(sizes, weights, epochs, max_epochs):
 @pytest.mark.parametrize("epochs", [0.3, 1.5, 3])
 def test_sources_come_near_their_capped_targets(spark, epochs):
     plan = plan_mix(table(spark, ROWS), cycling_weights([3, 1, 2]), epochs, 2).collect()
-    lengths = group((source, size(text)) for _, text, source in ROWS)
+    lengths = group((source, word_count(text)) for _, text, source in ROWS)
     order = sorted(lengths, key=lambda source: (source is None, source))
     weights = {source: [3, 1, 2][n % 3] for n, source in enumerate(order)}
     sizes = {source: sum(found) for source, found in lengths.items()}

@@ -17,32 +17,7 @@ from featureloom.llm.shingles import shingle_sets
 from featureloom.llm.voronoi_join import join_regions
 from featureloom.operators.sizing import literal_table
 from tests.llm.corpus import ODD_DOCUMENTS, edited, prose, table, words
-
-
-def shingles(text, length=5):
-    pieces = (text or "").encode().lower().split()
-    return {tuple(pieces[n : n + length]) for n in range(max(len(pieces) - length + 1, 1))} - {()}
-
-
-def classes_of(n_nodes, links):
-    labels = list(range(n_nodes))
-    for pair in links:
-        low, high = sorted(labels[node] for node in pair)
-        labels = [low if label == high else label for label in labels]
-    return labels
-
-
-def classes_by_all_pairs(sets):
-    pairs = combinations(enumerate(sets), 2)
-    links = [(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= 80 * len(a | b)]
-    return classes_of(len(sets), links)
-
-
-def brute_force(rows):
-    rows = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0))
-    sets = [shingles(row[1]) for row in rows]
-    labels = classes_by_all_pairs(sets)
-    return [(row[0], len(found), rows[label][0]) for row, found, label in zip(rows, sets, labels)]
+from tests.llm.plain import by_id, classes_by_all_pairs, classes_of, components, shingles
 
 
 def varied_corpus():
@@ -70,10 +45,9 @@ def test_components_equal_brute_force(spark, task_texts):
     rows = varied_corpus()
     documents = table(spark, rows)
     classes = find_near_duplicates(documents, task_texts=task_texts)
-    assert Counter(map(tuple, label_components(documents, classes).collect())) == Counter(
-        brute_force(rows)
-    )
-    rows.sort(key=lambda row: (row[0] is None, row[0] or 0))
+    labelled = label_components(documents, classes).collect()
+    assert Counter(map(tuple, labelled)) == Counter(components(rows))
+    rows = by_id(rows)
     labels = classes_by_all_pairs([shingles(row[1]) for row in rows])
     kept = drop_near_duplicates(documents, classes)
     assert kept.columns == documents.columns

@@ -11,18 +11,12 @@ from featureloom.llm.nearest_neighbours import (
     usable_vectors,
 )
 from tests.llm.corpus import table
+from tests.llm.plain import neighbours
 from tests.support import assert_same_rows
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
 
 
-def brute_force(vectors, queries, k):
-    for query in queries:
-        scores = (vectors * vectors[query]).sum(axis=1)
-        others = [n for n in np.argsort(-scores, kind="stable").tolist() if n != query]
-        yield from ((query, rank, n, float(scores[n])) for rank, n in enumerate(others[:k], 1))
-
-
 def test_recall_on_vectors_of_unequal_length(spark):
     random = np.random.default_rng(0)
     points = random.normal(size=(30, 48))[random.integers(30, size=3000)]
@@ -30,7 +24,7 @@ def test_recall_on_vectors_of_unequal_length(spark):
     vectors = usable_vectors(table(spark, list(enumerate(points.tolist())), EMBEDDINGS))
     index = build_index(vectors, sample_size=1000, shard_rows=500)
     found = nearest_neighbours(index, vectors.where("vec_id % 5 = 0"), 10).collect()
-    truth = {(row[0], row[2]) for row in brute_force(points, range(0, 3000, 5), 10)}
+    truth = {(row[0], row[2]) for row in neighbours(points, range(0, 3000, 5), 10)}
     assert len(found) == len(truth) and index.layout.sizes.sum() == 3000
     assert len(truth & {(row.query_id, row.vec_id) for row in found}) >= 0.93 * len(truth)
     assert all(math.isclose(r.score, points[r.query_id] @ points[r.vec_id]) for r in found)
@@ -43,7 +37,7 @@ def test_probing_everything_is_exact_with_a_crowd_of_equal_vectors(spark, withou
     index = build_index(vectors, shard_rows=50)
     assert index.layout.n_parts.max() >= 4
     found = search(index, vectors.where("vec_id % 20 = 0"), 7, 1000, math.inf, block_queries=8)
-    assert_same_rows(found.collect(), brute_force(points, range(0, 600, 20), 7))
+    assert_same_rows(found.collect(), neighbours(points, range(0, 600, 20), 7))
 
 
 def test_far_rows_are_abandoned_before_their_last_block():
@@ -62,4 +56,4 @@ def test_unusable_vectors_take_no_part(spark, n_usable):
     rows += [(9, [math.nan, 1.0]), (10, [1.0, -math.inf]), *[(11, [1.0] * 3)] * bool(n_usable)]
     vectors = usable_vectors(table(spark, rows, EMBEDDINGS))
     found = nearest_neighbours(build_index(vectors), vectors, 20).collect()
-    assert_same_rows(found, brute_force(points, range(n_usable), 20))
+    assert_same_rows(found, neighbours(points, range(n_usable), 20))

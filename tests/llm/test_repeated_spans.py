@@ -1,5 +1,4 @@
 import random
-import re
 
 import numpy as np
 import pytest
@@ -9,28 +8,14 @@ from hypothesis import strategies as st
 from featureloom.llm.repeated_spans import remove_repeated_spans
 from featureloom.llm.suffix_sort import equal_prefixes
 from tests.llm.corpus import ODD_DOCUMENTS, edited, prose, table
+from tests.llm.plain import repeated_spans
 from tests.support import assert_same_rows, group
 
 
-def brute_force(rows, length):
-    seen, results = set(), {}
-    for key in sorted({row[:2] for row in rows}, key=lambda row: (row[0] is None, row[0] or 0)):
-        data = (key[1] or "").encode()
-        removed = bytearray(len(data))
-        for start in range(len(data) - length + 1):
-            if (window := data[start : start + length]) in seen:
-                removed[start : start + length] = b"\1" * length
-            seen.add(window)
-        spans = [match.span() for match in re.finditer(b"\1+", removed)]
-        kept = bytes(byte for byte, gone in zip(data, removed) if not gone)
-        results[key] = (key[0], len(data), sum(removed), spans, kept)
-    return [results[row[:2]] for row in rows]
-
-
 def check(spark, rows, length, **options):
     found = remove_repeated_spans(table(spark, rows), length, **options).collect()
     found = [(*row[:3], list(map(tuple, row.spans)), bytes(row.kept)) for row in found]
-    assert_same_rows(found, brute_force(rows, length))
+    assert_same_rows(found, repeated_spans(rows, length))
 
 
 @given(st.lists(st.sampled_from([b"a", b"\xff\0", b"abcde"]), max_size=60), st.integers(8, 21))

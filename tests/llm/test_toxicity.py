@@ -1,23 +1,10 @@
-import random
-
 import pytest
 
 from featureloom.llm.toxicity import drop_toxic, fit_toxicity, toxicity_score
-from tests.llm.corpus import ODD_DOCUMENTS, prose, table, words
+from tests.llm.corpus import ODD_DOCUMENTS, insulting, prose, table
 from tests.support import pairwise_auc
 
 LABELS = "doc_id long, toxic int"
-# Made-up words that stand for insults in these tests.
-INSULTS = ["snorkwad", "blurtch", "quazzock", "plonx"]
-
-
-def insulting(seed, count):
-    draw, pieces = random.Random(seed), words(seed, count)
-    for _ in range(2 + count // 40):
-        pieces.insert(draw.randrange(count), draw.choice(INSULTS))
-    return " ".join(pieces)
-
-
 ROWS = [(n, (prose if n % 4 else insulting)(n, 20 + n % 200), "a") for n in range(600)]
 
 
