@@ -1,38 +1,66 @@
 """Correlations and principal components."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.functions.numeric import pearson
 from featureloom.operators.ordering import running_totals
 from featureloom.operators.sizing import literal_table
 from featureloom.workspace import materialize
 
 # Relative size below which a covariance or an axis weight is rounding noise.
 NEGLIGIBLE = 1e-12
+# Any value of a column will do as its origin, so the least in this many rows is taken.
+ORIGIN_ROWS = 1000
 
 
 def pairwise_pearson(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """`n_rows` and `correlation` for each pair of columns, over the rows where both are filled.
 
-    Each column's minimum is subtracted first, so large integers lose no digits to a double.
+    One scan gives each task's means and centered sums per pair, and these are pooled. Values are
+    measured from an origin among them, so large integers lose no digits to a double.
     """
-    lows = rows.selectExpr(*[f"zeroifnull(min(`{name}`))" for name in features]).first()
+    some = rows.select(*features).take(ORIGIN_ROWS)
+    origins = [min({row[name] for row in some} - {None}, default=0) for name in features]
     shifted = rows.select(
         [
-            F.coalesce(F.try_subtract(name, F.lit(low)), F.col(name) - float(low)).alias(name)
-            for name, low in zip(features, lows)
+            F.coalesce(F.try_subtract(name, F.lit(origin)), F.col(name) - float(origin)).alias(name)
+            for name, origin in zip(features, origins)
         ]
     )
     pairs = [(number, *pair) for number, pair in enumerate(combinations(features, 2))]
-    values = ", ".join(f"{number}, `{a}`, `{b}`" for number, a, b in pairs)
-    points = shifted.selectExpr(f"stack({len(pairs)}, {values}) AS (pair, a, b)").dropna()
-    found = points.groupBy("pair").agg(
-        F.count("*").alias("n_rows"), pearson("a", "b").alias("correlation")
+
+    def pool(n, a, b, aa=0.0, bb=0.0, ab=0.0) -> tuple[float, ...]:
+        """The size, means and centered sums of a union of groups, or of single points."""
+        mean_a, mean_b = (x[0] + n @ (x - x[0]) / n.sum() for x in (a, b))
+        a, b = a - mean_a, b - mean_b
+        sums = [np.sum(own) + n @ (x * y) for own, x, y in [(aa, a, a), (bb, b, b), (ab, a, b)]]
+        return n.sum(), mean_a, mean_b, *sums
+
+    def summarize(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = defaultdict(list)
+        for batch in batches:
+            for number, *names in pairs:
+                a, b = (batch[name].to_numpy() for name in names)
+                if len(both := np.flatnonzero(~np.isnan(a + b))):
+                    parts[number].append(pool(np.ones(len(both)), a[both], b[both]))
+        if parts:
+            yield pd.DataFrame(
+                (number, *pool(*np.array(found).T)) for number, found in parts.items()
+            )
+
+    def merge(parts: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([(parts["pair"].iloc[0], *pool(*parts.to_numpy().T[1:]))])
+
+    schema = "pair int, n double, a double, b double, aa double, bb double, ab double"
+    pooled = shifted.mapInPandas(summarize, schema).groupBy("pair").applyInPandas(merge, schema)
+    found = pooled.selectExpr(
+        "pair", "bigint(n) AS n_rows", "try_divide(ab, sqrt(aa) * sqrt(bb)) AS correlation"
     )
     listed = literal_table(rows.sparkSession, pairs, "pair int, feature_a string, feature_b string")
     return listed.join(found, "pair", "left").fillna(0, ["n_rows"]).drop("pair")
