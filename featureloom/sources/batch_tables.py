@@ -13,33 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureloom.operators.sizing import literal_table
+from featureloom.sources.key_ranges import key_range, touched_ranges
 from featureloom.sources.storage import create_marker, exists, list_names
 from featureloom.workspace import materialize, temporary_tables
 
-MIN_RANGE_BITS, MAX_RANGE_BITS = 10, 63
-
-
-def key_range(keys: DataFrame, key: str, path: str, rows_per_range: int | None = None) -> Column:
-    """The `key_range` of an integer key in the table at `path`.
-
-    The first rows that a table meets settle the width of its ranges for good: about
-    `rows_per_range` of them fit into one, or by default all of them.
-    """
-    spark, folder = keys.sparkSession, f"{path}/_range_bits"
-    if not list_names(spark, folder):
-        n_rows, middle = keys.agg(F.count(key), F.percentile_approx(key, [0.25, 0.75])).first()
-        if n_rows:
-            width = 2 * (middle[1] - middle[0]) * (rows_per_range or n_rows) // n_rows
-            bits = min(max(width.bit_length(), MIN_RANGE_BITS), MAX_RANGE_BITS)
-            create_marker(spark, f"{folder}/{bits}")
-    [bits] = list_names(spark, folder) or [MAX_RANGE_BITS]
-    return F.shiftright(key, int(bits)).alias("key_range")
-
-
-def touched_ranges(rows: DataFrame, ranges: Column) -> list[int]:
-    """The distinct ranges of one batch."""
-    return sorted(number for (number,) in rows.select(ranges).dropna().distinct().collect())
-
 
 def read_folders(spark: SparkSession, path: str, folders: Sequence[str], schema: str) -> DataFrame:
     """Some partitions of a table, without listing the others."""

@@ -9,13 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from featureloom.functions.text import category_text
 from featureloom.models.clicks import score_clicks
-from featureloom.sources.batch_tables import (
-    BatchLog,
-    KeyedTable,
-    key_range,
-    read_folders,
-    touched_ranges,
-)
+from featureloom.sources.batch_tables import BatchLog, KeyedTable, read_folders
 from featureloom.sources.click_log import (
     TRIAGED_SCHEMA,
     parse_click_lines,
@@ -23,6 +17,7 @@ from featureloom.sources.click_log import (
     triage_click_lines,
     valid_impressions,
 )
+from featureloom.sources.key_ranges import key_range, touched_ranges
 from featureloom.sources.storage import exists
 from featureloom.streaming.feed import Feed
 
