@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Jobs of many steps generate more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation, executors make a remote lookup for class names that generated code tries.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -38,7 +38,9 @@ def test_passenger_jobs(run, tmp_path):
     run("classify-passengers", "--folds=2", save_model="model", **paths)
     run("predict-passengers", model="model", unlabeled="in", output="b")
     run("follow-passengers", model="model", landing="in", checkpoint="progress", output="c")
-    for output in "abc":
+    options = "--classifier=decision_tree --feature-counts 1 --depths 1 2 --age-policy=mean"
+    run("classify-passengers", "--folds=2", *options.split(), **paths | {"output": "d"})
+    for output in "abcd":
         assert sorted(csv_rows(tmp_path / output)) == [["70", "0"], ["71", "1"]]
     with pytest.raises(FileExistsError):
         run("classify-passengers", **paths)
