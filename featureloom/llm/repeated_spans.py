@@ -38,13 +38,18 @@ from featureloom.llm.suffix_sort import later_occurrences
 MAX_CROWDED_ANCHORS = 1_000_000
 
 _NULL_ID = 2**63 - 1
+# A segment's document is its `place` in the order of ids, with its `version`.
 _SEGMENT = np.dtype(
     [("place", "i8"), ("version", "i8"), ("start", "i4"), ("n_windows", "i4"), ("bucket", "u2")]
 )
 _BATCH_BYTES = 1 << 18
 _PARCEL_BYTES = 32 << 20
+_WAITING_WINDOWS = 1 << 22
 _SORTED_AT_ONCE = 1 << 16
 
+# Segments on their way: their rows, the keys that route them, and their texts.
+_Outgoing = tuple[np.ndarray, np.ndarray, list[bytes]]
+
 
 def remove_repeated_spans(
     documents: DataFrame, length: int = 100, group_windows: int = 1 << 22
@@ -115,6 +120,11 @@ class _Segments(NamedTuple):
     offsets: np.ndarray
     data: bytes
 
+    @classmethod
+    def end_to_end(cls, rows: list[np.ndarray], texts: Iterable[bytes], length: int) -> "_Segments":
+        rows = np.concatenate(rows)
+        return cls(rows, offsets_of(rows["n_windows"] + (length - 1))[:-1], b"".join(texts))
+
     def take(self, chosen: np.ndarray | slice) -> "_Segments":
         return self._replace(rows=self.rows[chosen], offsets=self.offsets[chosen])
 
@@ -134,11 +144,11 @@ class _Segments(NamedTuple):
         """A few buckets at a time: their segments, and which of their windows occurred before."""
         fields = ("start", "version", "place", "bucket")
         ordered = self.take(np.lexsort([self.rows[name] for name in fields]))
+        # A repeated row brings the same segments again, and must not count as its own repeat.
         ordered = ordered.take(run_starts(ordered.rows))
         bounds = np.append(np.flatnonzero(run_starts(ordered.rows["bucket"])), len(ordered.rows))
-        for chunk in chunks(
-            np.diff(offsets_of(ordered.rows["n_windows"])[bounds]), _SORTED_AT_ONCE
-        ):
+        bucket_sizes = np.diff(offsets_of(ordered.rows["n_windows"])[bounds])
+        for chunk in chunks(bucket_sizes, _SORTED_AT_ONCE):
             some = ordered.take(slice(bounds[chunk.start], bounds[chunk.stop]))
             counts = some.rows["n_windows"]
             starts, buckets = ranges(some.offsets, counts), np.repeat(some.rows["bucket"], counts)
@@ -158,27 +168,42 @@ class _Router:
     crowded: np.ndarray
 
     def deal(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One compressed parcel per group, for every so many bytes of segments."""
         held, size = [], 0
-        for batch in small_batches(batches, "text", _BATCH_BYTES):
-            for rows, keys, texts in self._outgoing(batch):
-                held.append((rows, keys, texts))
-                size += sum(map(len, texts)) + rows.nbytes
+        for rows, keys, texts in self._outgoing(batches):
+            held.append((rows, keys, texts))
+            size += sum(map(len, texts)) + rows.nbytes
             if size >= _PARCEL_BYTES:
                 yield self._parcels(*zip(*held))
                 held, size = [], 0
         if size:
             yield self._parcels(*zip(*held))
 
-    def _outgoing(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, list]]:
-        """Segments, each with the key that routes it and its text."""
-        segments, keys = self._segments(batch)
-        crowded = np.searchsorted(self.crowded, keys) < np.searchsorted(self.crowded, keys, "right")
-        plain = segments.take(~crowded)
-        yield plain.rows, keys[~crowded], plain.texts(self.length)
-        for some, later in segments.take(crowded).sort(self.length):
+    def _outgoing(self, batches: Iterable[pa.RecordBatch]) -> Iterator[_Outgoing]:
+        """Most segments at once. Those of crowded anchors wait, so that their repeats meet."""
+        rows, texts, n_waiting = [], [], 0
+        for batch in small_batches(batches, "text", _BATCH_BYTES):
+            segments, keys = self._segments(batch)
+            crowded = self.crowded.searchsorted(keys) < self.crowded.searchsorted(keys, "right")
+            plain, waiting = segments.take(~crowded), segments.take(crowded)
+            yield plain.rows, keys[~crowded], plain.texts(self.length)
+            rows.append(waiting.rows)
+            texts += waiting.texts(self.length)
+            n_waiting += waiting.rows["n_windows"].sum()
+            if n_waiting >= _WAITING_WINDOWS:
+                yield from self._singly(_Segments.end_to_end(rows, texts, self.length))
+                rows, texts, n_waiting = [], [], 0
+        if n_waiting:
+            yield from self._singly(_Segments.end_to_end(rows, texts, self.length))
+
+    def _singly(self, segments: _Segments) -> Iterator[_Outgoing]:
+        """The first window of each kind alone, and all others as known repeats."""
+        for some, later in segments.sort(self.length):
             firsts = some.parts(np.flatnonzero(~later), merge=False)
-            texts = firsts.texts(self.length)
-            yield firsts.rows, np.array([*map(xxhash.xxh3_64_intdigest, texts)], np.uint64), texts
+            for start in range(0, len(firsts.rows), _SORTED_AT_ONCE):
+                few = firsts.take(slice(start, start + _SORTED_AT_ONCE))
+                texts = few.texts(self.length)
+                yield few.rows, np.fromiter(map(xxhash.xxh3_64_intdigest, texts), np.uint64), texts
             repeats = some.parts(np.flatnonzero(later), merge=True).rows
             repeats["n_windows"] *= -1
             yield repeats, repeats["version"].astype(np.uint64), [b""] * len(repeats)
@@ -246,12 +271,10 @@ def _plan_routes(texts: DataFrame, length: int, group_windows: int) -> _Router:
 def _sort_group(parcels: pa.Table, length: int) -> pa.Table:
     """The byte ranges that the repeated windows of a group cover."""
     decompress = zstandard.ZstdDecompressor().decompress
-    rows, data = (
-        b"".join(map(decompress, parcels[name].to_pylist())) for name in ("segments", "data")
-    )
-    rows = np.frombuffer(rows, _SEGMENT)
+    rows, texts = (map(decompress, parcels[name].to_pylist()) for name in ("segments", "data"))
+    rows = np.frombuffer(b"".join(rows), _SEGMENT)
     known, rows = rows[rows["n_windows"] < 0], rows[rows["n_windows"] > 0]
-    segments = _Segments(rows, offsets_of(rows["n_windows"] + (length - 1))[:-1], data)
+    segments = _Segments.end_to_end([rows], texts, length)
     found = [
         some.parts(np.flatnonzero(later), merge=True).rows for some, later in segments.sort(length)
     ]
