@@ -20,7 +20,7 @@ def find_near_duplicates(
     documents: DataFrame,
     min_similarity: float = 0.8,
     shingle_words: int = 5,
-    task_texts: int = 500,
+    task_texts: int = 200,
     task_shingles: int = 2_000_000,
 ) -> DataFrame:
     """The classes of documents that are connected by a Jaccard similarity of `min_similarity`.

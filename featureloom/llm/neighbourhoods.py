@@ -37,41 +37,41 @@ def first_regions(texts: DataFrame, threshold: Fraction, n_words: int) -> DataFr
     shared = _prefixes(texts, threshold, n_words).withColumn("shared", is_shared).where("shared")
     shared = stored(shared.select("shingle", "tag", "size", "place"), "shared-shingles")
 
-    # Two similar texts have more than `spare` shingles in both prefixes. In the smaller text,
-    # these stand `early`.
-    spare = F.floor(_at_least(threshold) / _SPARE_EVERY)
-    may_miss = F.col("size") - _at_least(2 * threshold / (1 + threshold))
-    early = F.col("place") <= may_miss + F.floor(F.col("size") / _SPARE_EVERY)
+    # Two similar texts have more than `spare` shingles in both prefixes. What a text shares with
+    # none before the last of these is lost to every overlap, which limits its partners' size.
+    spare = F.floor(_at_least(threshold) / _SPARE_EVERY).cast("int")
+    lost = F.get(F.sort_array("places"), spare) - spare
+    whole, part = threshold.denominator, threshold.numerator
     live = (
         shared.groupBy("tag", "size")
-        .agg(_n_places().alias("n_shared"))
-        .where(F.col("n_shared") > spare)
-        .select("tag", "size", (F.col("n_shared") / F.col("size")).alias("centrality"))
+        .agg(F.collect_set("place").alias("places"))
+        .withColumns({"lost": lost, "centrality": F.size("places") / F.col("size")})
+        .withColumn("largest_partner", F.expr(f"(size - lost) * {whole + part} div {part} - size"))
+        .where(F.col("largest_partner") >= _at_least(threshold))
+        .drop("places", "lost")
     )
     shared = shared.join(broadcast_if_small(stored(live, "live-texts")), ["tag", "size"])
+    can_be_smaller = F.col("size") <= F.col("largest_partner")
     pivots = shared.groupBy("shingle").agg(
         F.min("tag").alias("region"),
-        ((F.min("tag") != F.max("tag")) & F.bool_or(early)).alias("used"),
+        F.max("tag").alias("last"),
+        F.min(F.when(can_be_smaller, F.col("size"))).alias("smallest"),
     )
-    pivots = broadcast_if_small(stored(pivots.where("used").drop("used"), "elected-pivots"))
+    pivots = stored(pivots.where("region <> last").dropna().drop("last"), "elected-pivots")
 
-    # So each may ignore half that many, and stays out of the regions that chance has sent it to.
+    # Each text may ignore half of `spare`, and so stays out of regions that chance sent it to.
     weakest_first = Window.partitionBy("tag", "size").orderBy("n", F.desc("region"))
     regions = (
         shared.join(pivots, "shingle")
+        .where(F.col("smallest") <= F.col("largest_partner"))
         .groupBy("region", "tag", "size", "centrality")
-        .agg(_n_places().alias("n"))
+        .agg(F.size(F.collect_set("place")).alias("n"))
         .withColumn("ignored", F.sum("n").over(weakest_first))
         .where(2 * F.col("ignored") > spare)
     )
     return stored(regions.select("region", "tag", "centrality"), "first-regions")
 
 
-def _n_places() -> Column:
-    """Aggregate: a text's shingles, counted once however many copies it has."""
-    return F.size(F.collect_set("place"))
-
-
 def _at_least(share: Fraction) -> Column:
     """A share of `size`, rounded up."""
     return F.expr(f"(size * {share.numerator}L + {share.denominator - 1}) div {share.denominator}")

@@ -13,11 +13,13 @@ from featureloom.llm.near_duplicates import (
     find_near_duplicates,
     label_components,
 )
+from featureloom.llm.neighbourhoods import first_regions
 from featureloom.llm.shingles import shingle_sets
 from featureloom.llm.voronoi_join import join_regions
 from featureloom.operators.sizing import literal_table
 from tests.llm.corpus import ODD_DOCUMENTS, edited, prose, table, words
 from tests.llm.plain import by_id, classes_by_all_pairs, classes_of, components, shingles
+from tests.support import group
 
 
 def varied_corpus():
@@ -54,6 +56,27 @@ def test_components_equal_brute_force(spark, task_texts):
     assert Counter(row[:3] for row in kept.collect()) == Counter(rows[n] for n in set(labels))
 
 
+@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2), Fraction(1)])
+def test_every_similar_pair_shares_a_first_region(spark, threshold):
+    draw, texts = random.Random(3), []
+    for family in range(40):
+        base = words(family, draw.choice([6, 12, 45, 90, 400, 900]))
+        for copy in range(20):
+            kept = base[: len(base) - draw.randrange(len(base) // 4 + 1)]
+            texts.append(edited(" ".join(kept), copy % 15, draw.randrange(len(base) // 30 + 2)))
+    tagged = [(n, text.encode()) for n, text in enumerate(texts)]
+    found = first_regions(literal_table(spark, tagged, "tag long, text binary"), threshold, 5)
+    regions, sets = group((row.tag, row.region) for row in found.collect()), [*map(shingles, texts)]
+    similar = [
+        (a, b)
+        for first in range(0, len(texts), 20)
+        for a, b in combinations(range(first, first + 20), 2)
+        if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])
+    ]
+    assert len(similar) > 100
+    assert all(set(regions[a]) & set(regions[b]) for a, b in similar)
+
+
 def test_a_crowd_of_near_copies_and_long_texts(spark, without_broadcasts):
     base, long = prose("base", 200), prose("long", 50_000)
     rows = [(10 + n, edited(base, n, 1), "a") for n in range(700)]
