@@ -38,6 +38,7 @@ from featureloom.llm.suffix_sort import later_occurrences
 MAX_CROWDED_ANCHORS = 1_000_000
 
 _NULL_ID = 2**63 - 1
+_SPANS = "spans array<struct<start: long, stop: long>>"
 # A segment's document is its `place` in the order of ids, with its `version`.
 _SEGMENT = np.dtype(
     [("place", "i8"), ("version", "i8"), ("start", "i4"), ("n_windows", "i4"), ("bucket", "u2")]
@@ -76,23 +77,22 @@ def remove_repeated_spans(
     )
     router = _plan_routes(texts, length, group_windows)
     parcels = texts.drop("doc_id").mapInArrow(
-        router.deal, "group long, segments binary, data binary"
+        router.deal, "group int, segments binary, data binary"
     )
+    parcels = parcels.repartitionById(_shuffle_partitions(texts), "group")
     repeats = parcels.groupBy("group").applyInArrow(
         lambda group: _sort_group(group, length), "place long, version long, start int, stop int"
     )
     found = repeats.groupBy("place", "version").agg(
         F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans")
     )
-    found = stored(found, "repeated-spans")
+    found = stored(
+        found.mapInArrow(_merge, f"place long, version long, {_SPANS}"), "repeated-spans"
+    )
     return (
         texts.join(broadcast_if_small(found), ["place", "version"], "left")
         .select("doc_id", "text", "spans")
-        .mapInArrow(
-            _cut,
-            "doc_id long, n_bytes long, n_removed long, "
-            "spans array<struct<start: long, stop: long>>, kept binary",
-        )
+        .mapInArrow(_cut, f"doc_id long, n_bytes long, n_removed long, {_SPANS}, kept binary")
     )
 
 
@@ -236,13 +236,17 @@ class _Router:
         compress = zstandard.ZstdCompressor(level=1).compress
         return pa.record_batch(
             {
-                "group": sorted(contents),
+                "group": pa.array(sorted(contents), pa.int32()),
                 "segments": [compress(some.tobytes()) for some in members],
                 "data": [compress(b"".join(contents[group])) for group in sorted(contents)],
             }
         )
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _plan_routes(texts: DataFrame, length: int, group_windows: int) -> _Router:
     """Size the groups and find the crowded anchors, from evenly spaced windows of all texts."""
 
@@ -261,8 +265,7 @@ def _plan_routes(texts: DataFrame, length: int, group_windows: int) -> _Router:
     counts = stored(counts, "anchor-counts")
 
     (n_sampled,) = counts.agg(F.zeroifnull(F.sum("count"))).first()
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_groups = max(n_sampled * step // group_windows, 8 * partitions)
+    n_groups = max(n_sampled * step // group_windows, 8 * _shuffle_partitions(texts))
     crowded = counts.where(F.col("count") > max(n_sampled // n_groups, 8))
     crowded = crowded.orderBy(F.desc("count")).limit(MAX_CROWDED_ANCHORS).toArrow()["anchor"]
     return _Router(length, n_groups, np.sort(crowded.to_numpy().view(np.uint64)))
@@ -283,32 +286,39 @@ def _sort_group(parcels: pa.Table, length: int) -> pa.Table:
     return pa.table(columns | {"stop": repeats["start"] + abs(repeats["n_windows"]) + (length - 1)})
 
 
+def _merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the spans of each document that overlap or touch."""
+
+    def merged(ordered: list[dict]) -> list[dict]:
+        spans = ordered[:1]
+        for span in ordered[1:]:
+            if span["start"] <= spans[-1]["stop"]:
+                spans[-1]["stop"] = max(spans[-1]["stop"], span["stop"])
+            else:
+                spans.append(span)
+        return spans
+
+    for batch in batches:
+        spans = pa.array([merged(found.as_py()) for found in batch["spans"]])
+        yield batch.drop_columns("spans").append_column("spans", spans)
+
+
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    span_type = pa.struct({"start": pa.int64(), "stop": pa.int64()})
     for batch in small_batches(batches, "text", _BATCH_BYTES):
         texts = batch["text"].to_pylist()
-        spans = [_merged(found or []) for found in batch["spans"].to_pylist()]
+        spans = [found or [] for found in batch["spans"].to_pylist()]
         kept = [_without(text, removed) for text, removed in zip(texts, spans)]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_bytes": [len(text) for text in texts],
                 "n_removed": [len(text) - len(rest) for text, rest in zip(texts, kept)],
-                "spans": pa.array(spans, pa.list_(span_type)),
+                "spans": pa.array(spans, batch["spans"].type),
                 "kept": pa.array(kept, pa.binary()),
             }
         )
 
 
-def _merged(ordered: Iterable[dict]) -> list[tuple[int, int]]:
-    spans = []
-    for span in ordered:
-        touches = spans and span["start"] <= spans[-1][1]
-        start, stop = spans.pop() if touches else (span["start"], 0)
-        spans.append((start, max(stop, span["stop"])))
-    return spans
-
-
-def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
-    edges = [0, *(edge for span in spans for edge in span), len(text)]
+def _without(text: bytes, spans: list[dict]) -> bytes:
+    edges = [0, *(edge for span in spans for edge in span.values()), len(text)]
     return b"".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2]))

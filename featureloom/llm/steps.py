@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
 from featureloom.functions import ColumnOrName, as_column
 from featureloom.workspace import materialize
@@ -42,7 +42,9 @@ def _bytes_in_memory(field: StructField) -> Column:
     if isinstance(field.dataType, StringType | BinaryType):
         return 16 + F.zeroifnull(F.octet_length(field.name)).cast("long")
     if isinstance(field.dataType, ArrayType):
-        return 24 + 9 * F.zeroifnull(F.array_size(field.name)).cast("long")
+        element = field.dataType.elementType
+        width = 17 + 8 * len(element) if isinstance(element, StructType) else 9
+        return 24 + width * F.zeroifnull(F.array_size(field.name)).cast("long")
     return F.lit(8)
 
 
