@@ -38,7 +38,7 @@ _GAIN_THRESHOLDS = (1, 2, 3, 4, 6)
 
 @dataclass(frozen=True)
 class CompressionModel:
-    """Windows whose gain reaches `threshold` are hits; their densest stretch gives the score."""
+    """Every `threshold` bytes that a window gains are a hit; the densest stretch is scored."""
 
     toxic: bytes
     ordinary: bytes
@@ -94,11 +94,13 @@ def _features(gains: Sequence[np.ndarray], threshold: int) -> np.ndarray:
     """A constant, the strength of the densest stretch of hits, and the length of each text.
 
     A hit adds one to a stretch and every window takes a little away. So a toxic passage stands
-    out of any amount of ordinary text, while hits that are far apart do not add up.
+    out of any amount of ordinary text, while hits that are far apart do not add up. A window can
+    have several hits, or insults that stand together would count for less than scattered ones.
     """
     features = np.ones((len(gains), 3))
     for row, text_gains in zip(features, gains):
-        height = np.cumsum(np.append(0.0, (text_gains >= threshold) - 1 / 32))
+        hits = np.maximum(text_gains // threshold, 0)
+        height = np.cumsum(np.append(0.0, hits - 1 / 32))
         strength = (height - np.minimum.accumulate(height)).max()
         row[1:] = math.log1p(strength), math.log(len(text_gains))
     return features

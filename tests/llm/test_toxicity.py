@@ -1,7 +1,7 @@
 import pytest
 
 from featureloom.llm.toxicity import drop_toxic, fit_toxicity, toxicity_score
-from tests.llm.corpus import ODD_DOCUMENTS, insulting, prose, table
+from tests.llm.corpus import INSULTS, ODD_DOCUMENTS, insulting, prose, table
 from tests.support import pairwise_auc
 
 LABELS = "doc_id long, toxic int"
@@ -28,6 +28,12 @@ def test_odd_rows_stay_and_a_passage_at_the_end_of_a_long_text_counts(spark, mod
     assert drop_toxic(documents, model).collect() == documents.where("NOT doc_id <=> 2").collect()
 
 
+def test_insults_within_one_window_add_up(model):
+    texts = [f"{' '.join(INSULTS[4 - n :])} {prose(3, 100)}".encode() for n in (0, 1, 4)]
+    none, one, several = model.scores(texts)
+    assert none < one < several and several >= 0.5
+
+
 def test_the_sample_is_bounded_and_independent_of_the_layout(spark):
     documents, labels = table(spark, ROWS), [(n, int(n % 4 == 0)) for n in range(600)]
     first, second, larger = (
