@@ -7,6 +7,7 @@ part of the article goes as well.
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Collection, Iterable, Iterator
 from typing import NamedTuple
 
@@ -30,8 +31,11 @@ FURNITURE_WORDS = frozenset(
     "navigation newsletter notice popup promo related share sidebar social sponsor sponsored "
     "subscribe".split()
 )
+# The marks that may also describe a whole layout.
+_LAYOUT_MARKS = frozenset("ads form sidebar".split())
 
-_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 _NAME_WORDS = re.compile("[a-z]+")
 # Stands for the page itself among its subtrees, so that one count also gives each host's pages.
 _PAGE = -1
@@ -127,8 +131,9 @@ def main_text(
     outline: Outline, layout: Collection[int] = (), prose: Collection[int] = ()
 ) -> tuple[str, int]:
     """A page's text without template and furniture, and how many subtrees were template."""
-    furniture = [element for element in outline.elements if _furniture_marks(element)]
-    articles = _articles(outline, furniture)
+    furniture = _furniture(outline)
+    if not (articles := _articles(outline, furniture)):
+        furniture = _without_wrappers(outline, furniture)
     start = min((article.start for article in articles), default=0)
     stop = max((article.stop for article in articles), default=len(outline.pieces))
 
@@ -155,26 +160,64 @@ def main_text(
     return outline.text([(0, start), *removed, (stop, len(outline.pieces))]), len(templates)
 
 
+def _furniture(outline: Outline) -> list[Element]:
+    """The elements with a mark of furniture. Inside code, a class such as comment is a colour."""
+    listings = (each for each in outline.elements if each.tag in ("code", "pre"))
+    in_code = _covered(outline, [(each.start + 1, each.stop) for each in listings])
+    return [
+        each
+        for each in outline.elements
+        if _furniture_marks(each) and not (each.tag == "span" and in_code[each.start])
+    ]
+
+
 def _furniture_marks(element: Element) -> set[str]:
     marks = {element.tag} & FURNITURE_TAGS
     if element.attributes and element.tag not in ("body", "html", "main"):
-        names = " ".join(_NAMES.findall(element.attributes.lower()))
-        marks |= FURNITURE_WORDS.intersection(_NAME_WORDS.findall(names))
+        for attribute, names in _NAMES.findall(element.attributes.lower()):
+            # The id of a heading spells out its text, as a target for links.
+            if not (attribute == "id" and element.tag in _HEADINGS):
+                marks |= FURNITURE_WORDS.intersection(_NAME_WORDS.findall(names))
     return marks
 
 
+def _covered(outline: Outline, spans: Iterable[tuple[int, int]]) -> bytearray:
+    """For each piece, whether it lies in one of some spans that nest or are apart."""
+    flags, reached = bytearray(len(outline.pieces)), 0
+    for start, stop in sorted(spans):
+        if stop > reached:
+            flags[start:stop], reached = b"\1" * (stop - start), stop
+    return flags
+
+
+def _page_chars(outline: Outline) -> int:
+    return sum(len(piece.strip()) for piece in outline.pieces if piece)
+
+
+def _without_wrappers(outline: Outline, furniture: list[Element]) -> list[Element]:
+    """Spare a form, or a class like has-sidebar, around the main heading and most of the page."""
+    n_chars = _page_chars(outline)
+    headings = sorted(each.start for each in outline.elements if each.tag == "h1")
+
+    def is_wrapper(element: Element) -> bool:
+        return (
+            2 * element.n_chars > n_chars
+            and _furniture_marks(element) <= _LAYOUT_MARKS
+            and bisect_left(headings, element.start) < bisect_left(headings, element.stop)
+        )
+
+    return [element for element in furniture if not is_wrapper(element)]
+
+
 def _articles(outline: Outline, furniture: list[Element]) -> list[Element]:
     """The `article` elements outside all furniture, or else the `main` ones.
 
     Furniture that holds a whole article and most of the page, such as a form around everything,
     is taken for a wrapper if the page has no other.
     """
-    n_chars = sum(len(piece.strip()) for piece in outline.pieces if piece)
+    n_chars = _page_chars(outline)
     for hiding in (furniture, [each for each in furniture if 2 * each.n_chars <= n_chars]):
-        hidden, covered = bytearray(len(outline.pieces)), 0
-        for start, stop in sorted((each.start, each.stop) for each in hiding):
-            if stop > covered:
-                hidden[start:stop], covered = b"\1" * (stop - start), stop
+        hidden = _covered(outline, [(each.start, each.stop) for each in hiding])
         for tag in ("article", "main"):
             found = [
                 each for each in outline.elements if each.tag == tag and not hidden[each.start]

@@ -34,6 +34,12 @@ def extract(spark, rows):
         ("<body class=has-sidebar>x<main><ul><li>a<li>b</ul></main>", ["a", "b"]),
         ("<table><tr><td>a<td>b<tr><td>c</table>d<!-- open", ["a", "b", "c", "d"]),
         ("<nav>only a menu</nav>", []),
+        ("<form><nav>n</nav><h1>T</h1><p>story<div id=footer>f</div></form>", ["T", "story"]),
+        ("<div class=has-sidebar><h1>T</h1>story<div class=sidebar>s</div></div>", ["T", "story"]),
+        ("<h1>T</h1><div class=sidebar>most of the text of this page</div>", ["T"]),
+        ("<div class=header><h1>The name of the site</h1></div>a", ["a"]),
+        ("<pre>x <span class=comment># y</span></pre><span class=comment>z</span>", ["x # y"]),
+        ("<h2 id=market-share>Market share</h2><h2 class=share>Share</h2>", ["Market share"]),
     ],
 )
 def test_text_of_single_pages(page, blocks):
