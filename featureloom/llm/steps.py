@@ -1,11 +1,14 @@
 """DataFrame steps that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
 from featureloom.functions import ColumnOrName, as_column
-from featureloom.workspace import materialize
+from featureloom.sources.storage import exists, list_names
+from featureloom.workspace import materialize, store, temporary_tables
 
 MAX_BROADCAST_BYTES = 64 << 20
 WORD = r"[^\x20\x09-\x0D]+"
@@ -27,6 +30,19 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
         settings.set(_FREE_SHUFFLE_FILES, before)
 
 
+def computed_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table that an earlier run finished in a folder, or else a new attempt at it.
+
+    Each attempt has its own subfolder, so what an interrupted one left is neither read nor removed.
+    """
+    numbers = [name.removeprefix("attempt-") for name in list_names(spark, folder)]
+    last = max(map(int, filter(str.isdecimal, numbers)), default=0)
+    if exists(spark, f"{folder}/attempt-{last}/_SUCCESS"):
+        return spark.read.parquet(f"{folder}/attempt-{last}")
+    with temporary_tables(spark):
+        return store(compute(), f"{folder}/attempt-{last + 1}")
+
+
 def broadcast_if_small(table: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """A stored table, marked for broadcast if its measured size allows.
 
