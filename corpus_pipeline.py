@@ -4,6 +4,10 @@ Every stage reads whole texts, takes a null text for an empty one and a null id
 value like any other, passes further columns through, and turns an empty table into an empty one.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from featureloom.llm import jobs
@@ -11,8 +15,10 @@ from featureloom.llm.decontamination import drop_contaminated, find_contaminatio
 from featureloom.llm.mixing import cycling_weights, mix_sources
 from featureloom.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from featureloom.llm.resharding import reshard
+from featureloom.llm.steps import computed_once
 from featureloom.llm.toxicity import drop_toxic
-from featureloom.workspace import scratch_path, store, temporary_tables
+from featureloom.session import build_session
+from featureloom.workspace import scratch_path
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,10 +68,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet and read by the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`. Each result is written as Parquet and read by the next.
+
+    The results lie under `output`, by default a new folder in the shared one. Given the folder of
+    an interrupted run over the same tables, it resumes after the stages that were finished.
+    """
     docs = jobs.read_corpus_table(spark, sf_dir, "documents")
+    output = output or scratch_path(spark, "corpus")
     for name, stage in STAGES:
-        with temporary_tables(spark):
-            docs = store(stage(spark, docs, sf_dir), scratch_path(spark, name))
+        docs = computed_once(spark, f"{output}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and report the rows of each shard."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--warehouse", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="gets a folder for each stage")
+    args = parser.parse_args(argv)
+    shards = run(build_session("corpus pipeline"), args.warehouse, args.output)
+    shards.groupBy("shard").count().orderBy("shard").show(len(jobs.SHARD_CAPACITIES))
+
+
+if __name__ == "__main__":
+    main()
