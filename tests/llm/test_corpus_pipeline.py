@@ -52,3 +52,25 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, []))
     assert result.isEmpty() and {"doc_id", "text", "shard", "slot"} <= set(result.columns)
+
+
+def test_an_interrupted_run_resumes_after_its_finished_stages(spark, tmp_path, monkeypatch, capsys):
+    calls = []
+
+    def keep_even(spark, docs, sf_dir):
+        calls.append("even")
+        return docs.where("doc_id % 2 = 0")
+
+    def fail_once(spark, docs, sf_dir):
+        shard = "5" if "shard" in calls else "if(doc_id = 4, raise_error('lost'), 5)"
+        calls.append("shard")
+        return docs.selectExpr("doc_id", f"{shard} AS shard")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", keep_even), ("shard", fail_once)])
+    warehouse, output = write_tables(spark, tmp_path, CLEAN[:6]), str(tmp_path / "output")
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.run(spark, warehouse, output)
+    corpus_pipeline.main(["--warehouse", warehouse, "--output", output])
+    assert "|5|3|" in capsys.readouterr().out.replace(" ", "")
+    rows = corpus_pipeline.run(spark, warehouse, output).collect()
+    assert sorted(rows) == [(0, 5), (2, 5), (4, 5)] and calls == ["even", "shard", "shard"]
