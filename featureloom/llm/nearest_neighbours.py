@@ -2,7 +2,8 @@
 
 Rows are rotated, assigned to the list of their nearest centroid, and stored in column blocks.
 Lists are packed into shards of bounded size, and a long list is split over several. A task scans
-one shard for one block of the queries that probe it.
+one shard for one block of the queries that probe it, so a shard is shuffled only as often as its
+own queries need.
 """
 
 import math
@@ -11,14 +12,14 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.llm.adaptive_scan import Scan, Space
 from featureloom.llm.arrays import flat_values, list_array, offsets_of, ranges, run_starts
-from featureloom.llm.steps import hash_sample, stored
+from featureloom.llm.steps import broadcast_if_small, hash_sample, stored
 from featureloom.operators.ordering import top_k
-from featureloom.operators.sizing import literal_table, partitions_for
+from featureloom.operators.sizing import literal_table
 
 BLOCK_DIMENSIONS = 16
 _SLICE_ROWS = 1024
@@ -164,7 +165,6 @@ def search(
     ties go to the smaller id. With fewer than k rows all are returned, and without queries or
     rows none. All lists and an infinite `confidence` give the exact answer.
     """
-    n_blocks = partitions_for(queries.count(), block_queries)
 
     def best(found: DataFrame) -> DataFrame:
         return top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k)
@@ -172,17 +172,17 @@ def search(
     # The nearest lists come first, and give the other tasks a score to beat from the start.
     head = n_probes // 8 + 1
     unbounded = queries.withColumn("floor", F.lit(-math.inf))
-    first = _probe(index, unbounded, range(head), k, confidence, n_blocks)
+    first = _probe(index, unbounded, range(head), k, confidence, block_queries)
     first = stored(best(first), "first-neighbours")
     floors = first.where(F.col("place") == k).select("query_id", "score").toDF("vec_id", "floor")
     bounded = queries.join(floors, "vec_id", "left").fillna({"floor": -math.inf})
-    rest = _probe(index, bounded, range(head, max(n_probes, head)), k, confidence, n_blocks)
+    rest = _probe(index, bounded, range(head, max(n_probes, head)), k, confidence, block_queries)
     found = best(first.drop("place").unionByName(rest))
     return found.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
 def _probe(
-    index: VectorIndex, queries: DataFrame, turns: range, k: int, confidence: float, n_blocks: int
+    index: VectorIndex, queries: DataFrame, turns: range, k: int, confidence: float, block_size: int
 ) -> DataFrame:
     """The k best rows per query and shard, in the lists that are at these turns in its order."""
     layout = index.layout
@@ -196,12 +196,29 @@ def _probe(
     probes = queries.select("vec_id", "vector", "floor").mapInArrow(
         route, "vec_id long, vector array<double>, floor double, shard long, lists array<long>"
     )
-    probes = probes.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int"))
-    slices = index.slices.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    probes, slices = deal_blocks(probes, index.slices, block_size)
     pairs = probes.groupBy("shard", "block").cogroup(slices.groupBy("shard", "block"))
     return pairs.applyInArrow(scan, "query_id long, vec_id long, score double")
 
 
+def deal_blocks(
+    probes: DataFrame, slices: DataFrame, block_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """Give the probes of each `shard` a `block`, and repeat its slices once for each of its blocks.
+
+    A block has about `block_size` probes at most. A shard that nothing probes is left out.
+    """
+    demand = probes.groupBy("shard").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
+    demand = broadcast_if_small(stored(demand, "shard-blocks"))
+
+    def in_blocks(rows: DataFrame, block: Column) -> DataFrame:
+        return rows.join(demand, "shard").select(*rows.columns, block.alias("block"))
+
+    own = F.pmod(F.xxhash64("vec_id"), "n_blocks")
+    every = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    return in_blocks(probes, own), in_blocks(slices, every)
+
+
 def _route(queries: pa.RecordBatch, layout: Layout, turns: range, k: int) -> pa.RecordBatch:
     """Each query once per shard that it needs, with the lists to scan there."""
     points = layout.space.queries(_matrix(queries["vector"]))

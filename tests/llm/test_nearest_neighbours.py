@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -6,10 +7,12 @@ import pytest
 from featureloom.llm.adaptive_scan import surviving_pairs
 from featureloom.llm.nearest_neighbours import (
     build_index,
+    deal_blocks,
     nearest_neighbours,
     search,
     usable_vectors,
 )
+from featureloom.operators.sizing import literal_table
 from tests.llm.corpus import table
 from tests.llm.plain import neighbours
 from tests.support import assert_same_rows
@@ -40,6 +43,16 @@ def test_probing_everything_is_exact_with_a_crowd_of_equal_vectors(spark, withou
     assert_same_rows(found.collect(), neighbours(points, range(0, 600, 20), 7))
 
 
+def test_a_shard_is_repeated_only_for_its_own_queries(spark):
+    asked = [(n, shard) for shard, count in enumerate([1000, 30, 0]) for n in range(count)]
+    probes, slices = deal_blocks(
+        literal_table(spark, asked, "vec_id long, shard long"), spark.range(3).toDF("shard"), 100
+    )
+    sizes = Counter((row.shard, row.block) for row in probes.collect())
+    assert sorted(slices.collect()) == sorted(sizes) == [*((0, n) for n in range(10)), (1, 0)]
+    assert sizes.total() == len(asked) and max(sizes.values()) < 150
+
+
 def test_far_rows_are_abandoned_before_their_last_block():
     points = np.random.default_rng(2).normal(size=(500, 128)).astype(np.float32) / 128**0.5
     true = ((points - points[0]) ** 2).sum(axis=1)
