@@ -10,9 +10,7 @@ so no such pair is missed. Each pair is then verified on the words of the whole
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from itertools import combinations
-from operator import add
+from itertools import chain, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,73 +22,90 @@ from featureloom.llm.steps import broadcast_if_small, same_document, stored, ver
 HOPS = (1, 2, 3, 6, 12, 24)
 MAX_INDEX_BYTES = 512 << 20
 
-# The 63 counters of a fingerprint are packed into 7 integers, as 9 fields of 7 bits each.
-_LANES = range(7)
-_FIELDS = sum(1 << 7 * field for field in range(9))
 _BLOCKS, _BLOCK_BITS = 3, 21
 _DOCUMENT = ["doc_id", "version"]
 
 
 def words_of(text: ColumnOrName) -> Column:
     """The runs of letters and digits, in lower case; none for null."""
-    pieces = F.split(F.lower(F.coalesce(as_column(text), F.lit(""))), r"[^\p{javaLetterOrDigit}]+")
+    pieces = F.split(F.lower(F.coalesce(as_column(text), F.lit(""))), r"\P{javaLetterOrDigit}")
     return F.array_remove(pieces, "")
 
 
 def window_fingerprints(rows: DataFrame, hops: Sequence[int]) -> DataFrame:
     """Turn each row's `words` into a row per window, with its `hop`, `start` and `fingerprint`.
 
-    A fingerprint has a bit set if most of the window's word hashes have it. The bits are counted
-    once per hop, and longer hops and whole windows add up those counts.
+    A fingerprint has a bit set if most of the window's word hashes have it. The counters are bit
+    sliced: plane p holds binary digit p of all 63, so a few bitwise operations add them all. Only
+    the counts per hop come from array functions, which Spark interprets. The four hops of a
+    window are added up in generated code.
     """
     keys = [name for name in rows.columns if name != "words"]
-    rows = rows.select(*keys, F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
-    halvings = {hop >> n for hop in hops for n in range(hop.bit_length()) if hop % (1 << n) == 0}
-    for hop in sorted(halvings):
-        rows = rows.withColumns({f"hop_{hop}_{lane}": _hop_counts(hop, lane) for lane in _LANES})
-        rows = rows.withColumns(
-            {f"pair_{hop}_{lane}": _plus_later(f"hop_{hop}_{lane}", 1) for lane in _LANES}
-        )
+    planes = range(max(hops).bit_length())
 
-    def windows(hop: int) -> Column:
-        lanes = [_plus_later(f"pair_{hop}_{lane}", 2).alias(f"lane_{lane}") for lane in _LANES]
-        return F.struct(F.lit(hop).alias("hop"), F.arrays_zip(*lanes).alias("windows"))
+    def of_hop(hop: int) -> Column:
+        own = [*map(F.col, _hop_planes(hop)), *[constant([], "array<long>")] * len(planes)]
+        return F.struct(F.lit(hop).alias("hop"), *[own[p].alias(f"plane_{p}") for p in planes])
 
-    # A count above half the window carries into the top bit of its field.
-    bias = (63 - 2 * F.col("hop")) * F.lit(_FIELDS)
-    majorities = [
-        F.shiftleft(F.shiftright(F.col(f"counts.lane_{lane}") + bias, 6).bitwiseAND(_FIELDS), lane)
-        for lane in _LANES
-    ]
     # Outer generators keep Catalyst from computing the arrays a second time, for a size filter.
-    return (
-        rows.select(*keys, F.inline_outer(F.array(*map(windows, hops))))
-        .select(*keys, "hop", F.posexplode_outer("windows").alias("place", "counts"))
-        .where(F.col("counts.lane_0").isNotNull())
-        .select(
-            *keys,
-            "hop",
-            (F.col("place") * F.col("hop")).alias("start"),
-            reduce(lambda bits, more: bits.bitwiseOR(more), majorities).alias("fingerprint"),
-        )
+    windows = (
+        _with_hop_counts(rows, hops)
+        .select(*keys, F.inline_outer(F.array(*map(of_hop, hops))))
+        .select("*", F.posexplode_outer("plane_0").alias("place", "lowest"))
+        .where("get(plane_0, place + 3) IS NOT NULL")
     )
 
+    def named(name: str, count: Sequence[str]) -> list[str]:
+        nonlocal windows
+        columns = {f"{name}_{p}": F.expr(plane) for p, plane in enumerate(count)}
+        windows = windows.withColumns(columns)
+        return list(columns)
 
-def _hop_counts(hop: int, lane: int) -> Column:
-    """One lane's counters for each hop; null for a hop that the text does not fill."""
-    if hop % 2 == 0:
-        return F.filter(f"pair_{hop // 2}_{lane}", lambda _, place: place.bitwiseAND(1) == 0)
+    quarters = [
+        named(f"quarter_{n}", [f"coalesce(get(plane_{p}, place + {n}), 0L)" for p in planes])
+        for n in range(4)
+    ]
+    halves = named("front", _plus(*quarters[:2])), named("back", _plus(*quarters[2:]))
+    count = named("count", _plus(*halves))
+    # A count is above half the window if adding the complement of that half carries out.
+    complement = named("complement", [f"getbit(2 * hop, {p}) - 1L" for p in range(len(count))])
+    majority = f"{_plus(count, complement)[-1]} & {2 ** (_BLOCKS * _BLOCK_BITS) - 1}"
+    # The generator stops filters on the fingerprint, which would inline every sum if pushed down.
+    fingerprint = f"explode_outer(array({majority})) AS fingerprint"
+    return windows.selectExpr(*keys, "hop", "place * hop AS start", fingerprint)
 
-    def counts(start: Column) -> Column:
-        hashes = [F.get("hashes", start + word if word else start) for word in range(hop)]
-        return reduce(add, [F.shiftright(value, lane).bitwiseAND(_FIELDS) for value in hashes])
 
-    return F.transform(F.sequence(F.lit(0), F.size("hashes"), F.lit(hop)), counts)
+def _plus(first: Sequence[str], second: Sequence[str], carry: str | None = None) -> list[str]:
+    """The planes of the sum of two bit-sliced counts, lowest first, as SQL."""
+    planes = []
+    for a, b in zip(first, second, strict=True):
+        planes.append(f"({a} ^ {b} ^ {carry})" if carry else f"({a} ^ {b})")
+        carry = f"(({a} & {b}) | (({a} | {b}) & {carry}))" if carry else f"({a} & {b})"
+    return [*planes, carry]
 
 
-def _plus_later(name: str, distance: int) -> Column:
-    later = F.slice(name, distance + 1, F.size(name))
-    return F.zip_with(name, later, lambda first, second: first + second)
+def _hop_planes(hop: int) -> list[str]:
+    return [f"hop_{hop}_{plane}" for plane in range(hop.bit_length())]
+
+
+def _with_hop_counts(rows: DataFrame, hops: Sequence[int]) -> DataFrame:
+    """Add the `_hop_planes`: arrays of the counts in each hop, null where the text ends in it.
+
+    A hop is one word, three words, or two shorter hops.
+    """
+    rows = rows.withColumn(*_hop_planes(1), F.transform("words", lambda word: F.xxhash64(word)))
+    halvings = {hop >> n for hop in hops for n in range(hop.bit_length()) if hop % (1 << n) == 0}
+    for hop in sorted(halvings - {1}):
+        n_parts = hop if hop % 2 else 2
+        shorter = _hop_planes(hop // n_parts)
+        places = ["i", *[f"i + {n}" for n in range(1, n_parts)]]
+        first, second, *third = ([f"get({plane}, {at})" for plane in shorter] for at in places)
+        starts = f"sequence(0, size({shorter[0]}), {n_parts})"
+        sums = zip(_hop_planes(hop), _plus(first, second, *chain(*third)))
+        rows = rows.withColumns(
+            {name: F.expr(f"transform({starts}, i -> {plane})") for name, plane in sums}
+        )
+    return rows
 
 
 def _block_keys() -> Column:

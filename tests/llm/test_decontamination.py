@@ -21,23 +21,32 @@ from tests.support import physical_plan
 ITEMS = "item_id long, text string"
 
 
-def test_fingerprints_are_the_majority_of_the_word_hashes(spark):
-    rows = literal_table(spark, [(words(1, 150) + ["same"] * 120,)], "words array<string>")
-    (hashes,) = rows.select(F.transform("words", lambda word: F.xxhash64(word))).first()
+@pytest.mark.parametrize("hops", [HOPS, (1,), (2, 12)])
+def test_fingerprints_are_the_majority_of_the_word_hashes(spark, hops):
+    texts = [words(1, 150) + ["same"] * 120, *(words(size, size) for size in range(50))]
+    rows = literal_table(spark, list(enumerate(texts)), "n int, words array<string>")
+    hashed = rows.select("n", F.transform("words", lambda word: F.xxhash64(word))).collect()
 
     def simhash(window):
         counts = [sum(value >> bit & 1 for value in window) for bit in range(63)]
         return sum(1 << bit for bit, count in enumerate(counts) if 2 * count > len(window))
 
-    found = window_fingerprints(rows, HOPS)
+    found = window_fingerprints(rows, hops)
     assert sorted(found.collect()) == [
-        (hop, start, simhash(hashes[start : start + 4 * hop]))
-        for hop in HOPS
+        (n, hop, start, simhash(hashes[start : start + 4 * hop]))
+        for n, hashes in sorted(hashed)
+        for hop in hops
         for start in range(0, len(hashes) - 4 * hop + 1, hop)
     ]
     assert not re.search("Python|Arrow|Pandas", physical_plan(found))
 
 
+def test_a_filter_on_fingerprints_does_not_compute_them_again(spark):
+    found = window_fingerprints(literal_table(spark, [(words(1, 9),)], "words array<string>"), [1])
+    filtered = found.where("fingerprint > 0")
+    assert physical_plan(filtered).count("^") == physical_plan(found).count("^") > 0
+
+
 @pytest.mark.parametrize("radius", [2, 5, 7])
 def test_the_blocks_find_every_fingerprint_within_the_radius(spark, radius):
     draw = random.Random(radius)
