@@ -28,6 +28,11 @@ class Space:
     rotation: np.ndarray
     centroids: np.ndarray
 
+    @property
+    def width(self) -> int:
+        """The dimensions of an original vector."""
+        return len(self.rotation) - 1
+
     def rows(self, vectors: np.ndarray) -> np.ndarray:
         scaled = vectors / self.scale
         rest = np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))

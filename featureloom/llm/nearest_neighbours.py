@@ -3,7 +3,8 @@
 Rows are rotated, assigned to the list of their nearest centroid, and stored in column blocks.
 Lists are packed into shards of bounded size, and a long list is split over several. A task scans
 one shard for one block of the queries that probe it, so a shard is shuffled only as often as its
-own queries need.
+own queries need. Each side is copied once per part of the other, so parts are as large as a task's
+memory allows.
 """
 
 import math
@@ -22,6 +23,8 @@ from featureloom.operators.ordering import top_k
 from featureloom.operators.sizing import literal_table
 
 BLOCK_DIMENSIONS = 16
+# A task holds about this many vector components of its shard at most, and as many of its queries.
+TASK_COMPONENTS = 1 << 22
 _SLICE_ROWS = 1024
 _SAMPLE_PER_LIST = 16
 _SLICES = "shard long, list long, ids array<long>, blocks array<binary>, vectors binary"
@@ -63,13 +66,17 @@ class VectorIndex:
 
 
 def build_index(
-    vectors: DataFrame, sample_size: int = 20_000, shard_rows: int = 4096, seed: int = 0
+    vectors: DataFrame, sample_size: int = 20_000, shard_rows: int | None = None, seed: int = 0
 ) -> VectorIndex:
-    """Index every row of `usable_vectors`. Centroids are fitted on at most `sample_size` rows."""
+    """Index every row of `usable_vectors`. Centroids are fitted on at most `sample_size` rows.
+
+    `shard_rows` defaults to `rows_per_shard`.
+    """
     norm = F.aggregate("vector", F.lit(0.0), lambda length, value: F.hypot(length, value))
     n_rows, scale, width = vectors.agg(F.count("*"), F.max(norm), F.max(F.size("vector"))).first()
     random, width = np.random.default_rng(seed), width or 1
     rotation, _ = np.linalg.qr(random.standard_normal((width + 1, width + 1)))
+    shard_rows = shard_rows or rows_per_shard(n_rows, width)
     space = Space(scale or 1.0, rotation, np.zeros((1, width + 1), np.float32))
     if n_rows:
         sample = hash_sample(vectors, n_rows, sample_size, F.xxhash64("vec_id", F.lit(seed)))
@@ -103,6 +110,15 @@ def build_index(
     return VectorIndex(stored(slices, "vector-index"), layout)
 
 
+def rows_per_shard(n_rows: int, width: int) -> int:
+    """Shards grow with the root of the rows, and so does their number, until one fills a task."""
+    return min(max(32 * math.isqrt(n_rows), _SLICE_ROWS), _rows_per_task(width))
+
+
+def _rows_per_task(width: int) -> int:
+    return max(TASK_COMPONENTS // width, 1)
+
+
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return flat_values(column)[0].reshape(len(column), -1)
 
@@ -145,26 +161,41 @@ def _pack(rows: pa.Table, space: Space) -> pa.Table:
             "list": rows["list"][:1],
             "ids": [rows["vec_id"].to_numpy()],
             "blocks": [[block.tobytes() for block in blocks]],
-            "vectors": [vectors.tobytes()],
+            "vectors": [_compact(vectors).tobytes()],
         }
     )
 
 
+def _compact(vectors: np.ndarray) -> np.ndarray:
+    """The vectors in single precision, if that changes no component."""
+    with np.errstate(over="ignore"):
+        single = vectors.astype(np.float32)
+    return single if np.array_equal(single, vectors) else vectors
+
+
+def _originals(rows: dict, space: Space) -> np.ndarray:
+    """The vectors of a slice, in double precision again."""
+    size = len(rows["vectors"]) // (len(rows["ids"]) * space.width)
+    return np.frombuffer(rows["vectors"], f"f{size}").astype(np.float64).reshape(-1, space.width)
+
+
 def search(
     index: VectorIndex,
     queries: DataFrame,
     k: int,
     n_probes: int,
     confidence: float = 2.1,
-    block_queries: int = 2048,
+    block_queries: int | None = None,
 ) -> DataFrame:
     """For each of the `usable_vectors` given as queries: query_id, rank, vec_id and score.
 
     A query probes its `n_probes` nearest lists, and more if these hold fewer than k other rows.
     It never finds the row of its own id. The score is the inner product of the original vectors;
     ties go to the smaller id. With fewer than k rows all are returned, and without queries or
-    rows none. All lists and an infinite `confidence` give the exact answer.
+    rows none. All lists and an infinite `confidence` give the exact answer. A task takes about
+    `block_queries` at most, by default as many as fit it with their k results.
     """
+    block_queries = block_queries or _rows_per_task(index.layout.space.width + 2 * k)
 
     def best(found: DataFrame) -> DataFrame:
         return top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k)
@@ -253,8 +284,9 @@ def _scan_shard(
         blocks = [
             np.frombuffer(block, np.float32).reshape(len(ids), -1) for block in rows["blocks"]
         ]
-        vectors = np.frombuffer(rows["vectors"]).reshape(len(ids), -1)
-        scan.visit(askers[lists == rows["list"]], ids, blocks, vectors, confidence)
+        vectors, visitors = _originals(rows, space), askers[lists == rows["list"]]
+        for start in range(0, len(visitors), _SLICE_ROWS):
+            scan.visit(visitors[start : start + _SLICE_ROWS], ids, blocks, vectors, confidence)
     found = scan.scores > -np.inf
     query_ids = np.repeat(query_ids, found.sum(axis=1))
     return pa.table(
@@ -278,7 +310,7 @@ def recall_by_probes(
     def brute_force(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores, lists = np.full((len(ids), k), -np.inf), np.zeros((len(ids), k), np.int64)
         for rows in (rows for batch in batches for rows in batch.to_pylist()):
-            more = vectors @ np.frombuffer(rows["vectors"]).reshape(len(rows["ids"]), -1).T
+            more = vectors @ _originals(rows, space).T
             more[ids[:, None] == rows["ids"]] = -np.inf
             scores = np.hstack([scores, more])
             lists = np.hstack([lists, np.full(more.shape, rows["list"])])

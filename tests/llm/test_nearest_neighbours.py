@@ -6,9 +6,11 @@ import pytest
 
 from featureloom.llm.adaptive_scan import surviving_pairs
 from featureloom.llm.nearest_neighbours import (
+    TASK_COMPONENTS,
     build_index,
     deal_blocks,
     nearest_neighbours,
+    rows_per_shard,
     search,
     usable_vectors,
 )
@@ -53,6 +55,22 @@ def test_a_shard_is_repeated_only_for_its_own_queries(spark):
     assert sizes.total() == len(asked) and max(sizes.values()) < 150
 
 
+def test_shards_grow_with_the_table_until_they_fill_a_task():
+    sizes = [rows_per_shard(10**power, 64) for power in range(12)]
+    assert sizes == sorted(sizes) and sizes[0] < sizes[5] < sizes[-1] == TASK_COMPONENTS // 64
+    assert rows_per_shard(10**11, 4096) * 4096 == TASK_COMPONENTS
+
+
+@pytest.mark.parametrize(("precision", "scale"), [(np.float32, 1), (np.float64, 1e60)])
+def test_the_index_stores_originals_no_wider_than_they_need(spark, precision, scale):
+    points = (np.random.default_rng(3).normal(size=(1500, 8)) * scale).astype(precision)
+    vectors = usable_vectors(table(spark, list(enumerate(points.tolist())), EMBEDDINGS))
+    index = build_index(vectors)
+    assert sum(len(row.vectors) for row in index.slices.collect()) == points.nbytes
+    found = search(index, vectors, 3, 1000, math.inf).collect()
+    assert_same_rows(found, neighbours(points.astype(float), range(1500), 3))
+
+
 def test_far_rows_are_abandoned_before_their_last_block():
     points = np.random.default_rng(2).normal(size=(500, 128)).astype(np.float32) / 128**0.5
     true = ((points - points[0]) ** 2).sum(axis=1)
