@@ -38,7 +38,8 @@ def window_fingerprints(rows: DataFrame, hops: Sequence[int]) -> DataFrame:
     A fingerprint has a bit set if most of the window's word hashes have it. The counters are bit
     sliced: plane p holds binary digit p of all 63, so a few bitwise operations add them all. Only
     the counts per hop come from array functions, which Spark interprets. The four hops of a
-    window are added up in generated code.
+    window are added up in generated code, which reads those arrays in place. Long texts need
+    whole-stage code generation, Spark's default: without it, each window would copy the arrays.
     """
     keys = [name for name in rows.columns if name != "words"]
     planes = range(max(hops).bit_length())

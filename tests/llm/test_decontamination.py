@@ -47,6 +47,15 @@ def test_a_filter_on_fingerprints_does_not_compute_them_again(spark):
     assert physical_plan(filtered).count("^") == physical_plan(found).count("^") > 0
 
 
+def test_windows_are_summed_in_one_stage_that_the_jvm_will_compile(spark, capsys):
+    rows = literal_table(spark, [(words(1, 9),)], "words array<string>")
+    window_fingerprints(rows, HOPS).explain("codegen")
+    (stage,) = [part for part in capsys.readouterr().out.split("== Subtree") if "quarter_0" in part]
+    assert len(re.findall(r"\*\(\d+\) Generate", stage)) == 3
+    # HotSpot leaves methods of more than 8,000 bytes to its interpreter.
+    assert 0 < int(re.search(r"maxMethodCodeSize:(-?\d+)", stage)[1]) <= 8000
+
+
 @pytest.mark.parametrize("radius", [2, 5, 7])
 def test_the_blocks_find_every_fingerprint_within_the_radius(spark, radius):
     draw = random.Random(radius)
