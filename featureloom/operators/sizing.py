@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -70,7 +71,13 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 def map_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Submit independent Spark jobs, such as the fits of a grid, side by side."""
+    """Submit independent Spark jobs, such as the fits of a grid, side by side.
+
+    They keep the caller's job properties, and count as inside its `temporary_tables` block.
+    """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        jobs = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        jobs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
         return [job.result() for job in jobs]

@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 import pytest
 
 from featureloom import workspace
+from featureloom.operators.sizing import map_concurrently
 from featureloom.plans.clicks.log_files import click_class_subsample, ingest_click_log
 from featureloom.plans.posts.exports import build_training_table
 from featureloom.plans.quality import quarantine_lines
@@ -194,6 +195,15 @@ def test_a_block_removes_its_own_intermediate_tables_and_no_others(spark):
     assert left == [True, False, True]
 
 
+def test_a_block_also_removes_the_tables_of_its_concurrent_jobs(spark):
+    rows = spark.range(1, numPartitions=1)
+    with workspace.temporary_tables(spark):
+        tables = map_concurrently(spark, lambda name: workspace.materialize(rows, name), "ab")
+        files = [Path(urlparse(table.inputFiles()[0]).path) for table in tables]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def test_a_cluster_never_gets_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace._temporary_folder("yarn")
