@@ -1,24 +1,26 @@
 """Finding benchmark items in documents by SimHash, in DataFrame operations only.
 
-Items fall into size classes, each with its own window length. Documents are fingerprinted in
-windows of those lengths, a quarter of a window apart, and items at every word. So wherever an
-item stands in a document, one of the document's windows is one of the item's.
+An item's anchors are its rarest shingles, so many that the others together fall short of the
+required similarity. Every passage that is similar enough therefore holds an anchor, however it was
+shortened or edited. Documents are fingerprinted in windows so short and so close together that
+wherever an anchor stands, one of the document's windows is one of the anchor's.
 
-The item fingerprints are indexed by three blocks of 21 bits. Two fingerprints within the radius
+The anchors' fingerprints are indexed by three blocks of 21 bits. Two fingerprints within the radius
 differ by at most a third of it in some block, and the index holds every block value that near,
-so no such pair is missed. Each pair is then verified on the words of the whole item.
+so no such pair is missed. All passages around each pair are then verified against the whole item.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import chain, combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureloom.functions import ColumnOrName, as_column, constant
 from featureloom.llm.steps import broadcast_if_small, same_document, stored, version_of
 
-# A window is four hops. An item gets the longest hop at which it always holds a whole window.
+# A window is four hops. The longest hop is used at which a shingle always holds a whole window.
 HOPS = (1, 2, 3, 6, 12, 24)
 MAX_INDEX_BYTES = 512 << 20
 
@@ -155,6 +157,8 @@ def find_contamination(
 
     `start` counts words from 0. `similarity` is the share of the item's shingles found there, each
     weighted by its rarity in the benchmark, so wording that many items share counts for little.
+    A place is a passage of the item's length, plus an eighth and a word at each end for insertions.
+    None that reaches `min_similarity` is missed; `radius` only affects how many are verified.
     Case, punctuation and spacing are ignored.
 
     Null and empty texts match nothing, nor do items shorter than a shingle or four words. Rows
@@ -162,19 +166,22 @@ def find_contamination(
     are no rows. Other columns are not read.
     """
     items = benchmark.select("item_id", words_of("text").alias("words")).distinct()
-    fitting = F.filter(
-        constant(list(HOPS), "array<int>"), lambda hop: 5 * hop <= F.size("words") + 1
-    )
-    items = items.where(F.size("words") >= max(shingle_words, 4)).withColumns(
-        {"item": F.xxhash64("item_id", "words"), "item_hop": F.array_max(fitting)}
+    size = F.size("words")
+    items = items.where(size >= max(shingle_words, 4)).withColumns(
+        {"item": F.xxhash64("item_id", "words"), "span": size + 2 * (F.shiftright(size, 3) + 1)}
     )
     items = stored(items, "items")
-    hops = sorted(hop for (hop,) in items.select("item_hop").distinct().collect()) or HOPS[:1]
+    weights = _shingle_weights(items, shingle_words)
+    totals = weights.groupBy("item").agg(F.sum("weight").alias("total"))
+    sizes = items.select("item", "item_id", "span").join(totals, "item")
+    sizes = broadcast_if_small(stored(sizes, "item-sizes"))
 
     texts = documents.select("doc_id", version_of(documents).alias("version"), "text")
-    windows = window_fingerprints(texts.select(*_DOCUMENT, words_of("text").alias("words")), hops)
-    place = F.struct("item", (F.col("start") - F.col("item_start")).alias("start"))
-    candidates = near_fingerprints(windows, _item_fingerprints(items, hops), radius)
+    words = texts.select(*_DOCUMENT, words_of("text").alias("words"))
+    near = _near_anchors(words, _anchors(weights, min_similarity), shingle_words, radius)
+    candidates = near.join(sizes, "item")
+    # A passage that holds a word lies within that word's stretch of `span` and the two beside it.
+    place = F.struct("item", F.expr("greatest(start - start % span - span, 0) AS first"), "span")
     candidates = candidates.groupBy(*_DOCUMENT).agg(F.collect_set(place).alias("places"))
     candidates = stored(candidates, "candidates")
 
@@ -182,7 +189,7 @@ def find_contamination(
     suspects = suspects.select(candidates["*"], words_of("text").alias("words"))
     best = F.max_by("start", F.struct("similarity", -F.col("start")))
     matches = (
-        _similarities(suspects, items, shingle_words)
+        _similarities(suspects, weights, sizes, shingle_words)
         .where(F.col("similarity") >= min_similarity)
         .groupBy(*_DOCUMENT, "item_id")
         .agg(best.alias("start"), F.max("similarity").alias("similarity"))
@@ -190,13 +197,40 @@ def find_contamination(
     return stored(matches, "contamination")
 
 
-def _item_fingerprints(items: DataFrame, hops: Sequence[int]) -> DataFrame:
-    """The windows of each item in its own class, at every word."""
-    shifted = items.withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("item_hop") - 1)))
-    rest = F.slice("words", F.col("shift") + 1, F.size("words")).alias("words")
-    windows = window_fingerprints(shifted.select("item", "item_hop", "shift", rest), hops)
-    own = windows.where(F.col("hop") == F.col("item_hop"))
-    return own.withColumn("start", F.col("start") + F.col("shift"))
+def _shingle_weights(items: DataFrame, shingle_words: int) -> DataFrame:
+    """Each distinct `shingle` of each `item`, with its rarity as a positive integer `weight`."""
+    each_shingle = F.explode(F.array_distinct(_shingles("words", shingle_words)))
+    shingles = stored(items.select("item", each_shingle.alias("shingle")), "item-shingles")
+    rarity = F.round(1000 * F.log1p(items.count() / F.count("*"))).cast("long")
+    weights = shingles.join(shingles.groupBy("shingle").agg(rarity.alias("weight")), "shingle")
+    return stored(weights, "shingle-weights")
+
+
+def _anchors(weights: DataFrame, min_similarity: float) -> DataFrame:
+    """The `words` of each item's anchors. Of equal weights, longer and so rarer ones go first."""
+    item = Window.partitionBy("item")
+    rarest_last = item.orderBy("weight", F.length("shingle"), "shingle")
+    share = F.sum("weight").over(rarest_last) / F.sum("weight").over(item)
+    anchors = weights.withColumn("share", share).where(F.col("share") >= min_similarity)
+    return stored(anchors.select("item", F.split("shingle", " ").alias("words")), "anchors")
+
+
+def _near_anchors(
+    texts: DataFrame, anchors: DataFrame, shingle_words: int, radius: int
+) -> DataFrame:
+    """The `start` of each window of a document that is near one of an anchor, with its `item`."""
+    # Shingles shorter than the shortest window fill it by repeating each word.
+    repeats = math.ceil(4 / shingle_words)
+    if repeats > 1:
+        repeated = F.flatten(F.transform("words", lambda word: F.array_repeat(word, repeats)))
+        texts, anchors = (rows.withColumn("words", repeated) for rows in (texts, anchors))
+    hop = max(hop for hop in HOPS if 5 * hop <= repeats * shingle_words + 1)
+    shifted = anchors.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(hop - 1))))
+    shifted = shifted.select("item", F.slice("words", F.col("shift") + 1, 4 * hop).alias("words"))
+    near = near_fingerprints(
+        window_fingerprints(texts, [hop]), window_fingerprints(shifted, [hop]), radius
+    )
+    return near.selectExpr(*_DOCUMENT, "item", f"int(start div {repeats}) AS start")
 
 
 def _shingles(words: str, length: int) -> Column:
@@ -204,42 +238,34 @@ def _shingles(words: str, length: int) -> Column:
     return F.transform(starts, lambda start: F.array_join(F.slice(words, start, length), " "))
 
 
-def _similarities(suspects: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
-    """The exact `start` and `similarity` at each of the `places` in the `words` of a document."""
-    each_shingle = F.explode(F.array_distinct(_shingles("words", shingle_words)))
-    shingles = stored(items.select("item", each_shingle.alias("shingle")), "item-shingles")
-    rarity = F.round(1000 * F.log1p(items.count() / F.count("*"))).cast("long")
-    weights = shingles.join(shingles.groupBy("shingle").agg(rarity.alias("weight")), "shingle")
-    weights = stored(weights, "shingle-weights")
-    totals = weights.groupBy("item").agg(F.sum("weight").alias("total"))
-    sizes = items.select("item", "item_id", F.size("words").alias("size")).join(totals, "item")
-    sizes = stored(sizes, "item-sizes")
-    (longest,) = sizes.agg(F.zeroifnull(F.max("size"))).first()
-
-    def around(words: str, start: Column, size: Column) -> tuple[Column, Column]:
-        """A passage and where it begins. Its margins allow for inserted and deleted words."""
-        margin = F.shiftright(size, 3) + 1
-        first = F.greatest(start - margin, F.lit(0))
-        return F.slice(words, first + 1, start + size + margin - first), first
-
-    # Only a passage of the longest item's size goes into the joins, not the document's words.
-    wide, first = around("words", F.col("start"), F.lit(longest))
-    passage, skipped = around("wide", F.col("start") - first, F.col("size"))
-    place = [*_DOCUMENT, "item", "item_id", "start", "total"]
-    in_passage = F.posexplode_outer(_shingles("passage", shingle_words)).alias("at", "shingle")
-    return (
+def _similarities(
+    suspects: DataFrame, weights: DataFrame, sizes: DataFrame, shingle_words: int
+) -> DataFrame:
+    """The exact `similarity` of the passage from each `start` of an item's shingle in `places`."""
+    # Only the words around a place go into the join, not all of the document's.
+    around = F.slice("words", F.col("first") + 1, 3 * F.col("span")).alias("around")
+    each_shingle = F.posexplode_outer(_shingles("around", shingle_words)).alias("at", "shingle")
+    pair, at = [*_DOCUMENT, "item"], F.col("at")
+    hits = (
         suspects.select(*_DOCUMENT, "words", F.inline_outer("places"))
-        .select(*_DOCUMENT, "item", "start", wide.alias("wide"))
-        .join(broadcast_if_small(sizes), "item")
-        .select(*place, (first + skipped).alias("first"), passage.alias("passage"))
-        .select(*place, "first", in_passage)
+        .select(*pair, "first", around)
+        .select(*pair, "first", each_shingle)
         .join(broadcast_if_small(weights, MAX_INDEX_BYTES), ["item", "shingle"])
-        .groupBy(*place, "shingle", "weight")
-        .agg(F.min(F.col("first") + F.col("at")).alias("at"))
-        .groupBy(*place)
-        .agg(F.min("at").alias("at"), (F.sum("weight") / F.col("total")).alias("similarity"))
-        .withColumn("start", F.col("at"))
+        .select(*pair, "shingle", "weight", (F.col("first") + at).alias("at"))
+        .distinct()
+        .join(sizes, "item")
+    )
+
+    # A hit counts for the passages in which it is the first of its shingle. Its weight is added at
+    # the first of their starts and taken away after the last, so one running sum scores them all.
+    previous = F.lag(at).over(Window.partitionBy(*pair, "shingle").orderBy(at))
+    since = F.greatest(previous + 1, at + shingle_words - F.col("span"))
+    changes = hits.withColumn("since", since).selectExpr(
+        *pair, "item_id", "total", "stack(2, since, weight, at, -weight) AS (start, change)"
     )
+    in_order = Window.partitionBy(*pair).orderBy("start", F.desc("change"))
+    held = F.sum("change").over(in_order) - F.col("change")
+    return changes.withColumn("similarity", held / F.col("total")).where(F.col("change") < 0)
 
 
 def flag_contamination(documents: DataFrame, matches: DataFrame) -> DataFrame:

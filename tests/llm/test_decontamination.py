@@ -125,3 +125,59 @@ def test_shared_wording_weighs_little_and_odd_rows_are_handled(spark, without_br
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, prose(1, 20))]), (ODD_DOCUMENTS, [])])
 def test_nothing_matches_an_empty_table(spark, rows, items):
     assert find_contamination(table(spark, rows), table(spark, items, ITEMS)).isEmpty()
+
+
+def best_passages(rows, items, length, least):
+    """The start and similarity of each match, by trying every passage of every text."""
+
+    def shingles(text):
+        return list(zip(*(text.split()[n:] for n in range(length))))
+
+    holders = Counter(shingle for _, text in items for shingle in set(shingles(text)))
+    texts, found = {row[0]: shingles(row[1]) for row in rows}, {}
+    for item_id, item in items:
+        weights = {s: round(1000 * math.log1p(len(items) / holders[s])) for s in shingles(item)}
+        size, total = len(item.split()), sum(weights.values())
+        width = size + 2 * (size // 8 + 1) - length + 1
+        for doc_id, text in texts.items():
+            shares = [
+                (sum(weights.get(s, 0) for s in set(text[start : start + width])) / total, -start)
+                for start in range(len(text))
+                if text[start] in weights
+            ]
+            if shares and (best := max(shares))[0] >= least:
+                found[doc_id, item_id] = (-best[1], best[0])
+    return found
+
+
+@pytest.mark.parametrize(("length", "least"), [(5, 0.8), (3, 0.8), (9, 0.6)])
+def test_shortened_and_edited_items_equal_brute_force_at_every_offset(spark, length, least):
+    items = [(size, prose(f"item {size}", size)) for size in (14, 29, 30, 35, 59, 119)]
+    items.append((0, f"{prose('item 59', 20)} {prose('ending', 25)}"))
+    texts = []
+    # The damaged copies are made up for the test.
+    for _, item in items:
+        whole = item.split()
+        cut, middle = (len(whole) - 4) // 5, len(whole) // 2
+        for offset in range(24):
+            at = offset * len(whole) // 24
+            copies = [
+                whole[cut:],
+                whole[:-cut],
+                whole[cut + 1 :],
+                whole[1:-1],
+                [*whole[:at], "changed", *whole[at + 1 :]],
+                whole[:at] + whole[at + 1 :],
+                whole[:middle] + words("inserted", offset + 1) + whole[middle:],
+                whole[middle:] + whole[:middle],
+                whole[:middle] * 3,
+            ]
+            texts += [" ".join(words(offset, offset) + copy + words(1, 30)) for copy in copies]
+    rows = [(n, text, "a") for n, text in enumerate(texts)]
+    expected = best_passages(rows, items, length, least)
+    assert len(rows) / 3 < len(expected) < len(rows)
+    found = find_contamination(
+        table(spark, rows), table(spark, items, ITEMS), shingle_words=length, min_similarity=least
+    ).collect()
+    assert len(found) == len(expected)
+    assert {(row.doc_id, row.item_id): (row.start, row.similarity) for row in found} == expected
