@@ -81,9 +81,9 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's class under a similarity of 0.8 between sets of five-word shingles."""
+    """Each document's class and number of links, at a similarity of 0.8 of five-word shingles."""
     documents = read_corpus_table(spark, sf_dir, "documents")
-    return label_components(documents, find_near_duplicates(documents))
+    return label_components(documents, find_near_duplicates(documents, with_links=True))
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

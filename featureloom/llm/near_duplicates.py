@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.llm.components import connected_components
+from featureloom.llm.link_counts import count_links
 from featureloom.llm.neighbourhoods import first_regions
 from featureloom.llm.shingles import shingle_set
 from featureloom.llm.steps import WORD, broadcast_if_small, stored, text_bytes
 from featureloom.llm.voronoi_join import join_regions
 
+# Counting multiplies matrices, so its tasks take this many times the texts of the join's.
+_COUNTING_SCALE = 10
+
 
 def _digest(text: Column) -> Column:
     return F.unhex(F.sha2(text_bytes(text), 256))
@@ -22,6 +26,7 @@ def find_near_duplicates(
     shingle_words: int = 5,
     task_texts: int = 200,
     task_shingles: int = 2_000_000,
+    with_links: bool = False,
 ) -> DataFrame:
     """The classes of documents that are connected by a Jaccard similarity of `min_similarity`.
 
@@ -30,6 +35,9 @@ def find_near_duplicates(
     one of that document. Exact copies are joined as one text. A task joins about `task_texts`
     texts or `task_shingles` shingles at most; neither affects the result.
 
+    `with_links` adds `n_links`: how many other rows, exact copies included, are that similar to a
+    row with this text. Unlike the classes, it takes comparing near copies each with each.
+
     A null text, or one without words, is linked with nothing, not even its like. Repeated rows are
     copies. Rows that share an id go by their own texts. A null id is no candidate for the least.
     An empty table gives no rows. Other columns are not read.
@@ -50,13 +58,14 @@ def find_near_duplicates(
     sets = sets.dropDuplicates(["digest"]).select(
         "digest", "tag", shingle_set(F.col("text"), shingle_words).alias("shingles")
     )
-    load = F.greatest(F.size("shingles") / task_shingles, F.lit(1 / task_texts))
+    shingle_load = F.size("shingles") / task_shingles
+    load = F.greatest(shingle_load, F.lit(1 / task_texts))
     sets = stored(sets.withColumns({"node": F.monotonically_increasing_id(), "load": load}), "sets")
     members = stored(regions.join(sets.select("tag", "node", "load"), "tag").drop("tag"), "members")
     roots = connected_components(join_regions(members, sets, threshold))
 
     nodes = sets.select("digest", "node").join(roots, "node", "left")
-    nodes = nodes.select("digest", F.coalesce("root", "node").alias("root"))
+    nodes = nodes.select("digest", "node", F.coalesce("root", "node").alias("root"))
     copies = texts.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
     copies = copies.join(nodes, "digest", "left").where(
         F.col("root").isNotNull() | (F.col("n") > 1)
@@ -64,6 +73,19 @@ def find_near_duplicates(
     copies = copies.withColumn("class", F.coalesce(F.col("root").cast("string"), F.hex("digest")))
     copies = stored(copies, "distinct-texts")
 
+    if with_links:
+        load = F.greatest(shingle_load, F.lit(1 / (_COUNTING_SCALE * task_texts)))
+        weighted = sets.select("node", load.alias("load")).join(
+            copies.select("node", "root", F.col("n").alias("copies")), "node"
+        )
+        # No link leaves a class, so each class of a region is counted on its own.
+        weighted = members.select("region", "node").join(weighted, "node")
+        weighted = weighted.withColumn("region", F.xxhash64("region", "root"))
+        counts = stored(count_links(weighted, sets, threshold), "link-counts")
+        counts = counts.join(sets.select("node", "digest"), "node").drop("node")
+        copies = copies.join(counts, "digest", "left")
+        copies = copies.withColumn("n_links", F.zeroifnull("n_links") + F.col("n") - 1)
+
     least = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "digest"))
     classes = copies.groupBy("class").agg(least.alias("least"), F.sum("n").alias("n_rows"))
     classes = stored(classes.where(F.col("n_rows") > 1), "classes")
@@ -71,19 +93,24 @@ def find_near_duplicates(
         "digest",
         F.col("least.doc_id").alias("component_id"),
         (F.col("digest") == F.col("least.digest")).alias("first"),
+        *(["n_links"] if with_links else []),
     )
     return stored(found, "near-duplicates")
 
 
 def label_components(documents: DataFrame, classes: DataFrame, shingle_words: int = 5) -> DataFrame:
-    """For every row: doc_id, `n_shingles`, and its `component_id`, which is its own id if alone."""
+    """For every row: doc_id, `n_shingles`, and its `component_id`, which is its own id if alone.
+
+    Classes that were found `with_links` also give it its `n_links`.
+    """
+    links = [F.zeroifnull("n_links").alias("n_links")] if "n_links" in classes.columns else []
     rows = documents.select(
         "doc_id",
         _digest(F.col("text")).alias("digest"),
         F.size(shingle_set(text_bytes("text"), shingle_words)).cast("long").alias("n_shingles"),
     )
     return rows.join(broadcast_if_small(classes), "digest", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), *links
     )
 
 

@@ -55,11 +55,12 @@ links AS MATERIALIZED (
     FROM intersections JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE 100 * n_common >= 80 * (a.n_shingles + b.n_shingles - n_common)
 ),
+counts AS (SELECT one AS doc_id, count(*) AS n FROM links WHERE one <> other GROUP BY one),
 reached(doc_id, member) AS (
     SELECT doc_id, doc_id FROM documents
     UNION
     SELECT doc_id, other FROM reached JOIN links ON one = member
 )
-SELECT doc_id, n_shingles, min(member) AS component_id
-FROM reached JOIN sizes USING (doc_id) GROUP BY ALL
+SELECT doc_id, n_shingles, min(member) AS component_id, coalesce(n, 0) AS n_links
+FROM reached JOIN sizes USING (doc_id) LEFT JOIN counts USING (doc_id) GROUP BY ALL
 """

@@ -55,6 +55,12 @@ def components(rows):
     return [(row[0], len(found), rows[label][0]) for row, found, label in zip(rows, sets, labels)]
 
 
+def components_with_links(rows):
+    sets = [shingles(row[1]) for row in by_id(rows)]
+    counts = [sum(100 * len(a & b) >= 80 * len(a | b) for b in sets) - 1 if a else 0 for a in sets]
+    return [(*row, count) for row, count in zip(components(rows), counts)]
+
+
 def neighbours(vectors, queries, k):
     for query in queries:
         scores = (vectors * vectors[query]).sum(axis=1)

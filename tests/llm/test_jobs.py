@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from featureloom.llm import jobs
-from tests.llm.plain import components, neighbours, repeated_spans, word_count
+from tests.llm.plain import components_with_links, neighbours, repeated_spans, word_count
 from tests.support import assert_same_rows, group, pairwise_auc
 
 
@@ -57,7 +57,7 @@ def test_repeated_passages_equal_brute_force(spark, small_warehouse, documents):
 
 def test_duplicate_components_equal_brute_force(spark, small_warehouse, documents):
     found = jobs.duplicate_components(spark, small_warehouse).collect()
-    assert sorted(found) == components(documents)
+    assert sorted(found) == components_with_links(documents)
 
 
 def test_the_mix_takes_one_and_a_half_epochs(spark, small_warehouse, documents):

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from featureloom.llm.components import connected_components
+from featureloom.llm.link_counts import count_links
 from featureloom.llm.near_duplicates import (
     drop_near_duplicates,
     find_near_duplicates,
@@ -18,7 +19,14 @@ from featureloom.llm.shingles import shingle_sets
 from featureloom.llm.voronoi_join import join_regions
 from featureloom.operators.sizing import literal_table
 from tests.llm.corpus import ODD_DOCUMENTS, edited, prose, table, words
-from tests.llm.plain import by_id, classes_by_all_pairs, classes_of, components, shingles
+from tests.llm.plain import (
+    by_id,
+    classes_by_all_pairs,
+    classes_of,
+    components,
+    components_with_links,
+    shingles,
+)
 from tests.support import group
 
 
@@ -102,6 +110,34 @@ def test_pivots_alone_join_a_region_exactly(spark, load):
     assert classes_of(len(sets), links.collect()) == expected
 
 
+@pytest.mark.parametrize("rows", [varied_corpus(), []])
+def test_link_counts_equal_brute_force(spark, rows):
+    documents = table(spark, rows)
+    labelled = label_components(documents, find_near_duplicates(documents, with_links=True))
+    assert labelled.columns == ["doc_id", "n_shingles", "component_id", "n_links"]
+    assert Counter(map(tuple, labelled.collect())) == Counter(components_with_links(rows))
+
+
+@pytest.mark.parametrize("load", [1 / 1000, 1 / 6])
+def test_a_link_counts_once_across_regions_and_blocks(spark, without_broadcasts, load):
+    draw = random.Random(4)
+    sets = [set(draw.sample(range(26), draw.randint(20, 25))) for _ in range(60)]
+    regions = [set(draw.sample(range(4), 2)) for _ in sets] + [{0, 1}] * 3
+    sets += [set(range(start, start + 9000)) for start in (0, 1000, 1001)]
+    copies = [draw.randint(1, 5) for _ in sets]
+    members = [(region, n, copies[n], load) for n, own in enumerate(regions) for region in own]
+    found = count_links(
+        literal_table(spark, members, "region long, node long, copies long, load double"),
+        literal_table(spark, list(enumerate(map(list, sets))), "node long, shingles array<long>"),
+        Fraction(4, 5),
+    )
+    expected = Counter()
+    for a, b in combinations(range(len(sets)), 2):
+        if regions[a] & regions[b] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]):
+            expected.update({a: copies[b], b: copies[a]})
+    assert sorted(found.collect()) == sorted(expected.items())
+
+
 def test_components_of_paths_stars_and_cycles(spark):
     order = random.Random(2).sample(range(90), 90)
     links = [*zip(order[:40], order[1:41]), *((order[50], n) for n in order[50:80])]
