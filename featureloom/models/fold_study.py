@@ -2,7 +2,8 @@
 
 All six features are categories, so passengers collapse into cells: one row per combination of
 values, with its survivors and deaths. The means, the indexes and the chi-square ranking of every
-fold follow from the cells. For a tree fit they are expanded into rows again, spread over tasks.
+fold follow from the cells, and so do forests. For a single tree they are expanded into rows again,
+spread over tasks.
 
 A trial is one training set. Trial f holds fold f out, and trial `ALL_ROWS` holds nothing out.
 """
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from featureloom.functions import constant
 from featureloom.functions.numeric import known, round_mean
+from featureloom.models.cell_forests import ForestModel, grow_forests
 from featureloom.models.passenger_features import (
     FEATURES,
     INDEXED,
@@ -34,12 +36,18 @@ from featureloom.models.passenger_features import (
     with_fixed_features,
 )
 from featureloom.models.stages import CategoryIndexModel, leading_categories
-from featureloom.models.trees import DEFAULT_BINS, TreeModel, TreeSettings
+from featureloom.models.trees import DEFAULT_BINS, FOREST, TreeModel, TreeSettings
 from featureloom.operators.chi_square import chi_square_statistics, rank_tests
 from featureloom.operators.metrics import CLASS_COUNTS
 from featureloom.operators.profile import as_categories
 from featureloom.operators.sampling import fold_of
-from featureloom.operators.sizing import fit_partitions, map_concurrently, partitions_for
+from featureloom.operators.sizing import (
+    fit_partitions,
+    literal_table,
+    map_concurrently,
+    partitions_for,
+    union_all,
+)
 from featureloom.workspace import checkpoint, materialize
 
 N_FOLDS = 10
@@ -47,6 +55,7 @@ ALL_ROWS = -1
 CELLS_PER_PARTITION = 500_000
 
 _CATEGORY_COLUMNS = (*INDEXED, "title_code", "age_bucket", "fare_bucket")
+_ORDERED_FEATURES = ("title_code",)
 
 
 class FitRequest(NamedTuple):
@@ -103,7 +112,7 @@ class Trial:
         return checkpoint(shares.select("features", "label", "n_rows"))
 
     def examples(self, slicer: VectorSlicer) -> DataFrame:
-        """One example per training row, so that a forest resamples rows whatever their number."""
+        """One example per training row, as MLlib's estimators take them."""
         # MLlib wants at least as many examples as bins. Weightless ones make up the difference.
         padding = partitions_for(self.max_bins, self.sizes.n_train)
         rows = slicer.transform(self.shares).selectExpr(
@@ -119,7 +128,7 @@ class TrialFit:
     request: FitRequest
     trial: Trial
     slicer: VectorSlicer
-    trees: TreeModel
+    trees: TreeModel | ForestModel
 
 
 def deal_out(cells: DataFrame, key: Sequence[str], n_tasks: int) -> DataFrame:
@@ -300,25 +309,79 @@ class FoldStudy:
         return dict(zip(self._sizes, map_concurrently(self.spark, encode, self._sizes)))
 
     def fit_all(self, requests: Sequence[FitRequest]) -> list[TrialFit]:
-        """Fit the requested models side by side."""
+        """Fit the requested models side by side, each with its own settings."""
+        if not requests:
+            return []
+        trials = self.trials
+        slicers = {
+            key: VectorSlicer(
+                inputCol="features", outputCol="selected", names=self.top_features(*key)
+            )
+            for key in {request[:2] for request in requests}
+        }
+        forests = [request for request in requests if request.settings.kind == FOREST]
+        trees = [request for request in requests if request.settings.kind != FOREST]
+        models = self._fit_forests(forests) | self._fit_single_trees(trees, slicers)
+        return [
+            TrialFit(request, trials[request.trial], slicers[request[:2]], models[request])
+            for request in requests
+        ]
+
+    def _fit_forests(self, requests: Sequence[FitRequest]) -> dict[FitRequest, ForestModel]:
+        """Grow all forests in the same jobs, each from the cells of its trial and features."""
+        if not requests:
+            return {}
+
+        def describe(number: int, request: FitRequest) -> tuple:
+            names, settings = self.top_features(*request[:2]), request.settings
+            slots = [FEATURES.index(name) for name in names]
+            ordered = [name in _ORDERED_FEATURES for name in names]
+            growth = settings.seed, settings.n_trees, settings.max_depth
+            return number, request.trial, slots, ordered, *growth
+
+        forests = literal_table(
+            self.spark,
+            [describe(number, request) for number, request in enumerate(requests)],
+            "model int, trial int, slots array<int>, ordered array<boolean>, "
+            "seed long, n_trees int, max_depth int",
+        )
+        values = f"CAST(array({', '.join(FEATURES)}) AS array<double>) AS features"
+        training = union_all(
+            self.trials[trial].training_cells.selectExpr("trial", values, *CLASS_COUNTS)
+            for trial in {request.trial for request in requests}
+        )
+        cells = (
+            training.join(F.broadcast(forests.select("trial", "slots").distinct()), "trial")
+            .withColumn("point", F.expr("transform(slots, slot -> features[slot])"))
+            .groupBy("trial", "slots", "point")
+            .agg(*[F.sum(name).alias(name) for name in CLASS_COUNTS])
+            .join(F.broadcast(forests), ["trial", "slots"])
+        )
+        grown = grow_forests(cells.drop("trial", "slots"))
+        if len(grown) < len(requests):
+            raise ValueError("A forest needs at least one training row")
+        return {
+            request: ForestModel(
+                trees=grown[number], maxDepth=request.settings.max_depth, featuresCol="selected"
+            )
+            for number, request in enumerate(requests)
+        }
+
+    def _fit_single_trees(
+        self, requests: Sequence[FitRequest], slicers: Mapping[tuple[int, int], VectorSlicer]
+    ) -> dict[FitRequest, TreeModel]:
         # What fits share is computed first, so that no two threads compute it at once.
         trials = {request.trial: self.trials[request.trial] for request in requests}
-        selections = {request[:2]: self.top_features(*request[:2]) for request in requests}
         map_concurrently(self.spark, lambda trial: trial.shares, trials.values())
 
-        def select(key: tuple[int, int]) -> tuple[VectorSlicer, DataFrame]:
-            slicer = VectorSlicer(inputCol="features", outputCol="selected", names=selections[key])
-            return slicer, trials[key[0]].examples(slicer)
-
-        def fit(request: FitRequest) -> TrialFit:
-            trial, (slicer, examples) = trials[request.trial], inputs[request[:2]]
+        def fit(request: FitRequest) -> TreeModel:
+            trial = trials[request.trial]
             estimator = request.settings.probability_estimator(
                 trial.max_bins, featuresCol="selected", weightCol="weight"
             )
-            return TrialFit(request, trial, slicer, estimator.fit(examples))
+            return estimator.fit(trial.examples(slicers[request[:2]].copy()))
 
-        inputs = dict(zip(selections, map_concurrently(self.spark, select, selections)))
-        return map_concurrently(self.spark, fit, requests)
+        return dict(zip(requests, map_concurrently(self.spark, fit, requests)))
 
     def passenger_model(self, fit: TrialFit) -> PipelineModel:
         """Preparation, encoding, selection and trees as one model of plain passengers."""
