@@ -11,6 +11,8 @@ from featureloom.sources.storage import list_names
 
 # By default Spark skips, without a word, a file that is a week older than the newest.
 ANY_AGE = "36500d"
+MIN_LISTING_TASKS = 16
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -20,6 +22,10 @@ class Feed:
 
     With an `interval`, such as '1 minute', a stream keeps running. Without, it takes the files
     that are there and ends. A checkpoint belongs to one output, and both are kept together.
+
+    By default Spark looks up each file of a batch in a task of its own, whose report to the driver
+    is many times the size of the answer. Reading a feed therefore sets the session to share such
+    lookups among about one task per core, unless the session already names a number.
     """
 
     landing: str
@@ -54,4 +60,7 @@ class Feed:
         return self.start(rows.writeStream.foreachBatch(take))
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
+        if spark.conf.get(_LISTING_TASKS, None) is None:
+            n_tasks = max(MIN_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+            spark.conf.set(_LISTING_TASKS, n_tasks)
         return spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=ANY_AGE)
