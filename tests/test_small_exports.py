@@ -32,3 +32,10 @@ def test_merging_takes_no_task_per_export(spark, feed, n_files, tmp_path):
     table = posts.TagTable(spark, str(tmp_path / "table"), ["the"])
     assert most_tasks_in_a_stage(spark, table.follow(feed)) <= n_files / 2
     assert sorted(table.read().collect()) == [("dna", n, "helix", "wall") for n in range(n_files)]
+
+
+def test_appending_takes_no_task_per_export(spark, feed, n_files, tmp_path):
+    stream = posts.start_training_table(spark, feed, ["the"], path := str(tmp_path / "table"))
+    assert most_tasks_in_a_stage(spark, stream) <= n_files / 2
+    stored = posts.appended_rows(spark, path).read().drop("batch")
+    assert sorted(stored.collect()) == [("dna", n, "helix", "wall") for n in range(n_files)]
