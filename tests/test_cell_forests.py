@@ -6,7 +6,10 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 
 from featureloom.models.cell_forests import ForestModel, grow_forests
+from featureloom.models.fold_study import ALL_ROWS, FitRequest
 from featureloom.operators.sizing import literal_table
+from featureloom.plans.passengers.classification import FULL_GRID
+from featureloom.plans.passengers.features import passenger_study
 
 CELLS = (
     "model int, n_trees int, max_depth int, seed long, ordered array<boolean>, "
@@ -47,3 +50,15 @@ def test_each_forest_takes_the_best_gini_splits_down_to_its_own_depth(spark):
         pytest.approx([0.1, 0.9, 0.2, 0.7, 0.9], abs=1e-5),
         pytest.approx([0.1, 0.9, 0.2, 0.7, 0.7], abs=1e-5),
     ]
+
+
+def test_the_forests_of_a_grid_share_their_jobs(spark, small_warehouse):
+    study, context = passenger_study(spark, small_warehouse, n_folds=0), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "grid-of-forests")
+    try:
+        fits = study.fit_all([FitRequest(ALL_ROWS, *candidate) for candidate in FULL_GRID])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("grid-of-forests")) < 3 * len(fits)
+    sizes = [len(json.loads(fit.trees.getOrDefault("trees"))) for fit in fits]
+    assert sizes == [candidate.settings.n_trees for candidate in FULL_GRID]
