@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from featureloom.functions.markup import blank_markup
 from featureloom.functions.text import clean_tokens
-from featureloom.operators.sizing import hot_keys
+from featureloom.operators.sizing import hot_keys, partitions_for
 from featureloom.workspace import materialize
 
 LARGE_POST_ROWS = 200
+TEXT_BYTES_PER_TASK = 16 * 2**20
 
 
 def post_tokens(stop_words: Collection[str]) -> Column:
@@ -36,7 +37,13 @@ def _count_per_post(posts: DataFrame, each_term: Column, key: Column) -> DataFra
 
     One shuffle by id serves both to drop copies and to count. Only posts with very many rows,
     which would overload their task, are shuffled by whole row and then again by key.
+
+    A task holds its rows and their counts in memory, so the tasks grow in number with the text.
     """
+    text_bytes = F.octet_length(F.concat_ws(" ", "title", "content_html"))
+    [n_bytes] = posts.agg(F.zeroifnull(F.sum(text_bytes))).first()
+    n_cores = posts.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(partitions_for(n_bytes, TEXT_BYTES_PER_TASK), n_cores)
 
     def count(rows: DataFrame) -> DataFrame:
         terms = rows.distinct().select("post_id", each_term.alias("term"))
@@ -44,8 +51,8 @@ def _count_per_post(posts: DataFrame, each_term: Column, key: Column) -> DataFra
 
     large = hot_keys(posts, "post_id", LARGE_POST_ROWS)
     if large is None:
-        return count(posts.repartition("post_id"))
-    usual = posts.join(large, "post_id", "left_anti").repartition("post_id")
+        return count(posts.repartition(n_tasks, "post_id"))
+    usual = posts.join(large, "post_id", "left_anti").repartition(n_tasks, "post_id")
     return count(usual).unionByName(count(posts.join(large, "post_id", "left_semi")))
 
 

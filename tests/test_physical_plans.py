@@ -80,6 +80,16 @@ def test_dropping_copies_and_counting_terms_share_one_shuffle(spark, small_wareh
     assert plan.count("Exchange") == 1
 
 
+def test_more_text_is_counted_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("featureloom.operators.terms.TEXT_BYTES_PER_TASK", 1_000)
+    posts = spark.range(4_000).selectExpr(
+        "id AS post_id", "'helix' AS title", "'wall' AS content_html"
+    )
+    loads = term_counts(posts, ["the"]).groupBy(F.spark_partition_id()).count()
+    loads = [n_counts for _, n_counts in loads.collect()]
+    assert sum(loads) == 8_000 and max(loads) < 300
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark, small_warehouse):
     plan = physical_plan(terms.post_keywords(spark, small_warehouse))
     assert re.search("WindowGroupLimit.*Partial", plan)
