@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from featureloom.functions.numeric import highest_first
-from featureloom.operators.ordering import top_k
+from featureloom.operators.ordering import running_totals, top_k
 from featureloom.operators.sizing import literal_table, partitions_for, union_all
 from featureloom.operators.tags import SCORE_PLACES, join_tags, tag_sizes
 from featureloom.workspace import materialize, store
@@ -23,7 +23,11 @@ TAGS_PER_BLOCK = 20_000
 # Bounds on the part of a block that is broadcast: its terms, and its terms times tags.
 MAX_HEAD_TERMS = 100_000
 HEAD_CELLS = 8_000_000
-POSTS_PER_CHUNK = 64
+# Bounds on the chunk of posts that one task scores: its posts, and its posts times tags.
+MAX_CHUNK_POSTS = 10_000
+CHUNK_CELLS = 8_000_000
+# How many scores of a chunk are updated at a time.
+STEP_CELLS = 65_536
 
 
 @dataclass(frozen=True)
@@ -89,21 +93,34 @@ class TagClassifier:
         for each that it has seen. The commonest terms have gains for nearly all tags, and joining
         those would pair every post with every tag many times over. They are broadcast instead,
         as a matrix of at most `head_cells`. The other terms are joined, so scores are exact.
+        They are joined to chunks of posts, so that a term's gains travel once per chunk and no
+        pair of a post and a tag is ever shuffled.
         """
-        weights = terms.join(posts, "post_id", "left_semi").select(
-            "post_id", "term", F.col(weight).cast("double").alias("weight")
+        n_tags = self.tags.count()
+        block_size = max(min(n_tags, tags_per_block), 1)
+        chunk_size = min(partitions_for(CHUNK_CELLS, block_size), MAX_CHUNK_POSTS)
+        seats = _seats(posts, chunk_size)
+        n_chunks = partitions_for(seats.count(), chunk_size)
+        use = F.struct("seat", F.zeroifnull(F.col(weight).cast("double")).alias("weight"))
+        uses = (
+            terms.join(seats, "post_id")
+            .groupBy("chunk", "term")
+            .agg(F.collect_list(use).alias("uses"))
+            .selectExpr("chunk", "term", "uses.seat AS seats", "uses.weight AS weights")
         )
         vocabulary = materialize(self.term_uses.select("term").distinct(), "known-terms")
-        weights = materialize(weights.join(vocabulary, "term", "left_semi"), "post-weights")
-        n_blocks = partitions_for(self.tags.count(), tags_per_block)
+        uses = materialize(uses.join(vocabulary, "term", "left_semi"), "post-weights")
+        n_blocks = partitions_for(n_tags, tags_per_block)
         block_of_tag = F.pmod(F.xxhash64("tag"), F.lit(n_blocks))
 
         def best_of(block: int) -> DataFrame:
             tags = sorted(self.tags.where(block_of_tag == block).collect())
             gains = self._gains_by_term(tags)
             n_head_terms = min(head_cells // max(len(tags), 1), MAX_HEAD_TERMS)
-            head = gains.orderBy(F.size("gains").desc(), "term").limit(n_head_terms).toArrow()
-            best = _best_tags(_evidence(posts, weights, gains, head), tags, head, k)
+            widest = gains.select("term", "n_tags").orderBy(F.desc("n_tags"), "term")
+            head = gains.join(F.broadcast(widest.limit(n_head_terms)), "term", "semi").toArrow()
+            evidence = _evidence(seats, uses, gains, head).repartitionById(n_chunks, "chunk")
+            best = _best_tags(evidence, chunk_size, tags, head, k)
             # Storing a block's result frees its head before the next one is built.
             return best if block == n_blocks - 1 else materialize(best, "best-tags")
 
@@ -112,74 +129,93 @@ class TagClassifier:
         return best.select("post_id", "place", "tag", "score")
 
     def _gains_by_term(self, tags: list[Row]) -> DataFrame:
-        """The sparse `gains`, one slot per tag, of the terms that these tags have seen."""
+        """Per term, the `slots` of the `n_tags` of these tags that saw it, and their `gains`."""
         slots = literal_table(
             self.tags.sparkSession,
             [(tag.tag, slot, tag.smoothing) for slot, tag in enumerate(tags)],
             "tag string, slot int, smoothing double",
         )
-        gains = F.expr("collect_list(struct(slot, log1p(n_uses / smoothing) AS gain)) AS gains")
-        by_term = self.term_uses.join(F.broadcast(slots), "tag").groupBy("term")
-        return materialize(by_term.agg(gains), "tag-gains")
+        entries = F.expr("collect_list(struct(log1p(n_uses / smoothing) AS gain, slot))")
+        # Sorted, equal gains lie side by side and compress well.
+        gains = (
+            self.term_uses.join(F.broadcast(slots), "tag")
+            .groupBy("term")
+            .agg(F.count("*").alias("n_tags"), F.sort_array(entries).alias("entries"))
+            .selectExpr("term", "n_tags", "entries.slot AS slots", "entries.gain AS gains")
+        )
+        return materialize(gains, "tag-gains")
+
+
+def _seats(posts: DataFrame, chunk_size: int) -> DataFrame:
+    """The `chunk` of each `post_id` and its `seat` in it, both from 0."""
+    placed = running_totals(posts.select("post_id").distinct(), ["post_id"])
+    seats = placed.selectExpr(
+        "post_id",
+        f"int((place - 1) div {chunk_size}) AS chunk",
+        f"int((place - 1) % {chunk_size}) AS seat",
+    )
+    return materialize(seats, "post-seats")
 
 
-def _evidence(posts: DataFrame, weights: DataFrame, gains: DataFrame, head: pa.Table) -> DataFrame:
-    """Per post, its `total` weight, its weights of head terms and its gains from all others.
+def _evidence(seats: DataFrame, uses: DataFrame, gains: DataFrame, head: pa.Table) -> DataFrame:
+    """Per chunk, one row of its `post_ids`, and one per term with its `head_row` or its gains.
 
-    The lists are bounded by the size of the head and of the block of tags.
+    The lists are bounded by the size of the chunk and of the block of tags.
     """
     numbered = head.select(["term"]).append_column("head_row", [np.arange(len(head))])
-    marked = weights.join(F.broadcast(posts.sparkSession.createDataFrame(numbered)), "term", "left")
-    from_tail = (
-        marked.where(F.col("head_row").isNull())
-        .join(gains, "term")
-        .select("post_id", "weight", F.inline("gains"))
-        .groupBy("post_id", "slot")
-        .agg(F.sum(F.col("weight") * F.col("gain")).alias("gain"))
-    )
-    entries = marked.drop("term").unionByName(from_tail, allowMissingColumns=True)
-    entries = entries.unionByName(posts.select("post_id"), allowMissingColumns=True)
-    return entries.groupBy("post_id").agg(
-        F.expr("zeroifnull(sum(weight)) AS total"),
-        F.expr("collect_list(struct(head_row, weight)) FILTER (WHERE head_row >= 0) AS head"),
-        F.expr("collect_list(struct(slot, gain)) FILTER (WHERE slot >= 0) AS tail"),
-    )
+    numbered = F.broadcast(seats.sparkSession.createDataFrame(numbered))
+    tail = gains.join(numbered, "term", "left_anti")
+    terms = uses.join(numbered, "term", "left").join(tail, "term", "left").drop("term", "n_tags")
+    post_ids = F.expr("sort_array(collect_list(struct(seat, bigint(post_id) AS id))).id")
+    members = seats.groupBy("chunk").agg(post_ids.alias("post_ids"))
+    return terms.unionByName(members, allowMissingColumns=True)
 
 
-def _best_tags(evidence: DataFrame, tags: list[Row], head: pa.Table, k: int) -> DataFrame:
-    """Score chunks of posts by one matrix product each, and emit only every post's k best."""
+def _best_tags(
+    evidence: DataFrame, chunk_size: int, tags: list[Row], head: pa.Table, k: int
+) -> DataFrame:
+    """Add up the scores of each partition's chunk term by term, and emit every post's k best.
+
+    A task holds the head, the scores of its chunk and one batch of terms, however large the model.
+    """
     names = pa.array([tag.tag for tag in tags], pa.string())
     log_priors = np.array([tag.log_prior for tag in tags])
     log_unseen = np.array([np.log(tag.smoothing) - tag.log_total for tag in tags])
-    head_gains = head["gains"].combine_chunks()
-
-    def entries(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, index and value of every entry in a column of lists of (index, value)."""
-        indexes, values = (column.to_numpy() for column in lists.flatten().flatten())
-        return np.repeat(np.arange(len(lists)), lists.value_lengths()), indexes, values
-
-    def score(posts: pa.RecordBatch, matrix: np.ndarray) -> np.ndarray:
-        rows, terms, values = entries(posts["head"])
-        used, columns = np.unique(terms, return_inverse=True)
-        weights = np.zeros((len(posts), len(used)))
-        weights[rows, columns] = values
-        sums = weights @ matrix[used]
-        rows, slots, gains = entries(posts["tail"])
-        sums[rows, slots] += gains
-        return log_priors + np.outer(posts["total"], log_unseen) + sums
+    step = partitions_for(STEP_CELLS, max(len(tags), 1))
+    matrix = np.zeros((len(head), len(tags)))
+    for row, (slots, gains) in enumerate(zip(head["slots"], head["gains"])):
+        matrix[row, slots.values.to_numpy()] = gains.values.to_numpy()
+    head_gains = evidence.sparkSession.sparkContext.broadcast(matrix)
+
+    def add(scores: np.ndarray, terms: pa.RecordBatch) -> None:
+        columns = terms.select(["seats", "weights", "head_row", "slots", "gains"]).columns
+        for seats, weights, head_row, slots, gains in zip(*columns):
+            if not seats.is_valid:
+                continue
+            log_likelihoods = log_unseen.copy()
+            if head_row.is_valid:
+                log_likelihoods += head_gains.value[head_row.as_py()]
+            elif slots.is_valid:
+                log_likelihoods[slots.values.to_numpy()] += gains.values.to_numpy()
+            rows, amounts = seats.values.to_numpy(), weights.values.to_numpy()
+            for start in range(0, len(rows), step):
+                some = slice(start, start + step)
+                scores[rows[some]] += amounts[some, None] * log_likelihoods
 
     def rank(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrix, (rows, slots, gains) = np.zeros((len(head_gains), len(names))), entries(head_gains)
-        matrix[rows, slots] = gains
+        sums, post_ids = np.zeros((chunk_size, len(names))), []
         for batch in batches:
-            for start in range(0, len(batch), POSTS_PER_CHUNK):
-                scores = score(posts := batch.slice(start, POSTS_PER_CHUNK), matrix)
-                rounded, rows = scores.round(SCORE_PLACES), np.arange(len(posts))
-                # The first of equal scores wins, and slots are in the order of their names.
-                for _ in range(min(k, len(names))):
-                    best = rounded.argmax(axis=1)
-                    rounded[rows, best] = -np.inf
-                    columns = [posts["post_id"], names.take(best), scores[rows, best]]
-                    yield pa.record_batch(columns, ["post_id", "tag", "score"])
+            add(sums, batch)
+            post_ids += batch["post_ids"].flatten().to_pylist()
+        for start in range(0, len(post_ids), step):
+            ids = pa.array(post_ids[start : start + step], pa.int64())
+            scores = log_priors + sums[start : start + len(ids)]
+            rounded, rows = scores.round(SCORE_PLACES), np.arange(len(ids))
+            # The first of equal scores wins, and slots are in the order of their names.
+            for _ in range(min(k, len(names))):
+                best = rounded.argmax(axis=1)
+                rounded[rows, best] = -np.inf
+                columns = [ids, names.take(best), scores[rows, best]]
+                yield pa.record_batch(columns, ["post_id", "tag", "score"])
 
     return evidence.mapInArrow(rank, "post_id long, tag string, score double")

@@ -1,7 +1,9 @@
+import re
 from collections import Counter
 
 import pytest
 
+from featureloom.models import tag_classifier
 from featureloom.models.tag_classifier import TagClassifier
 from featureloom.operators.tags import post_tags
 from featureloom.operators.terms import term_counts
@@ -13,7 +15,14 @@ from featureloom.plans.posts.tags import (
 )
 from featureloom.plans.posts.text import forum_posts
 from featureloom.sources.tables import read_stop_words
-from tests.support import assert_matches_sql, assert_same_rows, group, query, write_warehouse
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    group,
+    physical_plan,
+    query,
+    write_warehouse,
+)
 
 
 @pytest.fixture(scope="module")
@@ -87,3 +96,21 @@ def test_quality_counts_the_predictions(spark, medium_warehouse, true_tags, pred
 
     expected = map(quality, {tag for _, tag in true_tags})
     assert_same_rows(tag_prediction_quality(spark, medium_warehouse).collect(), expected)
+
+
+def best_of_many_tags(spark, n_posts, n_tags):
+    """Posts of one term that is not broadcast, and that each later tag has seen more often."""
+    tags = spark.range(n_tags).selectExpr("string(id) AS tag", "id + 1 AS n_uses")
+    model = TagClassifier(
+        tags.selectExpr("tag", "'helix' AS term", "n_uses"),
+        tags.selectExpr("tag", "-1D AS log_prior", "1D AS smoothing", "9D AS log_total"),
+    )
+    counts = spark.range(n_posts).selectExpr("id AS post_id", "'helix' AS term", "2 AS tf")
+    return model.top_tags(counts.select("post_id"), counts, "tf", 1, head_cells=0)
+
+
+def test_posts_are_scored_in_chunks_without_shuffling_their_tags(spark, monkeypatch):
+    monkeypatch.setattr(tag_classifier, "MAX_CHUNK_POSTS", 30)
+    best = best_of_many_tags(spark, n_posts=100, n_tags=50)
+    assert not re.search(r"hashpartitioning\(post_id#\w+, slot", physical_plan(best))
+    assert sorted(row[:3] for row in best.collect()) == [(n, 1, "49") for n in range(100)]
