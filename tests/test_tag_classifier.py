@@ -114,3 +114,11 @@ def test_posts_are_scored_in_chunks_without_shuffling_their_tags(spark, monkeypa
     best = best_of_many_tags(spark, n_posts=100, n_tags=50)
     assert not re.search(r"hashpartitioning\(post_id#\w+, slot", physical_plan(best))
     assert sorted(row[:3] for row in best.collect()) == [(n, 1, "49") for n in range(100)]
+
+
+def test_quality_is_reported_without_shuffling_the_tags_of_each_post(spark, tmp_path):
+    posts = [(1, "helix", None, "dna"), (2, "wall", None, "cell"), (5, "helix", None, "dna")]
+    report = tag_prediction_quality(spark, write_warehouse(tmp_path, forum_posts=posts))
+    planned = report._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(post_id#\w+, slot", planned)
+    assert sorted(row[:4] for row in report.collect()) == [("cell", 0, 1, 0), ("dna", 1, 1, 1)]
