@@ -122,3 +122,16 @@ def test_quality_is_reported_without_shuffling_the_tags_of_each_post(spark, tmp_
     planned = report._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"hashpartitioning\(post_id#\w+, slot", planned)
     assert sorted(row[:4] for row in report.collect()) == [("cell", 0, 1, 0), ("dna", 1, 1, 1)]
+
+
+def test_what_python_receives_does_not_grow_with_posts_times_tags(spark, monkeypatch):
+    frame, inputs = type(spark.range(0)), []
+    map_in_arrow = frame.mapInArrow
+
+    def recording(rows, *arguments):
+        inputs.append(rows)
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(frame, "mapInArrow", recording)
+    best_of_many_tags(spark, n_posts=1_000, n_tags=500)
+    assert 0 < sum(rows.toArrow().nbytes for rows in inputs) < 50 * (1_000 + 500)
