@@ -1,7 +1,7 @@
 """Choosing the click model's penalty in log order, so that no model sees later rows."""
 
 from collections.abc import Sequence
-from itertools import product
+from itertools import batched, product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -22,6 +22,9 @@ from featureloom.operators.ordering import RankedColumn, small_groups
 from featureloom.operators.sizing import literal_table, map_concurrently, union_all
 from featureloom.workspace import checkpoint
 
+# MLlib caches a copy of its training rows for each fit. Fits side by side share this many.
+CONCURRENT_FIT_ROWS = 16_000_000
+
 
 class SliceTest(NamedTuple):
     """One penalty, trained on all slices before the one that it is tested on."""
@@ -41,8 +44,9 @@ def validate_forward(
 ) -> DataFrame:
     """The `log_loss` and `auc` of each penalty 10^power on every slice of the log but the first.
 
-    The log is encoded once and the fits run side by side. A slice is judged only if both it and
-    its training rows hold both classes.
+    Each slice is encoded once and stored alone, so that a fit reads only the slices that it uses.
+    Small fits run side by side. A slice is judged only if both it and its training rows hold both
+    classes.
     """
     spark, positions = impressions.sparkSession, RankedColumn(impressions, "log_pos")
     before = [positions.rows_before_slice(number, n_slices) for number in range(n_slices + 1)]
@@ -51,15 +55,18 @@ def validate_forward(
         for power, number in product(penalty_powers, range(1, n_slices))
     ]
 
-    slice_no = bucket("log_pos", positions.slice_starts(n_slices)).alias("slice_no")
-    encoded = hashed_encoder(n_slots).transform(in_fit_order(impressions, positions.n_rows))
-    examples = checkpoint(encoded.select(slice_no, "features", click_label()))
-    testable = _testable_slices(examples)
-    scores = map_concurrently(
-        spark,
-        lambda test: _fit_and_score(examples, test, n_slots),
-        [test for test in tests if test.slice_no in testable],
-    )
+    slice_no = bucket("log_pos", positions.slice_starts(n_slices))
+
+    def encode(number: int) -> DataFrame:
+        rows = in_fit_order(impressions.where(slice_no == number), positions.n_rows, n_slices)
+        return checkpoint(hashed_encoder(n_slots).transform(rows).select("features", click_label()))
+
+    slices, scores = map_concurrently(spark, encode, range(n_slices)), []
+    testable = _testable_slices(impressions.select(slice_no.alias("slice_no"), click_label()))
+    at_once = max(CONCURRENT_FIT_ROWS // max(before[-2], 1), 1)
+    largest_first = sorted(tests, key=lambda test: -test.slice_no)
+    for some in batched((test for test in largest_first if test.slice_no in testable), at_once):
+        scores += map_concurrently(spark, lambda test: _fit_and_score(slices, test, n_slots), some)
 
     report = literal_table(spark, tests, _TEST_SCHEMA)
     if not scores:
@@ -78,12 +85,12 @@ def _testable_slices(examples: DataFrame) -> set[int]:
     return testable
 
 
-def _fit_and_score(examples: DataFrame, test: SliceTest, n_slots: int) -> DataFrame:
-    training = examples.where(F.col("slice_no") < test.slice_no)
+def _fit_and_score(slices: Sequence[DataFrame], test: SliceTest, n_slots: int) -> DataFrame:
+    training = union_all(slices[: test.slice_no])
     model = fit_sparse_logistic(training, test.n_train, n_slots, 10.0**test.penalty_power)
-    scored = with_probability(model, examples.where(F.col("slice_no") == test.slice_no))
-    power = F.lit(test.penalty_power).alias("penalty_power")
-    return checkpoint(scored.select(power, "slice_no", "label", open_probability()))
+    scored = with_probability(model, slices[test.slice_no])
+    key = [F.lit(getattr(test, name)).alias(name) for name in _TEST_KEY]
+    return checkpoint(scored.select(*key, "label", open_probability()))
 
 
 def _mark_best(report: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from featureloom.models.logistic import fit_sparse_logistic
 from featureloom.models.stages import CategoryIndexer, MeanImputer, with_probability
 from featureloom.models.trees import DEFAULT_BINS, TreeSettings
-from featureloom.operators.sizing import fit_partitions
+from featureloom.operators.sizing import fit_partitions, partitions_for
 from featureloom.sources.click_log import CATEGORIES, INTEGERS
 from featureloom.workspace import checkpoint
 
@@ -48,9 +48,13 @@ def hashed_encoder(n_slots: int = HASH_SLOTS) -> PipelineModel:
     return PipelineModel([SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"), hasher])
 
 
-def in_fit_order(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Lay rows out by position, so that a fit depends neither on their files nor on the cluster."""
-    return rows.repartition(fit_partitions(n_rows), "log_pos").sortWithinPartitions("log_pos")
+def in_fit_order(rows: DataFrame, n_rows: int, n_slices: int = 1) -> DataFrame:
+    """Lay rows out by position, so that a fit depends neither on their files nor on the cluster.
+
+    One of several equal slices of a log of `n_rows` gets its share of that log's tasks.
+    """
+    n_tasks = partitions_for(fit_partitions(n_rows), n_slices)
+    return rows.repartition(n_tasks, "log_pos").sortWithinPartitions("log_pos")
 
 
 def fit_click_model(

@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from featureloom.models import click_tuning
 from featureloom.models.click_tuning import validate_forward
 from featureloom.models.clicks import fit_click_forest, fit_click_model, score_clicks
 from featureloom.models.logistic import ConvergenceError, fit_dense_logistic, fit_sparse_logistic
@@ -162,3 +163,17 @@ def test_without_a_slice_to_judge_the_strongest_penalty_wins(spark, awkward_ware
         (-1, number, n_train, n_test, None, None, True)
         for number, n_train, n_test in [(1, 1, 1), (2, 2, 0), (3, 2, 1), (4, 3, 0)]
     ]
+
+
+def test_a_forward_fit_opens_only_the_earlier_slices(spark, small_warehouse, monkeypatch):
+    loads = {}
+
+    def recording(examples, n_rows, *settings):
+        tasks = examples.groupBy(F.spark_partition_id()).count().collect()
+        loads[n_rows] = [n_examples for _, n_examples in tasks]
+        return fit_sparse_logistic(examples, n_rows, *settings)
+
+    monkeypatch.setattr(click_tuning, "fit_sparse_logistic", recording)
+    impressions = ad_impressions(spark, small_warehouse).orderBy("log_pos").limit(300)
+    validate_forward(impressions, [-1], n_slices=3, n_slots=64)
+    assert loads == {100: [100], 200: [100, 100]}
