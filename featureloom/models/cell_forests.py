@@ -28,6 +28,7 @@ SAMPLED_CELLS_PER_TASK = 100_000
 _TREE = ["model", "tree"]
 _NODE = [*_TREE, "node"]
 _NODE_TYPE = "struct<rate: double, slot: int, threshold: double, lefts: array<double>, child: int>"
+_FOREST_TYPE = f"array<array<{_NODE_TYPE}>>"
 
 
 def _goes_right(split: str, point: str) -> str:
@@ -36,6 +37,16 @@ def _goes_right(split: str, point: str) -> str:
     return f"int(coalesce({value} > {split}.threshold, NOT array_contains({split}.lefts, {value})))"
 
 
+def _probability(trees: str, max_depth: int | str, point: str) -> str:
+    """SQL for the mean rate of a point's leaves."""
+    child = f"tree[node.child + {_goes_right('node', point)}]"
+    leaf = (
+        f"aggregate(array_repeat(0, {max_depth}), tree[0], "
+        f"(node, step) -> if(node.slot IS NULL, node, {child}))"
+    )
+    return f"aggregate({trees}, 0D, (total, tree) -> total + {leaf}.rate) / size({trees})"
+
+
 class ForestModel(Model, Stage, HasFeaturesCol):
     """Adds `probability`, the mean share of label 1 in a row's leaves."""
 
@@ -43,13 +54,8 @@ class ForestModel(Model, Stage, HasFeaturesCol):
     maxDepth = param("maxDepth", "the most splits between a root and a leaf")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        child = f"tree[node.child + {_goes_right('node', 'point')}]"
-        leaf = (
-            f"aggregate(array_repeat(0, {self.getOrDefault(self.maxDepth)}), tree[0], "
-            f"(node, step) -> if(node.slot IS NULL, node, {child}))"
-        )
-        mean = f"aggregate(_trees, 0D, (total, tree) -> total + {leaf}.rate) / size(_trees)"
-        trees = F.from_json(F.lit(self.getOrDefault(self.trees)), f"array<array<{_NODE_TYPE}>>")
+        mean = _probability("_trees", self.getOrDefault(self.maxDepth), "point")
+        trees = F.from_json(F.lit(self.getOrDefault(self.trees)), _FOREST_TYPE)
         # As the element of an array, the point is unpacked once per row and not once per split.
         inputs = {"_trees": trees, "_point": F.array(vector_to_array(F.col(self.getFeaturesCol())))}
         probability = F.expr(f"transform(_point, point -> {mean})[0]")
@@ -88,6 +94,18 @@ def grow_forests(cells: DataFrame) -> dict[int, str]:
             samples = materialize(growing.withColumn("node", child).drop("split"), "samples")
 
 
+def score_cells(blocks: DataFrame) -> DataFrame:
+    """`model`, `score` and the class counts of every cell, for any number of forests at once.
+
+    A block has a model's `trees` and `max_depth`, and a list of `cells` with their `point`.
+    """
+    score = _probability("trees", "max_depth", "cell.point")
+    counts = ", ".join(f"cell.{name} AS {name}" for name in CLASS_COUNTS)
+    return blocks.withColumn("trees", F.from_json("trees", _FOREST_TYPE)).selectExpr(
+        "model", f"inline(transform(cells, cell -> struct({score} AS score, {counts})))"
+    )
+
+
 def _bootstrap(cells: DataFrame) -> DataFrame:
     """Each cell at the root of each `tree`, with the `weight` and the `ones` of its drawn rows."""
 

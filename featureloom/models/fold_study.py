@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from featureloom.functions import constant
 from featureloom.functions.numeric import known, round_mean
-from featureloom.models.cell_forests import ForestModel, grow_forests
+from featureloom.models.cell_forests import ForestModel, grow_forests, score_cells
 from featureloom.models.passenger_features import (
     FEATURES,
     INDEXED,
@@ -53,6 +53,8 @@ from featureloom.workspace import checkpoint, materialize
 N_FOLDS = 10
 ALL_ROWS = -1
 CELLS_PER_PARTITION = 500_000
+# A forest scores held-out cells in blocks of about this many at most, and a task takes a few.
+CELLS_PER_BLOCK, BLOCKS_PER_TASK = 50_000, 20
 
 _CATEGORY_COLUMNS = (*INDEXED, "title_code", "age_bucket", "fare_bucket")
 _ORDERED_FEATURES = ("title_code",)
@@ -327,17 +329,35 @@ class FoldStudy:
             for request in requests
         ]
 
+    def _selection(self, request: FitRequest) -> tuple[int, tuple[int, ...]]:
+        """A request's trial, and the slots of the features that it takes."""
+        return request.trial, tuple(map(FEATURES.index, self.top_features(*request[:2])))
+
+    def _points(self, requests: Sequence[FitRequest], held_out: bool) -> DataFrame:
+        """Per requested `trial` and `slots`, the class counts of each `point` of those features."""
+        selections = sorted(set(map(self._selection, requests)))
+        values = f"CAST(array({', '.join(FEATURES)}) AS array<double>) AS features"
+        trials = [self.trials[number] for number in {request.trial for request in requests}]
+        cells = [trial.test_cells if held_out else trial.training_cells for trial in trials]
+        chosen = literal_table(self.spark, selections, "trial int, slots array<int>")
+        return (
+            union_all(each.selectExpr("trial", values, *CLASS_COUNTS) for each in cells)
+            .join(F.broadcast(chosen), "trial")
+            .withColumn("point", F.expr("transform(slots, slot -> features[slot])"))
+            .groupBy("trial", "slots", "point")
+            .agg(*[F.sum(name).alias(name) for name in CLASS_COUNTS])
+        )
+
     def _fit_forests(self, requests: Sequence[FitRequest]) -> dict[FitRequest, ForestModel]:
         """Grow all forests in the same jobs, each from the cells of its trial and features."""
         if not requests:
             return {}
 
         def describe(number: int, request: FitRequest) -> tuple:
-            names, settings = self.top_features(*request[:2]), request.settings
-            slots = [FEATURES.index(name) for name in names]
-            ordered = [name in _ORDERED_FEATURES for name in names]
+            (trial, slots), settings = self._selection(request), request.settings
+            ordered = [FEATURES[slot] in _ORDERED_FEATURES for slot in slots]
             growth = settings.seed, settings.n_trees, settings.max_depth
-            return number, request.trial, slots, ordered, *growth
+            return number, trial, slots, ordered, *growth
 
         forests = literal_table(
             self.spark,
@@ -345,18 +365,8 @@ class FoldStudy:
             "model int, trial int, slots array<int>, ordered array<boolean>, "
             "seed long, n_trees int, max_depth int",
         )
-        values = f"CAST(array({', '.join(FEATURES)}) AS array<double>) AS features"
-        training = union_all(
-            self.trials[trial].training_cells.selectExpr("trial", values, *CLASS_COUNTS)
-            for trial in {request.trial for request in requests}
-        )
-        cells = (
-            training.join(F.broadcast(forests.select("trial", "slots").distinct()), "trial")
-            .withColumn("point", F.expr("transform(slots, slot -> features[slot])"))
-            .groupBy("trial", "slots", "point")
-            .agg(*[F.sum(name).alias(name) for name in CLASS_COUNTS])
-            .join(F.broadcast(forests), ["trial", "slots"])
-        )
+        points = self._points(requests, held_out=False)
+        cells = points.join(F.broadcast(forests), ["trial", "slots"])
         grown = grow_forests(cells.drop("trial", "slots"))
         if len(grown) < len(requests):
             raise ValueError("A forest needs at least one training row")
@@ -367,6 +377,29 @@ class FoldStudy:
             for number, request in enumerate(requests)
         }
 
+    def score_forests(self, fits: Mapping[int, TrialFit]) -> DataFrame:
+        """Per `model` number, its forest's `score` for the held-out points and their counts."""
+        key = ["trial", "slots"]
+        n_cells = max(fit.trial.sizes.n_cells for fit in fits.values())
+        n_blocks = partitions_for(n_cells, CELLS_PER_BLOCK)
+        blocks = (
+            self._points([fit.request for fit in fits.values()], held_out=True)
+            .groupBy(*key, F.pmod(F.hash("point"), F.lit(n_blocks)).alias("block"))
+            .agg(F.collect_list(F.struct("point", *CLASS_COUNTS)).alias("cells"))
+        )
+
+        def describe(number: int, fit: TrialFit) -> tuple:
+            forest = map(fit.trees.getOrDefault, ("trees", "maxDepth"))
+            return number, *self._selection(fit.request), *forest
+
+        forests = literal_table(
+            self.spark,
+            [describe(number, fit) for number, fit in fits.items()],
+            "model int, trial int, slots array<int>, trees string, max_depth int",
+        )
+        n_tasks = partitions_for(len(fits) * n_blocks, BLOCKS_PER_TASK)
+        return score_cells(blocks.join(forests, key).repartition(n_tasks, "model", "block"))
+
     def _fit_single_trees(
         self, requests: Sequence[FitRequest], slicers: Mapping[tuple[int, int], VectorSlicer]
     ) -> dict[FitRequest, TreeModel]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from featureloom.models.fold_study import ALL_ROWS, FitRequest, FoldStudy, TrialFit
 from featureloom.models.passenger_features import AGE_POLICIES, FEATURES
 from featureloom.models.survival import DECISION_THRESHOLD
-from featureloom.models.trees import TreeSettings
+from featureloom.models.trees import FOREST, TreeSettings
 from featureloom.operators.metrics import CLASS_COUNTS, merge_score_counts, roc_area
 from featureloom.operators.sizing import literal_table, map_concurrently, union_all
 from featureloom.workspace import checkpoint, materialize
@@ -176,11 +176,14 @@ def compare_classifiers(study: FoldStudy, contenders: Sequence[TreeSettings]) ->
 def _held_out_scores(study: FoldStudy, fits: Sequence[TrialFit]) -> DataFrame:
     """The `score` of each fit, by its `model` number, for its held-out cells and their counts.
 
-    Fits of one trial and selection of features score their cells in one job.
+    All forests score in one job, and so do the single trees of one trial and selection of features.
     """
-    alike = defaultdict(list)
+    forests, alike = {}, defaultdict(list)
     for number, fit in enumerate(fits):
-        alike[fit.request.trial, fit.request.k].append(number)
+        if fit.request.settings.kind == FOREST:
+            forests[number] = fit
+        else:
+            alike[fit.request.trial, fit.request.k].append(number)
 
     def score(numbers: list[int]) -> DataFrame:
         first = fits[numbers[0]]
@@ -194,4 +197,5 @@ def _held_out_scores(study: FoldStudy, fits: Sequence[TrialFit]) -> DataFrame:
         # Without the cut, every task of the union would have to load every model.
         return checkpoint(cells.selectExpr(scores, *CLASS_COUNTS))
 
-    return union_all(map_concurrently(study.spark, score, alike.values()))
+    scores = map_concurrently(study.spark, score, alike.values())
+    return union_all([*scores, study.score_forests(forests)] if forests else scores)

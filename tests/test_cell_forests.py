@@ -5,8 +5,11 @@ from statistics import fmean, stdev
 import pytest
 from pyspark.ml.functions import array_to_vector
 
+from featureloom.models import fold_study
 from featureloom.models.cell_forests import ForestModel, grow_forests
 from featureloom.models.fold_study import ALL_ROWS, FitRequest
+from featureloom.models.survival_tuning import CrossValidation, candidate_grid
+from featureloom.operators.metrics import merge_score_counts
 from featureloom.operators.sizing import literal_table
 from featureloom.plans.passengers.classification import FULL_GRID
 from featureloom.plans.passengers.features import passenger_study
@@ -62,3 +65,23 @@ def test_the_forests_of_a_grid_share_their_jobs(spark, small_warehouse):
     assert 0 < len(context.statusTracker().getJobIdsForGroup("grid-of-forests")) < 3 * len(fits)
     sizes = [len(json.loads(fit.trees.getOrDefault("trees"))) for fit in fits]
     assert sizes == [candidate.settings.n_trees for candidate in FULL_GRID]
+
+
+def test_forests_score_together_as_each_does_alone(spark, small_warehouse, monkeypatch):
+    study, calls = passenger_study(spark, small_warehouse, n_folds=2), []
+    score_forests = study.score_forests
+
+    def recording(fits):
+        calls.append((fits, score_forests(fits)))
+        return calls[-1][1]
+
+    monkeypatch.setattr(study, "score_forests", recording)
+    monkeypatch.setattr(fold_study, "CELLS_PER_BLOCK", 50)
+    CrossValidation.run(study, candidate_grid([3], depths=[1, 2], forest_sizes=[3]))
+    [(fits, scores)] = calls
+    together = merge_score_counts(scores, ["model"]).collect()
+    assert len(fits) == 4
+    for number, fit in fits.items():
+        alone = fit.trees.transform(fit.slicer.transform(fit.trial.test_cells))
+        expected = merge_score_counts(alone.withColumnRenamed("probability", "score")).collect()
+        assert sorted(row[1:] for row in together if row.model == number) == sorted(expected)
