@@ -16,6 +16,7 @@ from featureloom.functions.numeric import highest_first
 from featureloom.operators.ordering import running_totals, top_k
 from featureloom.operators.sizing import literal_table, partitions_for, union_all
 from featureloom.operators.tags import SCORE_PLACES, join_tags, tag_sizes
+from featureloom.operators.terms import weigh_terms
 from featureloom.workspace import materialize, store
 
 # About how many tags are scored together. A model with more is scored block by block.
@@ -43,14 +44,23 @@ class TagClassifier:
 
     @classmethod
     def fit(
-        cls, tags: DataFrame, terms: DataFrame, weight: str, path: str, smoothing: float = 1.0
+        cls,
+        tags: DataFrame,
+        terms: DataFrame,
+        weight: str,
+        path: str,
+        smoothing: float = 1.0,
+        idf: DataFrame | None = None,
     ) -> "TagClassifier":
         """Count every pair of a post and one of its tags as an example, and save the model.
 
-        `tags` is `post_tags`, and `terms` has one `weight` per `post_id` and `term`.
+        `tags` is `post_tags`, and `terms` has one `weight` per `post_id` and `term`. With `idf`,
+        the weights are counts and the model learns their TF-IDF. A term's factor is the same in
+        every post, so it is applied to the sums, and only the plain counts are shuffled.
         """
-        uses = join_tags(terms, tags).groupBy("tag", "term").agg(F.sum(weight).alias("n_uses"))
-        uses = store(uses, f"{path}/term_uses")
+        sums = join_tags(terms, tags).groupBy("tag", "term").agg(F.sum(weight).alias("tf"))
+        uses = sums if idf is None else weigh_terms(sums, idf).drop("tf")
+        uses = store(uses.toDF("tag", "term", "n_uses"), f"{path}/term_uses")
         sizes = tag_sizes(tags)
         n_terms = uses.agg(F.count_distinct("term")).scalar()
         smoothed_examples = sizes.agg(F.sum(F.col("n_posts") + 1)).scalar()

@@ -71,9 +71,9 @@ def _predict_held_out(spark: SparkSession, sf_dir: str, tags: DataFrame) -> Data
     training, answers = tags.where(~held_out), tags.where(held_out)
     counts = materialize(_term_counts(spark, sf_dir), "term-counts")
     idf = fit_idf(counts.join(training, "post_id", "left_semi"), count_posts(training))
-    weights, path = weigh_terms(counts, idf), scratch_path(spark, "tag-model")
-    model = TagClassifier.fit(training, weights, "tfidf", path)
+    model = TagClassifier.fit(training, counts, "tf", scratch_path(spark, "tag-model"), idf=idf)
 
+    weights = weigh_terms(counts.where(held_out), idf)
     guesses = model.top_tags(answers.select("post_id").distinct(), weights, "tfidf", TAGS_PER_POST)
     marked = guesses.join(answers.withColumn("is_correct", F.lit(True)), ["post_id", "tag"], "left")
     return marked.select("post_id", "place", "tag", "is_correct").fillna(False)

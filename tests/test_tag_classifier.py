@@ -6,8 +6,9 @@ import pytest
 from featureloom.models import tag_classifier
 from featureloom.models.tag_classifier import TagClassifier
 from featureloom.operators.tags import post_tags
-from featureloom.operators.terms import term_counts
+from featureloom.operators.terms import count_posts, fit_idf, term_counts, weigh_terms
 from featureloom.plans.posts import sql
+from featureloom.plans.posts import tags as tag_plans
 from featureloom.plans.posts.tags import (
     suggest_missing_tags,
     tag_prediction,
@@ -135,3 +136,26 @@ def test_what_python_receives_does_not_grow_with_posts_times_tags(spark, monkeyp
     monkeypatch.setattr(frame, "mapInArrow", recording)
     best_of_many_tags(spark, n_posts=1_000, n_tags=500)
     assert 0 < sum(rows.toArrow().nbytes for rows in inputs) < 50 * (1_000 + 500)
+
+
+def test_weighing_the_sums_gives_the_model_of_weighed_posts(spark, small_warehouse, tmp_path):
+    posts = forum_posts(spark, small_warehouse)
+    tags, counts = post_tags(posts), term_counts(posts, ["the"])
+    idf = fit_idf(counts, count_posts(posts))
+    by_sum = TagClassifier.fit(tags, counts, "tf", str(tmp_path / "sums"), idf=idf)
+    by_post = TagClassifier.fit(tags, weigh_terms(counts, idf), "tfidf", str(tmp_path / "posts"))
+    assert_same_rows(by_sum.parameters().collect(), by_post.parameters().collect())
+
+
+def test_only_held_out_posts_are_weighed_one_by_one(spark, tmp_path, monkeypatch):
+    weighed = []
+
+    def recording(counts, idf):
+        weighed.extend(row.post_id for row in counts.collect())
+        return weigh_terms(counts, idf)
+
+    monkeypatch.setattr(tag_plans, "weigh_terms", recording)
+    posts = [(1, "helix", None, "dna"), (2, "wall", None, "cell"), (5, "helix", None, "dna")]
+    report = tag_prediction_quality(spark, write_warehouse(tmp_path, forum_posts=posts))
+    assert weighed == [5]
+    assert sorted(row[:4] for row in report.collect()) == [("cell", 0, 1, 0), ("dna", 1, 1, 1)]
