@@ -30,6 +30,8 @@ CHUNK_CELLS = 8_000_000
 # How many scores of a chunk are updated at a time.
 STEP_CELLS = 65_536
 
+_GAINS = ["slots", "gains", "repeats"]
+
 
 @dataclass(frozen=True)
 class TagClassifier:
@@ -102,7 +104,7 @@ class TagClassifier:
         A score is what the tag would get had it seen none of the post's known terms, plus a gain
         for each that it has seen. The commonest terms have gains for nearly all tags, and joining
         those would pair every post with every tag many times over. They are broadcast instead,
-        as a matrix of at most `head_cells`. The other terms are joined, so scores are exact.
+        up to `head_cells` gains in all. The other terms are joined, so scores are exact.
         They are joined to chunks of posts, so that a term's gains travel once per chunk and no
         pair of a post and a tag is ever shuffled.
         """
@@ -139,19 +141,27 @@ class TagClassifier:
         return best.select("post_id", "place", "tag", "score")
 
     def _gains_by_term(self, tags: list[Row]) -> DataFrame:
-        """Per term, the `slots` of the `n_tags` of these tags that saw it, and their `gains`."""
+        """Per term, the `slots` of the `n_tags` of these tags that saw it, and their `gains`.
+
+        Tags that saw a term equally often gain the same, so each gain is listed once, with the
+        number of consecutive slots for which it `repeats`.
+        """
         slots = literal_table(
             self.tags.sparkSession,
             [(tag.tag, slot, tag.smoothing) for slot, tag in enumerate(tags)],
-            "tag string, slot int, smoothing double",
+            f"tag string, slot {'short' if len(tags) <= 2**15 else 'int'}, smoothing double",
         )
-        entries = F.expr("collect_list(struct(log1p(n_uses / smoothing) AS gain, slot))")
-        # Sorted, equal gains lie side by side and compress well.
+        runs = F.expr("sort_array(collect_list(struct(gain, size(slots) AS n, slots))) AS runs")
         gains = (
             self.term_uses.join(F.broadcast(slots), "tag")
+            .selectExpr("term", "slot", "log1p(n_uses / smoothing) AS gain")
+            .repartition("term")
+            .groupBy("term", "gain")
+            .agg(F.collect_list("slot").alias("slots"))
             .groupBy("term")
-            .agg(F.count("*").alias("n_tags"), F.sort_array(entries).alias("entries"))
-            .selectExpr("term", "n_tags", "entries.slot AS slots", "entries.gain AS gains")
+            .agg(F.sum(F.size("slots")).alias("n_tags"), runs)
+            .selectExpr("term", "n_tags", "flatten(runs.slots)", "runs.gain", "runs.n")
+            .toDF("term", "n_tags", *_GAINS)
         )
         return materialize(gains, "tag-gains")
 
@@ -192,21 +202,19 @@ def _best_tags(
     log_priors = np.array([tag.log_prior for tag in tags])
     log_unseen = np.array([np.log(tag.smoothing) - tag.log_total for tag in tags])
     step = partitions_for(STEP_CELLS, max(len(tags), 1))
-    matrix = np.zeros((len(head), len(tags)))
-    for row, (slots, gains) in enumerate(zip(head["slots"], head["gains"])):
-        matrix[row, slots.values.to_numpy()] = gains.values.to_numpy()
-    head_gains = evidence.sparkSession.sparkContext.broadcast(matrix)
+    head_gains = evidence.sparkSession.sparkContext.broadcast(head.select(_GAINS).columns)
 
     def add(scores: np.ndarray, terms: pa.RecordBatch) -> None:
-        columns = terms.select(["seats", "weights", "head_row", "slots", "gains"]).columns
-        for seats, weights, head_row, slots, gains in zip(*columns):
+        columns = terms.select(["seats", "weights", "head_row", *_GAINS]).columns
+        for seats, weights, head_row, *lists in zip(*columns):
             if not seats.is_valid:
                 continue
-            log_likelihoods = log_unseen.copy()
             if head_row.is_valid:
-                log_likelihoods += head_gains.value[head_row.as_py()]
-            elif slots.is_valid:
-                log_likelihoods[slots.values.to_numpy()] += gains.values.to_numpy()
+                lists = [column[head_row.as_py()] for column in head_gains.value]
+            log_likelihoods = log_unseen.copy()
+            if lists[0].is_valid:
+                slots, gains, repeats = (each.values.to_numpy() for each in lists)
+                log_likelihoods[slots] += gains.repeat(repeats)
             rows, amounts = seats.values.to_numpy(), weights.values.to_numpy()
             for start in range(0, len(rows), step):
                 some = slice(start, start + step)

@@ -1,3 +1,4 @@
+import pickle
 import re
 from collections import Counter
 
@@ -159,3 +160,30 @@ def test_only_held_out_posts_are_weighed_one_by_one(spark, tmp_path, monkeypatch
     report = tag_prediction_quality(spark, write_warehouse(tmp_path, forum_posts=posts))
     assert weighed == [5]
     assert sorted(row[:4] for row in report.collect()) == [("cell", 0, 1, 0), ("dna", 1, 1, 1)]
+
+
+@pytest.mark.parametrize("head_cells", [0, tag_classifier.HEAD_CELLS])
+def test_python_holds_equal_gains_of_a_term_only_once(spark, monkeypatch, head_cells):
+    frame, context, sizes = type(spark.range(0)), spark.sparkContext, []
+    map_in_arrow, broadcast = frame.mapInArrow, context.broadcast
+
+    def recording_rows(rows, *arguments):
+        sizes.append(rows.toArrow().nbytes)
+        return map_in_arrow(rows, *arguments)
+
+    def recording_broadcast(value):
+        sizes.append(len(pickle.dumps(value)))
+        return broadcast(value)
+
+    monkeypatch.setattr(frame, "mapInArrow", recording_rows)
+    monkeypatch.setattr(context, "broadcast", recording_broadcast)
+    n_tags, n_terms = 1_000, 50
+    tags = spark.range(n_tags).selectExpr("string(id) AS tag")
+    counts = spark.range(n_terms).selectExpr("id AS post_id", "string(id) AS term", "1 AS tf")
+    model = TagClassifier(
+        tags.crossJoin(counts).selectExpr("tag", "term", "if(tag = term, 9, 1) AS n_uses"),
+        tags.selectExpr("tag", "-1D AS log_prior", "1D AS smoothing", "9D AS log_total"),
+    )
+    best = model.top_tags(counts.select("post_id"), counts, "tf", 1, head_cells=head_cells)
+    assert sorted(row[:3] for row in best.collect()) == [(n, 1, str(n)) for n in range(n_terms)]
+    assert 0 < sum(sizes) < 3 * n_tags * n_terms
