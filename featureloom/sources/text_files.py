@@ -13,7 +13,7 @@ from featureloom.workspace import materialize
 WHOLE_FILE_BYTES = 32 * 2**20
 
 _FILE = ("file_path", "file_modified")
-_FILE_METADATA = ("_metadata.file_path", "_metadata.file_modification_time AS file_modified")
+FILE_METADATA = ("_metadata.file_path", "_metadata.file_modification_time AS file_modified")
 
 
 def read_lines(spark: SparkSession, path: str, delimiter: str | None = None) -> DataFrame:
@@ -72,22 +72,25 @@ def read_csv_records(
     """
     is_large = F.col("_metadata.file_size") > whole_file_bytes
     small_files = spark.read.text(path, wholetext=True).where(~is_large)
-    records = (
-        small_files.selectExpr(*_FILE_METADATA, "value")
-        .select(
-            *_FILE, F.posexplode(csv_records("value", keep_ends=True)).alias("record_no", "record")
-        )
+    records = whole_file_records(small_files.selectExpr(*FILE_METADATA, "value"))
+    large_files = spark.read.text(path, lineSep="\n").where(is_large)
+    return records if large_files.isEmpty() else records.unionByName(_block_records(large_files))
+
+
+def whole_file_records(files: DataFrame) -> DataFrame:
+    """`read_csv_records` for rows of `FILE_METADATA` and a file's whole text as `value`."""
+    records = F.posexplode(csv_records("value", keep_ends=True)).alias("record_no", "record")
+    return (
+        files.select(*_FILE, records)
         .withColumn("terminated", F.col("record").endswith("\n"))
         .withColumn("record", F.rtrim("record", F.lit("\n")))
     )
-    large_files = spark.read.text(path, lineSep="\n").where(is_large)
-    return records if large_files.isEmpty() else records.unionByName(_block_records(large_files))
 
 
 def _block_records(files: DataFrame) -> DataFrame:
     """Join lines into records. A line ends one if the quotes of its file so far are even."""
     lines = files.selectExpr(
-        *_FILE_METADATA,
+        *FILE_METADATA,
         "_metadata.file_size",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS row",

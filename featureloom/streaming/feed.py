@@ -37,10 +37,9 @@ class Feed:
         """The arriving lines, as `value`."""
         return self._reader(spark).schema("value string").text(self.landing)
 
-    def file_paths(self, spark: SparkSession) -> DataFrame:
-        """The `path` of each arriving file, for formats that need a batch reader."""
-        reader = self._reader(spark).format("binaryFile").schema(_BINARY_FILE)
-        return reader.load(self.landing).select("path")
+    def files(self, spark: SparkSession) -> DataFrame:
+        """The `path` of each arriving file and its `content`, which is read only if selected."""
+        return self._reader(spark).format("binaryFile").schema(_BINARY_FILE).load(self.landing)
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start, or resume, writing a stream of this feed."""

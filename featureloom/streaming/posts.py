@@ -17,11 +17,16 @@ from featureloom.operators.tags import (
 )
 from featureloom.sources.batch_tables import BatchLog, KeyedTable
 from featureloom.sources.posts import VERSION_TYPE, parse_posts, record_version
-from featureloom.sources.text_files import read_csv_records
+from featureloom.sources.text_files import (
+    FILE_METADATA,
+    WHOLE_FILE_BYTES,
+    read_csv_records,
+    whole_file_records,
+)
 from featureloom.streaming.feed import Feed
 from featureloom.workspace import materialize, temporary_tables
 
-_GLOB_SIGN = re.compile(r"[][{}*?\\]")
+_GLOB_SIGN = re.compile(r"[\[\]{}*?\\]")
 
 
 def follow_posts(
@@ -29,17 +34,30 @@ def follow_posts(
 ) -> StreamingQuery:
     """Hand each batch of arriving exports to `take`, as posts with their `version`.
 
-    The stream carries only file names, at most `files_per_batch` at a time. The files go through
-    the batch reader, which unlike a streaming one can share a large export among many tasks.
+    Small, plainly named `.csv` files travel in the stream itself and are not looked up again. Of
+    the others it carries only the names. They go through the batch reader, which unpacks
+    compressed files and can share a large export among many tasks.
     """
 
     def read_batch(files: DataFrame, batch: int) -> None:
-        if paths := [_GLOB_SIGN.sub(r"\\\g<0>", row.path) for row in files.collect()]:
-            with temporary_tables(spark):
-                records = read_csv_records(spark, paths)
-                take(parse_posts(records, record_version().alias("version")), batch)
-
-    return feed.start_batches(feed.file_paths(spark), read_batch, table)
+        named = files.select("path").dropna().coalesce(spark.sparkContext.defaultParallelism)
+        paths = sorted({_GLOB_SIGN.sub(r"\\\g<0>", row.path) for row in named.collect()})
+        carried = files.where(F.col("path").isNull())
+        # For each name that holds a glob sign, Spark lists all files of the batch once more.
+        if any(map(_GLOB_SIGN.search, paths)):
+            carried = carried.dropDuplicates(["file_path"])
+        records = whole_file_records(carried)
+        with temporary_tables(spark):
+            if paths:
+                records = read_csv_records(spark, paths).unionByName(records)
+            take(parse_posts(records, record_version().alias("version")), batch)
+
+    arriving, name = feed.files(spark), F.col("_metadata.file_name")
+    is_plain = name.endswith(".csv") & ~name.rlike(_GLOB_SIGN.pattern)
+    is_carried = is_plain & (F.col("_metadata.file_size") <= WHOLE_FILE_BYTES)
+    texts = arriving.where(is_carried).selectExpr(*FILE_METADATA, "string(content) AS value")
+    rows = texts.unionByName(arriving.where(~is_carried).select("path"), allowMissingColumns=True)
+    return feed.start_batches(rows, read_batch, table)
 
 
 def appended_rows(spark: SparkSession, path: str) -> BatchLog:

@@ -1,7 +1,11 @@
 """Every task reports to the process that runs the job, so small files must share their tasks."""
 
+import gzip
+
 import pytest
 
+from featureloom.sources.posts import parse_posts, record_version
+from featureloom.sources.text_files import read_csv_records
 from featureloom.streaming import posts
 from featureloom.streaming.feed import MIN_LISTING_TASKS, Feed
 
@@ -39,3 +43,35 @@ def test_appending_takes_no_task_per_export(spark, feed, n_files, tmp_path):
     assert most_tasks_in_a_stage(spark, stream) <= n_files / 2
     stored = posts.appended_rows(spark, path).read().drop("batch")
     assert sorted(stored.collect()) == [("dna", n, "helix", "wall") for n in range(n_files)]
+
+
+def test_only_large_and_compressed_exports_are_looked_up_again(spark, tmp_path, monkeypatch):
+    (landing := tmp_path / "landing").mkdir()
+    # The posts and their damaged bytes are made up for the test.
+    exports = {
+        "export_1_0.csv": b'"1","Helix","<p>Cell\r\nwall \xff</p>","dna"\r\n"2","Cut","off',
+        "odd name.csv": b'\xef\xbb\xbf"3","A","B","c"\n"4","Caf\xc3\xa9","B","c"',
+        "empty.csv": b"",
+        "large [2].csv": b'"5","Helix","<p>Wall</p>","dna"\n' * 10,
+        "packed.csv.gz": gzip.compress(b'"6","Helix","<p>Wall</p>","dna"\n'),
+    }
+    for name, content in exports.items():
+        (landing / name).write_bytes(content)
+    looked_up, taken = [], []
+
+    def recording(session, paths):
+        looked_up.extend(path.rsplit("/", 1)[1] for path in paths)
+        return read_csv_records(session, paths)
+
+    def take(rows, batch):
+        taken.extend(rows.collect())
+
+    monkeypatch.setattr(posts, "read_csv_records", recording)
+    monkeypatch.setattr(posts, "WHOLE_FILE_BYTES", 100)
+    feed = Feed(str(landing), str(tmp_path / "progress"))
+    table = posts.appended_rows(spark, str(tmp_path / "table"))
+    posts.follow_posts(spark, feed, take, table).awaitTermination()
+    assert sorted(looked_up) == [r"large \[2\].csv", "packed.csv.gz"]
+    expected = parse_posts(read_csv_records(spark, str(landing)), record_version()).collect()
+    assert sorted(taken) == sorted(expected)
+    assert {row.post_id for row in taken} >= {1, 4, 5, 6}
